@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from skyledger.functions.numbers import exact_ratio, exact_total
+from skyledger.functions.numbers import exact_mean, exact_ratio, exact_total
 from skyledger.functions.rules import is_wet
 from skyledger.operators.series import streaks, with_city_names
-from skyledger.schemas import READING_KEY, TEMPERATURE
+from skyledger.schemas import RAINFALL, READING_KEY, TEMPERATURE, TEMPERATURE_CHANGE, TOTAL
 from skyledger.sources.tables import Tables
 
+# The days that the standard indices of extremes count.
+THRESHOLD_DAYS = {
+    "n_frost_days": "temp_min_c < 0",
+    "n_summer_days": "temp_max_c > 25",
+    "n_tropical_nights": "temp_min_c > 20",
+    "n_very_wet_days": "rainfall_mm >= 20",
+}
+
 
 def summarize_periods(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Each city's weather by month ('YYYY-MM'), by year ('YYYY') and overall ('all').
@@ -104,6 +112,26 @@ def find_rain_spells(readings: DataFrame) -> DataFrame:
     )
 
 
+def count_extremes(readings: DataFrame) -> DataFrame:
+    """The standard yearly indices of climate extremes (ETCCDI) for each city.
+
+    ``n_days`` tells how much of the year they rest on. The wettest five days count for the year
+    in which they end, and missing days add no rain to them.
+    """
+    five_days = Window.partitionBy("city_id").orderBy(F.unix_date("reading_date")).rangeBetween(-4, 0)
+    return (
+        readings.withColumn("rain_5d_mm", F.sum("rainfall_mm").over(five_days).cast(TOTAL))
+        .groupBy("city_id", F.year("reading_date").alias("year"))
+        .agg(
+            F.expr("count(*) AS n_days"),
+            *[F.expr(f"count_if({test}) AS {name}") for name, test in THRESHOLD_DAYS.items()],
+            F.max("rain_5d_mm").alias("wettest_5_days_mm"),
+            exact_mean(F.when(is_wet(), F.col("rainfall_mm")), RAINFALL).alias("mm_per_wet_day"),
+            exact_mean(F.expr("temp_max_c - temp_min_c"), TEMPERATURE_CHANGE).alias("mean_range_c"),
+        )
+    )
+
+
 def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's weather by month, by year and over its whole history."""
     tables = Tables(spark, data_dir)
@@ -123,3 +151,8 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's history cut into dry and wet spells."""
     return find_rain_spells(Tables(spark, data_dir).readings)
+
+
+def climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost days, tropical nights, heavy rain and other indices of extremes per city and year."""
+    return count_extremes(Tables(spark, data_dir).readings)

@@ -12,7 +12,9 @@ QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 _QUANTILE_ACCURACY = 2000  # a rank error of 0.05%
 _HLL_LOG_BUCKETS = 14  # a standard error of 0.8%
-_NAMES_TRACKED = 10_000  # counts are off by at most 0.035% of all rows
+_NAMES_TRACKED = 10_000
+_COUNT_ERROR = 0.00022  # as a share of all rows, with that many names tracked
+_SKETCH_MERGERS = 512  # so that no single task has to merge the sketches of all others
 
 
 def estimate_quantiles(readings: DataFrame) -> DataFrame:
@@ -69,14 +71,17 @@ def estimate_coverage(records: DataFrame) -> DataFrame:
 def estimate_frequent_names(records: DataFrame, min_share: float = 0.0025) -> DataFrame:
     """The names on at least ``min_share`` of the rows that have a name, with estimated counts.
 
-    The sketch never counts too few, so none is missed, but one just below the share may appear.
+    The cut is made a little lower, by the error of the counts, so that no such name is missed.
     """
-    top = f"approx_top_k(city_name, {round(2 / min_share)}, {_NAMES_TRACKED})"
+    named = records.where("city_name IS NOT NULL")
     return (
-        records.where("city_name IS NOT NULL")
-        .selectExpr(f"{top} AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (city_name, approx_rows)", "total_rows")
-        .where(f"approx_rows >= {min_share} * total_rows")
+        named.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.expr(f"approx_top_k(city_name, {_NAMES_TRACKED}, {_NAMES_TRACKED}) AS top"))
+        .selectExpr("inline(top) AS (city_name, n_rows)")
+        .groupBy("city_name")
+        .agg(F.sum("n_rows").alias("approx_rows"))
+        .withColumn("total_rows", named.selectExpr("count(*)").scalar())
+        .where(f"approx_rows >= {min_share - _COUNT_ERROR}D * total_rows")
     )
 
 

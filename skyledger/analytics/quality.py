@@ -10,7 +10,7 @@ from skyledger.functions.dates import real_date, utc_date
 from skyledger.functions.numbers import overflows
 from skyledger.operators.constraints import later_repeats
 from skyledger.operators.copies import count_where, drop_copies, tally_once
-from skyledger.operators.loading import DELIVERED_KEY
+from skyledger.operators.loading import DELIVERED_KEY, judge_runs
 from skyledger.operators.validation import flag_outliers
 from skyledger.schemas import MEASURE_TYPES, READING_KEY
 from skyledger.sources.tables import Tables
@@ -109,6 +109,12 @@ def warning_log(
     )
 
 
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run of raw records, how many a load would write and reject, or why it refuses the run."""
+    tables = Tables(spark, data_dir)
+    return judge_runs(tables.raw_records, tables.cities)
+
+
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections by rule and warnings per city name and month, to show which sources go bad."""
     return score_sources(Tables(spark, data_dir).raw_records)

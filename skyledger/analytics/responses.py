@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date, utc_date
-from skyledger.operators.copies import tally_once
 from skyledger.operators.responses import HTTP_OK, decode_responses, with_daily
 from skyledger.schemas import SERVICE_FIELDS
 from skyledger.sources.tables import Tables
@@ -22,19 +21,14 @@ def list_verdicts(responses: DataFrame) -> DataFrame:
 def count_fields(responses: DataFrame) -> DataFrame:
     """Per UTC day of fetching and member of ``daily``, how many responses have and lack it."""
     # Each response also counts under a null field, which gives the day's total in the same pass.
-    fields = (
-        with_daily(responses.where(HTTP_OK), "map<string, string>")
-        .where("fault IS NULL")
-        .select(
-            "payload_seq",
-            utc_date("fetched_at").alias("fetch_date"),
-            F.expr("explode(array_append(map_keys(daily), NULL)) AS field"),
-        )
-    )
+    fields = "explode(array_append(array_distinct(map_keys(daily)), NULL)) AS field"
+    answered = responses.where(HTTP_OK).select("payload_seq", "fetched_at", "http_status", "body")
     counts = (
-        tally_once(fields, "payload_seq", "fetch_date", "field")
+        with_daily(answered, "map<string, string>")
+        .where("fault IS NULL")
+        .select(utc_date("fetched_at").alias("fetch_date"), F.expr(fields))
         .groupBy("fetch_date", "field")
-        .agg(F.sum("n").alias("n_payloads"))
+        .agg(F.expr("count(*) AS n_payloads"))
     )
     n_responses = F.max("n_payloads").over(Window.partitionBy("fetch_date"))
     return counts.withColumns(
@@ -49,9 +43,9 @@ def find_wrong_windows(responses: DataFrame) -> DataFrame:
     """The readable responses whose dates are not exactly the requested days, each once."""
     dates = F.transform("days", real_date)
     asked_for = F.filter(dates, lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    distinct = responses.where(HTTP_OK).drop("run_id", "run_kind", "fetched_at").distinct()
+    answered = responses.where(HTTP_OK).drop("run_id", "run_kind", "fetched_at")
     return (
-        with_daily(distinct, "struct<time: variant>")
+        with_daily(answered, "struct<time: variant>")
         .withColumn("days", F.expr("try_cast(daily.time AS array<string>)"))
         .where("fault IS NULL AND days IS NOT NULL")
         .withColumn("asked_for", F.explode(F.array(asked_for)))
@@ -68,6 +62,23 @@ def find_wrong_windows(responses: DataFrame) -> DataFrame:
     )
 
 
+def find_unanswered(responses: DataFrame) -> DataFrame:
+    """The requests, by city name and days asked for, that never got a sound response."""
+    request = ["city_name", "start_date", "end_date"]
+    return (
+        decode_responses(responses.dropna(subset=request), "start_date", "end_date", "fetched_at")
+        .groupBy(request)
+        .agg(
+            F.expr("bool_or(verdict = 'ok') AS is_answered"),
+            F.expr("count(*) AS n_attempts"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max_by("verdict", "payload_seq").alias("last_verdict"),
+        )
+        .where("NOT is_answered")
+        .drop("is_answered")
+    )
+
+
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response is usable, or which fault would stop its extract."""
     return list_verdicts(Tables(spark, data_dir).api_payloads)
@@ -81,3 +92,8 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that look fine but leave out, add or repeat days."""
     return find_wrong_windows(Tables(spark, data_dir).api_payloads)
+
+
+def retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to send again. A fetch never retries, so nothing else would repeat them."""
+    return find_unanswered(Tables(spark, data_dir).api_payloads)

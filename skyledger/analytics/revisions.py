@@ -1,6 +1,6 @@
 """How later deliveries change what was delivered or stored before."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date, service_date
@@ -15,13 +15,12 @@ from skyledger.operators.loading import (
     well_formed_records,
     winning_readings,
 )
+from skyledger.operators.versions import BLOCK_SIZE, versions, versions_by_blocks
 from skyledger.schemas import MEASURES, READING_KEY
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import BACKFILL_DAYS
 from skyledger.sources.tables import Tables
 
-SEQ_BLOCK_BITS = 20
-
 
 def preview_load(records: DataFrame, cities: DataFrame, readings: DataFrame) -> DataFrame:
     """Each row that a load would write, as an 'insert', an 'update' or 'unchanged'."""
@@ -48,107 +47,23 @@ def preview_load(records: DataFrame, cities: DataFrame, readings: DataFrame) ->
     )
 
 
-def list_versions(
-    records: DataFrame, cities: DataFrame, block_bits: int = SEQ_BLOCK_BITS
-) -> DataFrame:
+def list_versions(records: DataFrame, cities: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every version of each city's day: a stretch of deliveries with the same rounded measures.
 
-    A day may be delivered any number of times, so its deliveries are never sorted in one task.
-    They are cut into blocks of sequence numbers, each block finds its own stretches, and only a
-    one-row summary per block is compared across blocks.
+    A day may be delivered any number of times. The days of cities with more than ``block_size``
+    records are therefore worked on in blocks of that size instead of one task each.
     """
-    deliveries = (
-        to_readings(well_formed_records(records), cities)
-        .selectExpr(
-            *READING_KEY, "ingest_seq", *MEASURES, f"shiftright(ingest_seq, {block_bits}) AS block"
-        )
-        .distinct()
-    )
-    stretches = materialize(_stretches_within_blocks(deliveries))
-    return (
-        stretches.join(_seams_between_blocks(stretches), [*READING_KEY, "block"])
-        .where("nth > 1 OR NOT continues")
-        .selectExpr(
-            *READING_KEY,
-            "versions_before + nth - int(continues) AS version",
-            *MEASURES,
-            "from_seq",
-            "coalesce(to_seq, next_version.from_seq) AS to_seq",
-            """n_records + if(to_seq IS NULL,
-                              coalesce(next_version.records_before, all_records) - records_through,
-                              0) AS n_records""",
-        )
-    )
-
-
-def _stretches_within_blocks(deliveries: DataFrame) -> DataFrame:
-    """Per block, its stretches of equal deliveries. The last has no ``to_seq``."""
-    block = Window.partitionBy(*READING_KEY, "block")
-    in_order = block.orderBy("ingest_seq")
-    measures = F.struct(*MEASURES)
-    return (
-        deliveries.withColumns(
-            {
-                "is_repeat": measures.eqNullSafe(F.lag(measures).over(in_order)),
-                "position": F.row_number().over(in_order),
-                "n_in_block": F.count("ingest_seq").over(_whole(in_order)),
-            }
-        )
-        .where("NOT is_repeat")
-        .select(
-            *READING_KEY,
-            "block",
-            *MEASURES,
-            F.row_number().over(in_order).alias("nth"),
-            F.col("ingest_seq").alias("from_seq"),
-            F.lead("ingest_seq").over(in_order).alias("to_seq"),
-            (
-                F.coalesce(F.lead("position").over(in_order), F.expr("n_in_block + 1"))
-                - F.col("position")
-            ).alias("n_records"),
-        )
-    )
-
-
-def _seams_between_blocks(stretches: DataFrame) -> DataFrame:
-    """Per block: whether it ``continues`` the one before, and where the next version begins."""
-    measures = f"struct({', '.join(MEASURES)})"
-    blocks = stretches.groupBy(*READING_KEY, "block").agg(
-        F.expr("count(*) AS n_stretches"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr(f"min_by(struct({measures} AS measures, from_seq, to_seq, n_records), nth) AS head"),
-        F.expr(f"max_by({measures}, nth) AS tail"),
-    )
-    in_order = Window.partitionBy(*READING_KEY).orderBy("block")
-    counted = blocks.withColumns(
-        {
-            "continues": F.col("head.measures").eqNullSafe(F.lag("tail").over(in_order)),
-            "records_through": F.sum("n_records").over(in_order),
-            "all_records": F.sum("n_records").over(_whole(in_order)),
-        }
-    )
-    first_new_version = F.expr("""
-        CASE WHEN n_stretches > int(continues) THEN struct(
-            if(continues, head.to_seq, head.from_seq) AS from_seq,
-            records_through - n_records + if(continues, head.n_records, 0) AS records_before)
-        END""")
-    n_new = F.expr("n_stretches - int(continues)")
-    later = Window.partitionBy(*READING_KEY).orderBy(F.desc("block"))
-    return counted.select(
-        *READING_KEY,
-        "block",
-        "continues",
-        "records_through",
-        "all_records",
-        (F.sum(n_new).over(in_order) - n_new).alias("versions_before"),
-        F.last(first_new_version, ignorenulls=True)
-        .over(later.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("next_version"),
-    )
 
+    def deliveries(of_cities: DataFrame) -> DataFrame:
+        typed = to_readings(well_formed_records(records), of_cities)
+        return typed.selectExpr(*READING_KEY, "ingest_seq AS seq", *MEASURES).distinct()
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hot = materialize(records.groupBy("city_name").count().where(f"count > {block_size}"))
+    usual = versions(deliveries(cities.join(hot, "city_name", "left_anti")), READING_KEY, MEASURES)
+    if hot.isEmpty():
+        return usual
+    flooded = deliveries(cities.join(hot, "city_name", "left_semi"))
+    return usual.union(versions_by_blocks(flooded, READING_KEY, MEASURES, block_size))
 
 
 def measure_revisions(records: DataFrame, max_age_days: int = BACKFILL_DAYS) -> DataFrame:

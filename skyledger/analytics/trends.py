@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from skyledger.functions.dates import iso_date
-from skyledger.functions.numbers import exact_mean, exact_total
+from skyledger.functions.numbers import exact_mean, exact_ratio, exact_total
 from skyledger.operators.ranking import with_position
 from skyledger.operators.series import (
     MOVING_AVG_ROWS,
     by_date,
     moving_avg,
     temp_change,
+    trailing,
     with_city_names,
 )
 from skyledger.schemas import MEASURES, READING_KEY, TEMPERATURE, TOTAL
@@ -108,11 +109,15 @@ def calendar_windows(readings: DataFrame, lengths: Sequence[int] = (7, 30)) -> D
     by_day = Window.partitionBy("city_id").orderBy("day")
     columns = []
     for days in lengths:
-        window = by_day.rangeBetween(1 - days, 0)
+        warmth, n_means, rain, n_rains = (
+            trailing(aggregate(measure), by_day.rangeBetween, days)
+            for measure in ("temp_mean_c", "rainfall_mm")
+            for aggregate in (F.sum, F.count)
+        )
         columns += [
-            F.count("temp_mean_c").over(window).cast("int").alias(f"n_{days}d"),
-            exact_mean("temp_mean_c", TEMPERATURE, over=window).alias(f"avg_{days}d_c"),
-            F.sum("rainfall_mm").over(window).cast(TOTAL).alias(f"rain_{days}d_mm"),
+            n_means.cast("int").alias(f"n_{days}d"),
+            exact_ratio(warmth, n_means, TEMPERATURE).alias(f"avg_{days}d_c"),
+            F.when(n_rains > 0, rain).cast(TOTAL).alias(f"rain_{days}d_mm"),
         ]
     return readings.withColumn("day", F.unix_date("reading_date")).select(*READING_KEY, *columns)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import clamp, tenths
 from skyledger.functions.rules import is_wet
 from skyledger.models.least_squares import fit_linear, weighted_sum
-from skyledger.operators.series import by_date, follows_day_before
+from skyledger.operators.series import by_date, follows_day_before, trailing
 from skyledger.schemas import READING_KEY
 from skyledger.sources.tables import Tables
 
@@ -40,8 +40,8 @@ def forecast_temperatures(readings: DataFrame, held_out_from: date = HELD_OUT_FR
                 "is_case": follows_day_before(series),
                 "previous_c": F.lag("temp_mean_c").over(series),
                 **{f"ago_{n}": F.lag("actual", n).over(series) for n in (1, 2, 3)},
-                "week": F.avg("actual").over(series.rowsBetween(-7, -1)),
-                "month": F.avg("actual").over(series.rowsBetween(-30, -1)),
+                "week": _recent_mean("actual", 7),
+                "month": _recent_mean("actual", 30),
             }
         )
         .where("is_case")
@@ -70,6 +70,8 @@ def predict_rain(readings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Da
     """
     series = by_date()
     so_far = series.rowsBetween(Window.unboundedPreceding, -1)
+    # Four made-up days, half of them wet, keep the share of a short history away from the ends.
+    wet_share = F.floor((F.sum("wet").over(so_far) + 200) / (F.count("wet").over(so_far) + 4))
     days = (
         readings.where("rainfall_mm IS NOT NULL")
         .withColumn("is_wet", is_wet())
@@ -79,8 +81,8 @@ def predict_rain(readings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Da
         .withColumns(
             {
                 "is_case": follows_day_before(series),
-                "guess": F.floor((F.sum("wet").over(so_far) + 200) / (F.count("wet").over(so_far) + 4)),
-                "month": F.avg("wet").over(series.rowsBetween(-30, -1)),
+                "guess": wet_share,
+                "month": _recent_mean("wet", 30),
                 **{f"depth_{n}": F.lag("depth", n).over(series) for n in (1, 2)},
             }
         )
@@ -101,6 +103,12 @@ def predict_rain(readings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Da
     )
 
 
+def _recent_mean(column: str, rows: int) -> Column:
+    """The mean over up to ``rows`` of the city's earlier rows."""
+    frame = by_date().rowsBetween
+    return F.try_divide(*[trailing(total(column), frame, rows, lag=1) for total in (F.sum, F.count)])
+
+
 def _bounded(difference: str) -> Column:
     return clamp(F.expr(f"bigint(rint({difference}))"), -_SPIKE_TENTHS, _SPIKE_TENTHS)
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp
-from skyledger.operators.nearest import nearest_neighbours
-from skyledger.operators.pairing import common_days
+from skyledger.operators.pairing import common_days, nearest_pairs
 from skyledger.operators.series import by_date
 from skyledger.schemas import READING_KEY, TEMPERATURE_CHANGE, TEMPERATURES
 from skyledger.sources.scratch import materialize
@@ -33,12 +32,8 @@ def find_shifts(
 
     A city needs two neighbours with readings around that time; without them nothing is found.
     """
-    pairs = (
-        nearest_neighbours(cities.join(readings, "city_id", "left_semi"), n_neighbours)
-        .where(F.col("distance_km") <= max_km)
-        .selectExpr("city_id AS city_id_a", "neighbour_id AS city_id_b")
-    )
-    differences = common_days(materialize(pairs), readings).selectExpr(
+    pairs = nearest_pairs(readings, cities, n_neighbours, max_km)
+    differences = common_days(pairs, readings).selectExpr(
         "city_id_a AS city_id",
         "city_id_b AS neighbour_id",
         "reading_date",

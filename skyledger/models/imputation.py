@@ -1,10 +1,12 @@
-"""Estimate missing daily means from the day's maximum and minimum."""
+"""Estimate missing daily means from the day's maximum and minimum, or from nearby cities."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.analytics.completeness import fill_series
 from skyledger.functions.numbers import tenths
 from skyledger.models.least_squares import fit_linear, weighted_sum
+from skyledger.operators.pairing import common_days, nearest_pairs
 from skyledger.schemas import READING_KEY
 from skyledger.sources.tables import Tables
 
@@ -29,6 +31,44 @@ def estimate_missing_means(readings: DataFrame) -> DataFrame:
     )
 
 
+def estimate_from_neighbours(
+    readings: DataFrame,
+    cities: DataFrame,
+    n_neighbours: int = 5,
+    max_km: float = 100.0,
+    min_common_days: int = 30,
+) -> DataFrame:
+    """Estimate the days without a mean inside each city's history from its nearest cities.
+
+    Each neighbour that has the day offers its own mean plus the usual offset between the two
+    cities, and the offers are averaged. Days that no neighbour has are left out.
+    """
+    offsets = (
+        common_days(nearest_pairs(readings, cities, n_neighbours, max_km), readings)
+        .groupBy("city_id_a", "city_id_b")
+        .agg(F.expr("count(*) AS n_days"), F.expr("avg(tenths_a - tenths_b) / 10 AS offset_c"))
+        .where(f"n_days >= {min_common_days}")
+        .withColumnRenamed("city_id_a", "city_id")
+    )
+    holes = fill_series(readings, max_hole_days=0).where("source = 'missing'").select(READING_KEY)
+    offers = readings.selectExpr("city_id AS city_id_b", "reading_date", "temp_mean_c").dropna()
+    return (
+        holes.join(offsets, "city_id")
+        .join(offers, ["city_id_b", "reading_date"])
+        .groupBy(READING_KEY)
+        .agg(
+            F.expr("count(*) AS n_neighbours"),
+            F.expr("avg(temp_mean_c + offset_c) AS estimated_mean_c"),
+        )
+    )
+
+
 def impute_mean_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated mean for each stored reading that has only its maximum and minimum."""
     return estimate_missing_means(Tables(spark, data_dir).readings)
+
+
+def fill_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated means for missing days from nearby cities, also in holes too long to bridge."""
+    tables = Tables(spark, data_dir)
+    return estimate_from_neighbours(tables.readings, tables.cities)

@@ -32,7 +32,7 @@ def fit_return_levels(
         .agg(
             F.expr("int(count(*)) AS n_years"),
             F.expr("double(sum(peak) / count(*)) AS mean_peak"),
-            F.expr("stddev_samp(peak) * sqrt(6) / pi() AS scale_mm"),
+            F.expr("if(min(peak) = max(peak), 0, stddev_samp(peak)) * sqrt(6) / pi() AS scale_mm"),
         )
         .where(f"n_years >= {min_years}")
         .withColumn("location_mm", F.expr(f"mean_peak - {EULER_GAMMA}D * scale_mm"))

@@ -2,7 +2,7 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.tables import Tables
@@ -25,7 +25,11 @@ def fit_seasons(readings: DataFrame, min_days: int = 730) -> DataFrame:
     """
     days = f"datediff(reading_date, DATE '{EPOCH}')"
     phase = f"2 * pi() * pmod({days}, {DAYS_PER_YEAR}D) / {DAYS_PER_YEAR}D"
-    pairs = combinations_with_replacement(_VARIABLES, 2)
+
+    def covariance(a: str, b: str) -> Column:
+        # Merging partial aggregates can leave rounding noise where a constant must give zero.
+        return F.expr(f"if(min({b}) = max({b}), 0, covar_pop({a}, {b})) AS {a}_{b}")
+
     moments = (
         readings.where("temp_mean_c IS NOT NULL")
         .selectExpr(
@@ -39,7 +43,7 @@ def fit_seasons(readings: DataFrame, min_days: int = 730) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_days"),
             *[F.expr(f"avg({name}) AS mean_{name}") for name in _VARIABLES],
-            *[F.expr(f"covar_pop({a}, {b}) AS {a}_{b}") for a, b in pairs],
+            *[covariance(a, b) for a, b in combinations_with_replacement(_VARIABLES, 2)],
         )
         .where(f"n_days >= {min_days}")
     )

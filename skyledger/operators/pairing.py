@@ -4,11 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import tenths
+from skyledger.operators.nearest import nearest_neighbours
 from skyledger.sources.scratch import materialize
 
 _CHUNK_DAYS = 512
 
 
+def nearest_pairs(readings: DataFrame, cities: DataFrame, k: int, max_km: float) -> DataFrame:
+    """Among cities with readings, each ``city_id_a`` with its ``k`` nearest within ``max_km``."""
+    reporting = cities.join(readings.select("city_id").distinct(), "city_id", "left_semi")
+    return materialize(
+        nearest_neighbours(materialize(reporting), k)
+        .where(F.col("distance_km") <= max_km)
+        .selectExpr("city_id AS city_id_a", "neighbour_id AS city_id_b")
+    )
+
+
 def common_days(pairs: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per pair ``city_id_a, city_id_b`` and date on which both have a mean temperature.
 

@@ -7,6 +7,7 @@ from skyledger.schemas import SERVICE_FIELDS
 
 HTTP_OK = "coalesce(http_status < 400, false)"
 
+_END_MARK = "string(xxhash64(body))"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,44 +24,45 @@ DAILY_SCHEMA = f"struct<time: variant, {_measure_fields('array<double>')}>"
 
 
 def with_daily(responses: DataFrame, daily_schema: str) -> DataFrame:
-    """Add ``daily``, that member of the body read with the given schema, and ``fault``.
+    """Each distinct response with ``daily``, read from its body with the given schema.
 
     ``fault`` is 'http_error', 'bad_json' or 'no_daily' where ``daily`` is unusable, else null.
     ``mistyped_daily`` is the text of the member if some part of it did not fit the schema.
     """
-    # Spark stops reading at the end of the first JSON value. Inside an array that closes with a
-    # mark, anything that follows that value makes the parse fail or displaces the mark.
-    mark = "string(xxhash64(body))"
-    framed = F.expr(f"""concat('[', body, ',{{"end_mark":"', {mark}, '"}}]')""")
-    parsed = F.struct(
-        F.from_json(framed, "array<struct<daily: string, end_mark: string>>", _STRICT_JSON),
-        F.from_json("body", f"daily {daily_schema}, mistyped string", _STRICT_JSON),
-    )
-    fault = f"""
-        CASE WHEN NOT {HTTP_OK} THEN 'http_error'
-             WHEN get(frame, 0) IS NULL OR NOT get(frame, 1).end_mark <=> {mark} THEN 'bad_json'
-             WHEN typed.daily IS NULL OR NOT startswith(get(frame, 0).daily, '{{') THEN 'no_daily'
-        END"""
     # A generator keeps the optimizer from copying the parse into every filter above it.
-    return responses.select("*", F.inline(F.array(parsed)).alias("frame", "typed")).selectExpr(
+    parsed = responses.distinct().select("*", F.inline(F.array(_parse(f"daily: {daily_schema}"))))
+
+    # Only a body that did not fit is read again, to tell broken JSON from unexpected types.
+    fits = F.isnull("mistyped")
+    rechecked = parsed.withColumns(
+        {
+            "is_json": fits | F.isnull(_parse()["mistyped"]),
+            "mistyped_daily": F.when(~fits, F.from_json("body", "daily string")["daily"]),
+        }
+    )
+    is_one_object = f"get(frame, 0) IS NOT NULL AND get(frame, 1).end_mark <=> {_END_MARK}"
+    return rechecked.selectExpr(
         *responses.columns,
-        "typed.daily AS daily",
-        "if(typed.mistyped IS NOT NULL, get(frame, 0).daily, NULL) AS mistyped_daily",
-        f"{fault} AS fault",
+        "get(frame, 0).daily AS daily",
+        "mistyped_daily",
+        f"""CASE WHEN NOT {HTTP_OK} THEN 'http_error'
+                 WHEN NOT (is_json AND {is_one_object}) THEN 'bad_json'
+                 WHEN daily IS NULL OR NOT startswith(mistyped_daily, '{{') THEN 'no_daily'
+            END AS fault""",
     )
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per distinct response with its ``verdict`` and, if that is 'ok', its arrays.
 
     ``days`` holds the dates, and a column named after each measure holds its values. The dates
-    decide how many days there are: a measure array may be longer, but not shorter.
+    decide how many days there are: a measure array may be longer, but not shorter. ``carried``
+    names further columns of the responses to keep.
     """
-    identity = ["payload_seq", "run_id", "city_name"]
-    distinct = responses.select(*identity, "http_status", "body").distinct()
+    identity = ["payload_seq", "run_id", "city_name", *carried]
     only_text = "schema_of_variant(daily.time) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-    dated = with_daily(distinct, DAILY_SCHEMA).withColumn(
-        "days", F.expr(f"if({only_text}, try_cast(daily.time AS array<string>), NULL)")
+    dated = with_daily(responses.select(*identity, "http_status", "body"), DAILY_SCHEMA).selectExpr(
+        "*", f"if({only_text}, try_cast(daily.time AS array<string>), NULL) AS days"
     )
     verdict = (
         F.when(F.expr("fault IS NOT NULL"), F.col("fault"))
@@ -96,6 +98,18 @@ def unsound_reason() -> Column:
     return F.expr(f"if(verdict = 'ok', NULL, {reason})")
 
 
+def _parse(*members: str) -> Column:
+    """Parse the body as the first element of an array ``frame`` whose second is an end mark.
+
+    Spark stops reading after the first JSON value. In the frame, anything that follows that value
+    either breaks the parse or displaces the mark.
+    """
+    framed = f"""concat('{{"frame":[', body, ',{{"end_mark":"', {_END_MARK}, '"}}]}}')"""
+    element = ", ".join([*members, "end_mark: string"])
+    schema = f"frame array<struct<{element}>>, mistyped string"
+    return F.from_json(F.expr(framed), schema, _STRICT_JSON)
+
+
 def _has_bad_measure() -> Column:
     fields = SERVICE_FIELDS.values()
     too_short = " OR ".join(f"coalesce(size(daily.{field}), 0) < size(days)" for field in fields)

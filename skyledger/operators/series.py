@@ -1,6 +1,6 @@
 """Operators on each city's series of readings, which holds at most one row per date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +36,18 @@ def temp_change(series: WindowSpec) -> Column:
     return F.col("temp_mean_c") - F.lag("temp_mean_c").over(series)
 
 
+def trailing(
+    total: Column, frame: Callable[[int, int], WindowSpec], length: int, lag: int = 0
+) -> Column:
+    """A sum or count over ``length`` steps that end ``lag`` steps before the current one.
+
+    ``frame`` is a window's ``rowsBetween`` or ``rangeBetween``. Spark adds up a sliding frame anew
+    for every row, whereas the difference of two running totals costs the same at any length.
+    """
+    through = total.over(frame(Window.unboundedPreceding, -lag))
+    return through - F.zeroifnull(total.over(frame(Window.unboundedPreceding, -lag - length)))
+
+
 def follows_day_before(series: WindowSpec) -> Column:
     """Whether the row before is of the calendar day before; null on a series' first row."""
     return F.datediff("reading_date", F.lag("reading_date").over(series)) == 1

@@ -46,9 +46,10 @@ def fetch_and_load_yesterday(
     """One whole daily run: fetch yesterday for every stored city, land it and load it."""
     run_id = next_run_id(store, landing)
     with audited(store, store.spark.range(run_id, run_id + 1).toDF("run_id"), now):
-        if store.cities.is_empty():
+        cities = store.cities.read()
+        if cities.isEmpty():
             raise ValueError("no cities to fetch; seed the store first")
-        fetch = fetch_run(store.cities.read(), transport, landing, run_id, run_date, now=now)
+        fetch = fetch_run(cities, transport, landing, run_id, run_date, now=now)
         outcomes = load_runs_of_responses(store, fetch.responses, now)
         log_status(store, outcomes, now)
     return report_load("daily load", outcomes)

@@ -28,8 +28,12 @@ def refresh_moving_averages(store: Store, loaded: DataFrame) -> DataFrame:
     before = rows_around(store.moving_averages.read(), loaded).withColumnsRenamed(
         {"temp_mean_c": "old_mean_c", "temp_7day_avg_c": "old_avg_c"}
     )
+    # Old and new rows meet in a union, so that one shuffle by city also serves the window.
+    both = before.unionByName(loaded.select(*READING_KEY, "temp_mean_c"), allowMissingColumns=True)
     changed = materialize(
-        before.join(loaded.select(*READING_KEY, "temp_mean_c"), READING_KEY, "full")
+        both.repartition("city_id")
+        .groupBy(READING_KEY)
+        .agg(*[F.max(name).alias(name) for name in both.columns if name not in READING_KEY])
         .withColumn("temp_mean_c", F.coalesce("temp_mean_c", "old_mean_c"))
         .withColumns({"temp_7day_avg_c": moving_avg(by_date()), "is_new": F.isnull("is_lead_in")})
         .where(

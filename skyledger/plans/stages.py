@@ -14,6 +14,7 @@ from skyledger.operators.loading import judge_runs, loadable_records, winning_re
 from skyledger.operators.responses import decode_responses, unnest_daily
 from skyledger.operators.validation import validate
 from skyledger.plans.loads import LoadReport, report_load, write_readings
+from skyledger.plans.setup import create_tables
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize, new_folder
 from skyledger.sources.store import Store, working_copy
@@ -112,7 +113,9 @@ def upsert_readings(spark: SparkSession, data_dir: str, now: datetime = FIXED_CL
 
 def load_and_query_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per city from the four SQL views, after the raw records have been loaded."""
-    store = working_copy(spark, data_dir, "cities", "readings")
-    run_upsert(store, Tables(spark, data_dir).raw_records)
+    tables, store = Tables(spark, data_dir), working_copy(spark, data_dir, "readings")
+    create_tables(store)
+    store.cities.insert_missing(tables.cities)
+    run_upsert(store, tables.raw_records)
     publish_views(spark, store.root)
     return city_summary(spark)

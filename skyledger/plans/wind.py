@@ -25,8 +25,13 @@ def wind_speeds(responses: DataFrame, cities: DataFrame) -> DataFrame:
     own day.
     """
     is_number = "schema_of_variant(value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    # A body that has neither the member's name nor an escape to spell it with needs no parsing.
+    body = F.col("body")
+    promising = responses.where(HTTP_OK).where(
+        body.contains("wind_speed_max") | body.contains("\\u00")
+    )
     days = (
-        with_daily(responses.where(HTTP_OK), "struct<time: variant, wind_speed_max: variant>")
+        with_daily(promising, "struct<time: variant, wind_speed_max: variant>")
         .where("fault IS NULL AND daily.wind_speed_max IS NOT NULL")
         .selectExpr(
             "payload_seq",

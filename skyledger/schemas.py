@@ -105,3 +105,5 @@ RUN_EVENTS = schema_of(
     rows_loaded=LongType(),
     error_message=StringType(),
 )
+
+FEEDS = {"api_payloads": API_PAYLOADS, "raw_records": RAW_RECORDS, "run_events": RUN_EVENTS}

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name inside ``parent``; it is removed when the JVM exits."""
+    path = f"{parent}/skyledger-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -43,6 +43,8 @@ class KeyedTable:
     never changes for a key. A write replaces only the partitions that its rows fall in. Spark
     stages the new files and swaps them in once every task has succeeded, so a failed write
     leaves the old rows readable.
+
+    Until its first write the table holds the ``initial`` rows, if given; that write stores them.
     """
 
     spark: SparkSession
@@ -50,6 +52,7 @@ class KeyedTable:
     declared: StructType
     key: Sequence[str]
     partitions: Mapping[str, str]
+    initial: DataFrame | None = None
 
     @property
     def schema(self) -> StructType:
@@ -67,20 +70,24 @@ class KeyedTable:
         """Add a nullable column. No file is rewritten: older ones read it as null."""
         files.make_folder(self.spark, f"{self.path}/{_ADDED_COLUMNS}/{name} {dtype.simpleString()}")
 
-    def is_empty(self) -> bool:
-        """True until a write has brought at least one row."""
-        return not any("=" in name for name in files.names_in(self.spark, self.path))
-
     def read(self) -> DataFrame:
         """The rows as they are now. Read again after a write."""
-        return self._scan().drop(*self.partitions)
+        if self._has_files():
+            return self._scan().drop(*self.partitions)
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        no_rows = self.spark.range(1).selectExpr(*nulls).where("false")
+        if self.initial is None:
+            return no_rows
+        return no_rows.unionByName(self.initial, allowMissingColumns=True)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that ``rows`` fall in."""
+        """The stored rows that a write of ``rows`` replaces: those of the same partitions."""
+        if not self._has_files():
+            return self.read()
         name, expression = list(self.partitions.items())[-1]
         touched = rows.selectExpr(f"string({expression})").distinct().collect()
-        wanted = F.col(name).cast("string").isin([value for (value,) in touched])
-        return self._scan().where(wanted).drop(*self.partitions)
+        listed = ", ".join(f"'{value}'" for (value,) in touched) or "NULL"
+        return self._scan().where(f"string({name}) IN ({listed})").drop(*self.partitions)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, which are unique by key. Columns they lack keep their values."""
@@ -110,7 +117,7 @@ class KeyedTable:
 
         Returns what the partitions that they fall in hold afterwards.
         """
-        if self.is_empty():
+        if self._is_blank():
             self.replace_partitions(rows)
             return self.read()
         rows = materialize(rows)
@@ -119,7 +126,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall in with ``combine(their rows, rows)``."""
-        if self.is_empty():
+        if self._is_blank():
             stored = self.read()
         else:
             rows = materialize(rows)
@@ -143,8 +150,10 @@ class KeyedTable:
         )
 
     def _scan(self) -> DataFrame:
-        if not self.is_empty():
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        nulls += [f"NULL AS {name}" for name in self.partitions]
-        return self.spark.range(1).selectExpr(*nulls).where("false")
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def _has_files(self) -> bool:
+        return any("=" in name for name in files.names_in(self.spark, self.path))
+
+    def _is_blank(self) -> bool:
+        return self.initial is None and not self._has_files()

@@ -5,6 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import make_temporary_folder
+
+# This process's own folder inside each shared folder that it has used.
+_own_folders: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,9 +23,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``, in a folder of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/skyledger-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = make_temporary_folder(spark, shared)
+    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

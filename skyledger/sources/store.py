@@ -1,8 +1,6 @@
 """The store: one folder with the cities, their readings, the run log and what loads set aside."""
 
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -14,7 +12,6 @@ from pyspark.sql.types import (
 
 from skyledger import schemas
 from skyledger.schemas import schema_of
-from skyledger.session import side_by_side
 from skyledger.sources.keyed_table import KeyedTable, by_id_block, by_month, by_year
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.tables import Tables, table_path
@@ -40,15 +37,19 @@ _BATCH = schema_of(
 
 
 class Store:
-    """The writable tables under ``root``. Reports read the same folder through ``Tables``."""
+    """The writable tables under ``root``. Reports read the same folder through ``Tables``.
+
+    ``initial`` gives, by table name, the rows that a table starts with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, **initial: DataFrame) -> None:
         self.spark = spark
         self.root = root
 
         def table(name: str, key: list[str], partitions: dict, *parts: StructType) -> KeyedTable:
             schema = StructType([field for part in parts for field in part])
-            return KeyedTable(spark, table_path(root, name), schema, key, partitions)
+            path = table_path(root, name)
+            return KeyedTable(spark, path, schema, key, partitions, initial.get(name))
 
         # Files are sorted by key, so with the date first a range of days skips row groups.
         day_key = ["reading_date", "city_id"]
@@ -101,11 +102,10 @@ class Store:
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:
-    """A new store in scratch space that holds the named tables of a read-only folder."""
-    tables, store = Tables(spark, data_dir), Store(spark, new_folder(spark, "store"))
-
-    def copy(name: str) -> None:
-        getattr(store, name).replace_partitions(getattr(tables, name))
+    """A new store in scratch space that starts with the named tables of a read-only folder.
 
-    side_by_side(spark, *[partial(copy, name) for name in names])
-    return store
+    A table is copied by the first write to it, so the history is not written twice.
+    """
+    tables = Tables(spark, data_dir)
+    initial = {name: getattr(tables, name) for name in names}
+    return Store(spark, new_folder(spark, "store"), **initial)

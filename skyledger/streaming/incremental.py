@@ -1,12 +1,12 @@
 """Keep the readings current from the stream of landed responses."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from skyledger.analytics.views import refresh_views
 from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
 from skyledger.operators.loading import judge_responses, loadable_records, winning_readings
 from skyledger.operators.responses import decode_responses, unnest_daily
@@ -29,12 +29,7 @@ def run_incremental_load(
     overwrite it.
     """
     store.readings.add_column("payload_seq", LongType())
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        _load_batch(Store(batch.sparkSession, store.root), batch, batch_id, now)
-        refresh_views(store.spark, store.root)
-
-    process_arrivals(responses, checkpoint, load)
+    process_arrivals(responses, checkpoint, partial(_load_batch, store, now=now))
 
 
 def _load_batch(store: Store, batch: DataFrame, batch_id: int, now: datetime | None) -> None:

@@ -9,7 +9,7 @@ from skyledger.functions.dates import micros, micros_between, period_start
 from skyledger.operators.responses import HTTP_OK
 from skyledger.operators.run_states import ALLOWED_RUN_TIME, IS_ENDING, IS_START
 from skyledger.schemas import API_PAYLOADS, RUN_EVENTS
-from skyledger.sources.keyed_table import KeyedTable, by_id_block, by_week
+from skyledger.sources.keyed_table import by_id_block, by_week
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import table_path
 from skyledger.streaming.landing import landed_stream
@@ -65,7 +65,7 @@ def _run_alerts(runs: DataFrame, allowed: timedelta) -> DataFrame:
 
 def follow_outages(
     responses: DataFrame, folder: LiveFolder, gap: timedelta = timedelta(minutes=30)
-) -> KeyedTable:
+) -> DataFrame:
     """Keep the table of outages: per kind of error, failures at most ``gap`` apart. Returns it.
 
     A late failure may lengthen an outage or join two, so each batch regroups the failures from
@@ -110,7 +110,7 @@ def follow_outages(
         "coalesce(string(http_status), 'timeout') AS error_kind",
     )
     folder.follow(failed, revise)
-    return outages
+    return outages.read()
 
 
 def group_outages(failures: DataFrame, gap: timedelta) -> DataFrame:
@@ -151,4 +151,4 @@ def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages of the weather service once all landed responses have streamed in."""
     responses = landed_stream(spark, table_path(data_dir, "api_payloads"), API_PAYLOADS)
-    return follow_outages(responses, LiveFolder.fresh(spark)).read()
+    return follow_outages(responses, LiveFolder.fresh(spark))

@@ -10,7 +10,7 @@ from skyledger.functions.dates import period_start
 from skyledger.operators.copies import latest_per_key, seen_bits
 from skyledger.operators.loading import DELIVERED_KEY
 from skyledger.schemas import RAW_RECORDS
-from skyledger.sources.keyed_table import KeyedTable, by_month, by_week, by_year
+from skyledger.sources.keyed_table import by_month, by_week, by_year
 from skyledger.sources.tables import table_path
 from skyledger.streaming.landing import landed_stream
 from skyledger.streaming.live_folder import LiveFolder
@@ -54,7 +54,7 @@ def follow_outcome_counts(
     )
 
 
-def follow_outlier_alerts(records: DataFrame, folder: LiveFolder) -> KeyedTable:
+def follow_outlier_alerts(records: DataFrame, folder: LiveFolder) -> DataFrame:
     """Keep the table with one alert per delivered city, date and kind of warning, and return it.
 
     An alert is ``cleared`` while the day's latest valid record does not have its warning.
@@ -85,7 +85,7 @@ def follow_outlier_alerts(records: DataFrame, folder: LiveFolder) -> KeyedTable:
     warning_seq = F.when(rules.warning_kind().isNotNull(), F.col("ingest_seq"))
     usable = records.where(rules.is_valid()).dropna(subset=DELIVERED_KEY)
     folder.follow(usable.withColumn("warning_seq", warning_seq).select(*key, *values), revise)
-    return alerts
+    return alerts.read()
 
 
 def _alerts_from(evidence: DataFrame) -> DataFrame:
@@ -116,4 +116,4 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of temperature alerts once all raw records have streamed in."""
     records = landed_stream(spark, table_path(data_dir, "raw_records"), RAW_RECORDS)
-    return follow_outlier_alerts(records, LiveFolder.fresh(spark)).read()
+    return follow_outlier_alerts(records, LiveFolder.fresh(spark))

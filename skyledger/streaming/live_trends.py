@@ -20,7 +20,7 @@ from skyledger.operators.series import (
     with_city_names,
 )
 from skyledger.schemas import RAW_RECORDS, READING_KEY
-from skyledger.sources.keyed_table import KeyedTable, by_id_block, by_month, by_year
+from skyledger.sources.keyed_table import by_id_block, by_month, by_year
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables, table_path
 from skyledger.streaming.landing import landed_stream
@@ -30,7 +30,7 @@ _TOTALS = """n_days bigint, total_rainfall_mm decimal(16,1), hottest_temp_c deci
              wettest_day_mm decimal(6,1)"""
 
 
-def follow_trends(records: DataFrame, cities: DataFrame, folder: LiveFolder) -> KeyedTable:
+def follow_trends(records: DataFrame, cities: DataFrame, folder: LiveFolder) -> DataFrame:
     """Keep the table of each day's moving average and change, and return it.
 
     A late or corrected day also revises the up to six days that follow it.
@@ -57,10 +57,10 @@ def follow_trends(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
         trends.upsert(revised.where("NOT is_lead_in").drop("is_lead_in"))
 
     folder.follow(well_formed_records(records).select(*DELIVERED_KEY, *values), revise)
-    return trends
+    return trends.read().drop("ingest_seq")
 
 
-def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) -> KeyedTable:
+def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) -> DataFrame:
     """Keep the table of each city's totals, records and rainfall rank, and return it.
 
     A maximum cannot be taken back by arithmetic. So a batch recomputes the months that it touches
@@ -107,7 +107,7 @@ def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
         )
 
     folder.follow(well_formed_records(records).select(*DELIVERED_KEY, *values), revise)
-    return summary
+    return summary.read().drop("city_id")
 
 
 def _add_up(totals: DataFrame, *key: str) -> DataFrame:
@@ -122,12 +122,10 @@ def _add_up(totals: DataFrame, *key: str) -> DataFrame:
 def stream_city_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live moving averages and day-over-day changes once all raw records have streamed in."""
     records = landed_stream(spark, table_path(data_dir, "raw_records"), RAW_RECORDS)
-    trends = follow_trends(records, Tables(spark, data_dir).cities, LiveFolder.fresh(spark))
-    return trends.read().drop("ingest_seq")
+    return follow_trends(records, Tables(spark, data_dir).cities, LiveFolder.fresh(spark))
 
 
 def stream_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rainfall ranking and extremes once all raw records have streamed in."""
     records = landed_stream(spark, table_path(data_dir, "raw_records"), RAW_RECORDS)
-    summary = follow_summary(records, Tables(spark, data_dir).cities, LiveFolder.fresh(spark))
-    return summary.read().drop("city_id")
+    return follow_summary(records, Tables(spark, data_dir).cities, LiveFolder.fresh(spark))
