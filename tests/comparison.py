@@ -7,21 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = [
-    "cities",
-    "readings",
-    "load_runs",
-    "city_config",
-    "api_payloads",
-    "raw_records",
-    "run_events",
-]
+from tests.builders import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
