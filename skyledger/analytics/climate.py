@@ -118,9 +118,10 @@ def count_extremes(readings: DataFrame) -> DataFrame:
     ``n_days`` tells how much of the year they rest on. The wettest five days count for the year
     in which they end, and missing days add no rain to them.
     """
-    five_days = Window.partitionBy("city_id").orderBy(F.unix_date("reading_date")).rangeBetween(-4, 0)
+    by_day = Window.partitionBy("city_id").orderBy(F.unix_date("reading_date"))
+    five_days_rain = F.sum("rainfall_mm").over(by_day.rangeBetween(-4, 0))
     return (
-        readings.withColumn("rain_5d_mm", F.sum("rainfall_mm").over(five_days).cast(TOTAL))
+        readings.withColumn("rain_5d_mm", five_days_rain.cast(TOTAL))
         .groupBy("city_id", F.year("reading_date").alias("year"))
         .agg(
             F.expr("count(*) AS n_days"),

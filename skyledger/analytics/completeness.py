@@ -55,16 +55,18 @@ def plan_gap_requests(
         .groupBy("city_id")
         .agg(F.expr("sort_array(collect_list(struct(first, last))) AS needed"))
     )
-    uncovered = f"greatest(s.first, try_element_at(starts, -1) + {max_days})"
+    uncovered = f"greatest(gap.first, try_element_at(starts, -1) + {max_days})"
     starts = f"""
-        aggregate(needed, CAST(array() AS array<int>), (starts, s) ->
-            if({uncovered} > s.last, starts, starts || sequence({uncovered}, s.last, {max_days})))"""
-    covered = f"""
-        transform(filter(needed, s -> s.last >= start AND s.first < start + {max_days}), s ->
-            struct(greatest(s.first, start) AS first, least(s.last, start + {max_days - 1}) AS last))
-    """
+        aggregate(needed, CAST(array() AS array<int>), (starts, gap) ->
+            CASE WHEN {uncovered} > gap.last THEN starts
+                 ELSE starts || sequence({uncovered}, gap.last, {max_days}) END)"""
+    end = f"start + {max_days - 1}"
+    parts_per_request = f"""
+        transform({starts}, start -> transform(
+            filter(needed, gap -> gap.last >= start AND gap.first <= {end}),
+            gap -> struct(greatest(gap.first, start) AS first, least(gap.last, {end}) AS last)))"""
     return (
-        stretches.selectExpr("city_id", f"explode(transform({starts}, start -> {covered})) AS parts")
+        stretches.selectExpr("city_id", f"explode({parts_per_request}) AS parts")
         .selectExpr(
             "city_id",
             "date_from_unix_date(array_min(parts.first)) AS start_date",
@@ -94,9 +96,9 @@ def fill_series(readings: DataFrame, max_hole_days: int = 7) -> DataFrame:
             "next_c": F.lead("temp_mean_c").over(series),
         }
     ).selectExpr("*", "explode(sequence(0, coalesce(span, 1) - 1)) AS step")
-    on_line = exact_ratio(F.expr("temp_mean_c * (span - step) + next_c * step"), "span", TEMPERATURE)
+    weighted = F.expr("temp_mean_c * (span - step) + next_c * step")
     value = F.when(F.expr("step = 0"), F.col("temp_mean_c")).when(
-        F.expr(f"span - 1 <= {max_hole_days}"), on_line
+        F.expr(f"span - 1 <= {max_hole_days}"), exact_ratio(weighted, "span", TEMPERATURE)
     )
     return days.withColumn("temp_mean_c", value).selectExpr(
         "city_id",

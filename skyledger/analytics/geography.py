@@ -1,14 +1,14 @@
 """Reports that relate cities to the cities around them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from skyledger.functions import globe
-from skyledger.functions.globe import CELL
 from skyledger.functions.numbers import exact_mean, exact_ratio, exact_total
 from skyledger.operators.clusters import with_cluster
 from skyledger.operators.nearest import nearest_neighbours
+from skyledger.operators.neighbour_medians import neighbour_medians
 from skyledger.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
 from skyledger.operators.pairing import common_days
 from skyledger.schemas import RAINFALL, READING_KEY, TEMPERATURE
@@ -19,8 +19,6 @@ NEIGHBOUR_KM = 50.0
 REGION_HOP_KM = 25.0
 HEAVY_RAIN_MM = 20
 
-_SCREENING_CELL_KM = 100.0
-
 
 def grid_means(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """The daily weather of each one-degree cell that has readings."""
@@ -46,7 +44,8 @@ def find_regions(cities: DataFrame, hop_km: float = REGION_HOP_KM) -> DataFrame:
     regions = clustered.groupBy("cluster").agg(
         F.min("city_id").alias("region_id"), F.expr("count(*) AS region_size")
     )
-    return cities.join(clustered.join(materialize(regions), "cluster"), "city_id", "left").selectExpr(
+    assigned = clustered.join(materialize(regions), "cluster")
+    return cities.join(assigned, "city_id", "left").selectExpr(
         "city_id",
         "coalesce(region_id, city_id) AS region_id",
         "coalesce(region_size, 1) AS region_size",
@@ -112,73 +111,14 @@ def correlate_pairs(readings: DataFrame, pairs: DataFrame, min_days: int = 30) -
 def find_disagreements(
     readings: DataFrame, around: Neighbourhoods, limit_c: int = 5, min_neighbours: int = 3
 ) -> DataFrame:
-    """The mean temperatures more than ``limit_c`` from that day's median of their neighbours.
-
-    Neighbours come as counts per block and value, so a crowded district costs a reading one row
-    per distinct temperature, not one per city.
-    """
-    means = (
-        readings.where("temp_mean_c IS NOT NULL")
-        .select(*READING_KEY, "temp_mean_c")
-        .join(globe.in_cells(around.placed, _SCREENING_CELL_KM), "city_id")
-    )
-    offered = means.join(around.members, "site").selectExpr(
-        "block", "reading_date", "temp_mean_c AS value"
-    )
-    suspects = _screen(means, offered, around, limit_c)
-    asked = materialize(suspects.join(around.in_range, "site").drop("site"))
-    block_day = ["block", "reading_date"]
-    counts = offered.join(asked, block_day, "left_semi").groupBy(*block_day, "value").count()
-
-    reading = [*READING_KEY, "temp_mean_c"]
-    ascending = Window.partitionBy(*reading).orderBy("value")
-    lower, upper = (f"min(value) FILTER (WHERE 2 * n_up_to {test} n_all)" for test in (">=", ">"))
+    """The mean temperatures more than ``limit_c`` from that day's median of their neighbours."""
     return (
-        asked.join(counts, block_day)
-        .groupBy(*reading, "value")
-        # A city is in its own range, so its own value is taken out once.
-        .agg(F.expr("sum(count) - int(value = temp_mean_c) AS n"))
-        .withColumns(
-            {
-                "n_up_to": F.sum("n").over(ascending),
-                "n_all": F.sum("n").over(Window.partitionBy(*reading)),
-            }
-        )
-        .groupBy(*reading)
-        .agg(
-            F.sum("n").alias("n_neighbours"),
-            F.expr(f"CAST(({lower} + {upper}) / 2 AS decimal(5, 2)) AS neighbour_median_c"),
-        )
+        neighbour_medians(readings, around)
         .withColumn("deviation_c", F.expr("temp_mean_c - neighbour_median_c"))
         .where(f"n_neighbours >= {min_neighbours} AND abs(deviation_c) > {limit_c}")
     )
 
 
-def _screen(
-    means: DataFrame, offered: DataFrame, around: Neighbourhoods, limit_c: int
-) -> DataFrame:
-    """The readings that could be outliers: far from some value of the day around their cell."""
-    seen_from = (
-        globe.in_cells(around.placed, _SCREENING_CELL_KM)
-        .select("site", *CELL)
-        .distinct()
-        .join(around.in_range, "site")
-        .drop("site")
-        .distinct()
-    )
-    ranges = (
-        offered.join(seen_from, "block")
-        .groupBy(*CELL, "reading_date")
-        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-        .where(f"highest - lowest > {limit_c}")
-    )
-    return (
-        means.join(materialize(ranges), [*CELL, "reading_date"])
-        .where(f"greatest(temp_mean_c - lowest, highest - temp_mean_c) > {limit_c}")
-        .select(*READING_KEY, "temp_mean_c", "site")
-    )
-
-
 def nearest_cities(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each city's nearest others: stand-ins for its missing days, or itself under another name."""
     return nearest_neighbours(Tables(spark, data_dir).cities, k)

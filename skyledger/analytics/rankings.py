@@ -49,11 +49,9 @@ def rank_months_by_rainfall(readings: DataFrame, cities: DataFrame) -> DataFrame
             F.expr("int(count(*)) AS n_days"), exact_total("rainfall_mm").alias("total_rainfall_mm")
         )
     )
-    named = with_city_names(totals, cities).select(
-        "city_name", "reading_month", "n_days", "total_rainfall_mm"
-    )
+    named = materialize(with_city_names(totals, cities).select("city_name", *totals.columns[1:]))
     ranked = with_rank(
-        materialize(named), "total_rainfall_mm", "rainfall_rank", RAINFALL_BAND_MM, ["reading_month"]
+        named, "total_rainfall_mm", "rainfall_rank", RAINFALL_BAND_MM, within=["reading_month"]
     )
     by_month = Window.partitionBy("city_name").orderBy("reading_month")
     had_month_before = F.lag("reading_month").over(by_month) == F.add_months("reading_month", -1)

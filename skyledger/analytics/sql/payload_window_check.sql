@@ -8,7 +8,8 @@ SELECT payload_seq, city_name, len(requested)::INTEGER AS n_requested,
            AS n_repeated
 FROM (
     SELECT *, daily->>'$.time[*]' AS returned,
-           [(start_date + n::INTEGER)::VARCHAR FOR n IN range(end_date - start_date + 1)] AS requested
+           [(start_date + n::INTEGER)::VARCHAR FOR n IN range(end_date - start_date + 1)]
+               AS requested
     FROM ({{parsed_responses}})
     WHERE http_status < 400 AND json_type(daily->'time') = 'ARRAY'
 )

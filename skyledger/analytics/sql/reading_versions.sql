@@ -4,7 +4,8 @@ WITH marked AS (
     FROM ({{checked_records}})
     WHERE valid AND storable
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY city_id, day ORDER BY ingest_seq) AS version
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY city_id, day ORDER BY ingest_seq)
+              AS version
     FROM marked
 )
 SELECT city_id, day AS reading_date, version, high AS temp_max_c, low AS temp_min_c,

@@ -1,5 +1,6 @@
 WITH winners AS (
-    SELECT DISTINCT ON (city_id, day) city_id, day AS reading_date, ingest_seq, high, low, mean, rain
+    SELECT DISTINCT ON (city_id, day) city_id, day AS reading_date, ingest_seq,
+           high, low, mean, rain
     FROM ({{loadable_records}})
     ORDER BY ingest_seq DESC
 )

@@ -12,6 +12,7 @@ from skyledger.analytics.views import publish_views
 from skyledger.catalog import Query, queries_of
 from skyledger.plans import backfill, charts, cities, daily, recovery, run_log, setup, stages, wind
 from skyledger.plans.loads import LoadReport
+from skyledger.plans.moving_averages import store_moving_averages
 from skyledger.session import build_session
 from skyledger.sources.service import BACKFILL_DAYS, http_transport
 from skyledger.sources.store import Store
@@ -93,6 +94,16 @@ def _incremental(store: Store, args: argparse.Namespace) -> None:
     incremental.run_incremental_load(store, responses, f"{store.root}/live/incremental/checkpoint")
 
 
+def _extract(store: Store, args: argparse.Namespace) -> None:
+    """Flatten landed responses into records in a new folder, and list the unsound ones."""
+    stages.run_extract(_feed(store, args, "api_payloads"), args.folder)
+
+
+def _clean(store: Store, args: argparse.Namespace) -> None:
+    """Split raw records into valid and rejected ones in a new folder."""
+    stages.run_clean(_feed(store, args, "raw_records"), args.folder)
+
+
 def _upsert(store: Store, args: argparse.Namespace) -> LoadReport:
     """Validate raw records and upsert them into the readings."""
     return stages.run_upsert(store, _feed(store, args, "raw_records"))
@@ -113,6 +124,11 @@ def _add_wind(store: Store, args: argparse.Namespace) -> None:
     wind.add_wind(store, _feed(store, args, "api_payloads"))
 
 
+def _store_averages(store: Store, args: argparse.Namespace) -> None:
+    """Store the moving averages as a table, which later loads keep current."""
+    store_moving_averages(store, store.readings.read())
+
+
 def _follow(store: Store, args: argparse.Namespace) -> DataFrame:
     """Fold newly landed files into a live table under STORE/live."""
     feed, follow = _LIVE_JOBS[args.name]
@@ -161,7 +177,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "city_list": {"help": "Parquet or .csv with list_pos, city_name, latitude, longitude"},
-        "folder": {"help": "folder that gets one subfolder per chart"},
+        "folder": {"help": "where to write the subfolders of the result"},
         "query": {"help": "such as: SELECT * FROM v_moving_avg_temp"},
         "--history": {"help": "folder with the tables cities, readings and load_runs"},
         "--feed": {"help": "the feed's Parquet folder, if not the one inside the store"},
@@ -191,10 +207,13 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily, *fetching)
     command("backfill", _backfill, *fetching, "--days")
     command("incremental", _incremental, "--feed", "--files-per-batch")
+    command("extract", _extract, "folder", "--feed")
+    command("clean", _clean, "folder", "--feed")
     command("upsert", _upsert, "--feed")
     command("merge-events", _merge_events, "--feed")
     command("resume", _resume, "--feed", "--output")
     command("add-wind", _add_wind, "--feed")
+    command("store-averages", _store_averages)
     command("follow", _follow, "--feed", "--files-per-batch", "--output").add_argument(
         "name", choices=list(_LIVE_JOBS)
     )

@@ -70,7 +70,7 @@ def predict_rain(readings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Da
     """
     series = by_date()
     so_far = series.rowsBetween(Window.unboundedPreceding, -1)
-    # Four made-up days, half of them wet, keep the share of a short history away from the ends.
+    # Four notional days, half of them wet, keep the share of a short history away from the ends.
     wet_share = F.floor((F.sum("wet").over(so_far) + 200) / (F.count("wet").over(so_far) + 4))
     days = (
         readings.where("rainfall_mm IS NOT NULL")
@@ -106,7 +106,9 @@ def predict_rain(readings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Da
 def _recent_mean(column: str, rows: int) -> Column:
     """The mean over up to ``rows`` of the city's earlier rows."""
     frame = by_date().rowsBetween
-    return F.try_divide(*[trailing(total(column), frame, rows, lag=1) for total in (F.sum, F.count)])
+    return F.try_divide(
+        trailing(F.sum(column), frame, rows, lag=1), trailing(F.count(column), frame, rows, lag=1)
+    )
 
 
 def _bounded(difference: str) -> Column:

@@ -55,22 +55,22 @@ def _agreed_steps(differences: DataFrame, min_shift_c: float) -> DataFrame:
         levels[name] = F.when(n >= _MIN_SIDE_DAYS, total / n)
 
     # More than half of the neighbours must see the step, so one that shifts cannot frame a city.
-    step = F.expr("after - before")
     panel = Window.partitionBy("city_id", "month")
-    votes = F.count_if(step * F.signum("shift_c") >= min_shift_c).over(panel)
-    nearby = Window.partitionBy("city_id").orderBy("month").rangeBetween(-_SIDE_MONTHS, _SIDE_MONTHS)
+    sees_it = F.expr(f"step * signum(shift_c) >= {min_shift_c}")
+    timeline = Window.partitionBy("city_id").orderBy("month")
+    largest = F.max_by("month", F.expr("struct(abs(shift_c), month)"))
     return (
         months.repartition("city_id")
         .withColumns(levels)
-        .dropna(subset=list(levels))
-        .withColumns({"shift_c": F.median(step).over(panel), "n_neighbours": F.count(step).over(panel)})
-        .withColumn("votes", votes)
+        .selectExpr("*", "after - before AS step", "(before + after) / 2 AS midway")
+        .where("step IS NOT NULL")
+        .withColumn("shift_c", F.median("step").over(panel))
+        .withColumn("n_neighbours", F.count("step").over(panel))
+        .withColumn("votes", F.count_if(sees_it).over(panel))
         .where(f"votes >= {_MIN_NEIGHBOURS} AND 2 * votes > n_neighbours")
-        .withColumn("peak", F.max_by("month", F.expr("struct(abs(shift_c), month)")).over(nearby))
+        .withColumn("peak", largest.over(timeline.rangeBetween(-_SIDE_MONTHS, _SIDE_MONTHS)))
         .where("month = peak")
-        .selectExpr(
-            "city_id", "neighbour_id", "peak", "shift_c", "n_neighbours", "(before + after) / 2 midway"
-        )
+        .select("city_id", "neighbour_id", "peak", "shift_c", "n_neighbours", "midway")
     )
 
 

@@ -26,7 +26,9 @@ def fit_linear(
         .first()
     )
     moment = {frozenset(pair): Fraction(total or 0) for pair, total in zip(products, sums)}
-    return _solve([[moment[frozenset((a, b))] + ridge * (a == b) for b in columns] for a in features])
+    return _solve(
+        [[moment[frozenset((a, b))] + ridge * (a == b) for b in columns] for a in features]
+    )
 
 
 def weighted_sum(features: Sequence[str], weights: Sequence[float]) -> Column:

@@ -76,7 +76,9 @@ def fit_network_index(readings: DataFrame) -> DataFrame:
         return numbers[F.unix_date(column) - int(days[0])]
 
     attendance = _Attendance(materialize(_stretches(known, date_number)), len(days))
-    means, shares, mean_shares = attendance.sum_per_date(*map(F.expr, ["mean", "1 / n", "mean / n"]))
+    means, shares, mean_shares = attendance.sum_per_date(
+        F.col("mean"), F.expr("1 / n"), F.expr("mean / n")
+    )
     index = _conjugate_gradients(
         lambda values: n_cities * values - attendance.sum_of_city_means(values),
         totals - means,

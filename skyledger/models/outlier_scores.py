@@ -94,12 +94,13 @@ def _for_every_season(normals: DataFrame, cities: DataFrame) -> DataFrame:
         own = f"nvl({level}.n * {level}.{field}, 0)"
         return f"({own} + {prior}D * {wider}) / (nvl({level}.n, 0) + {prior}D)"
 
+    seasons = normals.selectExpr("city_id", "month", "struct(*) AS season")
     fields = [name + suffix for name in ASPECTS for suffix in ("", "_var")]
     return (
         cities.select("city_id", "city_name", normals.select(pool).scalar().alias("network"))
         .join(normals.groupBy("city_id").agg(pool.alias("city")), "city_id", "left")
         .selectExpr("*", "explode(sequence(1, 12)) AS month")
-        .join(normals.selectExpr("city_id", "month", "struct(*) season"), ["city_id", "month"], "left")
+        .join(seasons, ["city_id", "month"], "left")
         .selectExpr(
             "city_id",
             "city_name",

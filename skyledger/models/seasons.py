@@ -74,7 +74,8 @@ def _solved(moments: DataFrame) -> DataFrame:
         )
     for i, name in reversed(list(enumerate(_PREDICTORS))):
         known = "".join(f" - {name}_{later} * per_{later}" for later in _PREDICTORS[i + 1 :])
-        moments = moments.selectExpr("*", f"try_divide({name}_temp{known}, {name}_{name}) per_{name}")
+        weight = F.expr(f"try_divide({name}_temp{known}, {name}_{name})")
+        moments = moments.withColumn(f"per_{name}", weight)
     return moments
 
 

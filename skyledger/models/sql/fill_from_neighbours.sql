@@ -1,8 +1,8 @@
 WITH pairs AS (
     SELECT city_id, neighbour_id FROM ({{city_distances}})
     WHERE city_id <> neighbour_id AND neighbour_id IN (SELECT city_id FROM readings)
-    QUALIFY distance_km <= 100 AND
-        row_number() OVER (PARTITION BY city_id ORDER BY round(distance_km * 1000), neighbour_id) <= 5
+    QUALIFY distance_km <= 100 AND row_number() OVER (
+        PARTITION BY city_id ORDER BY round(distance_km * 1000), neighbour_id) <= 5
 ), offsets AS (
     SELECT a.city_id, neighbour_id, avg(a.temp_mean_c::DOUBLE - b.temp_mean_c) AS offset_c
     FROM pairs JOIN readings AS a USING (city_id)

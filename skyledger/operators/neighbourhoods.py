@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import globe
 from skyledger.functions.globe import AXES, CELL
+from skyledger.session import spread
 from skyledger.sources.scratch import materialize
 
 SMALL_CELL_SITES = 64
@@ -30,7 +31,8 @@ class Neighbourhoods:
         """Each pair within the radius, as ``city_id_a < city_id_b``, for reports on pairs."""
         one = self.in_range.join(self.placed, "site").selectExpr("block", "city_id AS city_id_a")
         other = self.members.join(self.placed, "site").selectExpr("block", "city_id AS city_id_b")
-        return one.join(other, "block").where("city_id_a < city_id_b").drop("block")
+        pairs = spread(one, "city_id_a").join(materialize(other), "block")
+        return pairs.where("city_id_a < city_id_b").drop("block")
 
 
 def find_neighbourhoods(

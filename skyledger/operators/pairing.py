@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import tenths
 from skyledger.operators.nearest import nearest_neighbours
+from skyledger.session import spread
 from skyledger.sources.scratch import materialize
 
 _CHUNK_DAYS = 512
@@ -31,7 +32,8 @@ def common_days(pairs: DataFrame, readings: DataFrame) -> DataFrame:
     one = chunks.toDF("city_id_a", "first_day", "series_a")
     other = chunks.toDF("city_id_b", "first_day", "series_b")
     return (
-        pairs.join(one, "city_id_a")
+        spread(pairs, "city_id_a")
+        .join(one, "city_id_a")
         .join(other, ["city_id_b", "first_day"])
         .selectExpr("*", "posexplode(series_a) AS (slot, tenths_a)")
         .selectExpr(
@@ -46,8 +48,9 @@ def common_days(pairs: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _packed(readings: DataFrame) -> DataFrame:
     """Per city and chunk of days: its first day and an array with a slot for each day."""
-    skipped = "day.slot - coalesce(get(days, i - 1).slot, -1) - 1"
-    padded = f"array_append(array_repeat(int(NULL), {skipped}), day.tenths)"
+    # A day is gathered as one number, slot above value, which sorts much faster than a struct.
+    slot, slot_before = "(day >> 16)", "nvl(get(days, i - 1) >> 16, -1)"
+    padded = f"array_append(array_repeat(int(NULL), {slot} - {slot_before} - 1), day << 16 >> 16)"
     return (
         readings.where("temp_mean_c IS NOT NULL")
         .select(
@@ -57,6 +60,6 @@ def _packed(readings: DataFrame) -> DataFrame:
             tenths("temp_mean_c").cast("int").alias("tenths"),
         )
         .groupBy("city_id", "first_day")
-        .agg(F.expr("sort_array(collect_list(struct(slot, tenths))) AS days"))
-        .selectExpr("city_id", "first_day", f"flatten(transform(days, (day, i) -> {padded})) series")
+        .agg(F.expr("sort_array(collect_list((slot << 16) | (tenths & 65535))) AS days"))
+        .selectExpr("city_id", "first_day", f"flatten(transform(days, (day, i) -> {padded})) days")
     )

@@ -13,7 +13,8 @@ SELECT *, CASE
          OR NOT list_has_all(['VARCHAR', 'NULL'], json_type(daily, '$.time[*]')) THEN 'no_time'
     WHEN n_days > 0 AND list_bool_or([
              coalesce(json_array_length(measure), 0) < n_days
-             OR NOT list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'], json_type(measure, '$[*]'))
+             OR NOT list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'],
+                                 json_type(measure, '$[*]'))
              FOR measure IN [daily->'temperature_2m_max', daily->'temperature_2m_min',
                              daily->'temperature_2m_mean', daily->'precipitation_sum']
          ]) THEN 'bad_measures'

@@ -59,7 +59,8 @@ def correct_coordinates(store: Store, city_list: DataFrame) -> DataFrame:
 
     Ids stay the same, so the readings need no change.
     """
-    corrections = latest_per_key(city_list.where(ON_GLOBE), ["city_name"], ["list_pos"], COORDINATES)
+    possible = city_list.where(ON_GLOBE)
+    corrections = latest_per_key(possible, ["city_name"], ["list_pos"], COORDINATES)
     stored = store.cities.read().withColumnsRenamed({name: f"old_{name}" for name in COORDINATES})
     moved = materialize(
         stored.join(corrections.select("city_name", *_rounded_coordinates()), "city_name")

@@ -11,6 +11,7 @@ from skyledger.functions.dates import audit_timestamp
 from skyledger.operators.loading import judge_responses, loadable_records, winning_readings
 from skyledger.operators.responses import decode_responses, unnest_daily
 from skyledger.operators.validation import flag_outliers, rejected_records
+from skyledger.plans.moving_averages import refresh_moving_averages
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
@@ -56,8 +57,10 @@ def report_load(job: str, outcomes: DataFrame) -> LoadReport:
 
 
 def write_readings(store: Store, readings: DataFrame, now: datetime | None) -> None:
-    """Upsert readings, stamped with the time of the load, and let the SQL views see them."""
+    """Upsert readings, stamped with the time of the load, and update what derives from them."""
     store.readings.upsert(readings.withColumn("loaded_at", audit_timestamp(now)))
+    if store.moving_averages.has_files():
+        refresh_moving_averages(store, materialize(readings))
     refresh_views(store.spark, store.root)
 
 

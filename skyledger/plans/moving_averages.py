@@ -13,7 +13,7 @@ from skyledger.sources.tables import Tables
 
 
 def store_moving_averages(store: Store, readings: DataFrame) -> None:
-    """Compute and store the moving averages of all the readings."""
+    """Store the moving averages of all the readings. From then on, every load refreshes them."""
     store.moving_averages.replace_partitions(
         readings.withColumn("temp_7day_avg_c", moving_avg(by_date()))
     )

@@ -11,8 +11,7 @@ from skyledger.operators.loading import DELIVERED_KEY, judge_runs, loadable_reco
 from skyledger.plans.loads import write_readings
 from skyledger.plans.run_log import log_status, merge_events, unfinished_runs
 from skyledger.schemas import MEASURES, READING_KEY
-from skyledger.session import side_by_side
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_all
 from skyledger.sources.store import Store, working_copy
 from skyledger.sources.tables import Tables
 
@@ -25,11 +24,7 @@ def resume_runs(store: Store, records: DataFrame, now: datetime | None = None) -
     repeated, and one that finished finds nothing to do.
     """
     cities = store.cities.read()
-    interrupted, outcomes = side_by_side(
-        store.spark,
-        lambda: materialize(unfinished_runs(store)),
-        lambda: materialize(judge_runs(records, cities)),
-    )
+    interrupted, outcomes = materialize_all(unfinished_runs(store), judge_runs(records, cities))
     replayed = materialize(_replay(loadable_records(records, outcomes), interrupted, cities))
     write_readings(store, replayed.where("written").select(*READING_KEY, *MEASURES), now)
 

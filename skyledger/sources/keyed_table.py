@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skyledger.sources import files
@@ -70,9 +69,13 @@ class KeyedTable:
         """Add a nullable column. No file is rewritten: older ones read it as null."""
         files.make_folder(self.spark, f"{self.path}/{_ADDED_COLUMNS}/{name} {dtype.simpleString()}")
 
+    def has_files(self) -> bool:
+        """Whether any row has been written."""
+        return any("=" in name for name in files.names_in(self.spark, self.path))
+
     def read(self) -> DataFrame:
         """The rows as they are now. Read again after a write."""
-        if self._has_files():
+        if self.has_files():
             return self._scan().drop(*self.partitions)
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         no_rows = self.spark.range(1).selectExpr(*nulls).where("false")
@@ -82,7 +85,7 @@ class KeyedTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that a write of ``rows`` replaces: those of the same partitions."""
-        if not self._has_files():
+        if not self.has_files():
             return self.read()
         name, expression = list(self.partitions.items())[-1]
         touched = rows.selectExpr(f"string({expression})").distinct().collect()
@@ -152,8 +155,5 @@ class KeyedTable:
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _has_files(self) -> bool:
-        return any("=" in name for name in files.names_in(self.spark, self.path))
-
     def _is_blank(self) -> bool:
-        return self.initial is None and not self._has_files()
+        return self.initial is None and not self.has_files()

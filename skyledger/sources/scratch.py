@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import side_by_side
 from skyledger.sources.files import make_temporary_folder
 
 # This process's own folder inside each shared folder that it has used.
@@ -41,3 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames at the same time."""
+    return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])

@@ -4,7 +4,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
@@ -65,7 +64,7 @@ def _not_superseded(store: Store, latest: DataFrame) -> DataFrame:
     )
     return (
         latest.join(sources, READING_KEY, "left")
-        .where("stored_seq IS NULL OR stored_seq < payload_seq")
+        .where("stored_seq IS NULL OR stored_seq <= payload_seq")
         .drop("stored_seq")
     )
 

@@ -57,8 +57,9 @@ def _run_alerts(runs: DataFrame, allowed: timedelta) -> DataFrame:
              WHEN run_time > {micros(allowed)} THEN if(ending IS NULL, 'stuck', 'slow')
         END"""
     return (
-        runs.withColumn("run_time", micros_between("started_at", F.coalesce("ending.event_at", clock)))
-        .selectExpr("run_id", f"{alert} AS alert", "started_at", "ending.event_at AS finished_at")
+        runs.withColumn("finished_at", F.col("ending.event_at"))
+        .withColumn("run_time", micros_between("started_at", F.coalesce("finished_at", clock)))
+        .selectExpr("run_id", f"{alert} AS alert", "started_at", "finished_at")
         .where("alert IS NOT NULL")
     )
 
@@ -96,8 +97,9 @@ def follow_outages(
 
         stored = outages.read()
         is_affected = F.expr(f"last_at >= timestamp_micros({earliest - micros(gap)})")
-        since = stored.where(is_affected).selectExpr(f"least(unix_micros(min(first_at)), {earliest})")
-        recent = failures.read().where(f"fetched_at >= timestamp_micros({since.first()[0]})")
+        start = f"least(unix_micros(min(first_at)), {earliest})"
+        since = stored.where(is_affected).selectExpr(start).first()[0]
+        recent = failures.read().where(f"fetched_at >= timestamp_micros({since})")
         outages.replace_partitions(
             stored.where(~is_affected).unionByName(group_outages(recent, gap).where(is_affected))
         )

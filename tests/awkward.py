@@ -97,7 +97,8 @@ def _load_runs(rng: random.Random) -> list[tuple]:
         duration = timedelta(milliseconds=rng.choice([-5, 0, 1500, 1500, rng.randrange(10**6)]))
         status = rng.choice(["running", "success", "success", "failed", "failed", "FAILED"])
         finished = _mostly(rng, started + duration, [None], 0.3)
-        rows.append((run_id, started, finished, status, rng.choice([None, 4]), rng.choice(messages)))
+        results = rng.choice([None, 4]), rng.choice(messages)
+        rows.append((run_id, started, finished, status, *results))
     return rows
 
 

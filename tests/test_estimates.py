@@ -24,7 +24,8 @@ def test_quantiles_are_within_a_fifth_of_a_percent_in_rank(tables):
     for month, measure, _, *quantiles in found:
         values = groups.get_group((month, measure)).to_numpy(float)
         for level, estimate in zip(estimates.QUANTILES.values(), quantiles):
-            assert np.mean(values < estimate) - 0.002 <= level <= np.mean(values <= estimate) + 0.002
+            assert np.mean(values < estimate) <= level + 0.002
+            assert np.mean(values <= estimate) >= level - 0.002
 
 
 def test_distinct_counts_are_within_five_percent(tables):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics import geography
 from skyledger.functions.globe import located
 from skyledger.operators.clusters import with_cluster
+from skyledger.operators.neighbour_medians import neighbour_medians
 from skyledger.operators.neighbourhoods import find_neighbourhoods
 from skyledger.sources.tables import Tables
 from skyledger.sql import statement
@@ -62,6 +63,13 @@ def test_blocks_cover_each_neighbour_exactly_once(spark, crowded_dir):
     assert_matches_sql(around.city_pairs(), expected, crowded_dir)
 
 
+def test_medians_do_not_depend_on_how_cities_are_grouped(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    around = find_neighbourhoods(tables.cities, 50)
+    in_twos = neighbour_medians(tables.readings, around, cities_per_group=2)
+    assert rows_of(in_twos) == rows_of(neighbour_medians(tables.readings, around))
+
+
 def test_a_crowded_district_is_not_listed_pair_by_pair(spark):
     cities = [city(i, None, 10 + i // 50 / 1000, 20 + i % 50 / 1000) for i in range(2500)]
     around = find_neighbourhoods(frame(spark, "cities", cities), 50)

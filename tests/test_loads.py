@@ -156,19 +156,23 @@ def test_a_restart_closes_interrupted_runs_and_a_second_finds_nothing(spark, sto
     ]
 
 
-def test_refreshed_averages_equal_a_full_recomputation(spark, store, tmp_path):
+def test_a_load_keeps_stored_averages_equal_to_a_full_recomputation(spark, store, tmp_path):
     history = [reading(c, day(9 * n), (n * n + c) % 31) for c in (1, 2) for n in range(40)]
-    loaded = [reading(1, day(99), 50.0), reading(1, day(130), 60.0), reading(3, day(0))]
+    loaded = [record(1, day(99), 50.0), record(2, day(130), 60.0), record(3, day(-5), name="Birch")]
     store.readings.upsert(frame(spark, "readings", history))
     store_moving_averages(store, store.readings.read())
 
-    store.readings.upsert(frame(spark, "readings", loaded))
-    changed = refresh_moving_averages(store, frame(spark, "readings", loaded))
+    run_upsert(store, frame(spark, "raw_records", loaded))
 
     fresh = Store(spark, str(tmp_path / "fresh"))
     store_moving_averages(fresh, store.readings.read())
     assert rows_of(store.moving_averages.read()) == rows_of(fresh.moving_averages.read())
-    assert changed.count() == 12
+    assert refresh_moving_averages(store, store.readings.read()).isEmpty()
+
+    corrected = frame(spark, "readings", [reading(2, day(99), 50.0)])
+    assert rows_of(refresh_moving_averages(store, corrected), "city_id", "reading_date") == [
+        (2, day(99 + 9 * n)) for n in range(7)
+    ]
 
 
 def test_wind_survives_reruns_and_later_loads_and_is_hidden_from_old_readers(spark, store):

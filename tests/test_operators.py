@@ -73,7 +73,8 @@ def test_components_of_long_chains_and_a_hub_across_many_tasks(spark):
 def test_overlaps_of_very_unequal_intervals_equal_brute_force(spark):
     rng = random.Random(6)
     starts = [rng.randrange(-3000, 3000) // 4 * 4 for _ in range(300)]
-    spans = [(i, at, at + rng.choice([1, 4, 31, 32, 33, 1024, 10**9])) for i, at in enumerate(starts)]
+    lengths = [1, 4, 31, 32, 33, 1024, 10**9]
+    spans = [(i, start, start + rng.choice(lengths)) for i, start in enumerate(starts)]
     keys = {i: {0, rng.randrange(5), rng.randrange(5)} - {i % 3} for i, _, _ in spans}
     expected = [
         (a, b, max(start_a, start_b), min(end_a, end_b), len(keys[a] & keys[b]))
