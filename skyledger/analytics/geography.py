@@ -10,8 +10,9 @@ from skyledger.operators.clusters import with_cluster
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.neighbour_medians import neighbour_medians
 from skyledger.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
-from skyledger.operators.pairing import common_days
+from skyledger.operators.pairing import common_days, pack_series
 from skyledger.schemas import RAINFALL, READING_KEY, TEMPERATURE
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
 
@@ -80,7 +81,7 @@ def find_rain_systems(
     )
 
 
-def correlate_pairs(readings: DataFrame, pairs: DataFrame, min_days: int = 30) -> DataFrame:
+def correlate_pairs(pairs: DataFrame, series: DataFrame, min_days: int = 30) -> DataFrame:
     """Correlation and mean offset of the mean temperatures of pairs with enough common days.
 
     The moments are whole numbers, so a constant series is recognised exactly.
@@ -93,15 +94,15 @@ def correlate_pairs(readings: DataFrame, pairs: DataFrame, min_days: int = 30) -
         )
         return f"double(count(*) * {products} - {left} * {right})"
 
-    spreads = f"sqrt({comoment('tenths_a', 'tenths_a')} * {comoment('tenths_b', 'tenths_b')})"
+    spreads = f"sqrt({comoment('own', 'own')} * {comoment('other', 'other')})"
     return (
-        common_days(pairs, readings)
-        .groupBy("city_id_a", "city_id_b")
+        common_days(pairs, series)
+        .groupBy(F.col("city_id").alias("city_id_a"), F.col("neighbour_id").alias("city_id_b"))
         .agg(
             F.expr("count(*) AS n_days"),
-            F.expr(f"try_divide({comoment('tenths_a', 'tenths_b')}, {spreads}) AS correlation"),
+            F.expr(f"try_divide({comoment('own', 'other')}, {spreads}) AS correlation"),
             exact_ratio(
-                F.expr("sum(tenths_a - tenths_b) * 0.1"), F.expr("count(*)"), DecimalType(6, 2)
+                F.expr("sum(own - other) * 0.1"), F.expr("count(*)"), DecimalType(6, 2)
             ).alias("mean_offset_c"),
         )
         .where(f"n_days >= {min_days}")
@@ -133,8 +134,12 @@ def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the temperatures of cities within 50 km of each other move together."""
     tables = Tables(spark, data_dir)
-    pairs = find_neighbourhoods(tables.cities, NEIGHBOUR_KM).city_pairs()
-    return correlate_pairs(tables.readings, pairs)
+    pairs, series = side_by_side(
+        spark,
+        lambda: find_neighbourhoods(tables.cities, NEIGHBOUR_KM).city_pairs(),
+        lambda: pack_series(tables.readings),
+    )
+    return correlate_pairs(pairs, series)
 
 
 def grid_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:

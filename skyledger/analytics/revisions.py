@@ -1,6 +1,6 @@
 """How later deliveries change what was delivered or stored before."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date, service_date
@@ -71,17 +71,18 @@ def measure_revisions(records: DataFrame, max_age_days: int = BACKFILL_DAYS) ->
 
     Age is the days from the reading to its fetch. All ages above ``max_age_days`` share a row.
     """
-    usable = records.withColumn("reading_date", real_date(F.col("reading_date"))).where(
-        is_valid() & F.expr("city_name IS NOT NULL AND reading_date IS NOT NULL")
-    )
+    usable = records.where(is_valid()).dropna(subset=DELIVERED_KEY)
     compared = ["ingest_seq", *MEASURES]
-    finals = latest_per_key(usable, DELIVERED_KEY, ["ingest_seq"], compared).withColumnsRenamed(
-        {name: f"final_{name}" for name in compared}
+    finals = (
+        latest_per_key(usable, DELIVERED_KEY, ["ingest_seq"], compared)
+        .withColumnsRenamed({name: f"final_{name}" for name in compared})
+        .withColumn("day", real_date(F.col("reading_date")))
     )
+    paired = usable.join(materialize(finals), DELIVERED_KEY)
     tallies = tally_once(
-        usable.join(materialize(finals), DELIVERED_KEY).where("ingest_seq < final_ingest_seq"),
+        paired.where("day IS NOT NULL AND ingest_seq < final_ingest_seq"),
         "ingest_seq",
-        _age_days(max_age_days).alias("age_days"),
+        clamp(F.datediff(service_date("fetched_at"), "day"), 0, max_age_days + 1).alias("age_days"),
         F.expr(" OR ".join(f"{name} != final_{name}" for name in MEASURES)).alias("is_revised"),
         F.expr("abs(temp_mean_c - final_temp_mean_c) AS change_c"),
     )
@@ -92,10 +93,6 @@ def measure_revisions(records: DataFrame, max_age_days: int = BACKFILL_DAYS) ->
     )
 
 
-def _age_days(max_age_days: int) -> Column:
-    return clamp(F.datediff(service_date("fetched_at"), "reading_date"), 0, max_age_days + 1)
-
-
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of loading the raw records: which rows are new, and which measures change."""
     tables = Tables(spark, data_dir)

@@ -5,21 +5,29 @@ cities. A step in that difference belongs to one of the two; a step against most
 belongs to the city itself (after Menne and Williams, 2009).
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp
-from skyledger.operators.pairing import common_days, nearest_pairs
+from skyledger.operators.pairing import common_days, nearest_pairs, pack_series
 from skyledger.operators.series import by_date
 from skyledger.schemas import READING_KEY, TEMPERATURE_CHANGE, TEMPERATURES
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
 
+# Neighbours never truly differ by more, so a wild value counts only this much.
+_WILD_C = 25.0
+
 # A step is measured between the months before and the months after the month that holds it.
 _SIDE_MONTHS = 4
 _MIN_SIDE_DAYS = 45
 _MIN_NEIGHBOURS = 2
 
+# Most of a shift must show between the weeks just before and just after its date.
+_JUMP_DAYS = 21
+_MIN_JUMP_SHARE = 0.75
+
 
 def find_shifts(
     readings: DataFrame,
@@ -32,27 +40,35 @@ def find_shifts(
 
     A city needs two neighbours with readings around that time; without them nothing is found.
     """
-    pairs = nearest_pairs(readings, cities, n_neighbours, max_km)
-    differences = common_days(pairs, readings).selectExpr(
-        "city_id_a AS city_id",
-        "city_id_b AS neighbour_id",
+    pairs, series = side_by_side(
+        readings.sparkSession,
+        lambda: nearest_pairs(readings, cities, n_neighbours, max_km),
+        lambda: pack_series(readings),
+    )
+    steps = materialize(_agreed_steps(_differences(pairs, series), min_shift_c))
+    return _dated(_differences(steps, series))
+
+
+def _differences(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """Each pair's daily ``difference``, city minus neighbour, with a running ``month`` number."""
+    return common_days(pairs, series).select(
+        *pairs.columns,
         "reading_date",
-        "year(reading_date) * 12 + month(reading_date) AS month",
-        "(tenths_a - tenths_b) / 10 AS difference",
+        F.expr("year(reading_date) * 12 + month(reading_date) AS month"),
+        clamp(F.expr("(own - other) / 10"), -_WILD_C, _WILD_C).alias("difference"),
     )
-    return _dated(materialize(_agreed_steps(differences, min_shift_c)), differences)
 
 
 def _agreed_steps(differences: DataFrame, min_shift_c: float) -> DataFrame:
     """The months in which a city steps against its neighbours, with a row for each of those."""
     months = differences.groupBy("city_id", "neighbour_id", "month").agg(
-        F.expr("count(*) AS n"), F.sum("difference").alias("total")
+        F.expr("count(*) AS n"), F.avg("difference").alias("level")
     )
     pair = Window.partitionBy("city_id", "neighbour_id").orderBy("month")
     levels = {}
     for name, frame in {"before": (-_SIDE_MONTHS, -1), "after": (1, _SIDE_MONTHS)}.items():
-        n, total = (F.sum(column).over(pair.rangeBetween(*frame)) for column in ("n", "total"))
-        levels[name] = F.when(n >= _MIN_SIDE_DAYS, total / n)
+        side = pair.rangeBetween(*frame)
+        levels[name] = F.when(F.sum("n").over(side) >= _MIN_SIDE_DAYS, _trimmed_mean(side))
 
     # More than half of the neighbours must see the step, so one that shifts cannot frame a city.
     panel = Window.partitionBy("city_id", "month")
@@ -74,19 +90,37 @@ def _agreed_steps(differences: DataFrame, min_shift_c: float) -> DataFrame:
     )
 
 
-def _dated(steps: DataFrame, differences: DataFrame) -> DataFrame:
-    """Date each step to the day before which the evidence for the old level is greatest."""
-    for_new_level = clamp(F.expr("(difference - midway) / shift_c"), -1.0, 1.0)
+def _trimmed_mean(months: WindowSpec) -> Column:
+    """The mean ``level`` of some months; of three or more, without the highest and the lowest."""
+    total, n, low, high = (f("level").over(months) for f in (F.sum, F.count, F.min, F.max))
+    return F.when(n > 2, F.try_divide(total - low - high, n - 2)).otherwise(F.try_divide(total, n))
+
+
+def _dated(differences: DataFrame) -> DataFrame:
+    """Date each step to the day before which the evidence for the old level is greatest.
+
+    Steps that turn out to be gradual are dropped: they come from unequal seasons, not a move.
+    """
+    for_new_level = clamp(F.expr("(difference - midway) / shift_c"), -1.5, 1.5)
     shift = ["city_id", "peak", "shift_c", "n_neighbours"]
+    days = by_date(*shift)
+    before, after = days.rowsBetween(-_JUMP_DAYS, -1), days.rowsBetween(0, _JUMP_DAYS - 1)
     return (
-        differences.join(steps, ["city_id", "neighbour_id"])
-        .where(f"abs(month - peak) <= {_SIDE_MONTHS // 2}")
+        differences.where(f"abs(month - peak) <= {_SIDE_MONTHS}")
         .groupBy(*shift, "reading_date")
         .agg(F.avg(for_new_level).alias("evidence"))
-        .withColumn("so_far", F.sum("evidence").over(by_date(*shift)) - F.col("evidence"))
+        .withColumns(
+            {
+                "so_far": F.sum("evidence").over(days) - F.col("evidence"),
+                "jump": F.avg("evidence").over(after) - F.avg("evidence").over(before),
+            }
+        )
         .groupBy(*shift)
-        .agg(F.expr("min(struct(so_far, reading_date)).reading_date AS shift_date"))
-        .select("city_id", "shift_date", F.col("shift_c").cast(TEMPERATURE_CHANGE), "n_neighbours")
+        .agg(F.expr("min(struct(so_far, reading_date AS shift_date, jump)) AS best"))
+        .where(f"best.jump >= {_MIN_JUMP_SHARE}")
+        .select(
+            "city_id", "best.shift_date", F.col("shift_c").cast(TEMPERATURE_CHANGE), "n_neighbours"
+        )
     )
 
 

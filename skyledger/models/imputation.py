@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.analytics.completeness import fill_series
 from skyledger.functions.numbers import tenths
 from skyledger.models.least_squares import fit_linear, weighted_sum
-from skyledger.operators.pairing import common_days, nearest_pairs
+from skyledger.operators.pairing import common_days, nearest_pairs, pack_series
 from skyledger.schemas import READING_KEY
+from skyledger.session import side_by_side
 from skyledger.sources.tables import Tables
 
 _MIDPOINT = [0.0, 0.5, 0.5]
@@ -43,18 +44,22 @@ def estimate_from_neighbours(
     Each neighbour that has the day offers its own mean plus the usual offset between the two
     cities, and the offers are averaged. Days that no neighbour has are left out.
     """
+    pairs, series = side_by_side(
+        readings.sparkSession,
+        lambda: nearest_pairs(readings, cities, n_neighbours, max_km),
+        lambda: pack_series(readings),
+    )
     offsets = (
-        common_days(nearest_pairs(readings, cities, n_neighbours, max_km), readings)
-        .groupBy("city_id_a", "city_id_b")
-        .agg(F.expr("count(*) AS n_days"), F.expr("avg(tenths_a - tenths_b) / 10 AS offset_c"))
+        common_days(pairs, series)
+        .groupBy("city_id", "neighbour_id")
+        .agg(F.expr("count(*) AS n_days"), F.expr("avg(own - other) / 10 AS offset_c"))
         .where(f"n_days >= {min_common_days}")
-        .withColumnRenamed("city_id_a", "city_id")
     )
     holes = fill_series(readings, max_hole_days=0).where("source = 'missing'").select(READING_KEY)
-    offers = readings.selectExpr("city_id AS city_id_b", "reading_date", "temp_mean_c").dropna()
+    offers = readings.selectExpr("city_id AS neighbour_id", "reading_date", "temp_mean_c").dropna()
     return (
         holes.join(offsets, "city_id")
-        .join(offers, ["city_id_b", "reading_date"])
+        .join(offers, ["neighbour_id", "reading_date"])
         .groupBy(READING_KEY)
         .agg(
             F.expr("count(*) AS n_neighbours"),

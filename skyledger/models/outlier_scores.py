@@ -18,8 +18,8 @@ ASPECTS = {
     "rainfall": "log1p(greatest(double(rainfall_mm), 0))",
 }
 
-# Added to every variance, so that a stuck or rainless history does not make all else an outlier.
-_BASE_VARIANCE = 0.25
+# Added to the learned variances, so that a stuck or rainless history does not flag all else.
+_BASE_VARIANCE = dict.fromkeys(ASPECTS, 0.25) | {"rainfall": 0.75}
 
 # How many readings of its own a normal needs to outweigh the next wider normal.
 _PRIOR_READINGS = {"season": 3.0, "city": 0.5}
@@ -62,8 +62,9 @@ def score_records(
         .withColumn("reading_date", real_date(F.col("reading_date")))
         .withColumn("month", F.month("reading_date"))
     )
+    doubt = "(1 + 1 / (n_history + 1))"  # an unseen season gets twice the variance
     deviations = [
-        f"abs({value} - {name}) / sqrt({name}_var + {_BASE_VARIANCE}) AS {name}"
+        f"abs({value} - {name}) / sqrt({doubt} * ({name}_var + {_BASE_VARIANCE[name]})) AS {name}"
         for name, value in ASPECTS.items()
     ]
     oddest = " ".join(f"WHEN {name} THEN '{name}'" for name in ASPECTS)

@@ -28,9 +28,11 @@ def with_cluster(points: DataFrame, hop_km: float, witnesses: int = WITNESSES) -
     reach = globe.chord_for(hop_km)
     side = reach / math.sqrt(3)
     spots = points.select("day", *AXES).distinct()
+    # Nearby nodes get nearby numbers, which lets one task merge most of what they connect.
     nodes = materialize(
         _witnessed_cells(spots, side, witnesses)
-        .orderBy(*CELL, "day")
+        .repartition(*[F.expr(f"floor({name} / {_CELLS_PER_TILE})") for name in CELL])
+        .sortWithinPartitions(*CELL, "day")
         .withColumn("node", F.monotonically_increasing_id())
     )
     labels = connected_components(_links(nodes, spots, reach, side, witnesses))

@@ -28,11 +28,11 @@ class Neighbourhoods:
     members: DataFrame  # block, site
 
     def city_pairs(self) -> DataFrame:
-        """Each pair within the radius, as ``city_id_a < city_id_b``, for reports on pairs."""
-        one = self.in_range.join(self.placed, "site").selectExpr("block", "city_id AS city_id_a")
-        other = self.members.join(self.placed, "site").selectExpr("block", "city_id AS city_id_b")
-        pairs = spread(one, "city_id_a").join(materialize(other), "block")
-        return pairs.where("city_id_a < city_id_b").drop("block")
+        """Each pair within the radius, as ``city_id < neighbour_id``, for reports on pairs."""
+        one = self.in_range.join(self.placed, "site").select("block", "city_id")
+        other = self.members.join(self.placed, "site").selectExpr("block", "city_id neighbour_id")
+        pairs = spread(one, "city_id").join(materialize(other), "block")
+        return pairs.where("city_id < neighbour_id").drop("block")
 
 
 def find_neighbourhoods(

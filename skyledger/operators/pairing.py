@@ -12,46 +12,42 @@ _CHUNK_DAYS = 512
 
 
 def nearest_pairs(readings: DataFrame, cities: DataFrame, k: int, max_km: float) -> DataFrame:
-    """Among cities with readings, each ``city_id_a`` with its ``k`` nearest within ``max_km``."""
+    """Among cities with readings, each one's ``k`` nearest ``neighbour_id`` within ``max_km``."""
     reporting = cities.join(readings.select("city_id").distinct(), "city_id", "left_semi")
     return materialize(
         nearest_neighbours(materialize(reporting), k)
         .where(F.col("distance_km") <= max_km)
-        .selectExpr("city_id AS city_id_a", "neighbour_id AS city_id_b")
+        .select("city_id", "neighbour_id")
     )
 
 
-def common_days(pairs: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per pair ``city_id_a, city_id_b`` and date on which both have a mean temperature.
+def common_days(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """One row per pair ``city_id, neighbour_id`` and date on which both have a mean temperature.
 
-    The two means come as ``tenths_a`` and ``tenths_b``. Series travel to the pairs as packed
-    chunks and are unpacked after the last join, so an aggregate on the result never shuffles a
-    row per pair and day.
+    The two means come as ``own`` and ``other``, in tenths. The packed ``series`` are unpacked
+    after the last join, so an aggregate on the result never shuffles a row per pair and day.
     """
-    chunks = materialize(_packed(readings))
-    one = chunks.toDF("city_id_a", "first_day", "series_a")
-    other = chunks.toDF("city_id_b", "first_day", "series_b")
     return (
-        spread(pairs, "city_id_a")
-        .join(one, "city_id_a")
-        .join(other, ["city_id_b", "first_day"])
-        .selectExpr("*", "posexplode(series_a) AS (slot, tenths_a)")
+        spread(pairs, "city_id")
+        .join(series, "city_id")
+        .join(series.toDF("neighbour_id", "first_day", "other_days"), ["neighbour_id", "first_day"])
+        .selectExpr("*", "posexplode(days) AS (slot, own)")
         .selectExpr(
             *pairs.columns,
             "date_from_unix_date(first_day + slot) AS reading_date",
-            "tenths_a",
-            "get(series_b, slot) AS tenths_b",
+            "bigint(own)",
+            "bigint(get(other_days, slot)) AS other",
         )
-        .where("tenths_a IS NOT NULL AND tenths_b IS NOT NULL")
+        .where("own IS NOT NULL AND other IS NOT NULL")
     )
 
 
-def _packed(readings: DataFrame) -> DataFrame:
-    """Per city and chunk of days: its first day and an array with a slot for each day."""
+def pack_series(readings: DataFrame) -> DataFrame:
+    """Per city and chunk of days: its ``first_day``, and ``days`` with a slot for each mean."""
     # A day is gathered as one number, slot above value, which sorts much faster than a struct.
     slot, slot_before = "(day >> 16)", "nvl(get(days, i - 1) >> 16, -1)"
     padded = f"array_append(array_repeat(int(NULL), {slot} - {slot_before} - 1), day << 16 >> 16)"
-    return (
+    return materialize(
         readings.where("temp_mean_c IS NOT NULL")
         .select(
             "city_id",

@@ -10,19 +10,18 @@ from skyledger.session import side_by_side
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.tables import Tables
 
-# The points of each chart, in drawing order.
+# The points of each chart, in drawing order. The two series views already come by city and date;
+# ordering them again would cost a second shuffle of all readings.
 CHARTS = {
     "moving_avg_temp": """
         SELECT 'temp_7day_avg_c' AS series, city_name, string(reading_date) AS date_label,
                temp_7day_avg_c AS value
-        FROM v_moving_avg_temp
-        ORDER BY city_name, reading_date""",
+        FROM v_moving_avg_temp""",
     "day_over_day_change": """
         SELECT 'temp_change_c' AS series, city_name, string(reading_date) AS date_label,
                temp_change_c AS value
         FROM v_day_over_day_change
-        WHERE city_name = :city_name
-        ORDER BY city_name, reading_date""",
+        WHERE city_name = :city_name""",
     "rainfall_ranking": """
         SELECT 'total_rainfall_mm' AS series, city_name, '' AS date_label,
                total_rainfall_mm AS value

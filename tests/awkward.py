@@ -77,6 +77,8 @@ def _readings(rng: random.Random, city_ids: list[int]) -> list[tuple]:
         for number in range(stop - length, stop):
             if rng.random() > 0.5:
                 means = [rng.choice([-0.3, -0.2, 0.0, 0.1, 0.4, 4.8, 5.1, 9.0]), 30.0, -1.0]
+                if nth == 1 and number > -150:  # a lasting shift
+                    means[0] += 12
                 spread = [value + rng.randrange(40) / 10 * (i > 0) for i, value in enumerate(means)]
                 temperatures = [_mostly(rng, t, [None] * 6 + [999.9, -999.9], 0.06) for t in spread]
             rain = rng.choice([None, 0.0, 0.0, 0.0, 0.9, 1.0, 19.9, 20.0, rng.randrange(400) / 10])

@@ -166,7 +166,10 @@ def test_planted_shifts_are_found_and_removed_and_the_neighbours_left_alone(spar
     true = weather + rng.normal(0, 0.5, (6, len(days))) + np.arange(6)[:, None]
     measured = true.copy()
     measured[0] -= 2.0 * (days < 300) - 1.5 * (days < 720)
+    # Spikes, a month gone wrong and stronger seasons are no lasting shifts.
     measured[1, ::97] += 12
+    measured[2, 400:425] += 6
+    measured[3] += 1.5 * np.sin(days / 58)
     rows = [reading(i, day(n), measured[i, n]) for i in range(6) for n in days[40 * i :]]
     readings = frame(spark, "readings", rows)
     cities = frame(spark, "cities", [city(i, None, 3 + i / 10, 101) for i in range(6)])
