@@ -18,7 +18,7 @@ from skyledger.sources.service import BACKFILL_DAYS, http_transport
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables, read_city_list, read_declared, table_path
 from skyledger.streaming import incremental, live_alerts, live_quality, live_trends
-from skyledger.streaming.landing import landed_stream
+from skyledger.streaming.landing import FILES_PER_BATCH, landed_stream
 from skyledger.streaming.live_folder import LiveFolder
 
 # Each live job: the feed that it follows, and its function.
@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         "query": {"help": "such as: SELECT * FROM v_moving_avg_temp"},
         "--history": {"help": "folder with the tables cities, readings and load_runs"},
         "--feed": {"help": "the feed's Parquet folder, if not the one inside the store"},
-        "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "micro-batch size"},
         "--service-url": {"help": "address of the weather service's daily archive"},
         "--connections": {"type": int, "default": 8, "help": "most requests at a time"},
         "--run-date": {"type": date.fromisoformat, "help": "the day after the last to load"},

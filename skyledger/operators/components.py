@@ -1,13 +1,11 @@
 """Connected components by repeated contraction."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.kernels import propose_leaders
 from skyledger.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -51,21 +49,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
-    def propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
-        if not share:
-            return
-        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
-        # Number the nodes in the order of their lots, so that the lowest number leads.
-        _, first, ends = np.unique(np.r_[lot_a, lot_b], return_index=True, return_inverse=True)
-        nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)
-        leader = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(leader, shortcut := leader[leader]):
-                leader = shortcut
-            ends = leader[ends]
-        yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+    """Each ``node`` with the ``component`` it joins: the best leader that any task proposes."""
 
     def lot(node: str) -> str:
         # On one bigint this hash is a permutation, so no two nodes draw the same lot.

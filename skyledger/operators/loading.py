@@ -19,6 +19,10 @@ from skyledger.schemas import MEASURE_TYPES, MEASURES
 
 DELIVERED_KEY = ["city_name", "reading_date"]
 
+# Of two deliveries of a day, the higher in this order is the later one.
+RECORD_ORDER = ("ingest_seq",)
+RESPONSE_ORDER = ("payload_seq", "pos")
+
 
 def judge_runs(records: DataFrame, cities: DataFrame) -> DataFrame:
     """The outcome of each run of raw records.
@@ -65,7 +69,7 @@ def to_readings(records: DataFrame, cities: DataFrame) -> DataFrame:
 def winning_readings(
     records: DataFrame,
     cities: DataFrame,
-    order: Sequence[str] = ("ingest_seq",),
+    order: Sequence[str] = RECORD_ORDER,
     values: Sequence[str] = tuple(MEASURES),
 ) -> DataFrame:
     """Per city and date, the last of the well-formed records by ``order``, as a reading.

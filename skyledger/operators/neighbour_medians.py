@@ -1,11 +1,10 @@
 """For each reading, the exact median of its neighbours' mean temperatures on the same date."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import tenths
+from skyledger.operators.kernels import middle_values
 from skyledger.operators.neighbourhoods import Neighbourhoods
 from skyledger.operators.ranking import in_sorted_bands
 from skyledger.sources.scratch import materialize_all
@@ -36,21 +35,19 @@ def neighbour_medians(
         ranges.select("block", "group").distinct(),
     )
     counts = known.join(membership, "city_id").groupBy("block", "chunk", "day", "value").count()
-
-    # A row with a count of 0 asks on behalf of a city; any other row offers a value of a block.
-    shared = ["group", "chunk", "day", "value"]
-    asking = known.join(grouped, "city_id").selectExpr(*shared, "city_id AS id", "0L AS count")
-    offered = counts.join(audiences, "block").selectExpr(*shared, "block AS id", "count")
+    asking = known.join(grouped, "city_id").drop("site")
+    rows = asking.unionByName(counts.join(audiences, "block"), allowMissingColumns=True)
     return (
         ranges.join(known.select("city_id", "chunk").distinct(), "city_id")
-        .selectExpr("group AS of_group", "chunk AS of_chunk", "city_id AS city", "block AS seen")
-        .groupBy("of_group", "of_chunk")
-        .cogroup(asking.union(offered).groupBy("group", "chunk"))
-        .applyInArrow(_middle_values(), "city_id long, day long, value long, n long, middles long")
+        .select("group", "chunk", "city_id", "block")
+        .toDF("seeing_group", "seeing_chunk", "seeing_city", "seen_block")
+        .groupBy("seeing_group", "seeing_chunk")
+        .cogroup(rows.groupBy("group", "chunk"))
+        .applyInArrow(middle_values, "city_id long, day int, value long, n long, middles long")
         .where("n > 0")
         .selectExpr(
             "city_id",
-            "date_from_unix_date(int(day)) AS reading_date",
+            "date_from_unix_date(day) AS reading_date",
             "CAST(value * 0.1 AS decimal(4, 1)) AS temp_mean_c",
             "n AS n_neighbours",
             "CAST(middles * 0.05 AS decimal(5, 2)) AS neighbour_median_c",
@@ -66,36 +63,3 @@ def _in_groups(placed: DataFrame, size: int) -> DataFrame:
         .withColumn("nth", nth)
         .selectExpr("city_id", "site", f"shiftleft(bigint(band), 32) + nth DIV {size} AS group")
     )
-
-
-def _middle_values():
-    """The function for one group and chunk, nested so that it is shipped to tasks by value."""
-
-    def middle_values(ranges: pa.Table, rows: pa.Table) -> pa.Table:
-        cities, city_of = np.unique(ranges["city"].to_numpy(), return_inverse=True)
-        blocks, block_of = np.unique(ranges["seen"].to_numpy(), return_inverse=True)
-        sees = np.zeros((len(blocks), len(cities)), bool)
-        sees[block_of, city_of] = True
-
-        rows = rows.sort_by([("day", "ascending"), ("value", "ascending")])
-        ids, days, values, counts = (rows[n].to_numpy() for n in ("id", "day", "value", "count"))
-        asking = np.flatnonzero(counts == 0)
-        offered = np.flatnonzero((counts > 0) & np.isin(ids, blocks))
-        asker, block = np.searchsorted(cities, ids[asking]), np.searchsorted(blocks, ids[offered])
-        spans = np.unique(days[asking])[:, None] + [0, 1]
-
-        n, middles = np.zeros((2, len(asking)), np.int64)
-        for ask, offer in zip(*(np.searchsorted(days[side], spans) for side in (asking, offered))):
-            ask, offer = slice(*ask), slice(*offer)
-            ascending, weights = values[offered[offer]], counts[offered[offer]]
-            # One column per asking city: how many values in its range are at most each value.
-            up_to = (sees[block[offer]][:, asker[ask]] * weights[:, None]).cumsum(axis=0)
-            up_to -= ascending[:, None] >= values[asking[ask]]  # without its own
-            n[ask] = up_to[-1]
-            lower, upper = (2 * up_to >= n[ask]).argmax(axis=0), (2 * up_to > n[ask]).argmax(axis=0)
-            middles[ask] = ascending[lower] + ascending[upper]
-
-        columns = [ids[asking], days[asking].astype(np.int64), values[asking], n, middles]
-        return pa.table(columns, ["city_id", "day", "value", "n", "middles"])
-
-    return middle_values

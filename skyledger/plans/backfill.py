@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import FIXED_CLOCK
 from skyledger.plans.fetch import fetch_run, next_run_id
-from skyledger.plans.loads import LoadReport, load_runs_of_responses, report_load
+from skyledger.plans.loads import LoadReport, load_responses
 from skyledger.schemas import API_PAYLOADS
 from skyledger.sources.service import BACKFILL_DAYS, Transport
 from skyledger.sources.store import Store, working_copy
@@ -16,7 +16,7 @@ from skyledger.sources.tables import read_declared, table_path
 def run_backfill(store: Store, landing: str, now: datetime | None = None) -> LoadReport:
     """Load the backfill runs in a landing folder, each entirely or not at all."""
     responses = read_declared(store.spark, landing, API_PAYLOADS).where("run_kind = 'backfill'")
-    return report_load("backfill", load_runs_of_responses(store, responses, now))
+    return load_responses(store, responses, now)
 
 
 def fetch_and_load_history(
@@ -32,7 +32,7 @@ def fetch_and_load_history(
     fetch = fetch_run(
         store.cities.read(), transport, landing, run_id, run_date, "backfill", days, now
     )
-    return report_load("backfill", load_runs_of_responses(store, fetch.responses, now))
+    return load_responses(store, fetch.responses, now)
 
 
 def backfill_load(spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import FIXED_CLOCK, load_window
 from skyledger.plans.fetch import fetch_run, next_run_id
-from skyledger.plans.loads import LoadReport, load_runs_of_responses, report_load
+from skyledger.plans.loads import LoadReport, load_responses
 from skyledger.plans.run_log import audited, log_status
 from skyledger.schemas import API_PAYLOADS
 from skyledger.sources.service import Transport
@@ -31,9 +31,9 @@ def run_daily_load(
         responses = responses.join(run_ids, "run_id", "left_semi")
 
     with audited(store, run_ids, now):
-        outcomes = load_runs_of_responses(store, responses, now)
-        log_status(store, outcomes, now)
-    return report_load("daily load", outcomes)
+        report = load_responses(store, responses, now)
+        log_status(store, report.outcomes, now)
+    return report
 
 
 def fetch_and_load_yesterday(
@@ -50,9 +50,9 @@ def fetch_and_load_yesterday(
         if cities.isEmpty():
             raise ValueError("no cities to fetch; seed the store first")
         fetch = fetch_run(cities, transport, landing, run_id, run_date, now=now)
-        outcomes = load_runs_of_responses(store, fetch.responses, now)
-        log_status(store, outcomes, now)
-    return report_load("daily load", outcomes)
+        report = load_responses(store, fetch.responses, now)
+        log_status(store, report.outcomes, now)
+    return report
 
 
 def daily_load(

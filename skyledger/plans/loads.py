@@ -1,6 +1,7 @@
 """The steps that all loads share: write readings, set bad input aside, report."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.analytics.views import refresh_views
 from skyledger.functions.dates import audit_timestamp
-from skyledger.operators.loading import judge_responses, loadable_records, winning_readings
+from skyledger.operators.loading import (
+    RESPONSE_ORDER,
+    judge_responses,
+    loadable_records,
+    winning_readings,
+)
 from skyledger.operators.responses import decode_responses, unnest_daily
 from skyledger.operators.validation import flag_outliers, rejected_records
 from skyledger.plans.moving_averages import refresh_moving_averages
@@ -18,24 +24,18 @@ from skyledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-RESPONSE_ORDER = ["payload_seq", "pos"]
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``outcomes`` has the status, counts or cause of every run."""
+    """What a load did."""
 
-    outcomes: DataFrame
+    outcomes: DataFrame  # every run with its status, and its counts or the cause of its failure
+    failed_runs: DataFrame  # run_id and error_message of those that loaded nothing
     n_runs: int
     n_failed_runs: int
     rows_loaded: int
     rows_rejected: int
 
-    @property
-    def failed_runs(self) -> DataFrame:
-        """The runs that loaded nothing, each with a cause."""
-        return self.outcomes.where("status = 'failed'").select("run_id", "error_message")
-
     def __str__(self) -> str:
         return (
             f"loaded {self.rows_loaded} records and rejected {self.rows_rejected}; "
@@ -43,19 +43,6 @@ class LoadReport:
         )
 
 
-def report_load(job: str, outcomes: DataFrame) -> LoadReport:
-    """Add up the outcomes of a load's runs and log the totals."""
-    totals = outcomes.selectExpr(
-        "count(*)",
-        "count_if(status = 'failed')",
-        "coalesce(sum(rows_loaded), 0)",
-        "coalesce(sum(rows_rejected), 0)",
-    ).first()
-    report = LoadReport(outcomes, *totals)
-    logger.log(logging.WARNING if report.n_failed_runs else logging.INFO, "%s: %s", job, report)
-    return report
-
-
 def write_readings(store: Store, readings: DataFrame, now: datetime | None) -> None:
     """Upsert readings, stamped with the time of the load, and update what derives from them."""
     store.readings.upsert(readings.withColumn("loaded_at", audit_timestamp(now)))
@@ -64,22 +51,49 @@ def write_readings(store: Store, readings: DataFrame, now: datetime | None) -> N
     refresh_views(store.spark, store.root)
 
 
-def write_load(store: Store, records: DataFrame, readings: DataFrame, now: datetime | None) -> None:
-    """Write a load's readings, and the rejects and outlier warnings among its records."""
+def write_findings(store: Store, records: DataFrame) -> None:
+    """Store the rejects and the outlier warnings among the records of landed responses."""
     side_by_side(
         store.spark,
-        lambda: write_readings(store, readings, now),
         lambda: store.rejected_records.upsert(rejected_records(records)),
         lambda: store.outlier_warnings.upsert(flag_outliers(records)),
     )
 
 
-def load_runs_of_responses(store: Store, responses: DataFrame, now: datetime | None) -> DataFrame:
-    """Load landed responses, each run entirely or not at all, and return the runs' outcomes."""
-    cities = store.cities.read()
+def load_judged_runs(
+    store: Store,
+    records: DataFrame,
+    outcomes: DataFrame,
+    order: Sequence[str],
+    now: datetime | None,
+) -> LoadReport:
+    """Upsert the last record by ``order`` of each day, of the runs that were not refused."""
+    readings = winning_readings(loadable_records(records, outcomes), store.cities.read(), order)
+    refused = outcomes.where("status = 'failed'").select("run_id", "error_message")
+    totals = outcomes.selectExpr(
+        "count(*)",
+        "count_if(status = 'failed')",
+        "coalesce(sum(rows_loaded), 0)",
+        "coalesce(sum(rows_rejected), 0)",
+    )
+    *_, counts = side_by_side(
+        store.spark,
+        lambda: write_readings(store, readings, now),
+        lambda: store.refused_runs.upsert(refused.withColumn("refused_at", audit_timestamp(now))),
+        totals.first,
+    )
+    report = LoadReport(outcomes, refused, *counts)
+    logger.log(logging.WARNING if report.n_failed_runs else logging.INFO, "%s", report)
+    return report
+
+
+def load_responses(store: Store, responses: DataFrame, now: datetime | None) -> LoadReport:
+    """Load landed responses, each run entirely or not at all."""
     decoded = materialize(decode_responses(responses))
-    outcomes = materialize(judge_responses(decoded, cities, "run_id"))
     records = unnest_daily(decoded)
-    readings = winning_readings(loadable_records(records, outcomes), cities, RESPONSE_ORDER)
-    write_load(store, records, readings, now)
-    return outcomes
+    outcomes, _ = side_by_side(
+        store.spark,
+        lambda: materialize(judge_responses(decoded, store.cities.read(), "run_id")),
+        lambda: write_findings(store, records),
+    )
+    return load_judged_runs(store, records, outcomes, RESPONSE_ORDER, now)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from skyledger.analytics.views import city_summary, publish_views
 from skyledger.functions.dates import FIXED_CLOCK
 from skyledger.operators.copies import drop_copies
-from skyledger.operators.loading import judge_runs, loadable_records, winning_readings
+from skyledger.operators.loading import RECORD_ORDER, judge_runs
 from skyledger.operators.responses import decode_responses, unnest_daily
 from skyledger.operators.validation import validate
-from skyledger.plans.loads import LoadReport, report_load, write_readings
+from skyledger.plans.loads import LoadReport, load_judged_runs
 from skyledger.plans.setup import create_tables
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize, new_folder
@@ -86,10 +86,8 @@ def run_upsert(store: Store, records: DataFrame, now: datetime | None = None) ->
 
     All runs are checked before the write. One with an unstorable record is refused whole.
     """
-    cities = store.cities.read()
-    outcomes = materialize(judge_runs(records, cities))
-    write_readings(store, winning_readings(loadable_records(records, outcomes), cities), now)
-    return report_load("upsert", outcomes)
+    outcomes = materialize(judge_runs(records, store.cities.read()))
+    return load_judged_runs(store, records, outcomes, RECORD_ORDER, now)
 
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from skyledger.analytics.views import refresh_views
 from skyledger.functions.dates import real_date
 from skyledger.functions.numbers import as_written
 from skyledger.operators.copies import latest_per_key
-from skyledger.operators.loading import DELIVERED_KEY
+from skyledger.operators.loading import DELIVERED_KEY, RESPONSE_ORDER
 from skyledger.operators.responses import HTTP_OK, with_daily
-from skyledger.plans.loads import RESPONSE_ORDER
 from skyledger.schemas import READING_KEY
 from skyledger.sources.store import Store, working_copy
 from skyledger.sources.tables import Tables

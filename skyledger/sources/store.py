@@ -66,6 +66,12 @@ class Store:
             schemas.LOAD_RUNS,
             schema_of(rows_rejected=LongType()),
         )
+        self.refused_runs = table(
+            "refused_runs",
+            ["run_id"],
+            by_id_block("run_id"),
+            schema_of(run_id=LongType(), refused_at=TimestampType(), error_message=StringType()),
+        )
         self.load_batches = table("load_batches", ["batch_id"], by_id_block("batch_id"), _BATCH)
         self.moving_averages = table(
             "moving_averages",

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
-from skyledger.operators.loading import judge_responses, loadable_records, winning_readings
+from skyledger.operators.loading import (
+    RESPONSE_ORDER,
+    judge_responses,
+    loadable_records,
+    winning_readings,
+)
 from skyledger.operators.responses import decode_responses, unnest_daily
-from skyledger.plans.loads import RESPONSE_ORDER, write_load
+from skyledger.plans.loads import write_findings, write_readings
 from skyledger.schemas import API_PAYLOADS, MEASURES, READING_KEY, READINGS
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize, new_folder
@@ -42,7 +47,8 @@ def _load_batch(store: Store, batch: DataFrame, batch_id: int, now: datetime | N
     refused = outcomes.where("status = 'failed'").selectExpr("payload_seq", "error_message reason")
     side_by_side(
         store.spark,
-        lambda: write_load(store, records, _not_superseded(store, materialize(latest)), now),
+        lambda: write_readings(store, _not_superseded(store, materialize(latest)), now),
+        lambda: write_findings(store, records),
         lambda: store.quarantined_responses.upsert(batch.join(refused, "payload_seq").distinct()),
     )
     store.load_batches.upsert(

@@ -5,14 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A large backlog is worked off in steps, so that a stop loses at most one of them.
+FILES_PER_BATCH = 10_000
+
 
 def landed_stream(
-    spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files of a folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     parent, slash, name = landing.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}").selectExpr(*schema.names)

@@ -57,7 +57,7 @@ def test_report_equals_brute_force(spark, crowded_dir, name):
 def test_blocks_cover_each_neighbour_exactly_once(spark, crowded_dir):
     around = find_neighbourhoods(Tables(spark, crowded_dir).cities, 50, small_cell=4)
     expected = f"""
-        SELECT city_id AS city_id_a, neighbour_id AS city_id_b
+        SELECT city_id, neighbour_id
         FROM ({statement("operators", "city_distances")})
         WHERE distance_km <= 50 AND city_id < neighbour_id"""
     assert_matches_sql(around.city_pairs(), expected, crowded_dir)

@@ -56,7 +56,7 @@ def test_doubles_round_as_written_and_overflow_exactly_when_they_do_not_fit(spar
     rounded = {-999.95: None, -0.05: -0.1, 27.15: 27.2, 27.25: 27.3, 999.9499999999999: 999.9}
     values = spark.range(1).select(F.explode(F.lit(list(rounded))).alias("x"))
     result = values.select("x", as_written("x", TEMPERATURE), overflows({"x": TEMPERATURE}))
-    assert rows_of(result) == [(x, y, y is None) for x, y in rounded.items()]
+    assert rows_of(result.toDF("x", "y", "over")) == [(x, y, y is None) for x, y in rounded.items()]
 
 
 def test_a_mean_just_below_a_half_is_not_rounded_twice(spark):
