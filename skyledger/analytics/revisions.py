@@ -9,11 +9,9 @@ from skyledger.functions.rules import is_valid
 from skyledger.operators.copies import count_where, latest_per_key, tally_once
 from skyledger.operators.loading import (
     DELIVERED_KEY,
-    judge_runs,
-    loadable_records,
+    readings_to_load,
     to_readings,
     well_formed_records,
-    winning_readings,
 )
 from skyledger.operators.versions import BLOCK_SIZE, versions, versions_by_blocks
 from skyledger.schemas import MEASURES, READING_KEY
@@ -24,8 +22,7 @@ from skyledger.sources.tables import Tables
 
 def preview_load(records: DataFrame, cities: DataFrame, readings: DataFrame) -> DataFrame:
     """Each row that a load would write, as an 'insert', an 'update' or 'unchanged'."""
-    loadable = loadable_records(records, materialize(judge_runs(records, cities)))
-    incoming = winning_readings(loadable, cities, values=["ingest_seq", *MEASURES])
+    incoming = readings_to_load(records, cities, ["ingest_seq", *MEASURES])
     stored = readings.selectExpr(
         *READING_KEY, "true AS is_stored", *[f"{name} AS old_{name}" for name in MEASURES]
     )

@@ -1,5 +1,7 @@
 """The four trend analyses as SQL views of the Spark session."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics.rankings import find_extremes, rank_by_rainfall
@@ -13,7 +15,7 @@ VIEWS = {
     "v_extremes_per_city": find_extremes,
 }
 
-_PUBLISHED_FOLDER = "spark.skyledger.views.folder"
+_published_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 _CITY_SUMMARY = """
     WITH latest_average AS (
@@ -40,12 +42,12 @@ def publish_views(spark: SparkSession, folder: str) -> None:
     readings, cities = tables.readings, tables.cities
     for name, analysis in VIEWS.items():
         analysis(readings, cities).createOrReplaceTempView(name)
-    spark.conf.set(_PUBLISHED_FOLDER, folder)
+    _published_folders[spark] = folder
 
 
 def refresh_views(spark: SparkSession, folder: str) -> None:
     """Publish the views again if they show this folder, as they remember its old files."""
-    if spark.conf.get(_PUBLISHED_FOLDER, None) == folder:
+    if _published_folders.get(spark) == folder:
         publish_views(spark, folder)
 
 

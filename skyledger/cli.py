@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    result = args.job(Store(build_session(), args.store), args)
+    result = args.job(args.open(build_session(), args.store), args)
     if isinstance(result, LoadReport) and result.n_failed_runs:
         result.failed_runs.orderBy("run_id").show(truncate=100)
         return 1
@@ -94,12 +94,12 @@ def _incremental(store: Store, args: argparse.Namespace) -> None:
     incremental.run_incremental_load(store, responses, f"{store.root}/live/incremental/checkpoint")
 
 
-def _extract(store: Store, args: argparse.Namespace) -> None:
+def _extract(store: Tables, args: argparse.Namespace) -> None:
     """Flatten landed responses into records in a new folder, and list the unsound ones."""
     stages.run_extract(_feed(store, args, "api_payloads"), args.folder)
 
 
-def _clean(store: Store, args: argparse.Namespace) -> None:
+def _clean(store: Tables, args: argparse.Namespace) -> None:
     """Split raw records into valid and rejected ones in a new folder."""
     stages.run_clean(_feed(store, args, "raw_records"), args.folder)
 
@@ -129,28 +129,28 @@ def _store_averages(store: Store, args: argparse.Namespace) -> None:
     store_moving_averages(store, store.readings.read())
 
 
-def _follow(store: Store, args: argparse.Namespace) -> DataFrame:
+def _follow(store: Tables, args: argparse.Namespace) -> DataFrame:
     """Fold newly landed files into a live table under STORE/live."""
     feed, follow = _LIVE_JOBS[args.name]
     inputs = [_feed_stream(store, args, feed)]
     if args.name in ("trends", "summary"):
-        inputs.append(store.cities.read())
-    return follow(*inputs, LiveFolder(store.spark, f"{store.root}/live/{args.name}"))
+        inputs.append(store.cities)
+    return follow(*inputs, LiveFolder(store.spark, f"{store.folder}/live/{args.name}"))
 
 
-def _charts(store: Store, args: argparse.Namespace) -> None:
+def _charts(store: Tables, args: argparse.Namespace) -> None:
     """Export the data of the four trend charts, one folder each."""
-    charts.export_charts(store.spark, store.root, args.folder, args.city)
+    charts.export_charts(store.spark, store.folder, args.folder, args.city)
 
 
-def _report(store: Store, args: argparse.Namespace) -> DataFrame:
+def _report(store: Tables, args: argparse.Namespace) -> DataFrame:
     """Run a report or a model on the store."""
-    return _reports()[args.name](store.spark, store.root)
+    return _reports()[args.name](store.spark, store.folder)
 
 
-def _sql(store: Store, args: argparse.Namespace) -> DataFrame:
+def _sql(store: Tables, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL query on the four analysis views."""
-    publish_views(store.spark, store.root)
+    publish_views(store.spark, store.folder)
     return store.spark.sql(args.query)
 
 
@@ -158,11 +158,11 @@ def _feed_path(args: argparse.Namespace, name: str) -> str:
     return args.feed or table_path(args.store, name)
 
 
-def _feed(store: Store, args: argparse.Namespace, name: str) -> DataFrame:
+def _feed(store: Store | Tables, args: argparse.Namespace, name: str) -> DataFrame:
     return read_declared(store.spark, _feed_path(args, name), schemas.FEEDS[name])
 
 
-def _feed_stream(store: Store, args: argparse.Namespace, name: str) -> DataFrame:
+def _feed_stream(store: Store | Tables, args: argparse.Namespace, name: str) -> DataFrame:
     path = _feed_path(args, name)
     return landed_stream(store.spark, path, schemas.FEEDS[name], args.files_per_batch)
 
@@ -192,9 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job: Callable, *accepted: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, job: Callable, *accepted: str, reads_only: bool = False
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
+        subparser.set_defaults(job=job, open=Tables if reads_only else Store)
         subparser.add_argument("store", help="the store's folder")
         for argument in accepted:
             subparser.add_argument(argument, **arguments[argument])
@@ -207,19 +209,17 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily, *fetching)
     command("backfill", _backfill, *fetching, "--days")
     command("incremental", _incremental, "--feed", "--files-per-batch")
-    command("extract", _extract, "folder", "--feed")
-    command("clean", _clean, "folder", "--feed")
+    command("extract", _extract, "folder", "--feed", reads_only=True)
+    command("clean", _clean, "folder", "--feed", reads_only=True)
     command("upsert", _upsert, "--feed")
     command("merge-events", _merge_events, "--feed")
     command("resume", _resume, "--feed", "--output")
     command("add-wind", _add_wind, "--feed")
     command("store-averages", _store_averages)
-    command("follow", _follow, "--feed", "--files-per-batch", "--output").add_argument(
-        "name", choices=list(_LIVE_JOBS)
-    )
-    command("charts", _charts, "folder", "--city")
-    command("report", _report, "--output").add_argument(
-        "name", choices=sorted(_reports()), metavar="name", help="one of: %(choices)s"
-    )
-    command("sql", _sql, "query", "--output")
+    follow = command("follow", _follow, "--feed", "--files-per-batch", "--output", reads_only=True)
+    follow.add_argument("name", choices=list(_LIVE_JOBS))
+    command("charts", _charts, "folder", "--city", reads_only=True)
+    report = command("report", _report, "--output", reads_only=True)
+    report.add_argument("name", choices=sorted(_reports()), metavar="name", help="%(choices)s")
+    command("sql", _sql, "query", "--output", reads_only=True)
     return parser

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """One of each feed row. The rows must include their sequence number.
+def drop_copies(rows: DataFrame, seq: str = "ingest_seq") -> DataFrame:
+    """One of the equal rows of each sequence number.
 
-    Doubles stay out of the comparison, which would otherwise turn -0.0 into 0.0.
+    Grouping by the text columns too keeps this a hash aggregate. ``distinct`` would also group by
+    the doubles, which turns -0.0 into 0.0, and could leave a hot run in one task after a join.
     """
-    return rows.dropDuplicates([name for name, dtype in rows.dtypes if dtype != "double"])
+    return rows.dropDuplicates([seq, *[name for name, dtype in rows.dtypes if dtype == "string"]])
 
 
 def latest_per_key(

@@ -16,6 +16,7 @@ from skyledger.functions.rules import is_valid
 from skyledger.operators.copies import count_where, latest_per_key, tally_once
 from skyledger.operators.responses import unnest_daily, unsound_reason
 from skyledger.schemas import MEASURE_TYPES, MEASURES
+from skyledger.sources.scratch import materialize
 
 DELIVERED_KEY = ["city_name", "reading_date"]
 
@@ -47,6 +48,18 @@ def loadable_records(records: DataFrame, outcomes: DataFrame, unit: str = "run_i
     return records.where(is_valid()).join(outcomes.where("status = 'failed'"), unit, "left_anti")
 
 
+def readings_to_load(records: DataFrame, cities: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The ``values`` of the rows that loading raw records would write, without counting them."""
+    refused = (
+        records.where(is_valid())
+        .join(cities, "city_name", "left")
+        .where(F.isnull("city_id") | _misfit().isNotNull())
+        .selectExpr("run_id", "'failed' AS status")
+    )
+    loadable = loadable_records(records, materialize(refused.distinct()))
+    return winning_readings(loadable, cities, values=values)
+
+
 def well_formed_records(records: DataFrame) -> DataFrame:
     """The valid records with a real date and measures that fit, whatever their run holds."""
     return records.where(is_valid() & _misfit().isNull())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.copies import drop_copies
 from skyledger.schemas import SERVICE_FIELDS
 
 HTTP_OK = "coalesce(http_status < 400, false)"
@@ -30,7 +31,8 @@ def with_daily(responses: DataFrame, daily_schema: str) -> DataFrame:
     ``mistyped_daily`` is the text of the member if some part of it did not fit the schema.
     """
     # A generator keeps the optimizer from copying the parse into every filter above it.
-    parsed = responses.distinct().select("*", F.inline(F.array(_parse(f"daily: {daily_schema}"))))
+    once = F.inline(F.array(_parse(f"daily: {daily_schema}")))
+    parsed = drop_copies(responses, "payload_seq").select("*", once)
 
     # Only a body that did not fit is read again, to tell broken JSON from unexpected types.
     fits = F.isnull("mistyped")

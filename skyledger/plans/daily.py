@@ -10,6 +10,7 @@ from skyledger.plans.fetch import fetch_run, next_run_id
 from skyledger.plans.loads import LoadReport, load_responses
 from skyledger.plans.run_log import audited, log_status
 from skyledger.schemas import API_PAYLOADS
+from skyledger.sources.scratch import materialize
 from skyledger.sources.service import Transport
 from skyledger.sources.store import Store, working_copy
 from skyledger.sources.tables import read_declared, table_path
@@ -24,13 +25,12 @@ def run_daily_load(
     and listed in the report, and the other runs go ahead. Running again gives the same tables.
     """
     responses = read_declared(store.spark, landing, API_PAYLOADS).where("run_kind = 'daily'")
-    run_ids = responses.select("run_id").distinct()
     if run_date is not None:
         _, yesterday = load_window(run_date)
-        run_ids = responses.where(F.col("end_date") == yesterday).select("run_id").distinct()
-        responses = responses.join(run_ids, "run_id", "left_semi")
+        chosen = responses.where(F.col("end_date") == yesterday).select("run_id").distinct()
+        responses = responses.join(materialize(chosen), "run_id", "left_semi")
 
-    with audited(store, run_ids, now):
+    with audited(store, responses.select("run_id").distinct(), now):
         report = load_responses(store, responses, now)
         log_status(store, report.outcomes, now)
     return report

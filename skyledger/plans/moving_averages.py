@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.loading import judge_runs, loadable_records, winning_readings
+from skyledger.operators.loading import readings_to_load
 from skyledger.operators.series import by_date, moving_avg, rows_around
 from skyledger.schemas import READING_KEY
 from skyledger.session import side_by_side
@@ -49,13 +49,9 @@ def refresh_moving_averages(store: Store, loaded: DataFrame) -> DataFrame:
 def refresh_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored moving averages that loading the raw records adds or changes."""
     tables, store = Tables(spark, data_dir), Store(spark, new_folder(spark, "store"))
-    records, cities = tables.raw_records, tables.cities
-
-    def loaded_means() -> DataFrame:
-        loadable = loadable_records(records, materialize(judge_runs(records, cities)))
-        return materialize(winning_readings(loadable, cities, values=["temp_mean_c"]))
-
     loaded, _ = side_by_side(
-        spark, loaded_means, lambda: store_moving_averages(store, tables.readings)
+        spark,
+        lambda: materialize(readings_to_load(tables.raw_records, tables.cities, ["temp_mean_c"])),
+        lambda: store_moving_averages(store, tables.readings),
     )
     return refresh_moving_averages(store, loaded)

@@ -41,9 +41,9 @@ def resume_runs(store: Store, records: DataFrame, now: datetime | None = None) -
 def _replay(loadable: DataFrame, interrupted: DataFrame, cities: DataFrame) -> DataFrame:
     own = materialize(drop_copies(loadable.join(interrupted, "run_id", "left_semi")))
     newest = (
-        loadable.join(own.select(DELIVERED_KEY).distinct(), DELIVERED_KEY, "left_semi")
-        .groupBy(DELIVERED_KEY)
+        loadable.groupBy(DELIVERED_KEY)
         .agg(F.max("ingest_seq").alias("newest_seq"))
+        .join(own, DELIVERED_KEY, "left_semi")
     )
     return to_readings(own.join(materialize(newest), DELIVERED_KEY), cities).selectExpr(
         "ingest_seq", "run_id", *READING_KEY, *MEASURES, "ingest_seq = newest_seq AS written"

@@ -31,3 +31,20 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, most recently changed first."""
+    file_system, location = _locate(spark, pattern)
+    entries = list(file_system.globStatus(location) or [])
+    entries.sort(key=lambda entry: entry.getModificationTime(), reverse=True)
+    return [entry.getPath().toString() for entry in entries]
+
+
+def move_if_vacant(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path, unless something is there."""
+    file_system, place = _locate(spark, target)
+    if not file_system.exists(place):
+        file_system.mkdirs(place.getParent())
+        if not file_system.rename(_locate(spark, source)[1], place):
+            raise OSError(f"could not move {source} to {target}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
@@ -69,6 +70,20 @@ class KeyedTable:
         """Add a nullable column. No file is rewritten: older ones read it as null."""
         files.make_folder(self.spark, f"{self.path}/{_ADDED_COLUMNS}/{name} {dtype.simpleString()}")
 
+    def recover(self) -> Self:
+        """Bring back a partition lost because the last writer was killed while swapping it.
+
+        Spark drops the old folder before it moves the new one in, so the rows may exist only in
+        its staging folder. Call this before writing, never while another writer is at work.
+        """
+        leaf = "/".join(f"{name}=*" for name in self.partitions)
+        for staging in files.newest_first(self.spark, f"{self.path}/.spark-staging-*"):
+            if "_temporary" in files.names_in(self.spark, staging):
+                continue  # killed before the swap began, with files still missing
+            for staged in files.newest_first(self.spark, f"{staging}/{leaf}"):
+                files.move_if_vacant(self.spark, staged, self.path + staged.removeprefix(staging))
+        return self
+
     def has_files(self) -> bool:
         """Whether any row has been written."""
         return any("=" in name for name in files.names_in(self.spark, self.path))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.dates import SERVICE_TIMEZONE, iso_date, load_window
 from skyledger.operators.copies import latest_per_key
 from skyledger.schemas import API_PAYLOADS, SERVICE_FIELDS
+from skyledger.sources.scratch import materialize
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -80,12 +81,13 @@ def http_transport(
 
 def replay_transport(recorded: DataFrame) -> Transport:
     """Answer from recorded responses: the latest for the same city and days, else a timeout."""
-    asked = ["city_name", "start_date", "end_date"]
+    window = ["start_date", "end_date"]
+    asked = ["city_name", *window]
 
     def transport(requests: DataFrame) -> DataFrame:
-        matching = recorded.withColumns(
-            {"start_date": iso_date("start_date"), "end_date": iso_date("end_date")}
-        ).join(requests, asked, "left_semi")
+        matching = recorded.withColumns({name: iso_date(name) for name in window}).join(
+            materialize(requests.select(window).distinct()), window, "left_semi"
+        )
         answers = latest_per_key(matching, asked, ["payload_seq"], ["http_status", "body"])
         return requests.join(answers, asked, "left")
 

@@ -37,7 +37,7 @@ _BATCH = schema_of(
 
 
 class Store:
-    """The writable tables under ``root``. Reports read the same folder through ``Tables``.
+    """The tables under ``root``, opened by their one writer. Readers use ``Tables`` instead.
 
     ``initial`` gives, by table name, the rows that a table starts with.
     """
@@ -49,7 +49,7 @@ class Store:
         def table(name: str, key: list[str], partitions: dict, *parts: StructType) -> KeyedTable:
             schema = StructType([field for part in parts for field in part])
             path = table_path(root, name)
-            return KeyedTable(spark, path, schema, key, partitions, initial.get(name))
+            return KeyedTable(spark, path, schema, key, partitions, initial.get(name)).recover()
 
         # Files are sorted by key, so with the date first a range of days skips row groups.
         day_key = ["reading_date", "city_id"]

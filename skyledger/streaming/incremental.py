@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
+from skyledger.operators.copies import drop_copies
 from skyledger.operators.loading import (
     RESPONSE_ORDER,
     judge_responses,
@@ -45,11 +46,12 @@ def _load_batch(store: Store, batch: DataFrame, batch_id: int, now: datetime | N
     latest = winning_readings(loadable, cities, RESPONSE_ORDER, ["payload_seq", *MEASURES])
 
     refused = outcomes.where("status = 'failed'").selectExpr("payload_seq", "error_message reason")
+    set_aside = drop_copies(batch, "payload_seq").join(refused, "payload_seq")
     side_by_side(
         store.spark,
         lambda: write_readings(store, _not_superseded(store, materialize(latest)), now),
         lambda: write_findings(store, records),
-        lambda: store.quarantined_responses.upsert(batch.join(refused, "payload_seq").distinct()),
+        lambda: store.quarantined_responses.upsert(set_aside),
     )
     store.load_batches.upsert(
         outcomes.selectExpr(

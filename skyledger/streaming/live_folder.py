@@ -29,7 +29,7 @@ class LiveFolder:
     ) -> KeyedTable:
         """The named table of this folder, with its columns given as DDL."""
         path = table_path(self.root, name)
-        return KeyedTable(self.spark, path, StructType.fromDDL(columns), key, partitions)
+        return KeyedTable(self.spark, path, StructType.fromDDL(columns), key, partitions).recover()
 
     def follow(self, stream: DataFrame, fold_in: Callable[[DataFrame], None]) -> None:
         """Apply ``fold_in`` to each batch that has arrived since the last run."""

@@ -1,5 +1,6 @@
 """Upserts into partitioned Parquet, setting up a store, and upkeep of its cities."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,18 @@ def test_a_failed_write_leaves_the_old_rows_readable(two_months):
     assert rows_of(two_months.readings.read()) == before
 
 
+def test_opening_a_store_brings_back_the_month_that_a_killed_writer_was_swapping(spark, two_months):
+    before = rows_of(two_months.readings.read())
+    table, june = Path(two_months.readings.path), june_files(two_months)[0].parent
+    swapping, unfinished = (table / f".spark-staging-{n}" / "reading_year=2026" for n in (1, 2))
+    swapping.mkdir(parents=True)
+    shutil.copytree(june, unfinished / "reading_month=2026-05-01")
+    (unfinished.parent / "_temporary").mkdir()
+    june.rename(swapping / june.name)
+
+    assert rows_of(Store(spark, two_months.root).readings.read()) == before
+
+
 def test_a_date_range_does_not_open_the_files_of_other_months(spark, two_months):
     for path in june_files(two_months):
         path.write_bytes(b"made unreadable for the test")
