@@ -24,13 +24,20 @@ _TOLERANCE_C = 1e-10
 
 @dataclass(frozen=True)
 class _Attendance:
-    """Per city: its ``n`` readings, their ``mean``, and its ``stretches`` of date numbers."""
+    """Per city: its ``n`` readings, their ``mean``, and its ``stretches``.
+
+    Dates are numbered from 0, and a stretch runs from ``first`` to just before ``stop``.
+    """
 
     cities: DataFrame
     n_dates: int
 
     def sum_per_date(self, *values: Column, skip_last: bool = False) -> np.ndarray:
-        """For each per-city value, its sum over the cities that report on each date."""
+        """For each per-city value, its sum over the cities that report on each date.
+
+        A stretch adds its value where it begins and takes it back where it stops, or, with
+        ``skip_last``, one date earlier.
+        """
         names = [f"value_{i}" for i in range(len(values))]
         steps = (
             self.cities.select("stretches", *[v.alias(name) for v, name in zip(values, names)])

@@ -58,8 +58,8 @@ def score_records(
     ``n_history`` how many readings of that city and month the normal rests on.
     """
     dated = (
-        records.where(is_valid())
-        .withColumn("reading_date", real_date(F.col("reading_date")))
+        records.where(is_valid() & F.isnotnull(real_date(F.col("reading_date"))))
+        .withColumn("reading_date", F.expr("try_cast(reading_date AS date)"))
         .withColumn("month", F.month("reading_date"))
     )
     doubt = "(1 + 1 / (n_history + 1))"  # an unseen season gets twice the variance

@@ -54,18 +54,21 @@ def with_daily(responses: DataFrame, daily_schema: str) -> DataFrame:
     )
 
 
-def decode_responses(responses: DataFrame, *carried: str) -> DataFrame:
+def decode_responses(responses: DataFrame, *carried: str, text_dates: bool = True) -> DataFrame:
     """One row per distinct response with its ``verdict`` and, if that is 'ok', its arrays.
 
     ``days`` holds the dates, and a column named after each measure holds its values. The dates
     decide how many days there are: a measure array may be longer, but not shorter. ``carried``
-    names further columns of the responses to keep.
+    names further columns of the responses to keep. Without ``text_dates``, a date need not be a
+    JSON string: a load checks dates itself, and only those of valid records.
     """
     identity = ["payload_seq", "run_id", "city_name", *carried]
-    only_text = "schema_of_variant(daily.time) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-    dated = with_daily(responses.select(*identity, "http_status", "body"), DAILY_SCHEMA).selectExpr(
-        "*", f"if({only_text}, try_cast(daily.time AS array<string>), NULL) AS days"
-    )
+    days = "try_cast(daily.time AS array<string>)"
+    if text_dates:
+        only_text = "schema_of_variant(daily.time) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+        days = f"if({only_text}, {days}, NULL)"
+    parsed = with_daily(responses.select(*identity, "http_status", "body"), DAILY_SCHEMA)
+    dated = parsed.selectExpr("*", f"{days} AS days")
     verdict = (
         F.when(F.expr("fault IS NOT NULL"), F.col("fault"))
         .when(F.expr("days IS NULL"), "no_time")

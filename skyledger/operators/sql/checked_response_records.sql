@@ -5,6 +5,6 @@ SELECT *, [payload_seq, pos] AS load_order,
        AND NOT EXISTS (
            SELECT 1 FROM ({{parsed_responses}}) AS response
            WHERE response.run_id = record.run_id AND response.run_kind = record.run_kind
-             AND verdict <> 'ok'
+             AND load_verdict <> 'ok'
        ) AS run_loads
 FROM ({{record_checks}}) AS record

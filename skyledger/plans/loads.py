@@ -45,9 +45,13 @@ class LoadReport:
 
 def write_readings(store: Store, readings: DataFrame, now: datetime | None) -> None:
     """Upsert readings, stamped with the time of the load, and update what derives from them."""
+    keeps_averages = store.moving_averages.has_files()
+    if keeps_averages:
+        # They are needed again, and may derive from files that the upsert is about to replace.
+        readings = materialize(readings)
     store.readings.upsert(readings.withColumn("loaded_at", audit_timestamp(now)))
-    if store.moving_averages.has_files():
-        refresh_moving_averages(store, materialize(readings))
+    if keeps_averages:
+        refresh_moving_averages(store, readings)
     refresh_views(store.spark, store.root)
 
 
@@ -89,7 +93,7 @@ def load_judged_runs(
 
 def load_responses(store: Store, responses: DataFrame, now: datetime | None) -> LoadReport:
     """Load landed responses, each run entirely or not at all."""
-    decoded = materialize(decode_responses(responses))
+    decoded = materialize(decode_responses(responses, text_dates=False))
     records = unnest_daily(decoded)
     outcomes, _ = side_by_side(
         store.spark,

@@ -1,8 +1,8 @@
 WITH records AS (
     SELECT * FROM ({{checked_response_records}}) WHERE run_kind = 'daily'
 ), findings AS (
-    SELECT run_id, NULL AS valid, CASE WHEN verdict <> 'ok' THEN
-           format('{}: response {}, HTTP status {}', verdict, payload_seq,
+    SELECT run_id, NULL AS valid, CASE WHEN load_verdict <> 'ok' THEN
+           format('{}: response {}, HTTP status {}', load_verdict, payload_seq,
                   coalesce(http_status::VARCHAR, 'none')) END AS cause
     FROM ({{parsed_responses}})
     WHERE run_kind = 'daily'

@@ -1 +1 @@
-SELECT * EXCLUDE (run_id, run_kind) FROM ({{response_records}})
+SELECT * EXCLUDE (run_id, run_kind, verdict) FROM ({{response_records}}) WHERE verdict = 'ok'

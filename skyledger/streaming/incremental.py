@@ -39,7 +39,7 @@ def run_incremental_load(
 
 def _load_batch(store: Store, batch: DataFrame, batch_id: int, now: datetime | None) -> None:
     cities = store.cities.read()
-    decoded = materialize(decode_responses(batch))
+    decoded = materialize(decode_responses(batch, text_dates=False))
     outcomes = materialize(judge_responses(decoded, cities, "payload_seq"))
     records = unnest_daily(decoded)
     loadable = loadable_records(records, outcomes, "payload_seq")

@@ -139,7 +139,7 @@ def _records(rng: random.Random) -> list[tuple]:
     return rows
 
 
-def _body(rng: random.Random, days: list[str | None]) -> str | None:
+def _body(rng: random.Random, days: list) -> str | None:
     columns = list(zip(*[_measures(rng, [None]) for _ in days])) or [()] * 4
     daily = {"time": days, **dict(zip(SERVICE_FIELDS.values(), map(list, columns)))}
     if rng.random() < 0.5:
@@ -160,7 +160,7 @@ def _responses(rng: random.Random) -> list[tuple]:
     for seq in range(-5, 500):
         first, n_days, run_id = rng.randrange(20), rng.choice([-1, 1, 1, 3, 4]), rng.randrange(300)
         days = [str(day(first + n, _FEED_START)) for n in range(n_days)]
-        days = [_mostly(rng, text, [*_BAD_DATES[:3], *days, *days], 0.1) for text in days]
+        days = [_mostly(rng, text, [*_BAD_DATES[:3], 20240301, *days, *days], 0.1) for text in days]
         window = day(first, _FEED_START), day(first + n_days - 1, _FEED_START)
         status = _mostly(rng, 200, [None, None, 399, 400, 503, 503], 0.2)
         request = seq, run_id, "daily" if run_id % 3 else "backfill", _name(rng, 0.04), *window

@@ -21,12 +21,13 @@ def root(spark, tmp_path):
 def test_landed_responses_become_reports_and_charts(spark, root, tmp_path, capsys):
     history = response(1, body({day(-2): 25.0, day(-1): 26.0}), "Seremban", kind="backfill")
     land(root, "api_payloads", [history, response(2, body({day(0): 30.0}), "Seremban", run=2)])
-    for command in ("backfill", "daily", "incremental", "add-wind"):
+    for command in ("backfill", "store-averages", "daily", "incremental", "add-wind"):
         assert main([command, str(root)]) == 0
 
     assert main(["report", str(root), "moving_avg_temp", "--output", str(tmp_path / "out")]) == 0
-    averages = spark.read.parquet(str(tmp_path / "out"))
-    assert rows_of(averages, "temp_7day_avg_c") == [(25.0,), (25.5,), (27.0,)]
+    for averages in (tmp_path / "out", root / "moving_averages.parquet"):
+        found = rows_of(spark.read.parquet(str(averages)), "temp_7day_avg_c")
+        assert found == [(25.0,), (25.5,), (27.0,)]
 
     assert main(["charts", str(root), str(tmp_path / "charts")]) == 0
     changes = spark.read.parquet(str(tmp_path / "charts" / "day_over_day_change"))
@@ -36,6 +37,15 @@ def test_landed_responses_become_reports_and_charts(spark, root, tmp_path, capsy
     assert "Seremban" in capsys.readouterr().out
 
 
+def test_the_stages_can_be_run_on_their_own(spark, root, tmp_path):
+    land(root, "api_payloads", [response(1, body({day(0): 25.0, day(1): None}))])
+    land(root, "raw_records", [record(1, day(0)), record(2, day(1), None)])
+    assert main(["correct", str(root), EXAMPLE_CITIES]) == 0
+    for stage, written, n_rows in (("extract", "records", 2), ("clean", "side=valid", 1)):
+        assert main([stage, str(root), str(tmp_path / stage)]) == 0
+        assert spark.read.parquet(str(tmp_path / stage / written)).count() == n_rows
+
+
 def test_a_refused_run_sets_the_exit_code(root, capsys):
     land(root, "raw_records", [record(1, day(0), name="Oak")])
     assert main(["upsert", str(root)]) == 1

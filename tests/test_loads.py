@@ -64,6 +64,16 @@ def test_the_daily_job_loads_whole_runs_and_a_rerun_doubles_nothing(store, landi
     assert rows_of(store.outlier_warnings.read(), "payload_seq", "kind") == [(1, "high")]
 
 
+def test_a_date_that_is_no_text_refuses_a_run_only_if_its_record_is_valid(store, tmp_path):
+    responses = [
+        response(run, body({day(0): 20.0 + run, day(1): mean}, time=[str(day(0)), 7]), run=run)
+        for run, mean in ((1, None), (2, 25.0))
+    ]
+    report = run_daily_load(store, land(tmp_path, "api_payloads", responses), NOW)
+    assert means(store) == [(1, day(0), 21.0)]
+    assert rows_of(report.failed_runs) == [(2, "not a YYYY-MM-DD date: 7")]
+
+
 def test_a_run_date_picks_the_runs_for_the_day_before(store, landing):
     run_daily_load(store, landing, NOW, run_date=day(1))
     assert rows_of(store.load_runs.read(), "run_id", "status") == [(1, "success")]
