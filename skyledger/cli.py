@@ -74,7 +74,9 @@ def _daily(store: Store, args: argparse.Namespace) -> LoadReport:
     if not args.service_url:
         return daily.run_daily_load(store, landing, run_date=args.run_date)
     transport = http_transport(args.service_url, args.connections)
-    return daily.fetch_and_load_yesterday(store, landing, transport, run_date=args.run_date)
+    return daily.fetch_and_load_yesterday(
+        store, landing, transport, run_date=args.run_date, cities_per_run=args.run_size
+    )
 
 
 def _backfill(store: Store, args: argparse.Namespace) -> LoadReport:
@@ -84,7 +86,7 @@ def _backfill(store: Store, args: argparse.Namespace) -> LoadReport:
         return backfill.run_backfill(store, landing)
     transport = http_transport(args.service_url, args.connections)
     return backfill.fetch_and_load_history(
-        store, landing, transport, args.days, run_date=args.run_date
+        store, landing, transport, args.days, run_date=args.run_date, cities_per_run=args.run_size
     )
 
 
@@ -184,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "micro-batch size"},
         "--service-url": {"help": "address of the weather service's daily archive"},
         "--connections": {"type": int, "default": 8, "help": "most requests at a time"},
+        "--run-size": {"type": int, "help": "most cities that fail together; by default all"},
         "--run-date": {"type": date.fromisoformat, "help": "the day after the last to load"},
         "--days": {"type": int, "default": BACKFILL_DAYS, "help": "days to fetch"},
         "--city": {"help": "city of the day-over-day chart; by default the first stored"},
@@ -202,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
         return subparser
 
-    fetching = ["--feed", "--service-url", "--connections", "--run-date"]
+    fetching = ["--feed", "--service-url", "--connections", "--run-size", "--run-date"]
     command("create", _create, "--history")
     command("seed", _seed, "city_list")
     command("correct", _correct, "city_list", "--output")

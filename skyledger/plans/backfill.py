@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import FIXED_CLOCK
-from skyledger.plans.fetch import fetch_run, next_run_id
+from skyledger.plans.fetch import fetch_runs, new_run_ids
 from skyledger.plans.loads import LoadReport, load_responses
 from skyledger.schemas import API_PAYLOADS
 from skyledger.sources.service import BACKFILL_DAYS, Transport
@@ -26,11 +26,12 @@ def fetch_and_load_history(
     days: int = BACKFILL_DAYS,
     now: datetime | None = None,
     run_date: date | None = None,
+    cities_per_run: int | None = None,
 ) -> LoadReport:
-    """One whole backfill: fetch the last ``days`` complete days for every city and load them."""
-    run_id = next_run_id(store, landing)
-    fetch = fetch_run(
-        store.cities.read(), transport, landing, run_id, run_date, "backfill", days, now
+    """The whole backfill: fetch the last ``days`` complete days for every city and load them."""
+    run_ids = new_run_ids(store, landing, cities_per_run)
+    fetch = fetch_runs(
+        store.cities.read(), transport, landing, run_ids, run_date, "backfill", days, now
     )
     return load_responses(store, fetch.responses, now)
 

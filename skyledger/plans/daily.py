@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import FIXED_CLOCK, load_window
-from skyledger.plans.fetch import fetch_run, next_run_id
+from skyledger.plans.fetch import fetch_runs, new_run_ids
 from skyledger.plans.loads import LoadReport, load_responses
 from skyledger.plans.run_log import audited, log_status
 from skyledger.schemas import API_PAYLOADS
@@ -42,14 +42,12 @@ def fetch_and_load_yesterday(
     transport: Transport,
     now: datetime | None = None,
     run_date: date | None = None,
+    cities_per_run: int | None = None,
 ) -> LoadReport:
-    """One whole daily run: fetch yesterday for every stored city, land it and load it."""
-    run_id = next_run_id(store, landing)
-    with audited(store, store.spark.range(run_id, run_id + 1).toDF("run_id"), now):
-        cities = store.cities.read()
-        if cities.isEmpty():
-            raise ValueError("no cities to fetch; seed the store first")
-        fetch = fetch_run(cities, transport, landing, run_id, run_date, now=now)
+    """The whole daily job: fetch yesterday for every stored city, land it and load it."""
+    run_ids = new_run_ids(store, landing, cities_per_run)
+    with audited(store, store.spark.range(run_ids.start, run_ids.stop).toDF("run_id"), now):
+        fetch = fetch_runs(store.cities.read(), transport, landing, run_ids, run_date, now=now)
         report = load_responses(store, fetch.responses, now)
         log_status(store, report.outcomes, now)
     return report

@@ -1,6 +1,7 @@
 """The fetch stage: plan requests, send them and land each response once."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -23,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fetch:
-    """The landed responses of one run."""
+    """The landed responses of one fetch."""
 
     responses: DataFrame
     n_requests: int
@@ -49,18 +50,25 @@ def plan_requests(city_list: DataFrame, run_date: date | None) -> tuple[DataFram
     return planned, city_list.where(~is_askable)
 
 
-def next_run_id(store: Store, landing: str) -> int:
-    """A run id above all that are logged or landed."""
+def new_run_ids(store: Store, landing: str, cities_per_run: int | None = None) -> range:
+    """Unused ids for the runs that fetch all stored cities: one, unless their size is limited.
+
+    A run fails as a whole, so with many cities, small runs keep one timeout from costing them all.
+    """
+    n_cities = store.cities.read().count()
+    if not n_cities:
+        raise ValueError("no cities to fetch; seed the store first")
     used = store.load_runs.read().select("run_id")
     used = used.union(_landed(store.spark, landing).select("run_id"))
-    return used.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
+    first = used.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
+    return range(first, first + math.ceil(n_cities / (cities_per_run or n_cities)))
 
 
-def fetch_run(
+def fetch_runs(
     cities: DataFrame,
     transport: Transport,
     landing: str,
-    run_id: int,
+    run_ids: range,
     run_date: date | None = None,
     run_kind: str = "daily",
     days: int = 1,
@@ -68,20 +76,20 @@ def fetch_run(
 ) -> Fetch:
     """Request the days before the run date for every city and add the answers to ``landing``.
 
-    Failures are landed too. Later stages read the folder, and so does a repeat of this run: only
-    cities for which it has landed nothing are requested.
+    The cities are dealt out evenly to the runs, and failures are landed too. Later stages read the
+    folder, and so does a repeat of these runs: it requests only cities that they have not landed.
     """
     spark = cities.sparkSession
-    this_run = F.col("run_id") == run_id
+    of_these_runs = F.col("run_id").between(run_ids[0], run_ids[-1])
     landed = _landed(spark, landing)
     last_seq = landed.selectExpr("coalesce(max(payload_seq), 0)").first()[0]
 
-    pending = cities.join(landed.where(this_run), "city_name", "left_anti")
+    pending = cities.join(landed.where(of_these_runs), "city_name", "left_anti")
     places = with_position(pending.select("city_name", "latitude", "longitude"), "city_name", "nth")
     answered = transport(with_request(places, run_date, days)).withColumns(
         {
             "payload_seq": F.col("nth") + (last_seq + 1),
-            "run_id": F.lit(run_id),
+            "run_id": F.col("nth") % len(run_ids) + run_ids[0],
             "run_kind": F.lit(run_kind),
             "fetched_at": audit_timestamp(now),
         }
@@ -89,7 +97,7 @@ def fetch_run(
     declared = [F.col(field.name).cast(field.dataType) for field in API_PAYLOADS]
     answered.select(declared).write.parquet(landing, mode="append")
 
-    responses = _landed(spark, landing).where(this_run)
+    responses = _landed(spark, landing).where(of_these_runs)
     fetch = Fetch(responses, *responses.selectExpr("count(*)", f"count_if(NOT {HTTP_OK})").first())
     if not fetch.ok:
         logger.error("extract failed: %d of %d requests not ok", fetch.n_failed, fetch.n_requests)
@@ -126,7 +134,7 @@ def fetch_payloads(
     tables = Tables(spark, data_dir)
     transport = transport or replay_transport(tables.api_payloads)
     landing = new_folder(spark, "landing")
-    fetch = fetch_run(tables.cities, transport, landing, 1, run_date, now=FIXED_CLOCK)
+    fetch = fetch_runs(tables.cities, transport, landing, range(1, 2), run_date, now=FIXED_CLOCK)
     return fetch.responses.selectExpr(
         "city_name", "end_date AS request_date", "http_status", "body", f"{HTTP_OK} AS ok"
     )

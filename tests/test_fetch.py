@@ -11,7 +11,7 @@ import requests
 
 from skyledger.plans.backfill import fetch_and_load_history
 from skyledger.plans.daily import fetch_and_load_yesterday
-from skyledger.plans.fetch import fetch_run, plan_requests
+from skyledger.plans.fetch import fetch_runs, plan_requests
 from skyledger.sources.service import http_transport
 from tests.builders import NOW, city, day, frame, rows_of
 
@@ -46,7 +46,7 @@ def service(tmp_path):
 def test_each_city_is_requested_once_and_failures_are_landed_too(spark, service):
     cities = frame(spark, "cities", [city(n, latitude=n, longitude=9) for n in range(3)])
     for _ in range(2):
-        fetch = fetch_run(cities, service.transport, service.landing, 1, day(8), now=NOW)
+        fetch = fetch_runs(cities, service.transport, service.landing, range(1, 2), day(8), now=NOW)
 
     assert (fetch.ok, fetch.n_requests, fetch.n_failed) == (False, 3, 2)
     assert rows_of(fetch.responses, "payload_seq", "http_status") == [(1, 200), (2, None), (3, 429)]
@@ -81,6 +81,18 @@ def test_one_timeout_fails_the_whole_daily_run(spark, store, service):
     assert store.readings.read().isEmpty()
 
 
+def test_small_runs_confine_a_timeout_to_its_own_run(spark, store, service):
+    more = [city(3, latitude=TIMES_OUT), city(4), city(5)]
+    store.cities.upsert(frame(spark, "cities", more))
+    fetch_and_load_yesterday(store, service.landing, service.transport, cities_per_run=2)
+    assert rows_of(store.load_runs.read(), "run_id", "status", "rows_loaded") == [
+        (1, "success", 2),
+        (2, "success", 2),
+        (3, "failed", None),
+    ]
+    assert rows_of(store.readings.read(), "city_id") == [(1,), (2,), (4,), (5,)]
+
+
 def test_entries_without_a_name_or_a_place_are_reported_instead_of_requested(spark):
     entries = [(1, "Alder", 1.0, 2.0), (2, None, 1.0, 2.0), (3, "Oak", float("nan"), 2.0)]
     planned, skipped = plan_requests(frame(spark, "city_config", entries), day(8))
