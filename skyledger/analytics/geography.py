@@ -81,31 +81,34 @@ def find_rain_systems(
     )
 
 
-def correlate_pairs(pairs: DataFrame, series: DataFrame, min_days: int = 30) -> DataFrame:
-    """Correlation and mean offset of the mean temperatures of pairs with enough common days.
+def correlate_neighbours(
+    readings: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, min_days: int = 30
+) -> DataFrame:
+    """Correlation and mean offset of the temperatures of nearby cities with enough common days."""
+    n_values = readings.dropna(subset=["temp_mean_c"]).groupBy("city_id").count()
+    eligible = cities.join(n_values.where(f"count >= {min_days}"), "city_id", "left_semi")
+    pairs, series = side_by_side(
+        readings.sparkSession,
+        lambda: find_neighbourhoods(materialize(eligible), radius_km).city_pairs(),
+        lambda: pack_series(readings),
+    )
+    return _correlate(common_days(pairs, series)).where(f"n_days >= {min_days}")
 
-    The moments are whole numbers, so a constant series is recognised exactly.
-    """
 
-    def comoment(one: str, other: str) -> str:
+def _correlate(days: DataFrame) -> DataFrame:
+    """The moments are whole numbers, so a constant series is recognised exactly."""
+
+    def comoment(x: str, y: str) -> str:
         """n times the sum of products, less the product of sums, in numbers that hold it."""
-        products, left, right = (
-            f"CAST(sum({term}) AS decimal(19, 0))" for term in (f"{one} * {other}", one, other)
-        )
-        return f"double(count(*) * {products} - {left} * {right})"
+        xy, x, y = (f"CAST(sum({term}) AS decimal(19, 0))" for term in (f"{x} * {y}", x, y))
+        return f"double(count(*) * {xy} - {x} * {y})"
 
     spreads = f"sqrt({comoment('own', 'own')} * {comoment('other', 'other')})"
-    return (
-        common_days(pairs, series)
-        .groupBy(F.col("city_id").alias("city_id_a"), F.col("neighbour_id").alias("city_id_b"))
-        .agg(
-            F.expr("count(*) AS n_days"),
-            F.expr(f"try_divide({comoment('own', 'other')}, {spreads}) AS correlation"),
-            exact_ratio(
-                F.expr("sum(own - other) * 0.1"), F.expr("count(*)"), DecimalType(6, 2)
-            ).alias("mean_offset_c"),
-        )
-        .where(f"n_days >= {min_days}")
+    offset = exact_ratio(F.expr("sum(own - other) * 0.1"), F.expr("count(*)"), DecimalType(6, 2))
+    return days.groupBy(F.expr("city_id AS city_id_a"), F.expr("neighbour_id AS city_id_b")).agg(
+        F.expr("count(*) AS n_days"),
+        F.expr(f"try_divide({comoment('own', 'other')}, {spreads}) AS correlation"),
+        offset.alias("mean_offset_c"),
     )
 
 
@@ -134,12 +137,7 @@ def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the temperatures of cities within 50 km of each other move together."""
     tables = Tables(spark, data_dir)
-    pairs, series = side_by_side(
-        spark,
-        lambda: find_neighbourhoods(tables.cities, NEIGHBOUR_KM).city_pairs(),
-        lambda: pack_series(tables.readings),
-    )
-    return correlate_pairs(pairs, series)
+    return correlate_neighbours(tables.readings, tables.cities)
 
 
 def grid_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
