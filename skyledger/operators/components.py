@@ -9,6 +9,7 @@ from skyledger.operators.kernels import propose_leaders
 from skyledger.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
+FEWEST_TASKS = 4
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -21,10 +22,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = materialize(edges.where("a != b").select("a", "b"))
     merges = []
     while n_edges := edges.count():
-        n_tasks = math.ceil(n_edges / edges_per_task)
+        n_tasks = max(FEWEST_TASKS, math.ceil(n_edges / edges_per_task))
         merges.append(materialize(_merge_within_tasks(edges, n_tasks, seed=len(merges))))
-        if n_tasks == 1:
-            break
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
 

@@ -22,16 +22,21 @@ def propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return
     a, b, lot_a, lot_b = _arrays(pa.Table.from_batches(share), "a", "b", "lot_a", "lot_b")
     _, first, ends = np.unique(np.r_[lot_a, lot_b], return_index=True, return_inverse=True)
-    nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)
+    nodes = np.r_[a, b][first]
+    leader = lowest_connected(ends.reshape(2, -1), len(nodes))
+    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
 
+def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the lowest it reaches. A column of ``ends`` is an edge."""
     # Hook the higher end of each edge onto the lower, shorten the chains, and repeat.
-    leader = np.arange(len(nodes))
+    leader = np.arange(n_nodes)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(leader, shortened := leader[leader]):
             leader = shortened
         ends = leader[ends]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+    return leader
 
 
 def middle_values(ranges: pa.Table, rows: pa.Table) -> pa.Table:

@@ -1,35 +1,50 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import side_by_side
-from skyledger.sources.files import make_temporary_folder
+from skyledger.sources.files import make_temporary_folder, temporary_folder
 
 # This process's own folder inside each shared folder that it has used.
 _own_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+def _own_folder(spark: SparkSession) -> str:
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    ).rstrip("/")
+    if shared not in _own_folders:
+        _own_folders[shared] = make_temporary_folder(spark, shared)
+    return _own_folders[shared]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = make_temporary_folder(spark, shared)
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts until the enclosing scope, or else the application, ends.
+
+    It lies below ``spark.checkpoint.dir``. Where that is unset it lies in the SQL warehouse, the
+    other folder that all executors share.
+    """
+    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that a block makes when it ends, as a long-running stream must."""
+    with temporary_folder(spark, _own_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
