@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import lists_by_row, over_texts, structs
@@ -25,6 +25,7 @@ from skyledger.sources.scratch import materialize
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 MAX_FILTER_CELLS = 1 << 22
+STOCK_PHRASE_ITEMS = 8
 
 _EXCERPT = "seeds array<bigint>, places array<bigint>, words array<string>"
 _TILES = "array<struct<in_item: bigint, in_doc: bigint, length: bigint>>"
@@ -111,7 +112,7 @@ def _excerpts_and_leaks(
     suspects = materialize(excerpts.where("size(seeds) > 0").dropDuplicates(["doc_key"]))
     candidates = (
         suspects.selectExpr("doc_key", "explode(array_distinct(seeds)) AS seed")
-        .join(item_seeds, "seed")
+        .join(materialize(_telling_seeds(item_seeds, min_coverage)), "seed")
         .groupBy("doc_key", "item_key", "n_words")
         .agg(F.expr("size(array_distinct(flatten(collect_list(touched)))) AS n_touched"))
         .where(F.col("n_touched") / F.col("n_words") >= min_coverage)
@@ -137,6 +138,24 @@ def _excerpts_and_leaks(
     return excerpts, leaks.selectExpr("doc_key", "item_key.doc_id AS item_id", "coverage", "tiles")
 
 
+def _telling_seeds(item_seeds: DataFrame, min_coverage: float) -> DataFrame:
+    """The seeds to join on. A stock phrase would pair many documents with many items.
+
+    Where an item's stock phrases touch too little of it, any leak also holds another of its seeds.
+    They are then left out, and the words they touch are credited to those others instead.
+    """
+    stock = item_seeds.groupBy("seed").count().where(f"count >= {STOCK_PHRASE_ITEMS}")
+    is_stock = F.isnotnull("count")
+    item = Window.partitionBy("item_key")
+    touched = F.collect_list(F.when(is_stock, F.col("touched"))).over(item)
+    return (
+        item_seeds.join(stock, "seed", "left")
+        .withColumn("credited", F.array_distinct(F.flatten(touched)))
+        .where(~is_stock | (F.size("credited") / F.col("n_words") >= min_coverage))
+        .selectExpr("seed", "item_key", "n_words", "array_union(touched, credited) AS touched")
+    )
+
+
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     """A blocked Bloom filter of the seeds. An overfull one only lets more seeds into the join."""
     n_cells = min(1 << (2 * item_seeds.count()).bit_length(), MAX_FILTER_CELLS)

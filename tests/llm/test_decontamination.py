@@ -43,9 +43,9 @@ def test_tiles_match_brute_force(pattern, text, min_match):
     assert tiles == plain_tiles(pattern, text, min_match)
 
 
-@pytest.mark.parametrize("filter_cells", [1, 1 << 20])
-def test_leaks_match_tiling_every_pair_however_full_the_filter(spark, monkeypatch, filter_cells):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)
+@pytest.mark.parametrize(("limit", "value"), [("MAX_FILTER_CELLS", 1), ("STOCK_PHRASE_ITEMS", 2)])
+def test_leaks_match_tiling_every_pair_whatever_the_shortcuts(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(decontamination, limit, value)
     docs = [(n, prose(n, 2 * n, vocabulary=5)) for n in range(40)]
     items = [(n, prose(-n, 2 + n, vocabulary=5)) for n in range(1, 12)]
     expected = []

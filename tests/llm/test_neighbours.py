@@ -44,7 +44,8 @@ def test_clusters_need_few_visits_and_a_crowded_leaf_is_searched_whole(spark):
     index, queries = build_index(rows, branching=4, leaf_rows=30), rows.where("vec_id % 9 = 0")
     assert calibrate_visits(index, queries, 5, 0.95, 40) < np.count_nonzero(index.leaf_sizes) / 4
     found = nearest_neighbours(index, queries, 5, recall=1, tile_rows=16).drop("score").collect()
-    assert sorted(found) == [row for q in range(0, 900, 9) for row in exact_neighbours(vectors, q, 5)]
+    exact = [row for query in range(0, 900, 9) for row in exact_neighbours(vectors, query, 5)]
+    assert sorted(found) == exact
 
 
 def test_a_search_starts_in_the_own_leaf_and_visits_each_once():
