@@ -10,7 +10,7 @@ from skyledger.operators.clusters import with_cluster
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.neighbour_medians import neighbour_medians
 from skyledger.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
-from skyledger.operators.pairing import common_days, pack_series
+from skyledger.operators.pairing import common_days_by_tiles, pack_series
 from skyledger.schemas import RAINFALL, READING_KEY, TEMPERATURE
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize
@@ -87,12 +87,13 @@ def correlate_neighbours(
     """Correlation and mean offset of the temperatures of nearby cities with enough common days."""
     n_values = readings.dropna(subset=["temp_mean_c"]).groupBy("city_id").count()
     eligible = cities.join(n_values.where(f"count >= {min_days}"), "city_id", "left_semi")
-    pairs, series = side_by_side(
+    nearby, series = side_by_side(
         readings.sparkSession,
-        lambda: find_neighbourhoods(materialize(eligible), radius_km).city_pairs(),
+        lambda: find_neighbourhoods(materialize(eligible), radius_km),
         lambda: pack_series(readings),
     )
-    return _correlate(common_days(pairs, series)).where(f"n_days >= {min_days}")
+    days = common_days_by_tiles(nearby.city_pairs(), series, nearby.placed)
+    return _correlate(days).where(f"n_days >= {min_days}")
 
 
 def _correlate(days: DataFrame) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp
-from skyledger.operators.pairing import common_days, nearest_pairs, pack_series
+from skyledger.operators.pairing import common_days, nearest_offers, pack_series
 from skyledger.operators.series import by_date
 from skyledger.schemas import READING_KEY, TEMPERATURE_CHANGE, TEMPERATURES
-from skyledger.session import side_by_side
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_all
 from skyledger.sources.tables import Tables
 
+MIN_SHIFT_C = 1.0
+N_NEIGHBOURS = 8
+MAX_KM = 150.0
+
 # Neighbours never truly differ by more, so a wild value counts only this much.
 _WILD_C = 25.0
 
@@ -23,6 +26,8 @@ _WILD_C = 25.0
 _SIDE_MONTHS = 4
 _MIN_SIDE_DAYS = 45
 _MIN_NEIGHBOURS = 2
+_SIDES = {"before": (-_SIDE_MONTHS, -1), "after": (1, _SIDE_MONTHS)}
+_MONTH = "year(reading_date) * 12 + month(reading_date) AS month"
 
 # Most of a shift must show between the weeks just before and just after its date.
 _JUMP_DAYS = 21
@@ -32,21 +37,61 @@ _MIN_JUMP_SHARE = 0.75
 def find_shifts(
     readings: DataFrame,
     cities: DataFrame,
-    min_shift_c: float = 1.0,
-    n_neighbours: int = 8,
-    max_km: float = 150.0,
+    min_shift_c: float = MIN_SHIFT_C,
+    n_neighbours: int = N_NEIGHBOURS,
+    max_km: float = MAX_KM,
 ) -> DataFrame:
     """Each shift: ``shift_date``, the first day at the new level, ``shift_c`` and its witnesses.
 
-    A city needs two neighbours with readings around that time; without them nothing is found.
+    A month is judged by the nearest cities in range that have readings before and after it. It
+    needs two of them; without those nothing is found.
     """
-    pairs, series = side_by_side(
-        readings.sparkSession,
-        lambda: nearest_pairs(readings, cities, n_neighbours, max_km),
-        lambda: pack_series(readings),
+    return _examine(readings, cities, min_shift_c, n_neighbours, max_km)[0]
+
+
+def homogenize(
+    readings: DataFrame,
+    cities: DataFrame,
+    min_shift_c: float = MIN_SHIFT_C,
+    n_neighbours: int = N_NEIGHBOURS,
+    max_km: float = MAX_KM,
+) -> DataFrame:
+    """The readings without the shifts of ``find_shifts``, each with a ``status``.
+
+    It is 'adjusted', 'unchanged', or 'unexamined' if no month of its city could be judged.
+    """
+    shifts, examined = materialize_all(
+        *_examine(readings, cities, min_shift_c, n_neighbours, max_km)
     )
-    steps = materialize(_agreed_steps(_differences(pairs, series), min_shift_c))
-    return _dated(_differences(steps, series))
+    status = """CASE WHEN is_examined IS NULL THEN 'unexamined'
+                     WHEN adjustment_c = 0 THEN 'unchanged' ELSE 'adjusted' END AS status"""
+    adjusted = remove_shifts(readings, shifts)
+    marks = examined.withColumn("is_examined", F.lit(True))
+    return adjusted.join(marks, "city_id", "left").selectExpr(*adjusted.columns, status)
+
+
+def _examine(
+    readings: DataFrame, cities: DataFrame, min_shift_c: float, n_neighbours: int, max_km: float
+) -> tuple[DataFrame, DataFrame]:
+    """The shifts, and the cities of which some month had enough witnesses."""
+    series = pack_series(readings)
+
+    def steps_of(pairs: DataFrame, months: DataFrame) -> DataFrame:
+        return _steps(_differences(pairs, series)).join(months, ["city_id", "month"], "left_semi")
+
+    steps = nearest_offers(_inner_months(readings), cities, steps_of, n_neighbours, max_km)
+    judged = steps.groupBy("city_id", "month").count().where(f"count >= {_MIN_NEIGHBOURS}")
+    agreed = materialize(_agreed_steps(steps, min_shift_c))
+    return _dated(_differences(agreed, series)), judged.select("city_id").distinct()
+
+
+def _inner_months(readings: DataFrame) -> DataFrame:
+    """Each city's months that have enough of its own days on both sides to show a step."""
+    months = readings.dropna(subset=["temp_mean_c"]).groupBy("city_id", F.expr(_MONTH)).count()
+    timeline = Window.partitionBy("city_id").orderBy("month")
+    sides = [F.sum("count").over(timeline.rangeBetween(*frame)) for frame in _SIDES.values()]
+    is_inner = (sides[0] >= _MIN_SIDE_DAYS) & (sides[1] >= _MIN_SIDE_DAYS)
+    return months.withColumn("is_inner", is_inner).where("is_inner").select("city_id", "month")
 
 
 def _differences(pairs: DataFrame, series: DataFrame) -> DataFrame:
@@ -54,32 +99,38 @@ def _differences(pairs: DataFrame, series: DataFrame) -> DataFrame:
     return common_days(pairs, series).select(
         *pairs.columns,
         "reading_date",
-        F.expr("year(reading_date) * 12 + month(reading_date) AS month"),
+        F.expr(_MONTH),
         clamp(F.expr("(own - other) / 10"), -_WILD_C, _WILD_C).alias("difference"),
     )
 
 
-def _agreed_steps(differences: DataFrame, min_shift_c: float) -> DataFrame:
-    """The months in which a city steps against its neighbours, with a row for each of those."""
-    months = differences.groupBy("city_id", "neighbour_id", "month").agg(
+def _steps(differences: DataFrame) -> DataFrame:
+    """Each pair's ``step`` across each month that has enough common days on both sides."""
+    months = differences.groupBy("city_id", "neighbour_id", "distance_km", "month").agg(
         F.expr("count(*) AS n"), F.avg("difference").alias("level")
     )
     pair = Window.partitionBy("city_id", "neighbour_id").orderBy("month")
     levels = {}
-    for name, frame in {"before": (-_SIDE_MONTHS, -1), "after": (1, _SIDE_MONTHS)}.items():
+    for name, frame in _SIDES.items():
         side = pair.rangeBetween(*frame)
         levels[name] = F.when(F.sum("n").over(side) >= _MIN_SIDE_DAYS, _trimmed_mean(side))
+    return (
+        months.withColumns(levels)
+        .selectExpr("*", "after - before AS step", "(before + after) / 2 AS midway")
+        .where("step IS NOT NULL")
+        .drop("n", "level", *levels)
+    )
+
 
+def _agreed_steps(steps: DataFrame, min_shift_c: float) -> DataFrame:
+    """The months in which a city steps against its neighbours, with a row for each of those."""
     # More than half of the neighbours must see the step, so one that shifts cannot frame a city.
     panel = Window.partitionBy("city_id", "month")
     sees_it = F.expr(f"step * signum(shift_c) >= {min_shift_c}")
     timeline = Window.partitionBy("city_id").orderBy("month")
     largest = F.max_by("month", F.expr("struct(abs(shift_c), month)"))
     return (
-        months.repartition("city_id")
-        .withColumns(levels)
-        .selectExpr("*", "after - before AS step", "(before + after) / 2 AS midway")
-        .where("step IS NOT NULL")
+        steps.repartition("city_id")
         .withColumn("shift_c", F.median("step").over(panel))
         .withColumn("n_neighbours", F.count("step").over(panel))
         .withColumn("votes", F.count_if(sees_it).over(panel))
@@ -155,5 +206,5 @@ def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def homogenize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings with lasting shifts taken out, so that what remains of a trend is real."""
-    shifts = materialize(temperature_shifts(spark, data_dir))
-    return remove_shifts(Tables(spark, data_dir).readings, shifts)
+    tables = Tables(spark, data_dir)
+    return homogenize(tables.readings, tables.cities)

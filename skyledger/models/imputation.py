@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.analytics.completeness import fill_series
 from skyledger.functions.numbers import tenths
 from skyledger.models.least_squares import fit_linear, weighted_sum
-from skyledger.operators.pairing import common_days, nearest_pairs, pack_series
+from skyledger.operators.pairing import common_days, nearest_offers, pack_series
 from skyledger.schemas import READING_KEY
-from skyledger.session import side_by_side
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
 
 _MIDPOINT = [0.0, 0.5, 0.5]
@@ -41,30 +41,33 @@ def estimate_from_neighbours(
 ) -> DataFrame:
     """Estimate the days without a mean inside each city's history from its nearest cities.
 
-    Each neighbour that has the day offers its own mean plus the usual offset between the two
-    cities, and the offers are averaged. Days that no neighbour has are left out.
+    A city in range that has the day, and enough days in common, offers its own mean plus the usual
+    offset between the two. The nearest ``n_neighbours`` offers are averaged. A day without any has
+    no estimate and the ``status`` 'unfilled'.
     """
-    pairs, series = side_by_side(
-        readings.sparkSession,
-        lambda: nearest_pairs(readings, cities, n_neighbours, max_km),
-        lambda: pack_series(readings),
-    )
-    offsets = (
-        common_days(pairs, series)
-        .groupBy("city_id", "neighbour_id")
-        .agg(F.expr("count(*) AS n_days"), F.expr("avg(own - other) / 10 AS offset_c"))
-        .where(f"n_days >= {min_common_days}")
-    )
+    series = pack_series(readings)
+    means = readings.selectExpr("city_id AS neighbour_id", "reading_date", "temp_mean_c").dropna()
     holes = fill_series(readings, max_hole_days=0).where("source = 'missing'").select(READING_KEY)
-    offers = readings.selectExpr("city_id AS neighbour_id", "reading_date", "temp_mean_c").dropna()
+    holes = materialize(holes)
+
+    def offers_of(pairs: DataFrame, days: DataFrame) -> DataFrame:
+        offsets = (
+            common_days(pairs, series)
+            .groupBy(pairs.columns)
+            .agg(F.expr("count(*) AS n_days"), F.expr("avg(own - other) / 10 AS offset_c"))
+            .where(f"n_days >= {min_common_days}")
+        )
+        return days.join(offsets, "city_id").join(means, ["neighbour_id", "reading_date"])
+
+    offers = nearest_offers(holes, cities, offers_of, n_neighbours, max_km)
     return (
-        holes.join(offsets, "city_id")
-        .join(offers, ["neighbour_id", "reading_date"])
+        holes.join(offers, READING_KEY, "left")
         .groupBy(READING_KEY)
         .agg(
-            F.expr("count(*) AS n_neighbours"),
+            F.expr("count(neighbour_id) AS n_neighbours"),
             F.expr("avg(temp_mean_c + offset_c) AS estimated_mean_c"),
         )
+        .withColumn("status", F.expr("if(n_neighbours > 0, 'filled', 'unfilled')"))
     )
 
 

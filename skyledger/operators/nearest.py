@@ -10,6 +10,9 @@ from skyledger.sources.scratch import materialize
 
 # Distances are compared in whole metres, so a search has to reach a little past its bound.
 _TIE_MARGIN_KM = 0.002
+WHOLE_METRES = "floor(distance_km * 1000 + 0.5)"
+
+_GRID_SIDE = "power(2, ceil(log2(2 * reach))) AS side"
 
 
 def nearest_neighbours(cities: DataFrame, k: int) -> DataFrame:
@@ -33,7 +36,7 @@ def nearest_neighbours(cities: DataFrame, k: int) -> DataFrame:
 
     closest_first = Window.partitionBy("site").orderBy("metres", "neighbour_id")
     lists = (
-        candidates.withColumn("metres", F.expr("floor(distance_km * 1000 + 0.5)"))
+        candidates.withColumn("metres", F.expr(WHOLE_METRES))
         .withColumn("nth", F.row_number().over(closest_first))
         .where(f"nth <= {wanted}")
         .groupBy("site")
@@ -47,6 +50,19 @@ def nearest_neighbours(cities: DataFrame, k: int) -> DataFrame:
     )
 
 
+def neighbours_within(cities: DataFrame, radii: DataFrame) -> DataFrame:
+    """For each ``city_id`` with its own ``radius_km``, the others in range, to the whole metre."""
+    points = globe.located(cities)
+    askers = points.join(radii, "city_id").selectExpr(
+        "city_id AS site", *AXES, f"radius_km + {_TIE_MARGIN_KM} AS reach"
+    )
+    return (
+        _within_reach(materialize(askers.selectExpr("*", _GRID_SIDE)), points)
+        .where(f"site != neighbour_id AND {WHOLE_METRES} < reach * 1000 - 1")
+        .selectExpr("site AS city_id", "neighbour_id", "distance_km")
+    )
+
+
 def _with_reach(contenders: DataFrame, wanted: int) -> DataFrame:
     """Per site, a ``reach`` that is sure to hold enough cities, and the grid ``side`` for it.
 
@@ -59,7 +75,7 @@ def _with_reach(contenders: DataFrame, wanted: int) -> DataFrame:
         contenders.withColumn("around", F.collect_list(F.struct(*AXES)).over(around))
         .where("nth = 1")
         .selectExpr("site", *AXES, f"{reach} AS reach")
-        .selectExpr("*", "power(2, ceil(log2(2 * reach))) AS side")
+        .selectExpr("*", _GRID_SIDE)
     )
 
 
@@ -73,5 +89,6 @@ def _within_reach(sites: DataFrame, contenders: DataFrame) -> DataFrame:
         globe.in_touched_cells(sites, "reach", "side")
         .join(indexed, ["side", *CELL])
         .where(f"{globe.chord('', 'other_')} <= reach")
-        .select("site", "neighbour_id", globe.distance_km("", "other_").alias("distance_km"))
+        .withColumn("distance_km", globe.distance_km("", "other_"))
+        .select("site", "reach", "neighbour_id", "distance_km")
     )

@@ -1,24 +1,56 @@
-"""Line up the mean temperatures of given pairs of cities, day by day."""
+"""Choose neighbours by what they can offer, and line up two cities' temperatures day by day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import tenths
-from skyledger.operators.nearest import nearest_neighbours
+from skyledger.operators.nearest import WHOLE_METRES, nearest_neighbours, neighbours_within
+from skyledger.operators.ranking import with_position
 from skyledger.session import spread
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_all
 
 _CHUNK_DAYS = 512
+_TILE_CITIES = 32
+_WIDENING = 4
 
 
-def nearest_pairs(readings: DataFrame, cities: DataFrame, k: int, max_km: float) -> DataFrame:
-    """Among cities with readings, each one's ``k`` nearest ``neighbour_id`` within ``max_km``."""
-    reporting = cities.join(readings.select("city_id").distinct(), "city_id", "left_semi")
-    return materialize(
-        nearest_neighbours(materialize(reporting), k)
-        .where(F.col("distance_km") <= max_km)
-        .select("city_id", "neighbour_id")
+def nearest_offers(
+    needs: DataFrame,
+    cities: DataFrame,
+    offers_of: Callable[[DataFrame, DataFrame], DataFrame],
+    k: int,
+    max_km: float,
+) -> DataFrame:
+    """For each need, the offers of the ``k`` nearest cities within ``max_km`` that can make one.
+
+    A need is a ``city_id`` with, say, a day. ``offers_of(pairs, needs)`` returns a row for each
+    need and pair ``city_id, neighbour_id, distance_km`` that can serve it. The search starts among
+    a few nearest cities, and widens only for needs that are still short, until the range is spent.
+    """
+    key, n_first = needs.columns, _WIDENING * k
+    nearest_first = Window.partitionBy(key).orderBy(F.expr(WHOLE_METRES), "neighbour_id")
+    needs, pairs = materialize_all(needs, nearest_neighbours(cities, n_first).drop("place"))
+    searched = pairs.groupBy("city_id").agg(
+        F.expr(f"if(count(*) < {n_first}, {max_km}D, max(distance_km)) AS radius_km")
     )
+    pairs, settled = pairs.join(needs, "city_id", "left_semi"), []
+    while True:
+        offers = offers_of(pairs.where(F.col("distance_km") <= max_km), needs)
+        offers = offers.withColumn("nth", F.row_number().over(nearest_first))
+        offers = materialize(offers.where(f"nth <= {k}"))
+        unspent = searched.where(F.col("radius_km") < max_km)
+        short = needs.join(offers.where(f"nth = {k}"), key, "left_anti")
+        needs = materialize(short.join(unspent, "city_id", "left_semi"))
+        settled.append(offers.join(needs, key, "left_anti").drop("nth", "distance_km"))
+        if needs.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        wider = f"least({_WIDENING} * radius_km + 1, {max_km}D) AS radius_km"
+        asking = unspent.join(needs, "city_id", "left_semi")
+        searched = materialize(asking.selectExpr("city_id", wider))
+        pairs = neighbours_within(cities, searched)
 
 
 def common_days(pairs: DataFrame, series: DataFrame) -> DataFrame:
@@ -27,13 +59,47 @@ def common_days(pairs: DataFrame, series: DataFrame) -> DataFrame:
     The two means come as ``own`` and ``other``, in tenths. The packed ``series`` are unpacked
     after the last join, so an aggregate on the result never shuffles a row per pair and day.
     """
+    others = series.toDF("neighbour_id", "first_day", "other_days")
+    own = spread(pairs, "city_id").join(series, "city_id")
+    return _unpack(own.join(others, ["neighbour_id", "first_day"]), pairs.columns)
+
+
+def common_days_by_tiles(pairs: DataFrame, series: DataFrame, placed: DataFrame) -> DataFrame:
+    """The same as ``common_days``, for cities that may each be in very many pairs.
+
+    ``placed`` gives each city's ``site``, by which close ones are put in a tile. A series then
+    moves once per pair of tiles instead of once per pair of cities, and all those cost alike.
+    """
+    ordered = placed.selectExpr("city_id", "struct(site, city_id) AS place")
+    seats = with_position(ordered, "place", "nth")
+    seats = materialize(seats.selectExpr("city_id", f"nth DIV {_TILE_CITIES} AS tile"))
+    tiles = (
+        series.join(seats, "city_id")
+        .groupBy("tile", "first_day")
+        .agg(F.expr("map_from_entries(collect_list(struct(city_id, days))) AS series"))
+    )
+    meetings = (
+        pairs.join(seats, "city_id")
+        .join(seats.toDF("neighbour_id", "other_tile"), "neighbour_id")
+        .groupBy("tile", "other_tile")
+        .agg(F.collect_list(F.struct(*pairs.columns)).alias("pairs"))
+    )
+    paired = (
+        spread(meetings, "other_tile", "tile")
+        .join(tiles, "tile")
+        .join(tiles.toDF("other_tile", "first_day", "other_series"), ["other_tile", "first_day"])
+        .selectExpr("first_day", "series", "other_series", "inline(pairs)")
+        .withColumn("days", F.try_element_at("series", "city_id"))
+        .withColumn("other_days", F.try_element_at("other_series", "neighbour_id"))
+    )
+    return _unpack(paired, pairs.columns)
+
+
+def _unpack(paired: DataFrame, kept: list[str]) -> DataFrame:
     return (
-        spread(pairs, "city_id")
-        .join(series, "city_id")
-        .join(series.toDF("neighbour_id", "first_day", "other_days"), ["neighbour_id", "first_day"])
-        .selectExpr("*", "posexplode(days) AS (slot, own)")
+        paired.selectExpr(*kept, "first_day", "other_days", "posexplode(days) AS (slot, own)")
         .selectExpr(
-            *pairs.columns,
+            *kept,
             "date_from_unix_date(first_day + slot) AS reading_date",
             "bigint(own)",
             "bigint(get(other_days, slot)) AS other",

@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from skyledger.models import climate_types, forecasts, homogenization, outlier_scores
-from skyledger.models.imputation import estimate_missing_means
+from skyledger.models.imputation import estimate_from_neighbours, estimate_missing_means
 from skyledger.models.network_index import fit_network_index
 from skyledger.models.seasons import fit_seasons
 from skyledger.schemas import MEASURES, READING_KEY, TEMPERATURES
@@ -187,6 +187,44 @@ def test_planted_shifts_are_found_and_removed_and_the_neighbours_left_alone(spar
     assert errors.abs().mean() < 0.2
 
 
+def test_useless_near_neighbours_do_not_hide_useful_far_ones(spark):
+    hole, outage = 50, 60
+    own = [reading(0, day(n), 20 + 3 * (n >= 200)) for n in range(400) if n not in (hole, outage)]
+    long_ago = [reading(i, day(-999)) for i in range(1, 41)]
+    farther = [reading(i, day(n), 25.0) for i in (41, 42, 43) for n in range(400) if n != outage]
+    latitudes = [i / 100 for i in range(41)] + [0.7, 0.8, 40]
+    cities = frame(spark, "cities", [city(i, None, north) for i, north in enumerate(latitudes)])
+    readings = frame(spark, "readings", own + long_ago + farther)
+
+    filled = estimate_from_neighbours(readings, cities).where("city_id = 0")
+    assert rows_of(filled, "reading_date", "n_neighbours", "status") == [
+        (day(hole), 2, "filled"),
+        (day(outage), 0, "unfilled"),
+    ]
+    first_days = homogenization.homogenize(readings, cities).where(F.col("reading_date") == day(0))
+    assert rows_of(first_days, "city_id", "adjustment_c", "status") == [
+        (0, 3.0, "adjusted"),
+        (41, 0.0, "unchanged"),
+        (42, 0.0, "unchanged"),
+        (43, 0.0, "unexamined"),
+    ]
+
+
+def test_most_shifts_planted_in_the_sample_are_found(spark, data_root):
+    tables, moved_on = Tables(spark, str(data_root / "sf0.1")), date(2025, 3, 15)
+    around = tables.readings.where(F.abs(F.datediff("reading_date", F.lit(moved_on))) < 150)
+    long_ones = around.groupBy("city_id").count().where("count > 280 AND city_id % 8 = 0")
+    planted = {row.city_id for row in long_ones.collect()}
+    is_moved = F.col("city_id").isin(planted) & (F.col("reading_date") >= moved_on)
+    shifted = F.col("temp_mean_c") + F.when(is_moved, 3).otherwise(0)
+    shifts = homogenization.find_shifts(
+        tables.readings.withColumn("temp_mean_c", shifted), tables.cities
+    )
+    found = {s.city_id for s in shifts.collect() if abs((s.shift_date - moved_on).days) <= 7}
+    assert len(found & planted) >= 0.8 * len(planted) > 10
+    assert len(found - planted) <= 0.1 * len(planted)
+
+
 def test_what_is_an_outlier_depends_on_city_and_season(spark):
     rng = np.random.default_rng(4)
     january, july = date(2026, 1, 15), date(2026, 7, 15)
