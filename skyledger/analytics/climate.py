@@ -15,7 +15,7 @@ THRESHOLD_DAYS = {
     "n_frost_days": "temp_min_c < 0",
     "n_summer_days": "temp_max_c > 25",
     "n_tropical_nights": "temp_min_c > 20",
-    "n_very_wet_days": "rainfall_mm >= 20",
+    "n_very_heavy_rain_days": "rainfall_mm >= 20",
 }
 
 

@@ -13,7 +13,7 @@ from skyledger.operators.loading import (
     to_readings,
     well_formed_records,
 )
-from skyledger.operators.versions import BLOCK_SIZE, versions, versions_by_blocks
+from skyledger.operators.versions import BLOCK_SIZE, versions_by_blocks
 from skyledger.schemas import MEASURES, READING_KEY
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import BACKFILL_DAYS
@@ -47,20 +47,16 @@ def preview_load(records: DataFrame, cities: DataFrame, readings: DataFrame) ->
 def list_versions(records: DataFrame, cities: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every version of each city's day: a stretch of deliveries with the same rounded measures.
 
-    A day may be delivered any number of times. The days of cities with more than ``block_size``
-    records are therefore worked on in blocks of that size instead of one task each.
+    A day may be delivered any number of times, so its deliveries are worked on in blocks of
+    ``block_size`` sequence numbers instead of in one task.
     """
+    return versions_by_blocks(typed_deliveries(records, cities), READING_KEY, MEASURES, block_size)
 
-    def deliveries(of_cities: DataFrame) -> DataFrame:
-        typed = to_readings(well_formed_records(records), of_cities)
-        return typed.selectExpr(*READING_KEY, "ingest_seq AS seq", *MEASURES).distinct()
 
-    hot = materialize(records.groupBy("city_name").count().where(f"count > {block_size}"))
-    usual = versions(deliveries(cities.join(hot, "city_name", "left_anti")), READING_KEY, MEASURES)
-    if hot.isEmpty():
-        return usual
-    flooded = deliveries(cities.join(hot, "city_name", "left_semi"))
-    return usual.union(versions_by_blocks(flooded, READING_KEY, MEASURES, block_size))
+def typed_deliveries(records: DataFrame, cities: DataFrame) -> DataFrame:
+    """The distinct well-formed records of known cities as readings, each with its ``seq``."""
+    typed = to_readings(well_formed_records(records), cities)
+    return typed.selectExpr(*READING_KEY, "ingest_seq AS seq", *MEASURES).distinct()
 
 
 def measure_revisions(records: DataFrame, max_age_days: int = BACKFILL_DAYS) -> DataFrame:

@@ -2,7 +2,7 @@ SELECT city_id, year(reading_date)::INTEGER AS year, count(*) AS n_days,
        count(*) FILTER (temp_min_c < 0) AS n_frost_days,
        count(*) FILTER (temp_max_c > 25) AS n_summer_days,
        count(*) FILTER (temp_min_c > 20) AS n_tropical_nights,
-       count(*) FILTER (rainfall_mm >= 20) AS n_very_wet_days,
+       count(*) FILTER (rainfall_mm >= 20) AS n_very_heavy_rain_days,
        max(rain_5d_mm)::DECIMAL(16, 1) AS wettest_5_days_mm,
        (round(avg(rainfall_mm * 10) FILTER (rainfall_mm >= 1)) / 10)::DECIMAL(6, 1)
            AS mm_per_wet_day,

@@ -32,6 +32,17 @@ def as_written(column: str, dtype: DecimalType) -> Column:
     return F.col(column).try_cast(dtype)
 
 
+def shortest_text(column: str) -> Column:
+    """A double in the fewest digits that read back as it. Java 17 overdoes some large ones."""
+    value = F.col(column)
+    forms = [
+        F.regexp_replace(F.format_string(f"%.{decimals}E", value), r"(\.\d+?)0*E\+0*", "$1E")
+        for decimals in (14, 15, 16)
+    ]
+    shortest = F.coalesce(*[F.when(form.try_cast("double") == value, form) for form in forms])
+    return F.coalesce(F.when(F.abs(value) >= 1e15, shortest), value.cast("string"))
+
+
 def tenths(column: str) -> Column:
     """A one-decimal measure as a whole number of tenths, for exact sums of products."""
     return F.expr(f"cast({column} * 10 AS BIGINT)")

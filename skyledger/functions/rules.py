@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import is_finite, overflows
+from skyledger.functions.numbers import is_finite, overflows, shortest_text
 from skyledger.schemas import COORDINATE, COORDINATES, MAX_NAME_LENGTH, MEASURES
 
 # A daily maximum strictly outside these limits is unusual in the tropics, but not wrong.
@@ -39,8 +39,9 @@ def broken_rule() -> Column:
 def rejection_reason() -> Column:
     """The first broken rule in words, with the offending column or values; null if valid."""
     missing = [F.when(~is_finite(name), f"missing value for {name}") for name in MEASURES]
-    inverted = F.format_string("temp_min_c (%s) > temp_max_c (%s)", "temp_min_c", "temp_max_c")
-    negative = F.format_string("negative rainfall_mm (%s)", "rainfall_mm")
+    low, high, rain = map(shortest_text, ["temp_min_c", "temp_max_c", "rainfall_mm"])
+    inverted = F.format_string("temp_min_c (%s) > temp_max_c (%s)", low, high)
+    negative = F.format_string("negative rainfall_mm (%s)", rain)
     return F.coalesce(
         *missing,
         F.when(F.expr(_INVERTED_RANGE), inverted),

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,26 +14,29 @@ def smooth(readings: DataFrame, level_gain: float = 0.3, slope_gain: float = 0.1
     """The level after each known mean, and the value it points to next. A gap is a single step.
 
     Each step needs the result of the one before, which no window function offers. Spark shuffles
-    and sorts, and the rows stream through the recursion in batches without being gathered.
+    and sorts, and the rows stream by in batches without being gathered. The recursion is linear, so
+    a batch takes only a logarithmic number of array steps, each reaching twice as far back.
     """
+    gains = np.array([level_gain, level_gain * slope_gain])
+    one_step = np.array([[1.0, 1.0], [0.0, 1.0]]) - gains[:, None]
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, level, slope = None, 0.0, 0.0
+        last_city, last_state = None, np.zeros(2)
         for batch in batches:
-            levels, forecasts = [], []
-            cities, means = (batch[name].to_numpy().tolist() for name in ("city_id", "mean"))
-            for city, mean in zip(cities, means):
-                if city != current:
-                    current, level, slope = city, mean, 0.0
-                else:
-                    step = level_gain * (mean - level - slope)
-                    level, slope = level + slope + step, slope + slope_gain * step
-                levels.append(level)
-                forecasts.append(level + slope)
+            cities, means = (batch[name].to_numpy() for name in ("city_id", "mean"))
+            is_first = np.r_[cities[0] != last_city, cities[1:] != cities[:-1]]
+            states = np.where(is_first, [[1.0], [0.0]], gains[:, None]) * means
+            if not is_first[0]:
+                states[:, 0] += one_step @ last_state
+            back, steps = 1, one_step
+            while (is_same_city := cities[back:] == cities[:-back]).any():
+                states[:, back:] += is_same_city * (steps @ states[:, :-back])
+                back, steps = 2 * back, steps @ steps
+            last_city, last_state = cities[-1], states[:, -1]
             yield (
                 batch.drop_columns("mean")
-                .append_column("level_c", pa.array(levels, pa.float64()))
-                .append_column("next_c", pa.array(forecasts, pa.float64()))
+                .append_column("level_c", pa.array(states[0]))
+                .append_column("next_c", pa.array(states[0] + states[1]))
             )
 
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import rules
+from skyledger.functions.numbers import shortest_text
 
 
 def validate(records: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def flag_outliers(
         F.expr("coalesce(city_name, 'None')"),
         F.expr("coalesce(reading_date, 'None')"),
         "kind",
-        "temp_max_c",
+        shortest_text("temp_max_c"),
     )
     return (
         records.where(rules.is_valid())
