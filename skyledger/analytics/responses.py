@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date, utc_date
 from skyledger.operators.responses import HTTP_OK, decode_responses, with_daily
-from skyledger.schemas import SERVICE_FIELDS
+from skyledger.schemas import COORDINATES, SERVICE_FIELDS
 from skyledger.sources.tables import Tables
 
 EXPECTED_FIELDS = ["time", *SERVICE_FIELDS.values()]
@@ -21,11 +21,13 @@ def list_verdicts(responses: DataFrame) -> DataFrame:
 def count_fields(responses: DataFrame) -> DataFrame:
     """Per UTC day of fetching and member of ``daily``, how many responses have and lack it."""
     # Each response also counts under a null field, which gives the day's total in the same pass.
-    fields = "explode(array_append(array_distinct(map_keys(daily)), NULL)) AS field"
+    fields = "explode(array_append(members, NULL)) AS field"
     answered = responses.where(HTTP_OK).select("payload_seq", "fetched_at", "http_status", "body")
     counts = (
         with_daily(answered, "map<string, string>")
         .where("fault IS NULL")
+        .selectExpr("payload_seq", "fetched_at", "array_distinct(map_keys(daily)) AS members")
+        .distinct()
         .select(utc_date("fetched_at").alias("fetch_date"), F.expr(fields))
         .groupBy("fetch_date", "field")
         .agg(F.expr("count(*) AS n_payloads"))
@@ -59,6 +61,7 @@ def find_wrong_windows(responses: DataFrame) -> DataFrame:
             "size(asked_for) - (n_requested - n_missing) AS n_repeated",
         )
         .where("n_missing + n_unexpected + n_repeated > 0")
+        .distinct()
     )
 
 
@@ -95,5 +98,7 @@ def payload_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests to send again. A fetch never retries, so nothing else would repeat them."""
-    return find_unanswered(Tables(spark, data_dir).api_payloads)
+    """The requests to send again, since a fetch never retries, with their city's coordinates."""
+    tables = Tables(spark, data_dir)
+    places = tables.cities.select("city_name", *COORDINATES)
+    return find_unanswered(tables.api_payloads).join(places, "city_name", "left")

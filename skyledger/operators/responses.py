@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.copies import drop_copies
 from skyledger.schemas import SERVICE_FIELDS
 
 HTTP_OK = "coalesce(http_status < 400, false)"
@@ -25,14 +24,15 @@ DAILY_SCHEMA = f"struct<time: variant, {_measure_fields('array<double>')}>"
 
 
 def with_daily(responses: DataFrame, daily_schema: str) -> DataFrame:
-    """Each distinct response with ``daily``, read from its body with the given schema.
+    """Each response with ``daily``, read from its body with the given schema.
 
+    Bodies are parsed where they are scanned. Callers drop repeated responses once they are gone.
     ``fault`` is 'http_error', 'bad_json' or 'no_daily' where ``daily`` is unusable, else null.
     ``mistyped_daily`` is the text of the member if some part of it did not fit the schema.
     """
     # A generator keeps the optimizer from copying the parse into every filter above it.
     once = F.inline(F.array(_parse(f"daily: {daily_schema}")))
-    parsed = drop_copies(responses, "payload_seq").select("*", once)
+    parsed = responses.select("*", once)
 
     # Only a body that did not fit is read again, to tell broken JSON from unexpected types.
     fits = F.isnull("mistyped")
@@ -76,15 +76,16 @@ def decode_responses(responses: DataFrame, *carried: str, text_dates: bool = Tru
         .otherwise("ok")
     )
     arrays = {"days": "days"} | {name: f"daily.{field}" for name, field in SERVICE_FIELDS.items()}
-    return dated.withColumn("verdict", verdict).selectExpr(
+    decoded = dated.withColumn("verdict", verdict).selectExpr(
         *identity,
         "http_status",
         "verdict",
         *[f"if(verdict = 'ok', {array}, NULL) AS {name}" for name, array in arrays.items()],
     )
+    return decoded.dropDuplicates(["payload_seq"])
 
 
-def unnest_daily(decoded: DataFrame) -> DataFrame:
+def unnest_daily(decoded: DataFrame, *carried: str) -> DataFrame:
     """One raw record per day of each sound response, with its position ``pos`` in the arrays."""
     return decoded.selectExpr("*", "posexplode(days) AS (pos, reading_date)").selectExpr(
         "payload_seq",
@@ -93,6 +94,7 @@ def unnest_daily(decoded: DataFrame) -> DataFrame:
         "city_name",
         "reading_date",
         *[f"{name}[pos] AS {name}" for name in SERVICE_FIELDS],
+        *carried,
     )
 
 

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.analytics.revisions import typed_deliveries
 from skyledger.catalog import queries_of
 from skyledger.operators.loading import judge_runs, loadable_records, winning_readings
+from skyledger.operators.responses import decode_responses
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
 
@@ -62,9 +65,24 @@ def test_a_date_range_is_pushed_down_to_the_files(spark, sample_dir, final_plan)
     assert "GreaterThanOrEqual(reading_date,2025-12-02)" in plan
 
 
-def test_a_hot_city_and_a_hot_run_are_split_when_nothing_fits_a_broadcast(
-    spark, sample_dir, final_plan
-):
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda spark, folder: decode_responses(Tables(spark, folder).api_payloads),
+        REPORTS["payload_field_drift"],
+        REPORTS["payload_window_check"],
+        REPORTS["retry_plan"],
+    ],
+)
+def test_no_response_body_is_shuffled(spark, sample_dir, capsys, report):
+    report(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
+@pytest.fixture
+def session(spark):
+    """A session in which nothing fits a broadcast and a kilobyte is a large partition."""
     session = spark.newSession()
     for key, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +93,39 @@ def test_a_hot_city_and_a_hot_run_are_split_when_nothing_fits_a_broadcast(
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     }.items():
         session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="module")
+def hot_dir(spark, data_root, tmp_path_factory):
+    """The sample with a third of all raw records moved to one city and date."""
+    folder, tables = tmp_path_factory.mktemp("hot"), Tables(spark, str(data_root / "sf0.001"))
+    for name in ("cities", "city_config", "readings"):
+        getattr(tables, name).write.parquet(f"{folder}/{name}.parquet")
+    hot = {"city_name": tables.cities.first().city_name, "reading_date": "2026-01-01"}
+    is_moved = F.col("ingest_seq") % 3 == 0
+    moved = {name: F.when(is_moved, value).otherwise(F.col(name)) for name, value in hot.items()}
+    records = tables.raw_records.withColumns(moved).repartition(8)
+    records.write.parquet(f"{folder}/raw_records.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda *place: typed_deliveries(Tables(*place).raw_records, Tables(*place).cities),
+        REPORTS["check_constraints"],
+        REPORTS["revisions_by_age"],
+        REPORTS["learned_outlier_scores"],
+    ],
+)
+def test_joins_of_all_records_split_a_hot_city(session, hot_dir, final_plan, report):
+    assert "Join(skew=true) [city_name" in final_plan(report(session, hot_dir))
+
+
+def test_a_hot_city_and_a_hot_run_are_split_when_nothing_fits_a_broadcast(
+    session, sample_dir, final_plan
+):
     tables = Tables(session, sample_dir)
     records = materialize(
         tables.raw_records.repartition(8).selectExpr(
