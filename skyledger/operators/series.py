@@ -72,6 +72,13 @@ def streaks(days: DataFrame, alike: Sequence[str], *aggregates: Column) -> DataF
     )
 
 
+def change_spans(changes: DataFrame) -> DataFrame:
+    """Each changed city with the dates of its ``first_change`` and its ``last_change``."""
+    return changes.groupBy("city_id").agg(
+        F.min("reading_date").alias("first_change"), F.max("reading_date").alias("last_change")
+    )
+
+
 def rows_around(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows needed to bring moving averages up to date after ``changes``.
 
@@ -79,13 +86,10 @@ def rows_around(stored: DataFrame, changes: DataFrame) -> DataFrame:
     length on either side. Those before are marked ``is_lead_in``: they feed later averages, but
     their own cannot change.
     """
-    spans = changes.groupBy("city_id").agg(
-        F.min("reading_date").alias("first_change"), F.max("reading_date").alias("last_change")
-    )
     outside = "greatest(datediff(first_change, reading_date), datediff(reading_date, last_change))"
     outwards = Window.partitionBy("city_id", "is_lead_in", "is_after").orderBy("days_outside")
     return (
-        stored.join(spans, "city_id")
+        stored.join(change_spans(changes), "city_id")
         .selectExpr(
             "*",
             "reading_date < first_change AS is_lead_in",

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.loading import readings_to_load
-from skyledger.operators.series import by_date, moving_avg, rows_around
+from skyledger.operators.series import by_date, moving_avg
 from skyledger.schemas import READING_KEY
 from skyledger.session import side_by_side
+from skyledger.sources.layout import COARSE
 from skyledger.sources.scratch import materialize, new_folder
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables
@@ -14,9 +15,27 @@ from skyledger.sources.tables import Tables
 
 def store_moving_averages(store: Store, readings: DataFrame) -> None:
     """Store the moving averages of all the readings. From then on, every load refreshes them."""
-    store.moving_averages.replace_partitions(
-        readings.withColumn("temp_7day_avg_c", moving_avg(by_date()))
-    )
+    store.moving_averages.upsert(_averages(readings))
+
+
+def follow_readings(store: Store, changed: DataFrame) -> None:
+    """If the store keeps averages, refresh them from the stored readings of some cities' days."""
+    if store.moving_averages.has_files():
+        stored = store.readings.read_beside(changed).join(changed, READING_KEY, "left_semi")
+        refresh_moving_averages(store, materialize(stored.select(*READING_KEY, "temp_mean_c")))
+
+
+def restate_moving_averages(store: Store, cities: DataFrame) -> None:
+    """If the store keeps averages, compute anew those of cities that may have lost readings."""
+    if store.moving_averages.has_files():
+        city_ids = materialize(cities.select("city_id").distinct())
+        series = store.readings.read().join(city_ids, "city_id", "left_semi")
+        store.moving_averages.replace_cities(city_ids, _averages(series))
+
+
+def _averages(readings: DataFrame) -> DataFrame:
+    average = moving_avg(by_date()).alias("temp_7day_avg_c")
+    return readings.select(*READING_KEY, "temp_mean_c", average)
 
 
 def refresh_moving_averages(store: Store, loaded: DataFrame) -> DataFrame:
@@ -25,7 +44,7 @@ def refresh_moving_averages(store: Store, loaded: DataFrame) -> DataFrame:
     Returns, and merges, only the rows that are new or whose mean or average differs. A changed
     reading reaches at most six rows ahead, so only the stretch around the load is recomputed.
     """
-    before = rows_around(store.moving_averages.read(), loaded).withColumnsRenamed(
+    before = store.moving_averages.around(loaded).withColumnsRenamed(
         {"temp_mean_c": "old_mean_c", "temp_7day_avg_c": "old_avg_c"}
     )
     # Old and new rows meet in a union, so that one shuffle by city also serves the window.
@@ -48,7 +67,7 @@ def refresh_moving_averages(store: Store, loaded: DataFrame) -> DataFrame:
 
 def refresh_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored moving averages that loading the raw records adds or changes."""
-    tables, store = Tables(spark, data_dir), Store(spark, new_folder(spark, "store"))
+    tables, store = Tables(spark, data_dir), Store(spark, new_folder(spark, "store"), COARSE)
     loaded, _ = side_by_side(
         spark,
         lambda: materialize(readings_to_load(tables.raw_records, tables.cities, ["temp_mean_c"])),

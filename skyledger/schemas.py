@@ -19,6 +19,7 @@ RAINFALL = DecimalType(6, 1)
 TOTAL = DecimalType(16, 1)
 COORDINATE = DecimalType(9, 6)
 MAX_NAME_LENGTH = 50
+MAX_STATUS_LENGTH = 20
 
 MEASURE_TYPES = {
     "temp_max_c": TEMPERATURE,
@@ -97,6 +98,11 @@ RAW_RECORDS = schema_of(
     fetched_at=TimestampType(),
 )
 
+# The extract stage also notes where a record came from, and why its run must not load, if so.
+EXTRACTED_RECORDS = StructType(
+    [*RAW_RECORDS, *schema_of(payload_seq=LongType(), pos=IntegerType(), run_fault=StringType())]
+)
+
 RUN_EVENTS = schema_of(
     event_seq=LongType(),
     run_id=LongType(),
@@ -107,3 +113,10 @@ RUN_EVENTS = schema_of(
 )
 
 FEEDS = {"api_payloads": API_PAYLOADS, "raw_records": RAW_RECORDS, "run_events": RUN_EVENTS}
+
+# The columns without which a feed's rows cannot be told apart, grouped or put in order.
+NEVER_NULL = {
+    "api_payloads": ["payload_seq", "run_id", "run_kind", "start_date", "end_date", "fetched_at"],
+    "raw_records": ["ingest_seq", "run_id", "fetched_at"],
+    "run_events": ["event_seq", "run_id", "event_at", "status"],
+}

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skyledger.sources import files
@@ -45,6 +46,7 @@ class KeyedTable:
     leaves the old rows readable.
 
     Until its first write the table holds the ``initial`` rows, if given; that write stores them.
+    It also makes the folder ``marker``, by which the table's owner records how it is partitioned.
     """
 
     spark: SparkSession
@@ -53,6 +55,7 @@ class KeyedTable:
     key: Sequence[str]
     partitions: Mapping[str, str]
     initial: DataFrame | None = None
+    marker: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -63,8 +66,10 @@ class KeyedTable:
         return StructType([*self.declared, *StructType.fromDDL(", ".join(added))])
 
     def create(self) -> None:
-        """Make the table exist, so that it reads as empty until rows arrive."""
-        files.make_folder(self.spark, self.path)
+        """Make the table exist. A file without rows tells readers its columns until rows arrive."""
+        self._mark()
+        if not files.names_in(self.spark, self.path):
+            self._no_rows().write.parquet(self.path, mode="append")
 
     def add_column(self, name: str, dtype: DataType) -> None:
         """Add a nullable column. No file is rewritten: older ones read it as null."""
@@ -92,20 +97,18 @@ class KeyedTable:
         """The rows as they are now. Read again after a write."""
         if self.has_files():
             return self._scan().drop(*self.partitions)
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        no_rows = self.spark.range(1).selectExpr(*nulls).where("false")
         if self.initial is None:
-            return no_rows
-        return no_rows.unionByName(self.initial, allowMissingColumns=True)
+            return self._no_rows()
+        return self._no_rows().unionByName(self.initial, allowMissingColumns=True)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that a write of ``rows`` replaces: those of the same partitions."""
         if not self.has_files():
             return self.read()
-        name, expression = list(self.partitions.items())[-1]
-        touched = rows.selectExpr(f"string({expression})").distinct().collect()
+        partition = " || '/' || ".join(f"string({name})" for name in self.partitions)
+        touched = self._placed(rows).selectExpr(partition).distinct().collect()
         listed = ", ".join(f"'{value}'" for (value,) in touched) or "NULL"
-        return self._scan().where(f"string({name}) IN ({listed})").drop(*self.partitions)
+        return self._scan().where(f"({partition}) IN ({listed})").drop(*self.partitions)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, which are unique by key. Columns they lack keep their values."""
@@ -130,6 +133,18 @@ class KeyedTable:
             ),
         )
 
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the rows with these keys.
+
+        Spark replaces only partitions that get a row, so an emptied one gets a row of nulls, which
+        readers skip.
+        """
+        keys = materialize(rows.select(*self.key))
+        left = self.read_beside(keys).join(keys, list(self.key), "left_anti")
+        left, names = materialize(self._placed(left)), list(self.partitions)
+        emptied = self._placed(keys).select(names).subtract(left.select(names).distinct())
+        self._write(left.unionByName(emptied, allowMissingColumns=True))
+
     def fold(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add rows, unique by key, and ``condense`` them with stored ones to one row per key.
 
@@ -156,11 +171,17 @@ class KeyedTable:
 
         Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
+        self._write(self._placed(rows))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns among those of the rows, followed by the partition columns."""
         columns = [name for name in self.schema.names if name in rows.columns]
-        derived = [f"{expression} AS {name}" for name, expression in self.partitions.items()]
+        return rows.select(*columns, *[F.expr(e).alias(n) for n, e in self.partitions.items()])
+
+    def _write(self, placed: DataFrame) -> None:
+        self._mark()
         (
-            rows.selectExpr(*columns, *derived)
-            .hint("rebalance", *self.partitions)
+            placed.hint("rebalance", *self.partitions)
             .sortWithinPartitions(*self.partitions, *self.key)
             .write.partitionBy(*self.partitions)
             .option("partitionOverwriteMode", "dynamic")
@@ -168,7 +189,16 @@ class KeyedTable:
         )
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        has_key = " OR ".join(f"{name} IS NOT NULL" for name in self.key)
+        return self.spark.read.schema(self.schema).parquet(self.path).where(has_key)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return self.spark.range(1).selectExpr(*nulls).where("false")
+
+    def _mark(self) -> None:
+        if self.marker:
+            files.make_folder(self.spark, self.marker)
 
     def _is_blank(self) -> bool:
         return self.initial is None and not self.has_files()

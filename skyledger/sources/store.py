@@ -12,8 +12,10 @@ from pyspark.sql.types import (
 
 from skyledger import schemas
 from skyledger.schemas import schema_of
-from skyledger.sources.keyed_table import KeyedTable, by_id_block, by_month, by_year
+from skyledger.sources.keyed_table import KeyedTable, by_id_block, by_year
+from skyledger.sources.layout import COARSE, Layout
 from skyledger.sources.scratch import new_folder
+from skyledger.sources.series_table import SeriesTable
 from skyledger.sources.tables import Tables, table_path
 
 _RECORD_KEY = ["payload_seq", "pos"]
@@ -39,26 +41,28 @@ _BATCH = schema_of(
 class Store:
     """The tables under ``root``, opened by their one writer. Readers use ``Tables`` instead.
 
-    ``initial`` gives, by table name, the rows that a table starts with.
+    ``layout`` counts only for a new store. ``initial`` gives, by table name, the rows that a table
+    starts with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **initial: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout = Layout(), **initial: DataFrame
+    ) -> None:
         self.spark = spark
         self.root = root
+        self.layout = layout = layout.unless_fixed(spark, root)
 
         def table(name: str, key: list[str], partitions: dict, *parts: StructType) -> KeyedTable:
             schema = StructType([field for part in parts for field in part])
-            path = table_path(root, name)
-            return KeyedTable(spark, path, schema, key, partitions, initial.get(name)).recover()
+            path, rows, marker = table_path(root, name), initial.get(name), layout.marker(root)
+            return KeyedTable(spark, path, schema, key, partitions, rows, marker).recover()
 
         # Files are sorted by key, so with the date first a range of days skips row groups.
         day_key = ["reading_date", "city_id"]
         by_payload = by_id_block("payload_seq")
 
         self.cities = table("cities", ["city_id"], by_id_block("city_id"), schemas.CITIES)
-        self.readings = table(
-            "readings", day_key, by_month("reading", "reading_date"), schemas.READINGS
-        )
+        self.readings = table("readings", day_key, layout.partitions(), schemas.READINGS)
         self.load_runs = table(
             "load_runs",
             ["run_id"],
@@ -73,13 +77,27 @@ class Store:
             schema_of(run_id=LongType(), refused_at=TimestampType(), error_message=StringType()),
         )
         self.load_batches = table("load_batches", ["batch_id"], by_id_block("batch_id"), _BATCH)
-        self.moving_averages = table(
+        averages = table(
             "moving_averages",
             day_key,
-            by_month("reading", "reading_date"),
+            layout.partitions(),
             schemas.READINGS[:2],
             schema_of(temp_mean_c=schemas.TEMPERATURE, temp_7day_avg_c=schemas.TEMPERATURE),
         )
+        self.moving_averages = SeriesTable.of(averages, layout)
+        self.withdrawn_runs = table(
+            "withdrawn_runs",
+            ["run_id"],
+            by_id_block("run_id"),
+            schema_of(run_id=LongType(), withdrawn_at=TimestampType()),
+        )
+        self.merged_cities = table(
+            "merged_cities",
+            ["city_id"],
+            by_id_block("city_id"),
+            schemas.CITIES[:2],
+            schema_of(surviving_city_id=LongType()),
+        )
         self.rejected_records = table("rejected_records", _RECORD_KEY, by_payload, _RECORD, _REASON)
         self.outlier_warnings = table(
             "outlier_warnings",
@@ -98,6 +116,12 @@ class Store:
             schemas.READINGS,
             _REASON,
         )
+        self.quarantined_cities = table(
+            "quarantined_cities", ["city_id"], by_id_block("city_id"), schemas.CITIES, _REASON
+        )
+        self.quarantined_runs = table(
+            "quarantined_runs", ["run_id"], by_id_block("run_id"), schemas.LOAD_RUNS, _REASON
+        )
         self.quarantined_entries = table(
             "quarantined_entries",
             ["list_pos"],
@@ -114,4 +138,4 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:
     """
     tables = Tables(spark, data_dir)
     initial = {name: getattr(tables, name) for name in names}
-    return Store(spark, new_folder(spark, "store"), **initial)
+    return Store(spark, new_folder(spark, "store"), COARSE, **initial)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.sources import files
+from skyledger.sources.layout import Layout
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,9 +17,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Exactly the declared columns of a Parquet table, whatever else its files hold."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+def read_declared(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Exactly the declared columns of the Parquet files at any depth, whatever else they hold."""
+    paths = [path] if isinstance(path, str) else path
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return rows.selectExpr(*schema.names)
+
+
+def append_new(rows: DataFrame, path: str, key: list[str], *partitions: str) -> DataFrame:
+    """Add the rows whose key a Parquet folder lacks, and return all that it holds afterwards."""
+    reader, new = rows.sparkSession.read.schema(rows.schema), rows
+    if files.names_in(rows.sparkSession, path):
+        new = rows.join(reader.parquet(path), key, "left_anti").select(rows.columns)
+    new.write.parquet(path, mode="append", partitionBy=list(partitions))
+    return reader.parquet(path)
 
 
 def read_city_list(spark: SparkSession, path: str) -> DataFrame:
@@ -38,11 +51,11 @@ class Tables:
 
     @property
     def cities(self) -> DataFrame:
-        return self._read("cities", schemas.CITIES)
+        return self._without_fillers(self._read("cities", schemas.CITIES))
 
     @property
     def readings(self) -> DataFrame:
-        return self._read("readings", schemas.READINGS)
+        return self._without_fillers(self._read("readings", schemas.READINGS))
 
     @property
     def load_runs(self) -> DataFrame:
@@ -67,13 +80,20 @@ class Tables:
     def readings_between(self, start: date, end: date) -> DataFrame:
         """The readings of a date range, both ends included.
 
-        In a store, other months' files are never opened. In any layout, the filter reaches the
+        In a store, other periods' files are never opened. In any layout, the filter reaches the
         Parquet reader, which skips row groups outside the range.
         """
         rows = self.spark.read.schema(schemas.READINGS).parquet(table_path(self.folder, "readings"))
+        if "reading_year" in rows.columns:
+            rows = rows.where(F.col("reading_year").between(start.year, end.year))
         if "reading_month" in rows.columns:
             rows = rows.where(F.col("reading_month").between(start.replace(day=1), end))
         return rows.where(F.col("reading_date").between(start, end)).select(schemas.READINGS.names)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_declared(self.spark, table_path(self.folder, name), schema)
+
+    def _without_fillers(self, rows: DataFrame) -> DataFrame:
+        """In a store, a row of nulls is all that an emptied partition holds."""
+        is_store = Layout.recorded(self.spark, self.folder) is not None
+        return rows.where("city_id IS NOT NULL") if is_store else rows

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.sources.scratch import scratch_scope
+
 # A large backlog is worked off in steps, so that a stop loses at most one of them.
 FILES_PER_BATCH = 10_000
 
@@ -16,7 +18,8 @@ def landed_stream(
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     parent, slash, name = landing.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}").selectExpr(*schema.names)
+    rows = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+    return rows.selectExpr(*schema.names)
 
 
 def process_arrivals(
@@ -24,7 +27,13 @@ def process_arrivals(
 ) -> None:
     """Hand each batch that arrived since the last call to ``handle``, then return.
 
-    A batch that was under way at a stop is handed over again, with the same number.
+    A batch that was under way at a stop is handed over again, with the same number. Its scratch
+    tables are freed as soon as it is done.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, number)
+
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.foreachBatch(handle).start().awaitTermination()
+    writer.foreachBatch(handle_and_tidy).start().awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.keyed_table import KeyedTable
+from skyledger.sources.layout import COARSE, Layout
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.tables import table_path
 from skyledger.streaming.landing import process_arrivals
@@ -18,18 +19,25 @@ class LiveFolder:
 
     spark: SparkSession
     root: str
+    layout_if_new: Layout = Layout()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "LiveFolder":
         """A new folder in scratch space, for a job that starts with no history."""
-        return cls(spark, new_folder(spark, "live"))
+        return cls(spark, new_folder(spark, "live"), COARSE)
+
+    @property
+    def layout(self) -> Layout:
+        """How the folder's tables of series are partitioned."""
+        return self.layout_if_new.unless_fixed(self.spark, self.root)
 
     def table(
         self, name: str, columns: str, key: Sequence[str], partitions: Mapping[str, str]
     ) -> KeyedTable:
         """The named table of this folder, with its columns given as DDL."""
-        path = table_path(self.root, name)
-        return KeyedTable(self.spark, path, StructType.fromDDL(columns), key, partitions).recover()
+        path, schema = table_path(self.root, name), StructType.fromDDL(columns)
+        marker = self.layout.marker(self.root)
+        return KeyedTable(self.spark, path, schema, key, partitions, marker=marker).recover()
 
     def follow(self, stream: DataFrame, fold_in: Callable[[DataFrame], None]) -> None:
         """Apply ``fold_in`` to each batch that has arrived since the last run."""

@@ -10,7 +10,8 @@ from skyledger.functions.dates import period_start
 from skyledger.operators.copies import latest_per_key, seen_bits
 from skyledger.operators.loading import DELIVERED_KEY
 from skyledger.schemas import RAW_RECORDS
-from skyledger.sources.keyed_table import by_month, by_week, by_year
+from skyledger.sources.keyed_table import by_week
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import table_path
 from skyledger.streaming.landing import landed_stream
 from skyledger.streaming.live_folder import LiveFolder
@@ -66,21 +67,23 @@ def follow_outlier_alerts(records: DataFrame, folder: LiveFolder) -> DataFrame:
         """city_name string, reading_date string, warning_seq bigint, ingest_seq bigint,
            temp_max_c double""",
         key,
-        by_month("reading", _DELIVERED_DAY),
+        folder.layout.partitions(_DELIVERED_DAY, "city_name"),
     )
     alerts = folder.table(
         "outlier_alerts",
         """city_name string, reading_date string, kind string, first_seq bigint,
            n_warnings bigint, latest_temp_max_c double, cleared boolean""",
         [*DELIVERED_KEY, "kind"],
-        by_year("reading", _DELIVERED_DAY),
+        folder.layout.yearly().partitions(_DELIVERED_DAY, "city_name"),
     )
 
     def condense(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, key, ["ingest_seq"], values)
 
     def revise(batch: DataFrame) -> None:
-        alerts.upsert(_alerts_from(evidence.fold(condense(batch), condense)))
+        arrived = materialize(condense(batch))
+        of_its_days = evidence.fold(arrived, condense).join(arrived, DELIVERED_KEY, "left_semi")
+        alerts.upsert(_alerts_from(of_its_days))
 
     warning_seq = F.when(rules.warning_kind().isNotNull(), F.col("ingest_seq"))
     usable = records.where(rules.is_valid()).dropna(subset=DELIVERED_KEY)

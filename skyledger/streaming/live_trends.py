@@ -12,16 +12,11 @@ from skyledger.functions.numbers import exact_total
 from skyledger.operators.copies import latest_per_key
 from skyledger.operators.loading import DELIVERED_KEY, well_formed_records, winning_readings
 from skyledger.operators.ranking import with_rank
-from skyledger.operators.series import (
-    by_date,
-    moving_avg,
-    rows_around,
-    temp_change,
-    with_city_names,
-)
+from skyledger.operators.series import by_date, moving_avg, temp_change, with_city_names
 from skyledger.schemas import RAW_RECORDS, READING_KEY
-from skyledger.sources.keyed_table import by_id_block, by_month, by_year
+from skyledger.sources.keyed_table import by_id_block
 from skyledger.sources.scratch import materialize
+from skyledger.sources.series_table import SeriesTable
 from skyledger.sources.tables import Tables, table_path
 from skyledger.streaming.landing import landed_stream
 from skyledger.streaming.live_folder import LiveFolder
@@ -36,17 +31,18 @@ def follow_trends(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
     A late or corrected day also revises the up to six days that follow it.
     """
     values = ["ingest_seq", "temp_mean_c"]
-    trends = folder.table(
+    table = folder.table(
         "city_trends",
         """city_id bigint, reading_date date, temp_mean_c decimal(4,1),
            temp_7day_avg_c decimal(4,1), temp_change_c decimal(5,1), ingest_seq bigint""",
         READING_KEY,
-        by_month("reading", "reading_date"),
+        folder.layout.partitions(),
     )
+    trends = SeriesTable.of(table, folder.layout)
 
     def revise(batch: DataFrame) -> None:
         arrived = materialize(winning_readings(batch, cities, values=values))
-        known = rows_around(trends.read().select(*READING_KEY, *values), arrived)
+        known = trends.around(arrived).select(*READING_KEY, *values, "is_lead_in")
         days = known.unionByName(arrived.withColumn("is_lead_in", F.lit(False)))
         latest = latest_per_key(
             days.repartition("city_id"), READING_KEY, ["ingest_seq"], [*values, "is_lead_in"]
@@ -63,8 +59,8 @@ def follow_trends(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
 def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) -> DataFrame:
     """Keep the table of each city's totals, records and rainfall rank, and return it.
 
-    A maximum cannot be taken back by arithmetic. So a batch recomputes the months that it touches
-    from their days, and the summary is rebuilt from the monthly totals.
+    A maximum cannot be taken back by arithmetic. So a batch recomputes its cities' touched months
+    from their days, and their totals from their months. Only the ranks involve other cities.
     """
     values = ["ingest_seq", "temp_max_c", "rainfall_mm"]
     days = folder.table(
@@ -72,13 +68,13 @@ def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
         """city_id bigint, reading_date date, ingest_seq bigint, temp_max_c decimal(4,1),
            rainfall_mm decimal(6,1)""",
         READING_KEY,
-        by_month("reading", "reading_date"),
+        folder.layout.partitions(),
     )
     months = folder.table(
         "months",
         f"city_id bigint, month date, {_TOTALS}",
         ["city_id", "month"],
-        by_year("reading", "month"),
+        folder.layout.yearly().partitions("month"),
     )
     summary = folder.table(
         "city_summary",
@@ -88,9 +84,10 @@ def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
     )
 
     def revise(batch: DataFrame) -> None:
+        arrived = materialize(winning_readings(batch, cities, values=values))
+        changed = arrived.selectExpr("city_id", "trunc(reading_date, 'month') AS month")
         touched = days.fold(
-            winning_readings(batch, cities, values=values),
-            lambda rows: latest_per_key(rows, READING_KEY, ["ingest_seq"], values),
+            arrived, lambda rows: latest_per_key(rows, READING_KEY, ["ingest_seq"], values)
         )
         as_totals = touched.selectExpr(
             "city_id",
@@ -100,8 +97,11 @@ def follow_summary(records: DataFrame, cities: DataFrame, folder: LiveFolder) ->
             "temp_max_c AS hottest_temp_c",
             "rainfall_mm AS wettest_day_mm",
         )
-        months.upsert(_add_up(as_totals, "city_id", "month"))
-        totals = materialize(with_city_names(_add_up(months.read(), "city_id"), cities))
+        due = as_totals.join(changed, ["city_id", "month"], "left_semi")
+        months.upsert(_add_up(due, "city_id", "month"))
+        revised = _add_up(months.read().join(changed, "city_id", "left_semi"), "city_id")
+        others = summary.read().drop("rainfall_rank").join(changed, "city_id", "left_anti")
+        totals = materialize(others.unionByName(with_city_names(revised, cities)))
         summary.replace_partitions(
             with_rank(totals, "total_rainfall_mm", "rainfall_rank", RAINFALL_BAND_MM)
         )

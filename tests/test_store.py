@@ -11,7 +11,8 @@ from skyledger.analytics.trends import scan_date_range
 from skyledger.operators.constraints import ConstraintViolation
 from skyledger.plans.cities import add_listed_cities, correct_coordinates
 from skyledger.plans.setup import import_history
-from skyledger.sources.scratch import materialize
+from skyledger.sources.layout import Layout
+from skyledger.sources.scratch import materialize, materialize_all, scratch_scope
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables
 from tests.builders import EARLIER, NOW, city, day, frame, reading, rows_of, write_tables
@@ -26,7 +27,7 @@ def two_months(spark, store):
 
 
 def june_files(store: Store) -> list[Path]:
-    return sorted(Path(store.readings.path).glob("*/reading_month=2026-06-01/*.parquet"))
+    return sorted(Path(store.readings.path).glob("*/reading_month=2026-06-01/*/*.parquet"))
 
 
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, two_months):
@@ -41,6 +42,31 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, two_months):
     ]
 
 
+def test_one_city_rewrites_only_its_bucket_and_the_layout_outlasts_reopening(spark, tmp_path):
+    history = [reading(c, day(400 * n)) for c in range(30) for n in range(2)]
+    created = Store(spark, str(tmp_path), Layout("year", 3))
+    created.readings.upsert(frame(spark, "readings", history))
+    before = set(tmp_path.rglob("part-*.parquet"))
+    store = Store(spark, str(tmp_path))
+    store.readings.upsert(frame(spark, "readings", [reading(7, day(n), 1.0) for n in (0, 400)]))
+    assert (len(before), len(before & set(tmp_path.rglob("part-*.parquet")))) == (6, 4)
+    assert store.readings.read().count() == len(history)
+
+
+def test_a_partition_can_be_emptied(spark, two_months):
+    two_months.readings.delete(frame(spark, "readings", [reading(1, JUNE_30)]))
+    for readings in (two_months.readings.read(), Tables(spark, two_months.root).readings):
+        assert rows_of(readings, "reading_date") == [(day(0),)]
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (passing,) = materialize_all(spark.range(1))
+    assert not any(Path(path.removeprefix("file:")).exists() for path in passing.inputFiles())
+    assert lasting.count() == 1
+
+
 def test_a_failed_write_leaves_the_old_rows_readable(two_months):
     before = rows_of(two_months.readings.read())
     fails_in_july = F.when(F.month("reading_date") == 7, F.raise_error("lost task"))
@@ -53,7 +79,7 @@ def test_a_failed_write_leaves_the_old_rows_readable(two_months):
 
 def test_opening_a_store_brings_back_the_month_that_a_killed_writer_was_swapping(spark, two_months):
     before = rows_of(two_months.readings.read())
-    table, june = Path(two_months.readings.path), june_files(two_months)[0].parent
+    table, june = Path(two_months.readings.path), june_files(two_months)[0].parents[1]
     swapping, unfinished = (table / f".spark-staging-{n}" / "reading_year=2026" for n in (1, 2))
     swapping.mkdir(parents=True)
     shutil.copytree(june, unfinished / "reading_month=2026-05-01")
