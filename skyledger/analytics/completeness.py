@@ -36,6 +36,21 @@ def _with_gap_end(readings: DataFrame) -> DataFrame:
     )
 
 
+def needed_days(readings: DataFrame) -> DataFrame:
+    """Each missing or incomplete day, from a city's first date to the newest of any city."""
+    return (
+        _with_gap_end(readings)
+        .withColumn("first", F.date_add("reading_date", is_complete().cast("int")))
+        .where("first <= gap_end")
+        .selectExpr("*", "explode(sequence(unix_date(first), unix_date(gap_end))) AS day")
+        .selectExpr(
+            "city_id",
+            "date_from_unix_date(day) AS reading_date",
+            "day = unix_date(reading_date) AS is_stored",
+        )
+    )
+
+
 def plan_gap_requests(
     readings: DataFrame, cities: DataFrame, max_days: int = BACKFILL_DAYS
 ) -> DataFrame:

@@ -1,22 +1,70 @@
-"""The four trend analyses as SQL views of the Spark session."""
+"""The four trend analyses as SQL views that are kept with a store and always show its current rows.
 
-from weakref import WeakKeyDictionary
+Spark resolves a view's SQL text anew for every query. So these views list the tables' files each
+time they are used, in any session, whereas a view of a DataFrame would remember the old ones.
+"""
+
+from functools import partial
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.analytics.rankings import RAINFALL_BAND_MM
+from skyledger.operators.series import MOVING_AVG_ROWS
+from skyledger.session import side_by_side
+from skyledger.sources import files
+from skyledger.sources.tables import table_path
 
-from skyledger.analytics.rankings import find_extremes, rank_by_rainfall
-from skyledger.analytics.trends import daily_changes, moving_averages
-from skyledger.sources.tables import Tables
+# In ranges of names, one shuffle serves both the window and the final order.
+_SERIES = """(SELECT /*+ REPARTITION_BY_RANGE(city_name) */ city_name, reading_date, temp_mean_c
+              FROM $readings JOIN $cities USING (city_id))"""
+_BY_DATE = "PARTITION BY city_name ORDER BY reading_date"
+_WEEK = f"{_BY_DATE} ROWS {MOVING_AVG_ROWS - 1} PRECEDING"
 
 VIEWS = {
-    "v_moving_avg_temp": moving_averages,
-    "v_day_over_day_change": daily_changes,
-    "v_city_rainfall_ranking": rank_by_rainfall,
-    "v_extremes_per_city": find_extremes,
+    "v_moving_avg_temp": f"""
+        SELECT *, CAST(
+            try_divide(sum(temp_mean_c) OVER ({_WEEK}), count(temp_mean_c) OVER ({_WEEK}))
+            AS decimal(4, 1)) AS temp_7day_avg_c
+        FROM {_SERIES}
+        ORDER BY city_name, reading_date""",
+    "v_day_over_day_change": f"""
+        SELECT *, temp_mean_c - prev_day_temp_c AS temp_change_c
+        FROM (SELECT *, lag(temp_mean_c) OVER ({_BY_DATE}) AS prev_day_temp_c FROM {_SERIES})
+        ORDER BY city_name, reading_date""",
+    "v_city_rainfall_ranking": f"""
+        WITH totals AS (
+            SELECT city_name, if(n_values > 0, total, NULL) AS total_rainfall_mm,
+                   CAST(try_divide(total, n_values) AS decimal(6, 1)) AS avg_daily_rainfall_mm
+            FROM (SELECT city_id, sum(rainfall_mm) AS total, count(rainfall_mm) AS n_values
+                  FROM $readings GROUP BY city_id)
+            JOIN $cities USING (city_id)
+        ), levels AS (
+            SELECT total_rainfall_mm AS level, count(*) AS n,
+                   floor(total_rainfall_mm / {RAINFALL_BAND_MM}) AS band
+            FROM totals GROUP BY total_rainfall_mm
+        ), bands AS (
+            SELECT band, sum(n_all) OVER (ORDER BY band DESC NULLS FIRST) - n_all AS n_above
+            FROM (SELECT band, sum(n) AS n_all FROM levels GROUP BY band)
+        ), ranks AS (
+            SELECT level, n_above + sum(n) OVER (PARTITION BY levels.band ORDER BY level DESC)
+                          - n + 1 AS rainfall_rank
+            FROM levels JOIN bands ON levels.band <=> bands.band
+        )
+        SELECT totals.*, rainfall_rank FROM totals JOIN ranks ON total_rainfall_mm <=> level
+        ORDER BY rainfall_rank, city_name""",
+    "v_extremes_per_city": """
+        SELECT city_name, hottest_temp_c, hottest_date, wettest_day_mm, wettest_date
+        FROM (
+            SELECT city_id, max(temp_max_c) AS hottest_temp_c, max(rainfall_mm) AS wettest_day_mm,
+                   max_by(reading_date, temp_max_c * 1e8 - unix_date(reading_date)) AS hottest_date,
+                   max_by(reading_date, rainfall_mm * 1e8 - unix_date(reading_date)) AS wettest_date
+            FROM $readings GROUP BY city_id
+        ) JOIN $cities USING (city_id)
+        ORDER BY city_name""",
 }
 
-_published_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
-
 _CITY_SUMMARY = """
     WITH latest_average AS (
         SELECT city_name, max(reading_date) AS latest_date,
@@ -35,22 +83,46 @@ _CITY_SUMMARY = """
     JOIN v_city_rainfall_ranking USING (city_name)
     JOIN v_extremes_per_city USING (city_name)"""
 
+_READING_SUMMARY = """
+    SELECT city_name, reading_date, temp_7day_avg_c, temp_change_c,
+           total_rainfall_mm, rainfall_rank, hottest_temp_c, wettest_day_mm
+    FROM v_moving_avg_temp
+    JOIN v_day_over_day_change USING (city_name, reading_date)
+    JOIN v_city_rainfall_ranking USING (city_name)
+    JOIN v_extremes_per_city USING (city_name)"""
+
 
 def publish_views(spark: SparkSession, folder: str) -> None:
-    """Offer the analyses of a store, or any folder of tables, to SQL. Nothing is computed yet."""
-    tables = Tables(spark, folder)
-    readings, cities = tables.readings, tables.cities
-    for name, analysis in VIEWS.items():
-        analysis(readings, cities).createOrReplaceTempView(name)
-    _published_folders[spark] = folder
+    """Keep the views' definitions in a store, unless it has them, and open them in this session."""
+    path = table_path(folder, "views")
+    if not files.newest_first(spark, f"{path}/part-*"):
+        texts = F.create_map(*[F.lit(text) for view in VIEWS.items() for text in view])
+        definitions = spark.range(1, numPartitions=1).select(F.explode(texts))
+        definitions.toDF("name", "definition").write.parquet(path, mode="append")
+    open_views(spark, folder)
+
 
+def open_views(spark: SparkSession, folder: str) -> None:
+    """Offer a store's views to this session's SQL; for other folders of tables, the usual four.
 
-def refresh_views(spark: SparkSession, folder: str) -> None:
-    """Publish the views again if they show this folder, as they remember its old files."""
-    if _published_folders.get(spark) == folder:
-        publish_views(spark, folder)
+    Nothing is written or computed.
+    """
+    stored = files.newest_first(spark, f"{table_path(folder, 'views')}/part-*")
+    views = dict(spark.read.parquet(*stored).collect()) if stored else VIEWS
+    quoted = folder.replace("`", "``")
+    tables = {name: f"parquet.`{table_path(quoted, name)}`" for name in ("cities", "readings")}
+    statements = [
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {Template(definition).substitute(tables)}"
+        for name, definition in views.items()
+    ]
+    side_by_side(spark, *[partial(spark.sql, statement) for statement in statements])
 
 
 def city_summary(spark: SparkSession) -> DataFrame:
-    """One line per city from the published views: latest trend, rainfall rank and records."""
+    """One line per city from the open views: latest trend, rainfall rank and records."""
     return spark.sql(_CITY_SUMMARY)
+
+
+def reading_summary(spark: SparkSession) -> DataFrame:
+    """One line per reading from the open views: its trend, and its city's rank and records."""
+    return spark.sql(_READING_SUMMARY)

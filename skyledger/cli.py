@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. It exits with 1 if a run failed."""
+"""The command line: one subcommand per job. It exits with 1 if a run or an input is refused."""
 
 import argparse
 import logging
@@ -8,12 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger import schemas
-from skyledger.analytics.views import publish_views
+from skyledger.analytics.views import open_views, publish_views
 from skyledger.catalog import Query, queries_of
+from skyledger.operators.constraints import ConstraintViolation, require_feed
 from skyledger.plans import backfill, charts, cities, daily, recovery, run_log, setup, stages, wind
+from skyledger.plans.fetch import RUN_SIZE
 from skyledger.plans.loads import LoadReport
+from skyledger.plans.merging import merge_places
 from skyledger.plans.moving_averages import store_moving_averages
+from skyledger.plans.repair import run_repair
+from skyledger.plans.rollback import withdraw_runs
 from skyledger.session import build_session
+from skyledger.sources import files
+from skyledger.sources.layout import GRAINS, Layout
 from skyledger.sources.service import BACKFILL_DAYS, http_transport
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables, read_city_list, read_declared, table_path
@@ -38,7 +45,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    result = args.job(args.open(build_session(), args.store), args)
+    try:
+        result = args.job(args.open(build_session(), args.store), args)
+    except ConstraintViolation as violation:
+        logging.getLogger("skyledger").error("nothing was written: %s", violation)
+        return 1
     if isinstance(result, LoadReport) and result.n_failed_runs:
         result.failed_runs.orderBy("run_id").show(truncate=100)
         return 1
@@ -52,8 +63,13 @@ def _reports() -> dict[str, Query]:
 
 
 def _create(store: Store, args: argparse.Namespace) -> None:
-    """Create the store's tables, and import history into them if given."""
+    """Create the store's tables and views, and import history into them if given."""
+    store = Store(store.spark, store.root, Layout(args.grain, args.city_buckets))
     setup.create_tables(store)
+    for feed in schemas.FEEDS:
+        if not files.names_in(store.spark, path := table_path(store.root, feed)):
+            files.make_folder(store.spark, path)
+    publish_views(store.spark, store.root)
     if args.history:
         setup.import_history(store, Tables(store.spark, args.history))
 
@@ -96,14 +112,30 @@ def _incremental(store: Store, args: argparse.Namespace) -> None:
     incremental.run_incremental_load(store, responses, f"{store.root}/live/incremental/checkpoint")
 
 
+def _fetch(store: Store, args: argparse.Namespace) -> LoadReport:
+    """Fetch and load a table of requests, as retry_plan and gap_backfill_plan write it."""
+    transport = http_transport(args.service_url, args.connections)
+    requests = store.spark.read.parquet(args.requests)
+    return backfill.fetch_and_load_requests(
+        store, _feed_path(args, "api_payloads"), transport, requests, run_size=args.run_size
+    )
+
+
+def _repair(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Fetch and load every missing or incomplete day, and list what became of each."""
+    transport = http_transport(args.service_url, args.connections)
+    return run_repair(store, transport, _feed_path(args, "api_payloads"))
+
+
 def _extract(store: Tables, args: argparse.Namespace) -> None:
-    """Flatten landed responses into records in a new folder, and list the unsound ones."""
-    stages.run_extract(_feed(store, args, "api_payloads"), args.folder)
+    """Flatten landed responses into the table raw_records, and list the unsound ones."""
+    stages.run_extract(_feed(store, args, "api_payloads"), args.into or store.folder)
 
 
 def _clean(store: Tables, args: argparse.Namespace) -> None:
-    """Split raw records into valid and rejected ones in a new folder."""
-    stages.run_clean(_feed(store, args, "raw_records"), args.folder)
+    """Split raw records into valid and rejected ones in the table clean_records."""
+    output = table_path(args.into or store.folder, "clean_records")
+    stages.run_clean(_feed(store, args, "raw_records"), output)
 
 
 def _upsert(store: Store, args: argparse.Namespace) -> LoadReport:
@@ -113,12 +145,39 @@ def _upsert(store: Store, args: argparse.Namespace) -> LoadReport:
 
 def _merge_events(store: Store, args: argparse.Namespace) -> None:
     """Merge run events into the run log."""
-    run_log.merge_events(store, _feed(store, args, "run_events"))
+    events = _feed(store, args, "run_events")
+    require_feed(events, "run_events")
+    run_log.merge_events(store, events)
 
 
 def _resume(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Load the raw records of interrupted runs again and close those runs."""
-    return recovery.resume_runs(store, _feed(store, args, "raw_records"))
+    """Load the landed responses or raw records of interrupted runs again, and close those runs."""
+    records = _feed(store, args, "raw_records")
+    require_feed(records, "raw_records")
+    landing = args.landing or table_path(store.root, "api_payloads")
+    if files.names_in(store.spark, landing):
+        recovery.resume_daily_runs(store, landing)
+    return recovery.resume_runs(store, records)
+
+
+def _replay(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Add the new places of a city list, and load the runs that were refused for lack of them."""
+    city_list = read_city_list(store.spark, args.city_list)
+    return recovery.replay_refusals(store, _feed(store, args, "raw_records"), city_list)
+
+
+def _roll_back(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Take back what some runs of the raw records wrote."""
+    run_ids = store.spark.createDataFrame([(run,) for run in args.run_ids], "run_id bigint")
+    imported = [table_path(args.history, "readings")] if args.history else []
+    history = read_declared(store.spark, imported, schemas.READINGS)
+    return withdraw_runs(store, run_ids, _feed(store, args, "raw_records"), history)
+
+
+def _merge_cities(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Merge cities with equal coordinates into one, and list all cities merged so far."""
+    merge_places(store)
+    return store.merged_cities.read()
 
 
 def _add_wind(store: Store, args: argparse.Namespace) -> None:
@@ -152,7 +211,7 @@ def _report(store: Tables, args: argparse.Namespace) -> DataFrame:
 
 def _sql(store: Tables, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL query on the four analysis views."""
-    publish_views(store.spark, store.folder)
+    open_views(store.spark, store.folder)
     return store.spark.sql(args.query)
 
 
@@ -161,7 +220,8 @@ def _feed_path(args: argparse.Namespace, name: str) -> str:
 
 
 def _feed(store: Store | Tables, args: argparse.Namespace, name: str) -> DataFrame:
-    return read_declared(store.spark, _feed_path(args, name), schemas.FEEDS[name])
+    schema = schemas.EXTRACTED_RECORDS if name == "raw_records" else schemas.FEEDS[name]
+    return read_declared(store.spark, _feed_path(args, name), schema)
 
 
 def _feed_stream(store: Store | Tables, args: argparse.Namespace, name: str) -> DataFrame:
@@ -181,12 +241,19 @@ def _parser() -> argparse.ArgumentParser:
         "city_list": {"help": "Parquet or .csv with list_pos, city_name, latitude, longitude"},
         "folder": {"help": "where to write the subfolders of the result"},
         "query": {"help": "such as: SELECT * FROM v_moving_avg_temp"},
+        "requests": {"help": "Parquet with city_name, latitude, longitude, start_date, end_date"},
+        "service_url": {"help": "address of the weather service's daily archive"},
+        "run_ids": {"type": int, "nargs": "+", "help": "the runs to withdraw"},
+        "--grain": {"choices": list(GRAINS), "default": Layout.grain, "help": "period per folder"},
+        "--city-buckets": {"type": int, "default": Layout.city_buckets, "help": "folders a period"},
+        "--into": {"help": "folder of tables to write to, if not the store"},
+        "--landing": {"help": "folder of landed responses, if not the one inside the store"},
         "--history": {"help": "folder with the tables cities, readings and load_runs"},
         "--feed": {"help": "the feed's Parquet folder, if not the one inside the store"},
         "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "micro-batch size"},
         "--service-url": {"help": "address of the weather service's daily archive"},
         "--connections": {"type": int, "default": 8, "help": "most requests at a time"},
-        "--run-size": {"type": int, "help": "most cities that fail together; by default all"},
+        "--run-size": {"type": int, "default": RUN_SIZE, "help": "requests that fail together"},
         "--run-date": {"type": date.fromisoformat, "help": "the day after the last to load"},
         "--days": {"type": int, "default": BACKFILL_DAYS, "help": "days to fetch"},
         "--city": {"help": "city of the day-over-day chart; by default the first stored"},
@@ -206,17 +273,22 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     fetching = ["--feed", "--service-url", "--connections", "--run-size", "--run-date"]
-    command("create", _create, "--history")
+    command("create", _create, "--history", "--grain", "--city-buckets")
     command("seed", _seed, "city_list")
     command("correct", _correct, "city_list", "--output")
     command("daily", _daily, *fetching)
     command("backfill", _backfill, *fetching, "--days")
+    command("fetch", _fetch, "service_url", "requests", "--feed", "--connections", "--run-size")
+    command("repair", _repair, "service_url", "--feed", "--connections", "--output")
     command("incremental", _incremental, "--feed", "--files-per-batch")
-    command("extract", _extract, "folder", "--feed", reads_only=True)
-    command("clean", _clean, "folder", "--feed", reads_only=True)
+    command("extract", _extract, "--feed", "--into", reads_only=True)
+    command("clean", _clean, "--feed", "--into", reads_only=True)
     command("upsert", _upsert, "--feed")
     command("merge-events", _merge_events, "--feed")
-    command("resume", _resume, "--feed", "--output")
+    command("resume", _resume, "--feed", "--landing", "--output")
+    command("replay", _replay, "city_list", "--feed", "--output")
+    command("roll-back", _roll_back, "run_ids", "--feed", "--history", "--output")
+    command("merge-cities", _merge_cities, "--output")
     command("add-wind", _add_wind, "--feed")
     command("store-averages", _store_averages)
     follow = command("follow", _follow, "--feed", "--files-per-batch", "--output", reads_only=True)

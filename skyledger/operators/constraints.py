@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.schemas import FEEDS, NEVER_NULL
 from skyledger.sources.scratch import materialize
 
 
@@ -32,6 +33,13 @@ def require(
         raise ConstraintViolation(f"{table}: {count} violation(s), such as {example}")
 
 
+def require_feed(rows: DataFrame, feed: str) -> None:
+    """Raise ``ConstraintViolation`` if a feed lacks a column, or has a null where none may be."""
+    if absent := [name for name in FEEDS[feed].names if name not in rows.columns]:
+        raise ConstraintViolation(f"{feed}: no column {', '.join(absent)}")
+    require(rows, feed, [], NEVER_NULL[feed])
+
+
 def later_repeats(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows whose non-null key also occurs with a lower ``order``."""
     keyed = rows.dropna(subset=list(key))

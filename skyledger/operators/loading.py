@@ -29,9 +29,13 @@ def judge_runs(records: DataFrame, cities: DataFrame) -> DataFrame:
     """The outcome of each run of raw records.
 
     An outcome has a ``status``: 'success' comes with ``rows_loaded`` and ``rows_rejected``, which
-    count every distinct record, and 'failed' with an ``error_message``.
+    count every distinct record, and 'failed' with an ``error_message``. A run also fails if the
+    extract stage has given its records a ``run_fault``.
     """
-    tallies = tally_once(records, "ingest_seq", "run_id", "city_name", *_record_checks())
+    valid, fault = _record_checks()
+    if "run_fault" in records.columns:
+        fault = F.coalesce("run_fault", fault).alias("fault")
+    tallies = tally_once(records, "ingest_seq", "run_id", "city_name", valid, fault)
     return _outcomes(tallies, cities, "run_id")
 
 
@@ -52,8 +56,10 @@ def readings_to_load(records: DataFrame, cities: DataFrame, values: Sequence[str
     """The ``values`` of the rows that loading raw records would write, without counting them."""
     refused = (
         records.where(is_valid())
+        .groupBy("run_id", "city_name")
+        .agg(F.bool_or(_misfit().isNotNull()).alias("has_misfit"))
         .join(cities, "city_name", "left")
-        .where(F.isnull("city_id") | _misfit().isNotNull())
+        .where("city_id IS NULL OR has_misfit")
         .selectExpr("run_id", "'failed' AS status")
     )
     loadable = loadable_records(records, materialize(refused.distinct()))

@@ -5,18 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import FIXED_CLOCK
-from skyledger.plans.fetch import fetch_runs, new_run_ids
+from skyledger.plans.fetch import RUN_SIZE, fetch_requests, fetch_runs, runs_for_all_cities
 from skyledger.plans.loads import LoadReport, load_responses
-from skyledger.schemas import API_PAYLOADS
+from skyledger.schemas import READINGS
+from skyledger.sources.landed import read_landed
 from skyledger.sources.service import BACKFILL_DAYS, Transport
 from skyledger.sources.store import Store, working_copy
-from skyledger.sources.tables import read_declared, table_path
+from skyledger.sources.tables import table_path
 
 
 def run_backfill(store: Store, landing: str, now: datetime | None = None) -> LoadReport:
     """Load the backfill runs in a landing folder, each entirely or not at all."""
-    responses = read_declared(store.spark, landing, API_PAYLOADS).where("run_kind = 'backfill'")
-    return load_responses(store, responses, now)
+    return load_responses(store, read_landed(store.spark, landing, "backfill"), now)
 
 
 def fetch_and_load_history(
@@ -26,18 +26,31 @@ def fetch_and_load_history(
     days: int = BACKFILL_DAYS,
     now: datetime | None = None,
     run_date: date | None = None,
-    cities_per_run: int | None = None,
+    cities_per_run: int | None = RUN_SIZE,
 ) -> LoadReport:
     """The whole backfill: fetch the last ``days`` complete days for every city and load them."""
-    run_ids = new_run_ids(store, landing, cities_per_run)
+    run_ids = runs_for_all_cities(store, landing, cities_per_run)
     fetch = fetch_runs(
         store.cities.read(), transport, landing, run_ids, run_date, "backfill", days, now
     )
     return load_responses(store, fetch.responses, now)
 
 
+def fetch_and_load_requests(
+    store: Store,
+    landing: str,
+    transport: Transport,
+    requests: DataFrame,
+    now: datetime | None = None,
+    run_size: int | None = RUN_SIZE,
+) -> LoadReport:
+    """Backfill chosen cities and ranges, such as the rows of a retry plan or a gap plan."""
+    fetch = fetch_requests(store, requests, transport, landing, "backfill", now, run_size)
+    return load_responses(store, fetch.responses, now)
+
+
 def backfill_load(spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK) -> DataFrame:
     """All readings after the landed backfill runs have been loaded."""
     store = working_copy(spark, data_dir, "cities", "readings")
     run_backfill(store, table_path(data_dir, "api_payloads"), now)
-    return store.readings.read()
+    return store.readings.read().select(READINGS.names)

@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics.views import publish_views
+from skyledger.analytics.views import open_views
 from skyledger.schemas import TOTAL
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import new_folder
@@ -45,7 +45,7 @@ def export_charts(
     if city_name is None:
         cities = Tables(spark, store_dir).cities
         city_name = cities.selectExpr("min_by(city_name, city_id)").first()[0]
-    publish_views(spark, store_dir)
+    open_views(spark, store_dir)
 
     def export(chart: str) -> DataFrame:
         points = (

@@ -23,11 +23,13 @@ def add_listed_cities(store: Store, city_list: DataFrame, now: datetime | None =
     """Store each listed name that is new, with the next ids in list order.
 
     Of several usable entries for a name, the first counts. Unusable entries are quarantined with
-    the rules they break. Stored cities never change, so seeding twice equals seeding once.
+    the rules they break. Stored cities never change, so seeding twice equals seeding once. The
+    names and ids of merged cities stay taken.
     """
     broken = [F.when(is_broken, rule) for rule, is_broken in entry_rules().items()]
     checked = city_list.withColumn("reason", F.concat_ws(", ", *broken))
     stored = store.cities.read()
+    taken = stored.unionByName(store.merged_cities.read(), allowMissingColumns=True)
     first_entries = (
         checked.where("reason = ''")
         .groupBy("city_name")
@@ -35,9 +37,9 @@ def add_listed_cities(store: Store, city_list: DataFrame, now: datetime | None =
             F.min("list_pos").alias("list_pos"),
             *[F.min_by(name, "list_pos").alias(name) for name in COORDINATES],
         )
-        .join(stored, "city_name", "left_anti")
+        .join(taken, "city_name", "left_anti")
     )
-    next_id = stored.selectExpr("coalesce(max(city_id), 0) + 1").scalar()
+    next_id = taken.selectExpr("coalesce(max(city_id), 0) + 1").scalar()
     new = materialize(
         with_position(first_entries, "list_pos", "nth").select(
             (next_id + F.col("nth")).alias("city_id"),

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import FIXED_CLOCK, load_window
-from skyledger.plans.fetch import fetch_runs, new_run_ids
+from skyledger.plans.fetch import RUN_SIZE, fetch_runs, runs_for_all_cities
 from skyledger.plans.loads import LoadReport, load_responses
 from skyledger.plans.run_log import audited, log_status
-from skyledger.schemas import API_PAYLOADS
+from skyledger.schemas import READINGS
+from skyledger.sources.landed import of_runs, read_landed
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import Transport
 from skyledger.sources.store import Store, working_copy
-from skyledger.sources.tables import read_declared, table_path
+from skyledger.sources.tables import table_path
 
 
 def run_daily_load(
@@ -24,15 +25,15 @@ def run_daily_load(
     A run with an unsound response or an unstorable record loads nothing. It is logged as failed
     and listed in the report, and the other runs go ahead. Running again gives the same tables.
     """
-    responses = read_declared(store.spark, landing, API_PAYLOADS).where("run_kind = 'daily'")
-    if run_date is not None:
-        _, yesterday = load_window(run_date)
+    yesterday = load_window(run_date)[1] if run_date else None
+    responses = read_landed(store.spark, landing, "daily", yesterday)
+    if yesterday:
         chosen = responses.where(F.col("end_date") == yesterday).select("run_id").distinct()
-        responses = responses.join(materialize(chosen), "run_id", "left_semi")
+        responses = of_runs(responses, materialize(chosen))
 
     with audited(store, responses.select("run_id").distinct(), now):
         report = load_responses(store, responses, now)
-        log_status(store, report.outcomes, now)
+    log_status(store, report.outcomes, now)
     return report
 
 
@@ -42,14 +43,14 @@ def fetch_and_load_yesterday(
     transport: Transport,
     now: datetime | None = None,
     run_date: date | None = None,
-    cities_per_run: int | None = None,
+    cities_per_run: int | None = RUN_SIZE,
 ) -> LoadReport:
     """The whole daily job: fetch yesterday for every stored city, land it and load it."""
-    run_ids = new_run_ids(store, landing, cities_per_run)
+    run_ids = runs_for_all_cities(store, landing, cities_per_run)
     with audited(store, store.spark.range(run_ids.start, run_ids.stop).toDF("run_id"), now):
         fetch = fetch_runs(store.cities.read(), transport, landing, run_ids, run_date, now=now)
         report = load_responses(store, fetch.responses, now)
-        log_status(store, report.outcomes, now)
+    log_status(store, report.outcomes, now)
     return report
 
 
@@ -59,7 +60,7 @@ def daily_load(
     """All readings after the landed daily runs have been loaded."""
     store = working_copy(spark, data_dir, "cities", "readings")
     run_daily_load(store, table_path(data_dir, "api_payloads"), now, run_date)
-    return store.readings.read()
+    return store.readings.read().select(READINGS.names)
 
 
 def daily_load_audit(spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK) -> DataFrame:

@@ -3,22 +3,36 @@
 import logging
 import math
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
+from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp, load_window, utc_date
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.ranking import with_position
 from skyledger.operators.responses import HTTP_OK
-from skyledger.schemas import API_PAYLOADS
+from skyledger.schemas import API_PAYLOADS, COORDINATES
 from skyledger.sources import files
-from skyledger.sources.scratch import new_folder
-from skyledger.sources.service import BACKFILL_DAYS, Transport, replay_transport, with_request
+from skyledger.sources.landed import land_responses, read_landed
+from skyledger.sources.scratch import materialize, new_folder
+from skyledger.sources.service import (
+    BACKFILL_DAYS,
+    REQUEST_KEY,
+    Transport,
+    as_requests,
+    replay_transport,
+    with_request,
+)
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables, read_declared
 
+# A run loads all of its requests or none, so small runs keep one timeout from costing many cities.
+RUN_SIZE = 100
+
+# So many runs are sent and landed together, which bounds what a failure makes anyone send again.
+RUNS_PER_UNIT = 20
+
 logger = logging.getLogger(__name__)
 
 
@@ -50,18 +64,20 @@ def plan_requests(city_list: DataFrame, run_date: date | None) -> tuple[DataFram
     return planned, city_list.where(~is_askable)
 
 
-def new_run_ids(store: Store, landing: str, cities_per_run: int | None = None) -> range:
-    """Unused ids for the runs that fetch all stored cities: one, unless their size is limited.
+def new_run_ids(store: Store, landing: str, n_requests: int, run_size: int | None) -> range:
+    """Unused ids for the runs that so many requests need: one, if their size is not limited."""
+    used = store.load_runs.read().select("run_id")
+    used = used.union(_all_landed(store.spark, landing).select("run_id"))
+    first = used.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
+    return range(first, first + (math.ceil(n_requests / run_size) if run_size else 1))
 
-    A run fails as a whole, so with many cities, small runs keep one timeout from costing them all.
-    """
+
+def runs_for_all_cities(store: Store, landing: str, run_size: int | None) -> range:
+    """Unused ids for the runs that ask once for each stored city."""
     n_cities = store.cities.read().count()
     if not n_cities:
         raise ValueError("no cities to fetch; seed the store first")
-    used = store.load_runs.read().select("run_id")
-    used = used.union(_landed(store.spark, landing).select("run_id"))
-    first = used.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
-    return range(first, first + math.ceil(n_cities / (cities_per_run or n_cities)))
+    return new_run_ids(store, landing, n_cities, run_size)
 
 
 def fetch_runs(
@@ -80,31 +96,80 @@ def fetch_runs(
     folder, and so does a repeat of these runs: it requests only cities that they have not landed.
     """
     spark = cities.sparkSession
-    of_these_runs = F.col("run_id").between(run_ids[0], run_ids[-1])
-    landed = _landed(spark, landing)
-    last_seq = landed.selectExpr("coalesce(max(payload_seq), 0)").first()[0]
+    files.make_folder(spark, landing)
+    day = load_window(run_date)[1] if run_kind == "daily" else None
+
+    def landed() -> DataFrame:
+        of_these_runs = F.col("run_id").between(run_ids[0], run_ids[-1])
+        return read_landed(spark, landing, run_kind, day).where(of_these_runs)
+
+    pending = cities.select("city_name", *COORDINATES).join(landed(), "city_name", "left_anti")
+    _send(with_request(pending, run_date, days), transport, landing, run_ids, run_kind, now)
+    return _report(landed())
+
+
+def fetch_requests(
+    store: Store,
+    requests: DataFrame,
+    transport: Transport,
+    landing: str,
+    run_kind: str,
+    now: datetime | None = None,
+    run_size: int | None = RUN_SIZE,
+) -> Fetch:
+    """Send and land any table of ``city_name``, coordinates, ``start_date`` and ``end_date``.
+
+    Rows with a null among these are not sent. Nor are those that runs of this kind have landed on
+    the same UTC day, so a restart sends only the rest. The result has the responses to them all.
+    """
+    now = now or datetime.now(UTC)
+    today = now.astimezone(UTC).date()
+    files.make_folder(store.spark, landing)
+    dated = requests.withColumns({end: F.col(end).cast("date") for end in REQUEST_KEY[1:]})
+    asked = materialize(dated.select(*REQUEST_KEY, *COORDINATES).dropna().distinct())
+
+    def landed() -> DataFrame:
+        responses = read_landed(store.spark, landing, run_kind, today)
+        return responses.where(utc_date("fetched_at") == today)
 
-    pending = cities.join(landed.where(of_these_runs), "city_name", "left_anti")
-    places = with_position(pending.select("city_name", "latitude", "longitude"), "city_name", "nth")
-    answered = transport(with_request(places, run_date, days)).withColumns(
-        {
-            "payload_seq": F.col("nth") + (last_seq + 1),
-            "run_id": F.col("nth") % len(run_ids) + run_ids[0],
-            "run_kind": F.lit(run_kind),
-            "fetched_at": audit_timestamp(now),
-        }
+    pending = materialize(asked.join(landed(), REQUEST_KEY, "left_anti"))
+    run_ids = new_run_ids(store, landing, pending.count(), run_size)
+    _send(as_requests(pending), transport, landing, run_ids, run_kind, now)
+    return _report(landed().join(asked, REQUEST_KEY, "left_semi"))
+
+
+def _send(
+    requests: DataFrame,
+    transport: Transport,
+    landing: str,
+    run_ids: range,
+    run_kind: str,
+    now: datetime | None,
+) -> None:
+    """Deal requests out evenly to the runs, and land their answers unit by unit."""
+    landed = _all_landed(requests.sparkSession, landing)
+    last_seq = landed.selectExpr("coalesce(max(payload_seq), 0)").first()[0]
+    ordered = requests.withColumn("request", F.struct(*REQUEST_KEY, *COORDINATES))
+    numbered = with_position(ordered, "request", "nth").select(
+        *requests.columns,
+        (F.col("nth") + (last_seq + 1)).alias("payload_seq"),
+        (F.col("nth") % max(len(run_ids), 1) + run_ids.start).alias("run_id"),
+        F.lit(run_kind).alias("run_kind"),
     )
-    declared = [F.col(field.name).cast(field.dataType) for field in API_PAYLOADS]
-    answered.select(declared).write.parquet(landing, mode="append")
+    numbered = materialize(numbered.sortWithinPartitions("run_id"))
+    for first in run_ids[::RUNS_PER_UNIT]:
+        unit = numbered.where(F.col("run_id").between(first, first + RUNS_PER_UNIT - 1))
+        land_responses(transport(unit).withColumn("fetched_at", audit_timestamp(now)), landing)
+
 
-    responses = _landed(spark, landing).where(of_these_runs)
+def _report(responses: DataFrame) -> Fetch:
     fetch = Fetch(responses, *responses.selectExpr("count(*)", f"count_if(NOT {HTTP_OK})").first())
     if not fetch.ok:
         logger.error("extract failed: %d of %d requests not ok", fetch.n_failed, fetch.n_requests)
     return fetch
 
 
-def _landed(spark: SparkSession, landing: str) -> DataFrame:
+def _all_landed(spark: SparkSession, landing: str) -> DataFrame:
     files.make_folder(spark, landing)
     return read_declared(spark, landing, API_PAYLOADS)
 

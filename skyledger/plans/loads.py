@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from skyledger.analytics.views import refresh_views
 from skyledger.functions.dates import audit_timestamp
 from skyledger.operators.loading import (
     RESPONSE_ORDER,
@@ -17,7 +18,9 @@ from skyledger.operators.loading import (
 )
 from skyledger.operators.responses import decode_responses, unnest_daily
 from skyledger.operators.validation import flag_outliers, rejected_records
-from skyledger.plans.moving_averages import refresh_moving_averages
+from skyledger.plans.moving_averages import follow_readings
+from skyledger.plans.run_log import UnfinishedLoad
+from skyledger.schemas import MEASURES, READING_KEY
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
@@ -44,15 +47,38 @@ class LoadReport:
 
 
 def write_readings(store: Store, readings: DataFrame, now: datetime | None) -> None:
-    """Upsert readings, stamped with the time of the load, and update what derives from them."""
-    keeps_averages = store.moving_averages.has_files()
-    if keeps_averages:
+    """Upsert readings, stamped with the time of the load, and update what derives from them.
+
+    A reading with a ``payload_seq`` notes it, and replaces only a row from an earlier response. So
+    loading old responses again, in whatever job, undoes no correction.
+    """
+    is_traced = "payload_seq" in readings.columns
+    if is_traced:
+        store.readings.add_column("payload_seq", LongType())
+    fresh = readings
+    if store.readings.has_files():
         # They are needed again, and may derive from files that the upsert is about to replace.
         readings = materialize(readings)
-    store.readings.upsert(readings.withColumn("loaded_at", audit_timestamp(now)))
-    if keeps_averages:
-        refresh_moving_averages(store, readings)
-    refresh_views(store.spark, store.root)
+        fresh = _not_superseded(store, readings) if is_traced else readings
+    store.readings.upsert(fresh.withColumn("loaded_at", audit_timestamp(now)))
+    try:
+        follow_readings(store, readings)
+    except Exception as error:
+        raise UnfinishedLoad("the readings are stored, but not their moving averages") from error
+
+
+def _not_superseded(store: Store, readings: DataFrame) -> DataFrame:
+    sources = (
+        store.readings.read_beside(readings)
+        .where("payload_seq IS NOT NULL")
+        .selectExpr(*READING_KEY, "payload_seq AS stored_seq")
+    )
+    return (
+        readings.join(sources, READING_KEY, "left")
+        .where("(stored_seq >= payload_seq) IS NOT TRUE")
+        .withColumn("payload_seq", F.coalesce("payload_seq", "stored_seq"))
+        .drop("stored_seq")
+    )
 
 
 def write_findings(store: Store, records: DataFrame) -> None:
@@ -71,8 +97,13 @@ def load_judged_runs(
     order: Sequence[str],
     now: datetime | None,
 ) -> LoadReport:
-    """Upsert the last record by ``order`` of each day, of the runs that were not refused."""
-    readings = winning_readings(loadable_records(records, outcomes), store.cities.read(), order)
+    """Upsert the last record by ``order`` of each day, of the runs that were not refused.
+
+    The readings are written last, so a load that fails before then has stored none.
+    """
+    values = [name for name in (*MEASURES, "payload_seq") if name in records.columns]
+    loadable = loadable_records(records, outcomes)
+    readings = winning_readings(loadable, store.cities.read(), order, values)
     refused = outcomes.where("status = 'failed'").select("run_id", "error_message")
     totals = outcomes.selectExpr(
         "count(*)",
@@ -80,12 +111,12 @@ def load_judged_runs(
         "coalesce(sum(rows_loaded), 0)",
         "coalesce(sum(rows_rejected), 0)",
     )
-    *_, counts = side_by_side(
+    _, counts = side_by_side(
         store.spark,
-        lambda: write_readings(store, readings, now),
         lambda: store.refused_runs.upsert(refused.withColumn("refused_at", audit_timestamp(now))),
         totals.first,
     )
+    write_readings(store, readings, now)
     report = LoadReport(outcomes, refused, *counts)
     logger.log(logging.WARNING if report.n_failed_runs else logging.INFO, "%s", report)
     return report

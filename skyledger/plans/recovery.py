@@ -1,21 +1,33 @@
-"""Restart after a crash: finish the runs that were logged as started but never ended."""
+"""Load again what did not load: runs that a crash interrupted, and runs that were refused."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import FIXED_CLOCK
+from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
+from skyledger.operators.constraints import require_feed
 from skyledger.operators.copies import drop_copies
 from skyledger.operators.loading import DELIVERED_KEY, judge_runs, loadable_records, to_readings
-from skyledger.plans.loads import write_readings
+from skyledger.plans.cities import add_listed_cities
+from skyledger.plans.loads import LoadReport, load_responses, write_readings
 from skyledger.plans.run_log import log_status, merge_events, unfinished_runs
 from skyledger.schemas import MEASURES, READING_KEY
+from skyledger.sources.landed import of_runs, read_landed
 from skyledger.sources.scratch import materialize, materialize_all
 from skyledger.sources.store import Store, working_copy
 from skyledger.sources.tables import Tables
 
 
+def resume_daily_runs(store: Store, landing: str, now: datetime | None = None) -> LoadReport:
+    """Load the landed responses of interrupted daily runs, and close those runs."""
+    interrupted = materialize(unfinished_runs(store))
+    responses = of_runs(read_landed(store.spark, landing, "daily"), interrupted)
+    report = load_responses(store, responses, now)
+    log_status(store, report.outcomes, now)
+    return report
+
+
 def resume_runs(store: Store, records: DataFrame, now: datetime | None = None) -> DataFrame:
     """Load the records of interrupted runs again and close the runs. No load may be under way.
 
@@ -23,6 +35,8 @@ def resume_runs(store: Store, records: DataFrame, now: datetime | None = None) -
     must not be overwritten. Runs are closed last, so a restart that is itself stopped can be
     repeated, and one that finished finds nothing to do.
     """
+    require_feed(records, "raw_records")
+    records = records.join(store.withdrawn_runs.read(), "run_id", "left_anti")
     cities = store.cities.read()
     interrupted, outcomes = materialize_all(unfinished_runs(store), judge_runs(records, cities))
     replayed = materialize(_replay(loadable_records(records, outcomes), interrupted, cities))
@@ -38,8 +52,39 @@ def resume_runs(store: Store, records: DataFrame, now: datetime | None = None) -
     return replayed
 
 
-def _replay(loadable: DataFrame, interrupted: DataFrame, cities: DataFrame) -> DataFrame:
-    own = materialize(drop_copies(loadable.join(interrupted, "run_id", "left_semi")))
+def replay_refusals(
+    store: Store, records: DataFrame, city_list: DataFrame, now: datetime | None = None
+) -> DataFrame:
+    """Add the listed cities, and load the refused runs that were only waiting for them.
+
+    Returns each such run as 'loaded' or still 'refused'. Of its ``rows_loaded``, ``n_written`` are
+    not superseded by a later delivery. ``refused_runs`` lists the runs before the cities change and
+    drops them last, so a stopped replay can be repeated. It keeps the others with their cause.
+    """
+    require_feed(records, "raw_records")
+    records = records.join(store.withdrawn_runs.read(), "run_id", "left_anti")
+    refused = judge_runs(records, store.cities.read()).where("status = 'failed'")
+    store.refused_runs.insert_missing(refused.withColumn("refused_at", audit_timestamp(now)))
+    add_listed_cities(store, city_list, now)
+
+    cities = store.cities.read()
+    outcomes = materialize(judge_runs(records, cities))
+    retried = materialize(outcomes.join(store.refused_runs.read(), "run_id", "left_semi"))
+    replayed = _replay(loadable_records(records, outcomes), retried, cities)
+    written = materialize(replayed.where("written"))
+    write_readings(store, written.select(*READING_KEY, *MEASURES), now)
+    store.refused_runs.upsert(retried.where("status = 'failed'").select("run_id", "error_message"))
+    store.refused_runs.delete(retried.where("status = 'success'"))
+    return retried.join(written.groupBy("run_id").count(), "run_id", "left").selectExpr(
+        "run_id",
+        "if(status = 'success', 'loaded', 'refused') AS status",
+        "coalesce(rows_loaded, 0) AS rows_loaded",
+        "coalesce(count, 0) AS n_written",
+    )
+
+
+def _replay(loadable: DataFrame, runs: DataFrame, cities: DataFrame) -> DataFrame:
+    own = materialize(drop_copies(loadable.join(runs, "run_id", "left_semi")))
     newest = (
         loadable.groupBy(DELIVERED_KEY)
         .agg(F.max("ingest_seq").alias("newest_seq"))
@@ -58,3 +103,11 @@ def resume_interrupted_runs(
     store = working_copy(spark, data_dir, "cities", "readings")
     merge_events(store, tables.run_events)
     return resume_runs(store, tables.raw_records, now)
+
+
+def replay_refused_runs(
+    spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK
+) -> DataFrame:
+    """What becomes of each refused run of raw records once the listed cities are stored."""
+    tables, store = Tables(spark, data_dir), working_copy(spark, data_dir, "cities", "readings")
+    return replay_refusals(store, tables.raw_records, tables.city_config, now)

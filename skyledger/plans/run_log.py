@@ -14,6 +14,10 @@ from skyledger.sources.store import Store, working_copy
 from skyledger.sources.tables import Tables
 
 
+class UnfinishedLoad(RuntimeError):
+    """A load broke off after it had stored its readings. Running it again completes it."""
+
+
 def merge_events(store: Store, events: DataFrame) -> None:
     """Merge start and end events into the stored run log."""
     store.load_runs.merge(events, apply_events)
@@ -33,11 +37,14 @@ def unfinished_runs(store: Store) -> DataFrame:
 def audited(store: Store, run_ids: DataFrame, now: datetime | None) -> Iterator[None]:
     """Log runs as running before a block of work, and as failed if the block raises.
 
-    A process that is killed or interrupted logs no ending, so its runs show up as stuck.
+    A process that is killed or interrupted logs no ending, so its runs show up as stuck. Nor does
+    a load whose readings are stored already: a run logged as failed has written none.
     """
     log_status(store, run_ids.withColumn("status", F.lit("running")), now)
     try:
         yield
+    except UnfinishedLoad:
+        raise
     except Exception as error:
         failure = {"status": "failed", "error_message": f"{type(error).__name__}: {error}"}
         still_open = unfinished_runs(store).join(run_ids, "run_id", "left_semi")

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.analytics.views import open_views, publish_views, reading_summary
 from skyledger.functions.numbers import exact_total
 from skyledger.functions.rules import is_complete
 from skyledger.operators.constraints import require
-from skyledger.schemas import CITIES, READING_KEY
+from skyledger.plans.moving_averages import follow_readings
+from skyledger.schemas import CITIES, MAX_NAME_LENGTH, MAX_STATUS_LENGTH, READING_KEY
 from skyledger.session import side_by_side
+from skyledger.sources.layout import COARSE, Layout
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables
@@ -20,15 +23,15 @@ def require_sound_cities(cities: DataFrame) -> None:
 
 def create_tables(store: Store) -> None:
     """Create the cities, readings and run log tables, unless they exist."""
-    for table in (store.cities, store.readings, store.load_runs):
-        table.create()
+    side_by_side(store.spark, store.cities.create, store.readings.create, store.load_runs.create)
 
 
-def import_history(store: Store, history: Tables) -> None:
-    """Import cities, readings and the run log, after checking all three.
+def import_history(store: Store, history: Tables, limit_lengths: bool = True) -> None:
+    """Import cities, readings and the run log, after checking all three for keys and nulls.
 
-    Readings of unknown cities are quarantined. Rows already stored are left alone, so the import
-    can be repeated after a stop, or after later loads, without harm.
+    Readings of unknown cities are quarantined, and with ``limit_lengths`` so are cities whose name
+    and runs whose status is too long. Rows already stored are left alone, so the import can be
+    repeated after a stop, or after later loads, without harm.
     """
     cities, readings, runs = history.cities, history.readings, history.load_runs
     stored = store.cities.read()
@@ -40,16 +43,27 @@ def import_history(store: Store, history: Tables) -> None:
         lambda: require(runs, "load_runs", [["run_id"]], ["run_id", "started_at", "status"]),
     )
 
+    def set_aside(rows: DataFrame, rule: str) -> DataFrame:
+        return rows.withColumn("reason", F.lit(rule))
+
+    long_name = F.lit(limit_lengths) & (F.length("city_name") > MAX_NAME_LENGTH)
+    long_status = F.lit(limit_lengths) & (F.length("status") > MAX_STATUS_LENGTH)
+    odd_cities = set_aside(cities.where(long_name), "name_too_long")
+    odd_runs = set_aside(runs.where(long_status), "status_too_long")
+
     create_tables(store)
-    store.cities.insert_missing(cities)
+    store.cities.insert_missing(cities.where(~long_name))
     known = store.cities.read()
-    orphans = readings.join(known, "city_id", "left_anti").withColumn("reason", F.lit("no city"))
+    orphans = set_aside(readings.join(known, "city_id", "left_anti"), "no city")
     side_by_side(
         store.spark,
         lambda: store.readings.insert_missing(readings.join(known, "city_id", "left_semi")),
+        lambda: store.load_runs.insert_missing(runs.where(~long_status)),
+        lambda: store.quarantined_cities.insert_missing(odd_cities),
         lambda: store.quarantined_readings.insert_missing(orphans),
-        lambda: store.load_runs.insert_missing(runs),
+        lambda: store.quarantined_runs.insert_missing(odd_runs),
     )
+    follow_readings(store, readings)
 
 
 def monthly_inventory(readings: DataFrame) -> DataFrame:
@@ -66,6 +80,17 @@ def monthly_inventory(readings: DataFrame) -> DataFrame:
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the history into a new store and report what each stored month holds."""
-    store = Store(spark, new_folder(spark, "store"))
-    import_history(store, Tables(spark, data_dir))
+    store = Store(spark, new_folder(spark, "store"), Layout("month", city_buckets=1))
+    import_history(store, Tables(spark, data_dir), limit_lengths=False)
     return monthly_inventory(store.readings.read())
+
+
+def publish_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session reads from the views of a store that was published before its import."""
+    store = Store(spark, new_folder(spark, "store"), COARSE)
+    create_tables(store)
+    publish_views(spark, store.root)
+    import_history(store, Tables(spark, data_dir))
+    analyst = spark.newSession()
+    open_views(analyst, store.root)
+    return reading_summary(analyst)

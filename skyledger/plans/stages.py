@@ -1,4 +1,8 @@
-"""Extract, transform and load as separate jobs, each of which leaves its result on disk."""
+"""Extract, transform and load as separate jobs, each of which reads what the one before wrote.
+
+A stage refuses a feed that lacks what it relies on before it writes anything, and a rerun adds only
+what is not there yet.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -9,16 +13,21 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.views import city_summary, publish_views
 from skyledger.functions.dates import FIXED_CLOCK
+from skyledger.operators.constraints import require_feed
 from skyledger.operators.copies import drop_copies
-from skyledger.operators.loading import RECORD_ORDER, judge_runs
-from skyledger.operators.responses import decode_responses, unnest_daily
+from skyledger.operators.loading import RECORD_ORDER, judge_runs, loadable_records, winning_readings
+from skyledger.operators.responses import decode_responses, unnest_daily, unsound_reason
 from skyledger.operators.validation import validate
 from skyledger.plans.loads import LoadReport, load_judged_runs
 from skyledger.plans.setup import create_tables
+from skyledger.schemas import EXTRACTED_RECORDS, MEASURES, READING_KEY
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize, new_folder
 from skyledger.sources.store import Store, working_copy
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Tables, append_new, table_path
+
+# Each response owns so many consecutive sequence numbers, one for each of its days.
+_DAYS_PER_RESPONSE = 1 << 20
 
 logger = logging.getLogger(__name__)
 
@@ -41,41 +50,45 @@ class Cleaning:
     n_rejected: int
 
 
-def run_extract(responses: DataFrame, output: str) -> Extraction:
-    """Flatten responses into the new folder ``<output>/records``, repeated days included.
+def run_extract(responses: DataFrame, output: str, text_dates: bool = True) -> Extraction:
+    """Flatten responses into the table ``raw_records`` of a folder, repeated days included.
 
-    Unsound responses are listed in ``<output>/unsound``, so that none passes for an empty one.
+    ``ingest_seq`` follows from the response and the position in it, so it is in delivery order and
+    the same in every extract. Unsound responses are listed in the table ``unsound_responses``, so
+    that none passes for an empty one, and the other records of their run get a ``run_fault``.
     """
-
-    def write(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{output}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
-
-    spark = responses.sparkSession
-    decoded = materialize(decode_responses(responses))
+    require_feed(responses, "api_payloads")
+    decoded = materialize(decode_responses(responses, "fetched_at", text_dates=text_dates))
     faults = decoded.where("verdict != 'ok'").select(
         "payload_seq", "run_id", "city_name", "http_status", "verdict"
     )
+    spoiled = faults.groupBy("run_id").agg(F.min(unsound_reason()).alias("run_fault"))
+    marked = decoded.join(materialize(spoiled), "run_id", "left")
+    records = (
+        unnest_daily(marked, "fetched_at", "run_fault")
+        .withColumn("ingest_seq", F.expr(f"try_multiply(payload_seq, {_DAYS_PER_RESPONSE}) + pos"))
+        .select(EXTRACTED_RECORDS.names)
+    )
+    listed = table_path(output, "unsound_responses")
     extraction = Extraction(
         *side_by_side(
-            spark,
-            lambda: write(unnest_daily(decoded), "records"),
-            lambda: write(faults, "unsound"),
+            responses.sparkSession,
+            lambda: append_new(records, table_path(output, "raw_records"), ["payload_seq", "pos"]),
+            lambda: append_new(faults, listed, ["payload_seq"]),
             faults.count,
         )
     )
     if extraction.n_unsound:
-        logger.warning("%d unsound responses, listed in %s/unsound", extraction.n_unsound, output)
+        logger.warning("%d unsound responses, listed in %s", extraction.n_unsound, listed)
     return extraction
 
 
 def run_clean(records: DataFrame, output: str) -> Cleaning:
-    """Send each distinct record to ``side=valid`` or ``side=rejected`` in a new folder."""
+    """Send each distinct record to ``side=valid`` or ``side=rejected`` in a folder."""
+    require_feed(records, "raw_records")
     checked = validate(drop_copies(records))
     sided = checked.withColumn("side", F.expr("if(is_valid, 'valid', 'rejected')"))
-    sided.write.partitionBy("side").parquet(output)
-
-    written = records.sparkSession.read.schema(sided.schema).parquet(output).drop("side")
+    written = append_new(sided, output, ["ingest_seq"], "side").drop("side")
     counts = written.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
     logger.info("%d valid and %d rejected records", *counts)
     return Cleaning(written, *counts)
@@ -84,8 +97,11 @@ def run_clean(records: DataFrame, output: str) -> Cleaning:
 def run_upsert(store: Store, records: DataFrame, now: datetime | None = None) -> LoadReport:
     """Upsert raw records into the readings, so that the last valid delivery of a day wins.
 
-    All runs are checked before the write. One with an unstorable record is refused whole.
+    All runs are checked before the write. One with an unstorable record is refused whole, and
+    one that was withdrawn is passed over.
     """
+    require_feed(records, "raw_records")
+    records = records.join(store.withdrawn_runs.read(), "run_id", "left_anti")
     outcomes = materialize(judge_runs(records, store.cities.read()))
     return load_judged_runs(store, records, outcomes, RECORD_ORDER, now)
 
@@ -93,7 +109,8 @@ def run_upsert(store: Store, records: DataFrame, now: datetime | None = None) ->
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw record per day of every sound response."""
     responses = Tables(spark, data_dir).api_payloads
-    return run_extract(responses, new_folder(spark, "extract")).records.drop("run_id")
+    records = run_extract(responses, new_folder(spark, "extract")).records
+    return records.select("payload_seq", "pos", "city_name", "reading_date", *MEASURES)
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +126,17 @@ def upsert_readings(spark: SparkSession, data_dir: str, now: datetime = FIXED_CL
     return store.readings.read()
 
 
+def staged_load(spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK) -> DataFrame:
+    """Each reading that extract, clean and upsert write in turn, with the response it came from."""
+    tables, store = Tables(spark, data_dir), working_copy(spark, data_dir, "cities", "readings")
+    extracted = run_extract(tables.api_payloads, store.root, text_dates=False).records
+    cleaned = run_clean(extracted, table_path(store.root, "clean_records")).records
+    loaded = loadable_records(cleaned, run_upsert(store, cleaned, now).outcomes)
+    origin = ["run_id", "payload_seq", "pos", "fetched_at"]
+    stored = store.readings.read().select(*READING_KEY, *MEASURES)
+    return stored.join(winning_readings(loaded, tables.cities, values=origin), READING_KEY)
+
+
 def load_and_query_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per city from the four SQL views, after the raw records have been loaded."""
     tables, store = Tables(spark, data_dir), working_copy(spark, data_dir, "readings")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from skyledger.analytics.views import refresh_views
 from skyledger.functions.dates import real_date
 from skyledger.functions.numbers import as_written
 from skyledger.operators.copies import latest_per_key
@@ -56,7 +55,7 @@ def wind_speeds(responses: DataFrame, cities: DataFrame) -> DataFrame:
 def add_wind(store: Store, responses: DataFrame) -> None:
     """Widen the readings with ``wind_max_kmh`` and fill it for the days that are stored.
 
-    Only months with wind values are rewritten, and readers of the old columns notice nothing.
+    Only partitions with wind values are rewritten, and readers of the old columns notice nothing.
     """
     store.readings.add_column("wind_max_kmh", WIND_SPEED)
     store.readings.merge(
@@ -65,7 +64,6 @@ def add_wind(store: Store, responses: DataFrame) -> None:
             "wind_max_kmh", F.coalesce("speed", "wind_max_kmh")
         ),
     )
-    refresh_views(store.spark, store.root)
 
 
 def add_wind_measure(spark: SparkSession, data_dir: str) -> DataFrame:

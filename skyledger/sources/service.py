@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import SERVICE_TIMEZONE, iso_date, load_window
+from skyledger.functions.numbers import is_finite
 from skyledger.operators.copies import latest_per_key
-from skyledger.schemas import API_PAYLOADS, SERVICE_FIELDS
+from skyledger.schemas import API_PAYLOADS, MEASURES, SERVICE_FIELDS
 from skyledger.sources.scratch import materialize
 
 Transport = Callable[[DataFrame], DataFrame]
 
 TIMEOUT_SECONDS = 30
 BACKFILL_DAYS = 60
+REQUEST_KEY = ["city_name", "start_date", "end_date"]
+
+# The most response bodies that a task holds before it passes them on.
+_BODIES_AT_ONCE = 64
 
 # The service's query parameters, and the request column that fills each.
 _PARAMETERS = {
@@ -37,10 +42,15 @@ _PARAMETERS = {
 def with_request(places: DataFrame, run_date: date | None, days: int) -> DataFrame:
     """Turn each place into a request for the ``days`` complete days before the run date."""
     start, end = load_window(run_date, days)
-    return places.withColumns(
+    return as_requests(places.withColumns({"start_date": F.lit(start), "end_date": F.lit(end)}))
+
+
+def as_requests(ranges: DataFrame) -> DataFrame:
+    """Turn places that each have a ``start_date`` and an ``end_date`` into requests."""
+    return ranges.withColumns(
         {
-            "start_date": F.lit(start.isoformat()),
-            "end_date": F.lit(end.isoformat()),
+            "start_date": iso_date("start_date"),
+            "end_date": iso_date("end_date"),
             "daily_fields": F.lit(",".join(SERVICE_FIELDS.values())),
             "timezone": F.lit(SERVICE_TIMEZONE),
         }
@@ -56,6 +66,11 @@ def http_transport(
     """Send each request once, without retries, over at most ``connections`` connections."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (
+            batch.slice(start, _BODIES_AT_ONCE)
+            for batch in batches
+            for start in range(0, batch.num_rows, _BODIES_AT_ONCE)
+        )
         with open_session() as session:
 
             def ask(parameters: dict) -> tuple[int | None, str | None]:
@@ -65,7 +80,7 @@ def http_transport(
                     return None, None
                 return response.status_code, response.text
 
-            for batch in batches:
+            for batch in slices:
                 queries = batch.select(list(_PARAMETERS.values())).rename_columns(list(_PARAMETERS))
                 answers = [ask(parameters) for parameters in queries.to_pylist()]
                 statuses = pa.array([status for status, _ in answers], pa.int32())
@@ -74,7 +89,7 @@ def http_transport(
 
     def transport(requests: DataFrame) -> DataFrame:
         answered = StructType([*requests.schema, API_PAYLOADS["http_status"], API_PAYLOADS["body"]])
-        return requests.repartition(connections, "city_name").mapInArrow(send, answered)
+        return requests.repartition(connections, *REQUEST_KEY).mapInArrow(send, answered)
 
     return transport
 
@@ -82,13 +97,38 @@ def http_transport(
 def replay_transport(recorded: DataFrame) -> Transport:
     """Answer from recorded responses: the latest for the same city and days, else a timeout."""
     window = ["start_date", "end_date"]
-    asked = ["city_name", *window]
 
     def transport(requests: DataFrame) -> DataFrame:
         matching = recorded.withColumns({name: iso_date(name) for name in window}).join(
             materialize(requests.select(window).distinct()), window, "left_semi"
         )
-        answers = latest_per_key(matching, asked, ["payload_seq"], ["http_status", "body"])
-        return requests.join(answers, asked, "left")
+        answers = latest_per_key(matching, REQUEST_KEY, ["payload_seq"], ["http_status", "body"])
+        return requests.join(answers, REQUEST_KEY, "left")
+
+    return transport
+
+
+def records_transport(records: DataFrame) -> Transport:
+    """Answer from raw records: the latest of each requested day that has one, valid or not.
+
+    JSON has no NaN or infinity, so those go out as null.
+    """
+    day_key = ["city_name", "reading_date"]
+    each_day = "explode(CAST(sequence(date(start_date), date(end_date)) AS array<string>))"
+    sent = {field: F.when(is_finite(name), F.col(name)) for name, field in SERVICE_FIELDS.items()}
+    sent = {"time": F.col("reading_date"), **sent}
+    day = F.when(F.isnotnull("ingest_seq"), F.struct(*[sent[field].alias(field) for field in sent]))
+    daily = F.struct(*[F.col("days")[field].alias(field) for field in sent]).alias("daily")
+
+    def transport(requests: DataFrame) -> DataFrame:
+        latest = latest_per_key(records, day_key, ["ingest_seq"], ["ingest_seq", *MEASURES])
+        return (
+            requests.withColumn("reading_date", F.expr(each_day))
+            .join(latest, day_key, "left")
+            .groupBy(requests.columns)
+            .agg(F.sort_array(F.collect_list(day)).alias("days"))
+            .withColumns({"http_status": F.lit(200), "body": F.to_json(F.struct(daily))})
+            .drop("days")
+        )
 
     return transport

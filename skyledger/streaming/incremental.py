@@ -4,10 +4,8 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
 from skyledger.functions.dates import FIXED_CLOCK, audit_timestamp
-from skyledger.operators.copies import drop_copies
 from skyledger.operators.loading import (
     RESPONSE_ORDER,
     judge_responses,
@@ -16,7 +14,7 @@ from skyledger.operators.loading import (
 )
 from skyledger.operators.responses import decode_responses, unnest_daily
 from skyledger.plans.loads import write_findings, write_readings
-from skyledger.schemas import API_PAYLOADS, MEASURES, READING_KEY, READINGS
+from skyledger.schemas import API_PAYLOADS, MEASURES, READINGS
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize, new_folder
 from skyledger.sources.store import Store, working_copy
@@ -33,7 +31,6 @@ def run_incremental_load(
     load. Each reading notes the response it came from, so an older one that arrives later cannot
     overwrite it.
     """
-    store.readings.add_column("payload_seq", LongType())
     process_arrivals(responses, checkpoint, partial(_load_batch, store, now=now))
 
 
@@ -46,10 +43,10 @@ def _load_batch(store: Store, batch: DataFrame, batch_id: int, now: datetime | N
     latest = winning_readings(loadable, cities, RESPONSE_ORDER, ["payload_seq", *MEASURES])
 
     refused = outcomes.where("status = 'failed'").selectExpr("payload_seq", "error_message reason")
-    set_aside = drop_copies(batch, "payload_seq").join(refused, "payload_seq")
+    set_aside = batch.join(materialize(refused), "payload_seq").dropDuplicates(["payload_seq"])
     side_by_side(
         store.spark,
-        lambda: write_readings(store, _not_superseded(store, materialize(latest)), now),
+        lambda: write_readings(store, latest, now),
         lambda: write_findings(store, records),
         lambda: store.quarantined_responses.upsert(set_aside),
     )
@@ -64,19 +61,6 @@ def _load_batch(store: Store, batch: DataFrame, batch_id: int, now: datetime | N
     )
 
 
-def _not_superseded(store: Store, latest: DataFrame) -> DataFrame:
-    sources = (
-        store.readings.read_beside(latest)
-        .where("payload_seq IS NOT NULL")
-        .selectExpr(*READING_KEY, "payload_seq AS stored_seq")
-    )
-    return (
-        latest.join(sources, READING_KEY, "left")
-        .where("stored_seq IS NULL OR stored_seq <= payload_seq")
-        .drop("stored_seq")
-    )
-
-
 def incremental_load(spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK) -> DataFrame:
     """All readings after every landed response has been streamed into them."""
     store = working_copy(spark, data_dir, "cities", "readings")

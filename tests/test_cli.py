@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from skyledger.cli import main
+from skyledger.schemas import MEASURES
+from skyledger.sources.tables import Tables
 from tests.builders import body, day, event, land, record, response, rows_of
 
 EXAMPLE_CITIES = str(Path(__file__).parent.parent / "examples" / "cities.csv")
@@ -37,13 +39,31 @@ def test_landed_responses_become_reports_and_charts(spark, root, tmp_path, capsy
     assert "Seremban" in capsys.readouterr().out
 
 
-def test_the_stages_can_be_run_on_their_own(spark, root, tmp_path):
-    land(root, "api_payloads", [response(1, body({day(0): 25.0, day(1): None}))])
-    land(root, "raw_records", [record(1, day(0)), record(2, day(1), None)])
+def test_the_stages_feed_each_other_and_refuse_a_feed_without_an_order(spark, root, tmp_path):
+    responses = [
+        response(1, body({day(0): 25.0, day(1): None}), "Penang"),
+        response(2, body({day(0): 26.0}), "Penang", run=2),
+    ]
+    land(root, "api_payloads", responses)
     assert main(["correct", str(root), EXAMPLE_CITIES]) == 0
-    for stage, written, n_rows in (("extract", "records", 2), ("clean", "side=valid", 1)):
-        assert main([stage, str(root), str(tmp_path / stage)]) == 0
-        assert spark.read.parquet(str(tmp_path / stage / written)).count() == n_rows
+    for stage in ("extract", "extract", "clean", "clean"):
+        assert main([stage, str(root)]) == 0
+    valid = str(root / "clean_records.parquet" / "side=valid")
+    assert Tables(spark, str(root)).raw_records.count() == 3
+    assert spark.read.parquet(valid).count() == 2
+    assert main(["upsert", str(root), "--feed", valid]) == 0
+
+    spark.read.parquet(valid).drop("ingest_seq").write.parquet(str(tmp_path / "unordered"))
+    assert main(["upsert", str(root), "--feed", str(tmp_path / "unordered")]) == 1
+    assert rows_of(Tables(spark, str(root)).readings, *MEASURES) == [(32.0, 23.0, 26.0, 0.0)]
+
+
+def test_a_crashed_daily_run_is_resumed_from_its_landed_response(spark, root):
+    land(root, "api_payloads", [response(1, body({day(0): 25.0}), "Penang", run=7)])
+    land(root, "run_events", [event(1, 7, "running")])
+    assert main(["merge-events", str(root)]) == main(["resume", str(root)]) == 0
+    assert rows_of(Tables(spark, str(root)).readings, "temp_mean_c") == [(25.0,)]
+    assert rows_of(Tables(spark, str(root)).load_runs, "status") == [("success",)]
 
 
 def test_a_refused_run_sets_the_exit_code(root, capsys):

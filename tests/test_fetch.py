@@ -4,16 +4,21 @@ import json
 import uuid
 from contextlib import nullcontext
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 import requests
 
-from skyledger.plans.backfill import fetch_and_load_history
-from skyledger.plans.daily import fetch_and_load_yesterday
+from skyledger.analytics.completeness import find_gaps, gap_backfill_plan
+from skyledger.plans import fetch as fetching
+from skyledger.plans.backfill import fetch_and_load_history, fetch_and_load_requests
+from skyledger.plans.daily import fetch_and_load_yesterday, run_daily_load
 from skyledger.plans.fetch import fetch_runs, plan_requests
+from skyledger.schemas import API_PAYLOADS
 from skyledger.sources.service import http_transport
-from tests.builders import NOW, city, day, frame, rows_of
+from skyledger.streaming.landing import landed_stream, process_arrivals
+from tests.builders import NOW, city, day, frame, reading, rows_of
 
 TIMES_OUT, REFUSES = 1, 2  # latitudes at which the made-up service fails
 
@@ -93,6 +98,35 @@ def test_small_runs_confine_a_timeout_to_its_own_run(spark, store, service):
     assert rows_of(store.readings.read(), "city_id") == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_gap_plan_closes_the_gaps_and_a_restart_sends_only_the_rest(
+    spark, store, service, monkeypatch
+):
+    history = [reading(city_id, day(n)) for city_id in (1, 2) for n in (0, city_id, 5)]
+    store.readings.upsert(frame(spark, "readings", history))
+    plan, working = gap_backfill_plan(spark, store.root), [service.transport]
+    monkeypatch.setattr(fetching, "RUNS_PER_UNIT", 1)
+    with pytest.raises(IndexError):
+        fetch_and_load_requests(store, service.landing, lambda r: working.pop()(r), plan, NOW, 1)
+    fetch_and_load_requests(store, service.landing, service.transport, plan, NOW, 1)
+    assert sorted(call["start_date"] for call in service.calls()) == ["2026-07-02", "2026-07-03"]
+    assert find_gaps(store.readings.read()).isEmpty()
+
+
+def test_streams_see_every_landed_day_but_a_dated_load_opens_only_its_own(
+    spark, store, service, tmp_path
+):
+    for n in (1, 2):
+        fetch_runs(store.cities.read(), service.transport, service.landing, range(n, n + 1), day(n))
+    seen, stream = [], landed_stream(spark, service.landing, API_PAYLOADS)
+    process_arrivals(stream, str(tmp_path / "done"), lambda rows, _: seen.extend(rows.collect()))
+    assert sorted(row.payload_seq for row in seen) == [1, 2, 3, 4]
+
+    assert (earlier := [*Path(service.landing).glob("kind=daily/day=2026-07-01/*.parquet")])
+    for path in earlier:
+        path.write_bytes(b"made unreadable for the test")
+    assert run_daily_load(store, service.landing, NOW, run_date=day(2)).rows_loaded == 2
+
+
 def test_entries_without_a_name_or_a_place_are_reported_instead_of_requested(spark):
     entries = [(1, "Alder", 1.0, 2.0), (2, None, 1.0, 2.0), (3, "Oak", float("nan"), 2.0)]
     planned, skipped = plan_requests(frame(spark, "city_config", entries), day(8))

@@ -1,5 +1,7 @@
 """The load jobs on a store on disk: what they write, log and report, and what a rerun does."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.analytics.views import publish_views
@@ -12,6 +14,7 @@ from skyledger.plans.run_log import merge_events
 from skyledger.plans.stages import run_clean, run_extract, run_upsert
 from skyledger.plans.wind import add_wind
 from skyledger.schemas import READINGS
+from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Tables
 from tests.builders import (
@@ -101,6 +104,49 @@ def test_a_broken_off_load_is_logged_and_can_be_rerun(store, landing, monkeypatc
     assert means(store) == [(1, day(0), 27.2)]
 
 
+@pytest.mark.parametrize(
+    ("table", "status", "n_stored"),
+    [
+        ("rejected_records", "failed", 0),
+        ("outlier_warnings", "failed", 0),
+        ("refused_runs", "failed", 0),
+        ("moving_averages", "running", 1),
+    ],
+)
+def test_no_run_with_stored_readings_is_logged_as_failed(
+    spark, store, landing, monkeypatch, table, status, n_stored
+):
+    write = KeyedTable.replace_partitions
+
+    def fail_on_one_table(target, rows):
+        if target.path == getattr(store, table).path:
+            raise OSError("fault made up for the test")
+        write(target, rows)
+
+    if table == "moving_averages":
+        store_moving_averages(store, frame(spark, "readings", [reading(2, day(0))]))
+    monkeypatch.setattr(KeyedTable, "replace_partitions", fail_on_one_table)
+    with pytest.raises((OSError, loads.UnfinishedLoad)):
+        run_daily_load(store, landing, NOW)
+    assert rows_of(store.load_runs.read(), "status") == [(status,)] * 2
+    assert len(means(store)) == n_stored
+
+
+def test_loading_old_responses_again_undoes_no_correction(store, landing):
+    for job in (run_daily_load, run_backfill, run_daily_load):
+        job(store, landing, NOW)
+    assert means(store) == [(1, day(-40), 21.0), (1, day(0), 22.0)]
+
+
+def test_a_new_day_reads_only_the_months_that_its_window_needs(spark, store):
+    days = [*range(-330, -320), *range(-200, -197), -3, -2, -1]
+    store_moving_averages(store, frame(spark, "readings", [reading(1, day(n), 20.0) for n in days]))
+    (too_old,) = Path(store.moving_averages.path).glob("*/reading_month=2025-08-01/*/*.parquet")
+    too_old.write_bytes(b"made unreadable for the test")
+    changed = refresh_moving_averages(store, frame(spark, "readings", [reading(1, day(0), 27.0)]))
+    assert rows_of(changed, "reading_date", "temp_7day_avg_c") == [(day(0), 21.0)]
+
+
 def test_a_backfill_overwrites_stored_days_and_logs_no_run(spark, store, landing):
     store.readings.upsert(frame(spark, "readings", [reading(1, day(0)), reading(1, day(1))]))
     report = run_backfill(store, landing, NOW)
