@@ -41,7 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy("host", "path")
         .agg(F.max("precedence").alias("winner"))
     )
-    return parsed.join(materialize(winners), ["host", "path"], "left").select(
+    # The winners grow with the pages, but compress so well that Spark would broadcast them.
+    return parsed.join(materialize(winners).hint("merge"), ["host", "path"], "left").select(
         "page_id",
         "host",
         "path",
