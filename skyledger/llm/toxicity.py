@@ -48,7 +48,7 @@ class Link:
     model: Softmax
 
     def probability(self, present: np.ndarray, context: np.ndarray) -> np.ndarray:
-        features = np.c_[present[:, self.cues] * self.evidence, context]
+        features = _inputs(present[:, self.cues], self.evidence, context)
         return self.model.probabilities(features)[:, 1]
 
 
@@ -197,6 +197,12 @@ def _encode(cue_terms: np.ndarray, texts: pa.Array) -> pa.Array:
     return structs(present=matrix_rows(present), surface=matrix_rows(surface))
 
 
+def _inputs(present: np.ndarray, evidence: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """A link's features. The strongest cue's evidence is one too, so rare cues share a weight."""
+    weighed = present * evidence
+    return np.c_[weighed, weighed.max(axis=1, initial=0), context]
+
+
 def _fit_link(present: np.ndarray, context: np.ndarray, truth: np.ndarray) -> Link:
     """Fit on the rows whose truth is not -1, with each significant cue scaled by its log ratio.
 
@@ -210,6 +216,6 @@ def _fit_link(present: np.ndarray, context: np.ndarray, truth: np.ndarray) -> Li
     support = positive * np.log(own_rate / rate) + negative * np.log((1 - own_rate) / (1 - rate))
     cues = np.flatnonzero((own_rate > rate) & (support >= _SIGNIFICANT))
     evidence = np.log((positive / rate + 1) / (negative / (1 - rate) + 1))[cues].astype("f4")
-    features = np.c_[present[:, cues][known] * evidence, context[known]]
+    features = _inputs(present[:, cues][known], evidence, context[known])
     model = fit_softmax(np.pad(features, [(0, 1), (0, 0)]), np.r_[truth[known], 0], 2, _RIDGE)
     return Link(cues, evidence, model)
