@@ -17,10 +17,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def is_landing(schema: StructType) -> bool:
+    """Whether this is the table of landed responses, whose files lie at mixed depths."""
+    return schema == schemas.API_PAYLOADS
+
+
 def read_declared(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Exactly the declared columns of the Parquet files at any depth, whatever else they hold."""
+    """Exactly the declared columns of a Parquet table, whatever else its files hold."""
     paths = [path] if isinstance(path, str) else path
-    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=is_landing(schema))
     return rows.selectExpr(*schema.names)
 
 

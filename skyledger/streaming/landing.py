@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.scratch import scratch_scope
+from skyledger.sources.tables import is_landing
 
 # A large backlog is worked off in steps, so that a stop loses at most one of them.
 FILES_PER_BATCH = 10_000
@@ -18,7 +19,7 @@ def landed_stream(
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     parent, slash, name = landing.rstrip("/").rpartition("/")
-    rows = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+    rows = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=is_landing(schema))
     return rows.selectExpr(*schema.names)
 
 
