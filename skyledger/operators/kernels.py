@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 # Shipped with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COUNTS_AT_ONCE = 1024
+
 
 def propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each ``node`` of a task's edges, the ``leader``: the connected node with the lowest lot.
@@ -60,11 +62,28 @@ def middle_values(ranges: pa.Table, rows: pa.Table) -> pa.Table:
     n, middles = np.zeros((2, len(own)), np.int64)
     for day in np.unique(own_days):
         ask, offer = (slice(*np.searchsorted(side, [day, day + 1])) for side in (own_days, days))
-        weights = sees[block[offer]][:, city[ask]] * counts[offer, None]
-        n[ask], middles[ask] = _middles_of_others(values[offer], weights, own[ask])
+        distinct, weights = _histograms(values[offer], counts[offer], block[offer], sees)
+        n[ask], middles[ask] = _middles_of_others(distinct, weights[:, city[ask]], own[ask])
     return asking.append_column("n", pa.array(n)).append_column("middles", pa.array(middles))
 
 
+def _histograms(
+    ascending: np.ndarray, counts: np.ndarray, block: np.ndarray, sees: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and a column per city with how often it sees each of them.
+
+    The blocks' counts are added a slice at a time, so the range of temperatures bounds the
+    matrix, however many blocks a crowded district has.
+    """
+    distinct, rank = np.unique(ascending, return_inverse=True)
+    histograms = np.zeros((len(distinct), sees.shape[1]), np.int64)
+    for start in range(0, len(rank), _COUNTS_AT_ONCE):
+        some = slice(start, start + _COUNTS_AT_ONCE)
+        ranks, firsts = np.unique(rank[some], return_index=True)
+        histograms[ranks] += np.add.reduceat(sees[block[some]] * counts[some, None], firsts)
+    return distinct, histograms
+
+
 def _middles_of_others(
     ascending: np.ndarray, weights: np.ndarray, own: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
