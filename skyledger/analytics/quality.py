@@ -13,6 +13,7 @@ from skyledger.operators.copies import count_where, drop_copies, tally_once
 from skyledger.operators.loading import DELIVERED_KEY, judge_runs
 from skyledger.operators.validation import flag_outliers
 from skyledger.schemas import MEASURE_TYPES, READING_KEY
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
 
 
@@ -70,32 +71,54 @@ def find_lost_days(records: DataFrame, cities: DataFrame, readings: DataFrame) -
 
 def find_violations(city_list: DataFrame, records: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per list entry or raw record and rule of the stored tables that it breaks."""
-    entries = city_list.selectExpr("*", "'city_config' AS source_table", "list_pos AS row_id")
-    records = records.selectExpr("*", "'raw_records' AS source_table", "ingest_seq AS row_id")
+    entries = city_list.withColumnRenamed("list_pos", "row_id")
+    repeated_entries = later_repeats(entries, ["city_name"], "row_id")
     record_rules = {
-        "unknown_city": F.isnull("city_id"),
-        "bad_date": F.isnull(real_date(F.col("reading_date"))),
-        "measure_overflow": overflows(MEASURE_TYPES),
+        "unknown_city": F.expr("city_name IS NULL OR is_unknown"),
+        "bad_date": F.col("has_bad_date"),
+        "measure_overflow": F.col("has_overflow"),
+        "key_repeated": F.expr("row_id > earliest"),
     }
-    always = F.lit(True)
     findings = [
-        _breaking(entries, rules.entry_rules()),
-        _breaking(later_repeats(entries, ["city_name"], "row_id"), {"name_repeated": always}),
-        _breaking(records.join(cities, "city_name", "left"), record_rules),
-        _breaking(
-            later_repeats(records, ["run_id", *DELIVERED_KEY], "row_id"), {"key_repeated": always}
-        ),
+        _breaking("city_config", entries, rules.entry_rules()),
+        _breaking("city_config", repeated_entries, {"name_repeated": F.lit(True)}),
+        _breaking("raw_records", _examined(records, cities), record_rules),
     ]
     return reduce(DataFrame.union, findings).distinct()
 
 
-def _breaking(rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
-    broken = F.array(*[F.when(is_broken, rule) for rule, is_broken in tests.items()])
-    return rows.select("source_table", "row_id", F.explode(broken).alias("rule")).where(
-        "rule IS NOT NULL"
+def _examined(records: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each record's key with what the rules need to know about it.
+
+    One scan lists the delivered names and the repeated keys. A second looks up only the offenders
+    among them, so a mostly sound feed is not shuffled again, however many cities there are.
+    """
+    key = ["run_id", *DELIVERED_KEY]
+    repeat = """if(min(ingest_seq) < max(ingest_seq),
+                   struct(run_id, reading_date, min(ingest_seq) AS earliest), NULL) AS repeat"""
+    per_key = records.groupBy(key).agg(F.expr(repeat))
+    delivered = materialize(per_key.select("city_name", "repeat").distinct())
+    repeated = delivered.where("repeat IS NOT NULL").select("city_name", "repeat.*")
+    unknown = delivered.select("city_name").distinct().join(cities, "city_name", "left_anti")
+    return (
+        records.select(
+            *key,
+            F.col("ingest_seq").alias("row_id"),
+            F.isnull(real_date(F.col("reading_date"))).alias("has_bad_date"),
+            overflows(MEASURE_TYPES).alias("has_overflow"),
+        )
+        .join(repeated, key, "left")
+        .join(materialize(unknown).withColumn("is_unknown", F.lit(True)), "city_name", "left")
     )
 
 
+def _breaking(table: str, rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    broken = F.array(*[F.when(is_broken, rule) for rule, is_broken in tests.items()])
+    return rows.select(
+        F.lit(table).alias("source_table"), "row_id", F.explode(broken).alias("rule")
+    ).where("rule IS NOT NULL")
+
+
 def warning_log(
     spark: SparkSession,
     data_dir: str,
