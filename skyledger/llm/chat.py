@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import SLICE_ROWS, text_slices
 from skyledger.llm.templates import compile_template
+from skyledger.operators.ranking import in_sorted_bands
+from skyledger.sources.scratch import materialize
 
 TURNS_PER_PART = 256
 
@@ -69,9 +71,10 @@ def format_conversations(
     """Render rows of ``conv_id, turn, role, text`` by a template, as ``templates`` describes it.
 
     Returns ``conv_id``, ``part`` (from 0), ``n_parts``, ``text`` and ``loss_spans``, the code-point
-    ranges of the text that its generation blocks cover. A conversation is cut into a part for each
-    ``turns_per_part`` turn numbers, so a huge one is rendered side by side; its parts in order are
-    its text. Templates may call ``escape``, ``trim``, ``lower``, ``upper`` and ``length``.
+    ranges of the text that its generation blocks cover. A conversation is cut into parts of at most
+    ``turns_per_part`` turns, however they are numbered, so a huge one is rendered side by side; its
+    parts in order are its text. Templates may call ``escape``, ``trim``, ``lower``, ``upper`` and
+    ``length``.
 
     Turns go by ``turn``, nulls last, ties by role and then text. A repeated row is a turn of its
     own. Null roles and texts are empty, and the rows without a ``conv_id`` form one conversation.
@@ -96,14 +99,22 @@ def format_conversations(
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each part's ordered ``messages`` and its place in the conversation. Texts move only once."""
+    """Each part's ordered ``messages`` and its place in the conversation.
+
+    A part is a stretch of turn numbers, so that texts move only once. Where tied or missing numbers
+    crowd a stretch, it is a piece of one.
+    """
     keyed = turns.selectExpr(
-        f"struct(conv_id, turn div {turns_per_part} AS stretch) AS key",
+        f"struct(conv_id, turn div {turns_per_part} AS stretch, 0L AS piece) AS key",
         "struct(turn IS NULL AS unnumbered, turn,"
         " coalesce(role, '') AS role, coalesce(text, '') AS text) AS message",
     )
+    crowded = materialize(keyed.groupBy("key").count().where(f"count > {turns_per_part}"))
+    pieces = _in_pieces(keyed.join(crowded, "key", "left_semi"), turns_per_part)
+    keyed = keyed.join(crowded, "key", "left_anti").unionByName(pieces)
+
     whole = Window.partitionBy("key.conv_id")
-    so_far = whole.orderBy(F.asc_nulls_last("key.stretch"))
+    so_far = whole.orderBy(F.asc_nulls_last("key.stretch"), "key.piece")
     sizes = keyed.groupBy("key").count()
     places = sizes.select(
         "key",
@@ -116,6 +127,23 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return keyed.groupBy("key").agg(messages).join(places, "key")
 
 
+def _in_pieces(keyed: DataFrame, size: int) -> DataFrame:
+    """Give the turns of each key rising ``piece`` numbers that at most ``size`` of them share.
+
+    They are ordered in ranges, side by side. Equal turns travel in lots, so they spread too.
+    """
+    lots = keyed.groupBy("key", "message").agg(F.count("*").alias("n"))
+    lots = lots.withColumn("n_before", F.expr(f"explode(sequence(0L, n - 1, {size}L))"))
+    nth = F.row_number().over(Window.partitionBy("band", "key").orderBy("message")) - 1
+    piece = F.expr(f"shiftleft(bigint(band), 32) + nth div {size}")
+    return (
+        in_sorted_bands(lots, "key", "message", "n_before")
+        .withColumn("copy", F.expr(f"explode(sequence(1L, least(n - n_before, {size}L)))"))
+        .withColumn("nth", nth)
+        .select(F.col("key").withField("piece", piece).alias("key"), "message")
+    )
+
+
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
     """The ``(role, text)`` turns of a text in the default format."""
     pieces = _CONTROL.split(formatted)

@@ -58,6 +58,19 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_text(spark):
     assert "".join(part.text[a:b] for part in parts for a, b in part.loss_spans) == "ABABA"
 
 
+def test_tied_repeated_and_unnumbered_turns_are_cut_into_bounded_parts(spark):
+    turns = [(0, "first"), *[(1, f"tied {n:02}") for n in range(30)], *[(2, "same")] * 41]
+    turns += [(9, "later"), *[(None, f"unnumbered {n:02}") for n in range(25)]]
+    rows = [(conv_id, turn, "user", text) for conv_id in (5, None) for turn, text in turns[::-1]]
+    template = "<" + LOOP % "{{ loop.index }}={{ message.text }};" + ">"
+    parts = chat.format_conversations(turns_table(spark, rows), template, turns_per_part=4)
+    parts = parts.orderBy("part").collect()
+    assert max(part.text.count(";") for part in parts) == 4
+    whole = "".join(f"{n}={text};" for n, (_, text) in enumerate(turns))
+    for conv_id in (5, None):
+        assert "".join(part.text for part in parts if part.conv_id == conv_id) == f"<{whole}>"
+
+
 def test_no_conversations(spark):
     assert chat.digest_conversations(chat.format_conversations(turns_table(spark, []))).isEmpty()
 
