@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import lists_by_row, over_texts, structs
 from skyledger.llm.identity import doc_key, without
 from skyledger.llm.tiling import Tile, greedy_tiles
-from skyledger.llm.words import Words, ngrams
+from skyledger.llm.words import caseless_words, ngrams
 from skyledger.session import spread
 from skyledger.sources.scratch import materialize
 
@@ -43,9 +43,9 @@ def find_leaks(
     """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` of every leak of an ``item_id, text``.
 
     A document leaks an item if tiles of at least ``min_match`` words cover ``min_coverage`` of the
-    item's words. Tiles give their first word, from 0, in the item and in the document. Case of A-Z
-    and ASCII punctuation are ignored. Null texts and those of fewer than ``min_match`` words, on
-    either side, have no tiles. Repeated documents and items count once.
+    item's words. Tiles give their first word, from 0, in the item and in the document. Case,
+    Unicode form and punctuation are ignored. Null texts and those of fewer than ``min_match``
+    words, on either side, have no tiles. Repeated documents and items count once.
     """
     _, leaks = _excerpts_and_leaks(docs, benchmark, min_match, min_coverage)
     return leaks.select("doc_key.doc_id", "item_id", "coverage", "tiles")
@@ -169,7 +169,7 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 def _excerpts(min_match: int, cells: np.ndarray | None, texts: pa.Array) -> pa.Array:
     """Each text's seeds that pass the filter, if one is given, and the words that they cover."""
-    words = Words(texts)
+    words = caseless_words(texts)
     starts, seeds = ngrams(words.hashes(), words.rows, min_match)
     seeds = seeds.view(np.int64)
     for shift in () if cells is None else _BIT_SHIFTS:

@@ -1,7 +1,10 @@
 """Split a slice of texts into words and hash them, without a Python step per word."""
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from skyledger.llm.arrays import offsets_of
@@ -13,6 +16,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 32
+_INVISIBLE = r"\p{Cf}"
+_NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN\pS]"
 
 
 class Words:
@@ -62,6 +67,18 @@ class Words:
         return hashes
 
 
+def caseless_words(texts: pa.Array) -> Words:
+    """The words of texts, whatever their case, Unicode form, punctuation and invisible characters.
+
+    So "STRASSE" is "Straße", and a curly quote ends a word as a straight one does. Bytes that are
+    not UTF-8 read as the replacement character.
+    """
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    folded = [unicodedata.normalize("NFKC", x.decode(errors="replace")).casefold() for x in encoded]
+    visible = pc.replace_substring_regex(pa.array(folded, pa.large_string()), _INVISIBLE, "")
+    return Words(pc.replace_substring_regex(visible, _NON_ASCII_SEPARATOR, " "))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values one to one, by the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

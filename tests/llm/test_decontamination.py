@@ -1,3 +1,5 @@
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -68,6 +70,18 @@ def test_whole_reordered_and_half_items_are_caught_and_less_is_not(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(DOCS[3:])
 
 
+def test_capitals_and_typography_do_not_hide_an_accented_item(spark):
+    item = "L'été où Jürgen maß la Straße, señor Muñoz déjà rêvait"
+    disguises = [
+        item.upper(),
+        unicodedata.normalize("NFD", item),
+        item.replace("'", "\N{RIGHT SINGLE QUOTATION MARK}").replace(" ", "\N{NO-BREAK SPACE}"),
+        "\N{SOFT HYPHEN}".join(item),
+    ]
+    leaks = find_leaks(documents(spark, [*enumerate(disguises)]), benchmark(spark, [(1, item)]))
+    assert rows_of(leaks, "doc_id", "coverage") == [(n, 1.0) for n in range(len(disguises))]
+
+
 def test_no_items_or_no_documents(spark):
     assert drop_contaminated(documents(spark, DOCS[1:4]), benchmark(spark, [])).count() == 3
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()

@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.arrays import text_slices
-from skyledger.llm.words import Words, ngrams
+from skyledger.llm.words import Words, caseless_words, ngrams
 from tests.llm.corpora import words_of
 
 PIECES = st.sampled_from([*"aAb1 .\n\0éÉ😀", "abcdefgh", "x" * 31])
@@ -31,6 +31,14 @@ def test_ngrams_stay_inside_their_text(texts, n):
     assert len(set(zip(expected, keys))) == len(set(expected)) == len(set(keys))
 
 
+def test_caseless_words_of_missing_and_undecodable_texts():
+    # The broken bytes are made up for the test.
+    texts = pa.array([None, b"", b"A \xff\xfe B", "«ÉTÉ»—Maß".encode()]).view(pa.string())
+    words = caseless_words(texts)
+    assert words.counts.tolist() == [0, 0, 3, 2]
+    assert words.strings().to_pylist() == ["a", "\ufffd\ufffd", "b", "été", "mass"]
+
+
 def test_slices_keep_their_limits_and_give_a_long_text_its_own():
     texts = pa.array(["ab", None, "cd", "much too long", "e", "f", "g", "h"])
     ranges = [(rows.start, rows.stop) for rows in text_slices(texts, max_bytes=4, max_rows=3)]
