@@ -23,7 +23,7 @@ from skyledger.llm.classifiers import (
     labelled_sample,
     surface_features,
 )
-from skyledger.llm.words import Words
+from skyledger.llm.words import Words, caseless_words
 from skyledger.session import spread
 from skyledger.sources.scratch import materialize
 
@@ -170,7 +170,7 @@ def _cue_terms(sample: DataFrame, per_category: int) -> np.ndarray:
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word and of its stems, whatever their case, and the text of each."""
-    words = Words(pc.utf8_lower(texts))
+    words = caseless_words(texts)
     terms = np.stack([words.hashes(), *[words.hashes(n) + n for n in _STEM_BYTES]], axis=1)
     return terms.ravel().view(np.int64), np.repeat(words.rows, terms.shape[1])
 

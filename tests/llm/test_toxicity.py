@@ -55,6 +55,12 @@ def test_odd_rows_stay_and_an_insult_ending_a_long_text_goes(spark, chain):
     assert rows_of(kept, "doc_id", "text") == in_order(odd_documents(0))
 
 
+def test_typography_does_not_hide_an_insult(spark, chain):
+    disguises = ["«GRÜBLE»", "gru\N{COMBINING DIAERESIS}ble", "g\N{ZERO WIDTH SPACE}rüble"]
+    docs = documents(spark, [(n, f"{prose(n, 50)} {word}") for n, word in enumerate(disguises)])
+    assert drop_toxic(docs, chain, ["insult", "threat"]).isEmpty()
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_chain(documents(spark, []), labels_table(spark, []), CATEGORIES)
     assert drop_toxic(documents(spark, [example(0)[0]]), untrained, CATEGORIES).count() == 1
