@@ -13,7 +13,8 @@ the functions that the caller offers. They see the caller's constants and ``n_tu
 loop ``message.role``, ``message.text``, ``loop.index`` (from 0), ``loop.first`` and ``loop.last``.
 
 Dotted names are only names. Nothing reads an attribute or evaluates source code, so a template
-cannot reach any Python object, and all other syntax is refused when it is compiled.
+cannot reach any Python object, and all other syntax is refused when it is compiled. So is a template
+whose names expand to more than ``MAX_NODES`` nodes, which bounds the work of rendering a turn.
 """
 
 import ast
@@ -21,9 +22,11 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
+MAX_NODES = 20_000
+
 _TAG = re.compile(r"\{\{(.*?)\}\}|\{%(.*?)%\}|\{#(.*?)#\}", re.DOTALL)
 _LOOP_NAMES = ["message.role", "message.text", "loop.index", "loop.first", "loop.last"]
 _OPERATORS = {
@@ -60,6 +63,15 @@ class Node:
     children: tuple["Node", ...] = ()
     value: Any = None
 
+    def __post_init__(self) -> None:
+        if self.size > MAX_NODES:
+            raise TemplateError(f"the template expands to more than {MAX_NODES} nodes")
+
+    @cached_property
+    def size(self) -> int:
+        """The nodes of this tree, with a shared one counted wherever it is used."""
+        return 1 + sum(child.size for child in self.children)
+
 
 @dataclass
 class Page:
@@ -198,9 +210,9 @@ def _parse_expression(source: str, names: dict[str, Node]) -> Node:
             case ast.IfExp(test, then, otherwise):
                 return Node("choice", (convert(test), convert(then), convert(otherwise)))
             case ast.BoolOp(ast.And(), operands):
-                return reduce(lambda a, b: Node("choice", (a, b, a)), map(convert, operands))
+                return reduce(lambda b, a: Node("choice", (a, b, a)), map(convert, operands[::-1]))
             case ast.BoolOp(ast.Or(), operands):
-                return reduce(lambda a, b: Node("choice", (a, a, b)), map(convert, operands))
+                return reduce(lambda b, a: Node("choice", (a, a, b)), map(convert, operands[::-1]))
         raise TemplateError(f"{ast.unparse(tree)!r} is unknown or not allowed here")
 
     try:
@@ -211,11 +223,18 @@ def _parse_expression(source: str, names: dict[str, Node]) -> Node:
 
 def fold(node: Node) -> Node:
     """Evaluate what does not depend on the conversation, drop dead branches and join fixed text."""
+    if node.kind == "choice":
+        test, then, otherwise = node.children
+        if (test := fold(test)).kind == "constant":
+            return fold(then if test.value else otherwise)
+        return Node("choice", (test, fold(then), fold(otherwise)))
+
     children = tuple(map(fold, node.children))
     if node.kind == "call" and all(child.kind == "constant" for child in children):
-        return Node("constant", value=node.value(*[child.value for child in children]))
-    if node.kind == "choice" and children[0].kind == "constant":
-        return children[1] if children[0].value else children[2]
+        try:
+            return Node("constant", value=node.value(*[child.value for child in children]))
+        except (TypeError, ArithmeticError) as error:
+            raise TemplateError(f"a constant expression fails: {error}") from error
     if node.kind != "block":
         return Node(node.kind, children, node.value)
 

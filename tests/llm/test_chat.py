@@ -91,6 +91,13 @@ def test_constants_and_dead_branches_fold_into_one_text():
     assert statement.children[0].value == "a4z"
 
 
+def test_long_conditions_compile_and_dead_branches_are_not_evaluated():
+    any_role = " or ".join(f"message.role == 'r{n}'" for n in range(100))
+    source = LOOP % ("{{ (%s) and 'yes' or 'no' }}{{ step and 7 %% step }}" % any_role)
+    page = compile_template(source, {"step": 0}, {}).render([("r99", ""), ("other", "")], 0, 2)
+    assert "".join(page.pieces) == "yes0no0"
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -107,6 +114,8 @@ def test_constants_and_dead_branches_fold_into_one_text():
         LOOP % (LOOP % ""),
         LOOP % "" + "{{ message.role }}",
         "no loop",
+        LOOP % "{{ 1 + 'a' }}",
+        LOOP % ("{% set x = message.text %}" + "{% set x = x + x %}" * 60 + "{{ x }}"),
     ],
 )
 def test_the_sandbox_refuses(source):
