@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from skyledger.llm import decontamination
 from skyledger.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from skyledger.llm.queries import benchmark_leaks, read_table
 from skyledger.llm.tiling import greedy_tiles
 from tests.llm.corpora import documents, in_order, odd_documents, prose, rows_of, table, words_of
 
@@ -82,6 +83,19 @@ def test_capitals_and_typography_do_not_hide_an_accented_item(spark):
     assert rows_of(leaks, "doc_id", "coverage") == [(n, 1.0) for n in range(len(disguises))]
 
 
+def test_on_the_sample_just_the_documents_with_eight_words_of_an_item_are_flagged(spark, data_root):
+    def eight_grams(text):
+        words = words_of((text or "").casefold())
+        return zip(*[words[shift:] for shift in range(8)])
+
+    folder = str(data_root / "sf0.1")
+    items, docs = (read_table(spark, folder, name).collect() for name in ("benchmark", "documents"))
+    known = {gram for item in items for gram in eight_grams(item.text)}
+    expected = {doc.doc_id for doc in docs if not known.isdisjoint(eight_grams(doc.text))}
+    flagged = benchmark_leaks(spark, folder).where("is_contaminated")
+    assert {row.doc_id for row in flagged.collect()} == expected != set()
+
+
 def test_no_items_or_no_documents(spark):
     assert drop_contaminated(documents(spark, DOCS[1:4]), benchmark(spark, [])).count() == 3
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
