@@ -7,7 +7,8 @@ gathered or broadcast, and no n-gram is pruned.
 
 A row per n-gram would shuffle many times the corpus. So documents are taken in blocks, and a row
 holds all of one block's distinct n-grams that fall in one partition. However frequent an n-gram
-is, it leaves each block once. N-grams are known by 64-bit hashes.
+is, it leaves each block once, and ``count_tables`` bounds how many blocks meet in a partition.
+N-grams are known by 64-bit hashes.
 """
 
 import math
@@ -20,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import flat, lists, offsets_of, text_slices
+from skyledger.llm.arrays import flat, lists, text_slices
+from skyledger.llm.count_tables import FAN_IN, LOTS, Level, plan_levels, total_counts
 from skyledger.llm.words import Words, ngrams
 from skyledger.session import setting
 from skyledger.sources.scratch import materialize
@@ -35,7 +37,6 @@ _BLOCKS = (
     "n_words bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " vocabulary array<bigint>, words array<int>"
 )
-_NGRAMS = "partition bigint, block bigint, ngrams array<bigint>, occurrences array<int>"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, log10_score double"
 
 
@@ -46,6 +47,7 @@ def score_documents(
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
     ngrams_per_partition: int = NGRAMS_PER_PARTITION,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity`` for every row.
 
@@ -56,6 +58,8 @@ def score_documents(
     The counts are those of all texts in ``corpus``. Without one, each document is scored by all
     the other rows of ``docs``, its own repeats included; by its own counts, any text would look
     fluent. A null or empty text has no words, the score 0 and a null perplexity.
+
+    The last three arguments size the tasks and change no score.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
@@ -65,16 +69,17 @@ def score_documents(
         texts = corpus.select(F.lit(None).alias("doc_id"), "text")
         blocks = blocks.union(_blocks(texts, block_bytes, scored=False, counted=True))
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    totals = blocks.selectExpr("sum(n_words)", "sum(n_words) FILTER (WHERE counted)").first()
-    n_words, n_counted = (total or 0 for total in totals)
+    totals = blocks.selectExpr("count(*)", "sum(n_words)", "sum(n_words) FILTER (WHERE counted)")
+    n_blocks, n_words, n_counted = (total or 0 for total in totals.first())
     n_partitions = max(
         math.ceil(n_words / ngrams_per_partition),
         int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
+    levels = plan_levels(n_blocks, n_partitions, fan_in)
 
     # Each order's shuffle files go once its counts are written, so only one is on disk at a time.
     with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        counts = [materialize(_counts(blocks, n, n_partitions)) for n in range(order, 0, -1)]
+        counts = [materialize(_counts(blocks, n, levels)) for n in range(order, 0, -1)]
 
     def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
         return _score_block(block, its_counts, order, backoff, n_counted, leave_own_out)
@@ -116,47 +121,21 @@ def _words_of(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]
     return hashes, np.repeat(np.arange(len(lengths)), lengths)
 
 
-def _counts(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
+def _counts(blocks: DataFrame, n: int, levels: list[Level]) -> DataFrame:
     """The corpus ``counts`` of each block's distinct n-grams, in hash order, by ``partition``."""
-    return (
-        blocks.drop("doc_ids")
-        .mapInArrow(partial(_explode, n, n_partitions), _NGRAMS)
-        .groupBy("partition")
-        .applyInArrow(_count_and_join, "partition bigint, block bigint, counts array<bigint>")
-        .where("block IS NOT NULL")
-        .withColumn("n", F.lit(n))
-    )
+    salted = blocks.drop("doc_ids").withColumn("salt", F.xxhash64("block"))
+    totals = total_counts(salted.mapInArrow(partial(_explode, n, levels[0]), LOTS), levels)
+    asked_for = totals.where("sender IS NOT NULL")
+    return asked_for.selectExpr("partition", "sender AS block", "counts", f"{n} AS n")
 
 
-def _explode(
-    n: int, n_partitions: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Partitions are ranges of hashes. Only rows that want their counts back name their block."""
+def _explode(n: int, level: Level, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's n-grams as lots. Only blocks that want their counts back name themselves."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        (role,) = block.select(["block", "scored", "counted"]).to_pylist()
+        (role,) = block.select(["block", "salt", "scored", "counted"]).to_pylist()
         keys, occurrences = np.unique(ngrams(*_words_of(block), n)[1], return_counts=True)
-        sizes = np.bincount((((keys >> 32) * n_partitions) >> 32).view(np.int64))
-        partitions = np.flatnonzero(sizes)
-        offsets = offsets_of(sizes[partitions])
-        asking = pa.scalar(role["block"] if role["scored"] else None, pa.int64())
-        yield pa.record_batch(
-            {
-                "partition": partitions,
-                "block": pa.repeat(asking, len(partitions)),
-                "ngrams": lists(keys.view(np.int64), offsets),
-                "occurrences": lists((occurrences * role["counted"]).astype(np.int32), offsets),
-            }
-        )
-
-
-def _count_and_join(exploded: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and join it to the n-grams it was summed from."""
-    coded = pa.array(flat(exploded["ngrams"])).dictionary_encode()
-    table_row = coded.indices.to_numpy()
-    count_table = np.bincount(table_row, flat(exploded["occurrences"])).astype(np.int64)
-    offsets = offsets_of(pc.list_value_length(exploded["ngrams"]).to_numpy())
-    counts = lists(count_table[table_row], offsets)
-    return exploded.select(["partition", "block"]).append_column("counts", counts)
+        counted = (occurrences * role["counted"]).astype(np.int32)
+        yield level.lots(keys, counted, role["block"] if role["scored"] else None, role["salt"])
 
 
 def _score_block(

@@ -50,6 +50,14 @@ def test_each_document_is_scored_by_all_the_others(spark):
     assert_scores(result, expected)
 
 
+def test_counts_summed_in_several_levels_give_the_same_scores(spark):
+    corpus = [(n, prose(1000 + n, 60, vocabulary=14)) for n in range(10)]
+    counts = ngram_counts([text for _, text in corpus], 2)
+    expected = [(n, *plain_score(text, counts, Counter(), 2)) for n, text in ROWS]
+    docs, known = documents(spark, ROWS), documents(spark, corpus)
+    assert_scores(score_documents(docs, known, 2, block_bytes=300, fan_in=4), expected)
+
+
 def test_documents_are_scored_by_another_corpus(spark):
     corpus = [(n, prose(1000 + n, 15, vocabulary=14)) for n in range(10)] + [(10, None)]
     counts = ngram_counts([text for _, text in corpus], 2)
