@@ -7,25 +7,30 @@ from skyledger.functions.numbers import tenths
 from skyledger.operators.kernels import middle_values
 from skyledger.operators.neighbourhoods import Neighbourhoods
 from skyledger.operators.ranking import in_sorted_bands
-from skyledger.sources.scratch import materialize_all
+from skyledger.sources.scratch import materialize, materialize_all
 
 CITIES_PER_GROUP = 256
-_DAYS_PER_CHUNK = 64
+COUNTS_PER_CHUNK = 2_000_000
+_MOST_DAYS_PER_CHUNK = 64
 
 
 def neighbour_medians(
-    readings: DataFrame, around: Neighbourhoods, cities_per_group: int = CITIES_PER_GROUP
+    readings: DataFrame,
+    around: Neighbourhoods,
+    cities_per_group: int = CITIES_PER_GROUP,
+    counts_per_chunk: int = COUNTS_PER_CHUNK,
 ) -> DataFrame:
     """Each known mean that has neighbouring ones, with ``n_neighbours`` and their median.
 
     Spark counts the values of each block and date, so a crowded district shrinks to one row per
     distinct temperature. Cities are dealt into small groups of nearby ones, and a group gets the
     counts in its range once, a chunk of days at a time. No row is ever made for a pair of cities.
+    The more crowded a group's range, the fewer days make a chunk, so that a chunk holds about
+    ``counts_per_chunk`` counts at most, or else a single day.
     """
     known = readings.where("temp_mean_c IS NOT NULL").select(
         "city_id",
         F.expr("unix_date(reading_date) AS day"),
-        F.expr(f"day DIV {_DAYS_PER_CHUNK} AS chunk"),
         tenths("temp_mean_c").alias("value"),
     )
     grouped = _in_groups(around.placed, cities_per_group)
@@ -34,11 +39,17 @@ def neighbour_medians(
         around.placed.join(around.members, "site").select("city_id", "block"),
         ranges.select("block", "group").distinct(),
     )
-    counts = known.join(membership, "city_id").groupBy("block", "chunk", "day", "value").count()
-    asking = known.join(grouped, "city_id").drop("site")
-    rows = asking.unionByName(counts.join(audiences, "block"), allowMissingColumns=True)
+    lengths = materialize(_chunk_lengths(membership, audiences, counts_per_chunk))
+
+    def in_chunks(dated: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+        addressed = dated.join(groups.join(lengths, "group"), key)
+        return addressed.withColumn("chunk", F.expr("day DIV n_days")).drop("n_days")
+
+    counts = known.join(membership, "city_id").groupBy("block", "day", "value").count()
+    asking = in_chunks(known, grouped.drop("site"), "city_id")
+    rows = asking.unionByName(in_chunks(counts, audiences, "block"), allowMissingColumns=True)
     return (
-        ranges.join(known.select("city_id", "chunk").distinct(), "city_id")
+        ranges.join(asking.select("city_id", "chunk").distinct(), "city_id")
         .select("group", "chunk", "city_id", "block")
         .toDF("seeing_group", "seeing_chunk", "seeing_city", "seen_block")
         .groupBy("seeing_group", "seeing_chunk")
@@ -55,6 +66,13 @@ def neighbour_medians(
     )
 
 
+def _chunk_lengths(membership: DataFrame, audiences: DataFrame, n_counts: int) -> DataFrame:
+    """The ``n_days`` in each ``group``'s chunks. A block has at most one count a day per city."""
+    n_days = f"greatest(least({n_counts} DIV sum(count), {_MOST_DAYS_PER_CHUNK}), 1) AS n_days"
+    sizes = membership.groupBy("block").count()
+    return audiences.join(sizes, "block").groupBy("group").agg(F.expr(n_days))
+
+
 def _in_groups(placed: DataFrame, size: int) -> DataFrame:
     """Each city with its ``site`` and its ``group`` of at most ``size`` cities next in Z-order."""
     nth = F.row_number().over(Window.partitionBy("band").orderBy("site", "city_id"))

@@ -63,11 +63,14 @@ def test_blocks_cover_each_neighbour_exactly_once(spark, crowded_dir):
     assert_matches_sql(around.city_pairs(), expected, crowded_dir)
 
 
-def test_medians_do_not_depend_on_how_cities_are_grouped(spark, awkward_dir):
+def test_medians_do_not_depend_on_how_cities_and_days_are_grouped(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     around = find_neighbourhoods(tables.cities, 50)
     in_twos = neighbour_medians(tables.readings, around, cities_per_group=2)
-    assert rows_of(in_twos) == rows_of(neighbour_medians(tables.readings, around))
+    few_days = neighbour_medians(tables.readings, around, cities_per_group=2, counts_per_chunk=9)
+    usual = rows_of(neighbour_medians(tables.readings, around))
+    assert rows_of(in_twos) == usual
+    assert rows_of(few_days) == usual
 
 
 def test_a_crowded_district_is_not_listed_pair_by_pair(spark):
