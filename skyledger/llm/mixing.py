@@ -4,9 +4,12 @@ A document of ``n`` tokens with the memberships ``p``, drawn at the rate ``r``,
 ``r n p`` tokens to the domains. Projected gradient descent fits one rate per document, between 0
 and a maximum, so that the sum of these is nearest to the targets in weighted least squares.
 
-The gradient for a document is its memberships times one short vector that all documents share. So
-the rates are never stored: a task derives them from the vectors of the steps so far, and each step
-is one pass that sums the token totals which several step lengths would give.
+The gradient for a document is its memberships times one short vector that all documents share, plus
+one number for its source. So the rates are never stored: a task derives them from the steps so far,
+and each step is one pass that sums the token totals which several step lengths would give.
+
+Domains and sources with a target are the rows of a table of goals. There can be as many sources as
+documents, so their numbers stay in that table and reach the documents by a join.
 """
 
 import math
@@ -16,17 +19,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import as_matrix
+from skyledger.llm.arrays import as_matrix, matrix_rows
 from skyledger.llm.domains import DomainClassifier
 from skyledger.llm.identity import doc_key
 from skyledger.sources.scratch import materialize
 
 MAX_STEPS = 40
 TOLERANCE = 1e-3
-MAX_SOURCES = 128
 ROWS_PER_TASK = 50_000
 
 _STEP_LENGTHS = 2.0 ** np.arange(0, 6, 0.5)
@@ -39,43 +41,76 @@ class Recipe:
 
     ``domains`` and ``sources`` give shares of the mixture's tokens. Domains are soft, by the
     classifier. Sources are hard, by the column ``source``, and those not named are left free.
+    They come as a mapping or as a table with one ``source, share`` row for each.
     ``volume`` is the mixture's size as a multiple of the corpus's. No document is drawn more than
     ``max_rate`` times on average, so at 1 none is repeated.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float] = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     volume: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min([*self.domains.values(), *self.sources.values(), self.volume, self.max_rate]) < 0:
+        if isinstance(self.sources, DataFrame):
+            least, total, sound = self.sources.selectExpr(
+                "coalesce(min(share), 0)",
+                "coalesce(sum(share), 0)",
+                "count(DISTINCT source) = count(*) AND count(share) = count(*)",
+            ).first()
+            if not sound:
+                raise ValueError("each source must be named once, with a share")
+        else:
+            least, total = min(self.sources.values(), default=0), sum(self.sources.values())
+        if min([*self.domains.values(), least, self.volume, self.max_rate]) < 0:
             raise ValueError("shares, volume and max_rate cannot be negative")
-        if not math.isclose(sum(self.domains.values()), 1) or sum(self.sources.values()) > 1 + 1e-9:
+        if not math.isclose(sum(self.domains.values()), 1) or total > 1 + 1e-9:
             raise ValueError("domain shares must add up to 1, and source shares to at most 1")
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The rates after some steps, as a function of a document's memberships."""
+    """The rates after some steps, from a document's posteriors and the steps of its source."""
 
+    n_domains: int
     start: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
+    def rates(self, posteriors: pa.Array, source_steps: pa.Array) -> np.ndarray:
+        memberships = as_matrix(posteriors, self.n_domains)
         rates = np.full(len(memberships), float(self.start))
-        for step in self.steps:
-            rates = np.clip(rates - memberships @ step, 0, self.max_rate)
+        for step, source_step in zip(self.steps, as_matrix(source_steps, len(self.steps)).T):
+            rates = np.clip(rates - memberships @ step - source_step, 0, self.max_rate)
         return rates
 
-    def totals_along(
-        self, gradient: np.ndarray, n_tokens: np.ndarray, memberships: np.ndarray
-    ) -> np.ndarray:
-        """The expected token totals after one more step, a row for each step length."""
-        moved = self.rates(memberships) - np.outer(_STEP_LENGTHS, memberships @ gradient)
-        return (np.clip(moved, 0, self.max_rate) * n_tokens) @ memberships
+    def tokens_along(self, gradient: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        """Each document's expected tokens after one more step, a column for each step length."""
+        slopes = as_matrix(batch["posteriors"], self.n_domains) @ gradient
+        moves = np.outer(slopes + batch["gradient"].to_numpy(), _STEP_LENGTHS)
+        moved = self.rates(batch["posteriors"], batch["steps"])[:, None] - moves
+        return np.clip(moved, 0, self.max_rate) * batch["n_tokens"].to_numpy()[:, None]
+
+    def with_sources(self, rows: DataFrame, goals: DataFrame) -> DataFrame:
+        """Add the ``steps`` and the ``gradient`` of each row's source, zeros for a free one."""
+        named = goals.where("source IS NOT NULL").select("source", "steps", "gradient")
+        steps = F.coalesce("steps", F.array_repeat(F.lit(0.0), len(self.steps)))
+        return rows.join(named, "source", "left").withColumn("steps", steps).fillna(0, "gradient")
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """How near a trial comes to the targets, by its loss and in tokens, and the way on from it.
+
+    ``gradient`` is that of the domains. Each source has its own in ``goals``.
+    """
+
+    trial: int
+    loss: float
+    miss: float
+    gradient: np.ndarray
+    goals: DataFrame
 
 
 def plan_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
@@ -100,100 +135,170 @@ def mix_documents(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe)
     return kept.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
-def tempered_sources(
-    docs: DataFrame, exponent: float = 0.5, max_sources: int = MAX_SOURCES
-) -> dict[str, float]:
-    """Shares for the largest sources in proportion to a power of their bytes, to damp the largest.
+def tempered_sources(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A ``share`` for every ``source`` in proportion to a power of its bytes, to damp the largest.
 
-    Together they keep the share they had. Other sources, the null one included, are not named.
+    Together they keep the share they had. The null source and those without text are not named.
     """
     sizes = materialize(docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0]
-    named = sizes.where("source IS NOT NULL AND size > 0").orderBy(F.desc("size"), "source")
-    largest = dict(named.take(max_sources))
-    powers = sum(size**exponent for size in largest.values())
-    return {
-        source: size**exponent / powers * sum(largest.values()) / total
-        for source, size in largest.items()
-    }
+    named, power = F.expr("source IS NOT NULL AND size > 0"), F.col("size") ** exponent
+    joint_share = F.try_divide(F.sum(F.when(named, F.col("size"))), F.sum("size"))
+    scale = sizes.agg(joint_share / F.sum(F.when(named, power))).first()[0]
+    return sizes.where(named).select("source", (power * (scale or 0.0)).alias("share"))
 
 
 def _key(docs: DataFrame, recipe: Recipe) -> Column:
-    """All that a row's rate depends on: its document, and its source's number from 1, else 0."""
-    number = F.lit(0)
-    if recipe.sources:
-        number = F.coalesce(F.array_position(F.lit(list(recipe.sources)), docs["source"]), number)
-    return F.struct(doc_key(docs), number.alias("source")).alias("key")
+    """All that a row's rate depends on: its document, and its source if any has a target."""
+    by_source = isinstance(recipe.sources, DataFrame) or recipe.sources
+    source = docs["source"] if by_source else F.lit(None)
+    return F.struct(doc_key(docs), source.cast("string").alias("source")).alias("key")
 
 
 def _plan(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
     if unknown := set(recipe.domains) - set(classifier.domains):
         raise ValueError(f"the classifier does not know the domains {sorted(unknown)}")
-    shares = [recipe.domains.get(domain, 0) for domain in classifier.domains]
-    shares = np.array([*shares, *recipe.sources.values()])
-    n_domains, n_sources = len(classifier.domains), len(recipe.sources)
-
-    def memberships(posteriors: pa.Array, source: pa.Array) -> np.ndarray:
-        in_source = source.to_numpy()[:, None] == np.arange(1, n_sources + 1)
-        return np.c_[as_matrix(posteriors, n_domains), in_source]
-
     classified = docs.select(_key(docs, recipe), classifier.memberships().alias("x"))
-    classified = materialize(classified.select("key", "x.*"))
-    n_tasks = max(math.ceil(classified.count() / ROWS_PER_TASK), 2)
-    narrow = classified.select("n_tokens", "posteriors", "key.source").coalesce(n_tasks)
-    descent = _descend(partial(_sum_over_documents, narrow, memberships), shares, recipe)
+    classified = materialize(classified.select("key", "key.source", "x.*"))
+    goals = _goals(docs.sparkSession, classifier, recipe)
+    descent, goals = _descend(classified.drop("key"), goals, len(classifier.domains), recipe)
 
     @F.arrow_udf("double")
-    def rate(posteriors: pa.Array, source: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(memberships(posteriors, source)))
+    def rate(posteriors: pa.Array, source_steps: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(posteriors, source_steps))
 
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "key.doc_key"), 11) / 2**53
-    return classified.withColumn(
-        "rate", rate("posteriors", "key.source") * F.signum("n_tokens")
-    ).withColumn("copies", F.floor(F.col("rate") + luck))
-
-
-def _descend(summed: Callable, shares: np.ndarray, recipe: Recipe) -> _Descent:
+    return (
+        descent.with_sources(classified, goals)
+        .withColumn("rate", rate("posteriors", "steps") * F.signum("n_tokens"))
+        .withColumn("copies", F.floor(F.col("rate") + luck))
+    )
+
+
+def _goals(spark: SparkSession, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
+    """The ``share`` of each ``domain``, by its number, and of each named ``source``."""
+    shares = [float(recipe.domains.get(domain, 0)) for domain in classifier.domains]
+    domains = spark.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(shares)).alias("domain", "share")
+    )
+    sources = recipe.sources
+    if not isinstance(sources, DataFrame):
+        pairs = [(source, float(share)) for source, share in sources.items()]
+        sources = spark.createDataFrame(pairs, "source string, share double")
+    sources = sources.selectExpr("string(source) AS source", "double(share) AS share")
+    return domains.unionByName(sources, allowMissingColumns=True)
+
+
+def _descend(
+    rows: DataFrame, goals: DataFrame, n_domains: int, recipe: Recipe
+) -> tuple[_Descent, DataFrame]:
     """Step from equal rates until the totals are near the targets or come no nearer.
 
     Errors are weighted by the inverse of the memberships' Gram matrix, and a document's step by its
-    tokens. A step of length 1 then always descends, and overlapping domains do not slow it.
+    tokens. A step of length 1 then always descends, and overlapping domains do not slow it. The
+    goals are returned with their ``steps``.
     """
-    width = len(shares)
-    moments = summed(lambda n, p: np.vstack([n @ p, (p.T * n) @ p]), (width + 1, width))
-    mass, gram = moments[0], moments[1:]
-    mixture_tokens = recipe.volume * mass[: width - len(recipe.sources)].sum()
-    targets = shares * mixture_tokens
-    weights = np.linalg.inv(gram + np.diag(_DAMPING * np.maximum(mass, targets) + 1))
-
-    def loss(errors: np.ndarray) -> float:
-        return errors @ weights @ errors
-
-    descent = _Descent(min(recipe.volume, recipe.max_rate), recipe.max_rate)
-    errors = descent.start * mass - targets
-    while len(descent.steps) < MAX_STEPS and np.abs(errors).max() > TOLERANCE * mixture_tokens:
-        gradient = weights @ errors
-        trials = summed(partial(descent.totals_along, gradient), (len(_STEP_LENGTHS), width))
-        length, nearer = min(zip(_STEP_LENGTHS, trials - targets), key=lambda trial: loss(trial[1]))
-        if loss(nearer) > (1 - TOLERANCE) * loss(errors):
+    n_tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), 2)
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        n_tokens = batch["n_tokens"].to_numpy()[:, None]
+        return np.c_[n_tokens, n_tokens * as_matrix(batch["posteriors"], n_domains)]
+
+    goals = _with_totals(goals, rows.coalesce(n_tasks), moments, n_domains, n_domains + 1)
+    mass = F.col("totals")[0]
+    mixture_tokens = recipe.volume * goals.where("domain IS NOT NULL").agg(F.sum(mass)).first()[0]
+    goals = goals.withColumn("target", F.col("share") * mixture_tokens)
+    goals, weights = _weighted(goals, mass, F.slice("totals", 2, n_domains), n_domains)
+
+    descent = _Descent(n_domains, min(recipe.volume, recipe.max_rate), recipe.max_rate)
+    goals = goals.withColumns(
+        {"totals": F.array(mass * descent.start), "steps": F.array().cast("array<double>")}
+    )
+    fit = _nearest(goals, weights)
+    while len(descent.steps) < MAX_STEPS and fit.miss > TOLERANCE * mixture_tokens:
+        joined = descent.with_sources(rows, fit.goals).coalesce(n_tasks)
+        tokens = partial(descent.tokens_along, fit.gradient)
+        trials = _with_totals(fit.goals, joined, tokens, n_domains, len(_STEP_LENGTHS))
+        nearer = _nearest(trials.withColumnRenamed("gradient", "direction"), weights)
+        if nearer.loss > (1 - TOLERANCE) * fit.loss:
             break
-        descent, errors = replace(descent, steps=(*descent.steps, length * gradient)), nearer
-    return descent
-
-
-def _sum_over_documents(
-    rows: DataFrame, memberships: Callable, term: Callable, shape: tuple[int, int]
-) -> np.ndarray:
-    """Add up ``term(n_tokens, memberships)`` over all rows: first in each task, then by cell."""
-
-    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for n_tokens, posteriors, source in (batch.columns for batch in batches):
-            total += term(n_tokens.to_numpy(), memberships(posteriors, source))
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    cells = rows.mapInArrow(subtotal, "cell bigint, value double").groupBy("cell").sum("value")
-    total = np.zeros(shape)
-    for cell, value in cells.collect():
-        total.flat[cell] = value
-    return total
+        length = float(_STEP_LENGTHS[nearer.trial])
+        descent = replace(descent, steps=(*descent.steps, length * fit.gradient))
+        steps = F.array_append("steps", F.col("direction") * length)
+        fit = replace(nearer, goals=nearer.goals.withColumn("steps", steps).drop("direction"))
+    return descent, fit.goals
+
+
+def _weighted(
+    goals: DataFrame, mass: Column, overlaps: Column, n_domains: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Invert the damped Gram matrix, given each goal's tokens in all and in each domain.
+
+    Sources do not overlap, so the inverse is ``diag(weight) + coupling @ weights @ coupling.T``.
+    Each goal gets its ``weight`` and its row of ``coupling``. ``weights``, the inverse of the Schur
+    complement, has only a row and a column for each domain.
+    """
+    is_domain = F.col("domain").isNotNull()
+    damping = _DAMPING * F.greatest(mass, "target") + 1
+    goals = goals.withColumn("weight", F.when(is_domain, 0.0).otherwise(1 / (mass + damping)))
+
+    def own(place: Column) -> Column:
+        return F.col("domain").eqNullSafe(place).cast("double")
+
+    coupling = F.transform(overlaps, lambda x, place: own(place) - x * F.col("weight"))
+    damped = F.transform(overlaps, lambda x, place: x + own(place) * damping)
+    goals = goals.withColumn("coupling", coupling)
+    return goals, np.linalg.inv(_coupled_sums(goals, damped, n_domains))
+
+
+def _nearest(goals: DataFrame, weights: np.ndarray) -> _Fit:
+    """The fit with the least loss among the trials that each goal's ``totals`` lists."""
+    errors = F.transform("totals", lambda total: total - F.col("target"))
+    # The sources' errors add up, or else many small sources would all count as met from the start.
+    miss = F.expr(
+        "greatest(max(abs(x)) FILTER (WHERE domain IS NOT NULL),"
+        " sum(abs(x)) FILTER (WHERE domain IS NULL))"
+    )
+    sums = _coupled_sums(goals, errors, len(weights), F.expr("sum(weight * x * x)"), miss)
+    coupled, squares, misses = sums[:, :-2], sums[:, -2], sums[:, -1]
+    gradients = coupled @ weights
+    losses = squares + (coupled * gradients).sum(axis=1)
+    best = int(losses.argmin())
+    shared = F.zip_with("coupling", F.lit(gradients[best].tolist()), lambda a, b: a * b)
+    gradient = F.aggregate(shared, F.col("weight") * errors[best], lambda a, b: a + b)
+    goals = goals.withColumn("gradient", gradient).drop("totals")
+    return _Fit(best, losses[best], misses[best], gradients[best], goals)
+
+
+def _coupled_sums(goals: DataFrame, values: Column, n_domains: int, *more: Column) -> np.ndarray:
+    """A row for each place ``x`` in ``values``: the sum of ``x * coupling``, then ``more``."""
+    sums = [F.expr(f"sum(x * coupling[{domain}])") for domain in range(n_domains)]
+    places = goals.select("*", F.posexplode(values).alias("place", "x")).groupBy("place")
+    return np.array(sorted(places.agg(*sums, *more).collect()))[:, 1:]
+
+
+def _with_totals(
+    goals: DataFrame, rows: DataFrame, term: Callable, n_domains: int, width: int
+) -> DataFrame:
+    """Give each goal ``totals``: the rows of ``term(batch)`` added up by their membership in it."""
+
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, sources = term(batch), batch["source"].dictionary_encode("encode")
+            names = sources.dictionary
+            sums = np.zeros((n_domains + len(names), width))
+            sums[:n_domains] = as_matrix(batch["posteriors"], n_domains).T @ values
+            np.add.at(sums, n_domains + sources.indices.to_numpy(), values)
+            places = np.arange(len(sums), dtype=np.int32)
+            yield pa.record_batch(
+                {
+                    "domain": pa.array(places, mask=places >= n_domains),
+                    "source": pa.concat_arrays([pa.nulls(n_domains, names.type), names]),
+                    "sums": matrix_rows(sums),
+                }
+            )
+
+    parts = rows.mapInArrow(subtotals, "domain int, source string, sums array<double>")
+    kept = [F.first(name, True).alias(name) for name in goals.drop("domain", "source").columns]
+    totals = F.array([F.expr(f"coalesce(sum(sums[{place}]), 0)") for place in range(width)])
+    by_goal = goals.unionByName(parts, allowMissingColumns=True).groupBy("domain", "source")
+    return materialize(by_goal.agg(*kept, totals.alias("totals")).where("share IS NOT NULL"))

@@ -67,7 +67,34 @@ def test_documents_are_repeated_as_planned_whatever_the_partitioning(spark, clas
 def test_the_largest_sources_are_damped_within_their_joint_share(spark):
     sizes = {"a": 64, "b": 16, "c": 10, None: 10}
     docs = documents(spark, [(0, "x" * size, source) for source, size in sizes.items()])
-    assert tempered_sources(docs, max_sources=2) == pytest.approx({"a": 1.6 / 3, "b": 0.8 / 3})
+    roots = {"a": 8, "b": 4, "c": 10**0.5}
+    expected = {source: 0.9 * root / sum(roots.values()) for source, root in roots.items()}
+    assert dict(tempered_sources(docs).collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("sizes", [[500] + [1] * 999, [1, 4] * 1500], ids=["one hot", "all small"])
+def test_every_one_of_many_sources_gets_its_tempered_rate(spark, sizes):
+    sizes = np.array(sizes)
+    sources = np.repeat(np.arange(len(sizes)), sizes)
+    docs = documents(spark, [(n, prose(0, 30), f"s{source}") for n, source in enumerate(sources)])
+    untrained = fit_domains(docs, labels_table(spark, []), DOMAINS)
+    recipe = Recipe(dict.fromkeys(DOMAINS, 0.25), tempered_sources(docs))
+    plan = plan_mixture(docs, untrained, recipe).orderBy("doc_id").collect()
+    expected = sizes**-0.5 * sizes.sum() / np.sqrt(sizes).sum()
+    assert np.array([row.rate for row in plan]) == pytest.approx(expected[sources], rel=0.02)
+
+
+@pytest.mark.parametrize(
+    "shares, fault",
+    [
+        ([("a", 0.7), ("b", 0.7)], "add up"),
+        ([("a", -0.1)], "negative"),
+        ([("a", 0.1), ("a", 0.1)], "named once"),
+    ],
+)
+def test_bad_tables_of_source_shares(spark, shares, fault):
+    with pytest.raises(ValueError, match=fault):
+        Recipe({"law": 1}, table(spark, shares, source=pa.string(), share=pa.float64()))
 
 
 def test_no_documents_and_bad_recipes(spark):
