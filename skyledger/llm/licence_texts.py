@@ -1,5 +1,7 @@
 """The wordings that a licence scan looks for unless it is given others, each with its label."""
 
+from skyledger.llm import licence_bodies as bodies
+
 # Phrases that count only word for word.
 PHRASES = {
     "cc by": "cc-by",
@@ -8,7 +10,7 @@ PHRASES = {
 }
 
 # Customary one-line notices and the opening words of the licences' standard headers.
-NOTICES = {
+SHORT_NOTICES = {
     "Licensed under the Apache License, Version 2.0": "apache-2.0",
     "You may not use this file except in compliance with the License. You may obtain a copy of"
     " the License at": "apache-2.0",
@@ -39,3 +41,26 @@ NOTICES = {
     "Creative Commons Attribution-NonCommercial": "cc-by-nc",
     "Creative Commons Attribution-ShareAlike": "cc-by-sa",
 }
+
+# Whole licences and headers, and the parts that also stand alone. The Unlicense and the LGPL and
+# AGPL headers share most words with MIT's terms and the GPL headers, and would else pass for them.
+FULL_TEXTS = {
+    bodies.APACHE_TERMS + bodies.APACHE_APPENDIX + bodies.APACHE_HEADER: "apache-2.0",
+    bodies.APACHE_TERMS: "apache-2.0",
+    bodies.APACHE_HEADER: "apache-2.0",
+    bodies.MIT_GRANT + bodies.MIT_TERMS: "mit",
+    bodies.MIT_TERMS: "mit",
+    bodies.BSD_TWO_CLAUSES + bodies.BSD_DISCLAIMER: "bsd",
+    bodies.BSD_TWO_CLAUSES + bodies.BSD_THIRD_CLAUSE + bodies.BSD_DISCLAIMER: "bsd",
+    bodies.ISC: "isc",
+    bodies.UNLICENSE: "unlicense",
+    bodies.MPL_HEADER: "mpl-2.0",
+    bodies.GPL_2_HEADER: "gpl-2.0",
+    bodies.GPL_3_HEADER: "gpl-3.0",
+    bodies.LGPL_2_HEADER: "lgpl",
+    bodies.LGPL_2_1_HEADER: "lgpl",
+    bodies.GPL_3_HEADER.replace("GNU", "GNU Lesser"): "lgpl",
+    bodies.GPL_3_HEADER.replace("GNU", "GNU Affero"): "agpl",
+}
+
+NOTICES = SHORT_NOTICES | FULL_TEXTS

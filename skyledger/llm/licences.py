@@ -61,7 +61,9 @@ def scan_licences(
 
     A phrase is reported wherever its words stand consecutively. A notice is reported where matches
     of at least ``min_match`` words, at most ``max_gap`` apart, cover ``min_coverage`` of it. Of
-    overlapping notices the best covered wins, then the longest, then the first by place and label.
+    overlapping notices the best covered wins, then the longest, then that with the longest wording,
+    then the first by place and label. Winners give way to a longer wording with the same label, so
+    the span of an edited licence does not end with its opening sentence.
     Null and empty texts have no words and no spans, and repeated rows each get their result.
     """
     scanner = _Scanner(phrases, notices, min_match, max_gap, min_coverage)
@@ -116,7 +118,7 @@ class _Scanner:
             if wording < self.n_phrases:
                 phrases[row] += self._whole(wording, matches)
             else:
-                notices[row] += self._chains(wording, matches)
+                notices[row] += [(s, self.lengths[wording]) for s in self._chains(wording, matches)]
         spans = pa.list_(pa.struct(_SPAN_FIELDS))
         return structs(
             n_words=words.counts,
@@ -176,11 +178,26 @@ class _Scanner:
                 yield Span(best[1], match.in_doc + match.length, self.labels[wording], coverage)
 
 
-def _best_apart(spans: list[Span]) -> list[Span]:
-    """The spans that no better one overlaps, in the document's order."""
-    kept, taken = [], set()
-    for span in sorted(spans, key=lambda s: (-s.coverage, s.first_word - s.end_word, s)):
-        if taken.isdisjoint(words := range(span.first_word, span.end_word)):
-            taken.update(words)
-            kept.append(span)
+def _best_apart(found: list[tuple[Span, int]]) -> list[Span]:
+    """The spans that no better one overlaps, in the document's order.
+
+    Each comes with the length of its wording. Those chosen are then replaced by the span of a
+    longer wording with their label, if it matches more words and overlaps none with another label.
+    """
+    sizes = dict(sorted(found))
+    covered = {span: round(span.coverage * size) for span, size in sizes.items()}
+    ranked = sorted(sizes, key=lambda s: (-s.coverage, s.first_word - s.end_word, -sizes[s], s))
+    taken: dict[int, Span] = {}
+    for span in ranked:
+        if taken.keys().isdisjoint(words := range(span.first_word, span.end_word)):
+            taken.update(dict.fromkeys(words, span))
+    kept = set(taken.values())
+    for span in sorted(ranked, key=lambda s: -covered[s]):
+        words = range(span.first_word, span.end_word)
+        rivals = kept.intersection(map(taken.get, words))
+        lesser = all(rival.label == span.label and sizes[rival] < sizes[span] for rival in rivals)
+        if rivals and lesser and covered[span] > sum(covered[rival] for rival in rivals):
+            kept -= rivals
+            kept.add(span)
+            taken.update(dict.fromkeys(words, span))
     return sorted(kept)

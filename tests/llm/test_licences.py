@@ -1,6 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyledger.llm import licence_bodies as bodies
 from skyledger.llm.licence_texts import PHRASES
 from skyledger.llm.licences import scan_licences, summarize_licences
 from skyledger.llm.queries import read_table
@@ -65,5 +66,41 @@ def test_notices_survive_edits_and_the_best_covered_wins(spark):
     ]
 
 
+def notices_in(spark, texts):
+    scanned = scan_licences(documents(spark, [*enumerate(texts)]))
+    return [row.notices for row in scanned.orderBy("doc_id").collect()]
+
+
+def test_licence_bodies_are_labelled_and_spanned_to_their_end(spark):
+    bsd = bodies.BSD_TWO_CLAUSES + bodies.BSD_THIRD_CLAUSE + bodies.BSD_DISCLAIMER
+    # The shortened and edited licences are made up for the test.
+    labels = {
+        bodies.APACHE_TERMS: "apache-2.0",
+        bodies.MIT_TERMS: "mit",
+        bodies.MIT_GRANT + bodies.MIT_TERMS.replace("AUTHORS", "MAKERS"): "mit",
+        bsd: "bsd",
+        bsd[bsd.index("1.") :]: "bsd",
+        bodies.ISC: "isc",
+        bodies.MPL_HEADER: "mpl-2.0",
+    }
+    found = [[span[:3] for span in spans] for spans in notices_in(spark, labels)]
+    assert found == [[(0, len(words_of(text)), label)] for text, label in labels.items()]
+
+
+def test_licences_that_share_most_words_are_told_apart(spark):
+    labels = {
+        bodies.APACHE_TERMS: "apache-2.0",
+        bodies.BSD_TWO_CLAUSES + bodies.BSD_DISCLAIMER: "bsd",
+        bodies.UNLICENSE: "unlicense",
+        bodies.GPL_2_HEADER: "gpl-2.0",
+        bodies.GPL_3_HEADER: "gpl-3.0",
+        bodies.LGPL_2_1_HEADER: "lgpl",
+        bodies.GPL_3_HEADER.replace("GNU", "GNU Lesser"): "lgpl",
+        bodies.GPL_3_HEADER.replace("GNU", "GNU Affero"): "agpl",
+    }
+    expected = [[(0, len(words_of(text)), label, 1.0)] for text, label in labels.items()]
+    assert notices_in(spark, labels) == expected
+
+
 def test_no_documents(spark):
     assert summarize_licences(scan_licences(documents(spark, []))).isEmpty()
