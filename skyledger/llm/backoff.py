@@ -68,7 +68,8 @@ def score_documents(
     if corpus is not None:
         texts = corpus.select(F.lit(None).alias("doc_id"), "text")
         blocks = blocks.union(_blocks(texts, block_bytes, scored=False, counted=True))
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize(blocks, rows_per_group=max(BLOCK_BYTES // block_bytes, 1))
     totals = blocks.selectExpr("count(*)", "sum(n_words)", "sum(n_words) FILTER (WHERE counted)")
     n_blocks, n_words, n_counted = (total or 0 for total in totals.first())
     n_partitions = max(
@@ -79,7 +80,7 @@ def score_documents(
 
     # Each order's shuffle files go once its counts are written, so only one is on disk at a time.
     with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        counts = [materialize(_counts(blocks, n, levels)) for n in range(order, 0, -1)]
+        counts = [levels[0].materialize(_counts(blocks, n, levels)) for n in range(order, 0, -1)]
 
     def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
         return _score_block(block, its_counts, order, backoff, n_counted, leave_own_out)

@@ -48,6 +48,10 @@ class Level(NamedTuple):
             }
         )
 
+    def materialize(self, totals: DataFrame) -> DataFrame:
+        """Store the totals of this level's lots, to be read about one sender's worth at a time."""
+        return materialize(totals, rows_per_group=self.n_ranges)
+
 
 def plan_levels(n_senders: int, n_partitions: int, fan_in: int = FAN_IN) -> list[Level]:
     """Levels of at least ``n_partitions``, each merging ``fan_in`` senders or lanes into a lane."""
@@ -78,7 +82,8 @@ def total_counts(lots: DataFrame, levels: list[Level]) -> DataFrame:
         _, table_row = _ascending_keys(own)
         return _with_counts(own, flat(totals.sort_by("partition")["counts"])[table_row])
 
-    totals = materialize(total_counts(partitions.applyInArrow(send_subtotals, _SUBTOTALS), above))
+    subtotals = partitions.applyInArrow(send_subtotals, _SUBTOTALS)
+    totals = above[0].materialize(total_counts(subtotals, above))
     return partitions.cogroup(totals.groupBy("sender")).applyInArrow(join_totals, _TOTALS)
 
 

@@ -47,16 +47,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_group: int | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     That cuts lineage and gives the optimizer their true size. In a join they are then broadcast
     only if small, and otherwise shuffled afresh, which lets adaptive execution split hot keys;
     it cannot when one side comes straight from an aggregate on the join key.
+
+    Parquet is buffered and decoded by the hundreds or thousands of rows, however large they are,
+    but never across row groups. For very large rows, ``rows_per_group`` thus bounds the memory.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    limits = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    rows.write.options(**limits).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

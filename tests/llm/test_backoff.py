@@ -1,9 +1,11 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm.backoff import score_documents
+from skyledger.session import setting
 from tests.llm.corpora import documents, odd_documents, prose, words_of
 
 ROWS = [
@@ -68,3 +70,16 @@ def test_documents_are_scored_by_another_corpus(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words_at_all(spark, rows):
     assert_scores(score_documents(documents(spark, rows)), [(n, 0, 0, 0.0) for n, _ in rows])
+
+
+def test_scratch_tables_are_read_about_one_block_at_a_time(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 100, vocabulary=50)) for n in range(60)]).coalesce(1)
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr("skyledger.sources.scratch._own_folder", lambda _: str(tmp_path))
+        assert score_documents(docs).count() == 60
+    footers = [pq.read_metadata(path) for path in tmp_path.glob("*/*.parquet")]
+    groups = [footer.row_group(i) for footer in footers for i in range(footer.num_row_groups)]
+    assert max(g.column(i).num_values for g in groups for i in range(g.num_columns)) <= 300
