@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import clamp
-from skyledger.operators.pairing import common_days, nearest_offers, pack_series
+from skyledger.operators.pairing import (
+    MONTH_NUMBER,
+    common_days,
+    n_common_days,
+    nearest_offers,
+    pack_calendars,
+    pack_series,
+    with_calendars,
+)
 from skyledger.operators.series import by_date
 from skyledger.schemas import READING_KEY, TEMPERATURE_CHANGE, TEMPERATURES
 from skyledger.sources.scratch import materialize, materialize_all
@@ -27,7 +35,7 @@ _SIDE_MONTHS = 4
 _MIN_SIDE_DAYS = 45
 _MIN_NEIGHBOURS = 2
 _SIDES = {"before": (-_SIDE_MONTHS, -1), "after": (1, _SIDE_MONTHS)}
-_MONTH = "year(reading_date) * 12 + month(reading_date) AS month"
+_MONTH = f"{MONTH_NUMBER} AS month"
 
 # Most of a shift must show between the weeks just before and just after its date.
 _JUMP_DAYS = 21
@@ -75,16 +83,34 @@ def _examine(
 ) -> tuple[DataFrame, DataFrame]:
     """The shifts, and the cities of which some month had enough witnesses."""
     series = pack_series(readings)
-
-    def steps_of(pairs: DataFrame, months: DataFrame) -> DataFrame:
-        return _steps(_differences(pairs, series)).join(months, ["city_id", "month"], "left_semi")
-
-    steps = nearest_offers(_inner_months(readings), cities, steps_of, n_neighbours, max_km)
-    judged = steps.groupBy("city_id", "month").count().where(f"count >= {_MIN_NEIGHBOURS}")
+    witnesses = _witnesses(readings, cities, n_neighbours, max_km)
+    pairs = witnesses.select("city_id", "neighbour_id").distinct()
+    # The witnesses compress so well that Spark would broadcast millions of them.
+    chosen = witnesses.hint("merge")
+    steps = _steps(_differences(pairs, series)).join(chosen, chosen.columns, "left_semi")
+    judged = witnesses.groupBy("city_id", "month").count().where(f"count >= {_MIN_NEIGHBOURS}")
     agreed = materialize(_agreed_steps(steps, min_shift_c))
     return _dated(_differences(agreed, series)), judged.select("city_id").distinct()
 
 
+def _witnesses(
+    readings: DataFrame, cities: DataFrame, n_neighbours: int, max_km: float
+) -> DataFrame:
+    """For each city and ``month``, the nearest cities against which a step can be measured."""
+    calendars = pack_calendars(readings)
+    can_judge = F.expr(f"{n_common_days('month')} > 0")
+    for first, last in _SIDES.values():
+        n_days = " + ".join(n_common_days(f"month + {i}") for i in range(first, last + 1))
+        can_judge &= F.expr(f"{n_days} >= {_MIN_SIDE_DAYS}")
+
+    def offers_of(pairs: DataFrame, months: DataFrame) -> DataFrame:
+        offers = with_calendars(pairs, calendars).join(months, "city_id").where(can_judge)
+        return offers.select(*pairs.columns, "month")
+
+    months = _inner_months(readings)
+    return materialize(nearest_offers(months, cities, offers_of, n_neighbours, max_km))
+
+
 def _inner_months(readings: DataFrame) -> DataFrame:
     """Each city's months that have enough of its own days on both sides to show a step."""
     months = readings.dropna(subset=["temp_mean_c"]).groupBy("city_id", F.expr(_MONTH)).count()
@@ -106,7 +132,7 @@ def _differences(pairs: DataFrame, series: DataFrame) -> DataFrame:
 
 def _steps(differences: DataFrame) -> DataFrame:
     """Each pair's ``step`` across each month that has enough common days on both sides."""
-    months = differences.groupBy("city_id", "neighbour_id", "distance_km", "month").agg(
+    months = differences.groupBy("city_id", "neighbour_id", "month").agg(
         F.expr("count(*) AS n"), F.avg("difference").alias("level")
     )
     pair = Window.partitionBy("city_id", "neighbour_id").orderBy("month")

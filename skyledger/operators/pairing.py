@@ -12,6 +12,9 @@ from skyledger.operators.ranking import with_position
 from skyledger.session import spread
 from skyledger.sources.scratch import materialize, materialize_all
 
+MONTH_NUMBER = "year(reading_date) * 12 + month(reading_date)"
+DAY_BIT = "shiftleft(1, day(reading_date) - 1)"
+
 _CHUNK_DAYS = 512
 _TILE_CITIES = 32
 _WIDENING = 4
@@ -29,6 +32,9 @@ def nearest_offers(
     A need is a ``city_id`` with, say, a day. ``offers_of(pairs, needs)`` returns a row for each
     need and pair ``city_id, neighbour_id, distance_km`` that can serve it. The search starts among
     a few nearest cities, and widens only for needs that are still short, until the range is spent.
+
+    The denser the cities lie, the more pairs are tried. So ``offers_of`` should go by calendars
+    alone, and series should be compared afterwards, for the chosen pairs.
     """
     key, n_first = needs.columns, _WIDENING * k
     nearest_first = Window.partitionBy(key).orderBy(F.expr(WHOLE_METRES), "neighbour_id")
@@ -53,6 +59,32 @@ def nearest_offers(
         pairs = neighbours_within(cities, searched)
 
 
+def pack_calendars(readings: DataFrame) -> DataFrame:
+    """Each city's ``calendar``: by running month number, a bit for each day that has a mean."""
+    return materialize(
+        readings.where("temp_mean_c IS NOT NULL AND reading_date IS NOT NULL")
+        .groupBy("city_id", F.expr(f"{MONTH_NUMBER} AS month"))
+        .agg(F.expr(f"bit_or({DAY_BIT}) AS days"))
+        .groupBy("city_id")
+        .agg(F.expr("map_from_entries(sort_array(collect_list(struct(month, days)))) AS calendar"))
+    )
+
+
+def with_calendars(pairs: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Give each pair the city's ``calendar`` and the neighbour's ``other_calendar``.
+
+    The pairs end up partitioned by city, so they meet its needs without another shuffle.
+    """
+    others = calendars.toDF("neighbour_id", "other_calendar")
+    return spread(pairs.join(others, "neighbour_id"), "city_id").join(calendars, "city_id")
+
+
+def n_common_days(month: str) -> str:
+    """SQL for how many days of a month are in both calendars of a pair."""
+    both = f"try_element_at(calendar, {month}) & try_element_at(other_calendar, {month})"
+    return f"nvl(bit_count({both}), 0)"
+
+
 def common_days(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """One row per pair ``city_id, neighbour_id`` and date on which both have a mean temperature.
 
