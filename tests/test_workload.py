@@ -47,3 +47,10 @@ def test_shifts_compare_series_only_with_the_chosen_neighbours(district, calls_o
     compared = calls_of(homogenization, "common_days")
     assert rows_of(homogenization.find_shifts(*district, n_neighbours=3)) == [(0, day(150), 3.0, 3)]
     assert max(pairs.count() for pairs, _ in compared) == 12 * 3
+
+
+def test_homogenizing_compares_series_only_with_the_chosen_neighbours(district, calls_of):
+    compared = calls_of(homogenization, "common_days")
+    statuses = homogenization.homogenize(*district, n_neighbours=3).groupBy("status").count()
+    assert rows_of(statuses) == [("adjusted", 149), ("unchanged", 12 * 299 - 149)]
+    assert max(pairs.count() for pairs, _ in compared) == 12 * 3
