@@ -48,14 +48,19 @@ def withdraw_runs(
         .where("action != 'kept' AND held = written")
         .where(F.col("held") != wanted)
     )
-    store.readings.upsert(due.where("action = 'restored'").select(*READING_KEY, "successor.*"))
-    store.readings.delete(due.where("action = 'removed'"))
+    restored = due.where("action = 'restored'").select(*READING_KEY, "successor.*")
+    store.readings.delete(due, replacements=restored)
     restate_moving_averages(store, days.where("action != 'kept'"))
 
-    stored = store.readings.read_beside(days).select(*READING_KEY, *MEASURES)
+    stored = _of_days(store.readings.read_beside(days), days).select(*READING_KEY, *MEASURES)
     return days.select(*READING_KEY, "action").join(stored, READING_KEY, "left")
 
 
+def _of_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings of some days. Unlike an outer join, this shuffles none if the days are few."""
+    return readings.join(days.select(READING_KEY), READING_KEY, "left_semi")
+
+
 def _successions(
     loaded: DataFrame,
     run_ids: DataFrame,
@@ -65,8 +70,10 @@ def _successions(
 ) -> DataFrame:
     """Each day of the runs with the measures ``written`` by the load and their ``successor``."""
     others = "FILTER (WHERE is_withdrawn IS NULL)"
+    touched = loaded.join(run_ids, "run_id", "left_semi").select(DELIVERED_KEY).distinct()
     days = (
-        loaded.join(run_ids.withColumn("is_withdrawn", F.lit(True)), "run_id", "left")
+        loaded.join(materialize(touched), DELIVERED_KEY, "left_semi")
+        .join(run_ids.withColumn("is_withdrawn", F.lit(True)), "run_id", "left")
         .groupBy(DELIVERED_KEY)
         .agg(
             F.expr("max(ingest_seq) FILTER (WHERE is_withdrawn) AS withdrawn_seq"),
@@ -76,20 +83,18 @@ def _successions(
         )
         .where("withdrawn_seq IS NOT NULL")
     )
-    originals = history.select(*READING_KEY, F.struct(*MEASURES, "loaded_at").alias("original"))
+    days = materialize(to_readings(days, cities))
+    original = F.struct(*MEASURES, "loaded_at").alias("original")
+    originals = _of_days(history, days).select(*READING_KEY, original)
     other = F.struct(*MEASURES, audit_timestamp(now).alias("loaded_at"))
     successor = F.when(F.isnull("other_seq"), F.col("original")).otherwise(other)
     written = [as_written(f"last_{name}", dtype) for name, dtype in MEASURE_TYPES.items()]
     action = F.when(F.expr("other_seq > withdrawn_seq"), "kept").when(successor.isNull(), "removed")
-    return (
-        to_readings(days, cities)
-        .join(originals, READING_KEY, "left")
-        .select(
-            *READING_KEY,
-            F.array(*written).alias("written"),
-            successor.alias("successor"),
-            action.otherwise("restored").alias("action"),
-        )
+    return days.join(originals, READING_KEY, "left").select(
+        *READING_KEY,
+        F.array(*written).alias("written"),
+        successor.alias("successor"),
+        action.otherwise("restored").alias("action"),
     )
 
 

@@ -115,11 +115,7 @@ class KeyedTable:
         key = list(self.key)
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(new, key, "left_anti")
-            others = [name for name in stored.columns if name not in new.columns]
-            if others:
-                new = new.join(stored.select(*key, *others), key, "left")
-            return kept.unionByName(new)
+            return stored.join(new, key, "left_anti").unionByName(self._completed(new, stored))
 
         self.merge(rows, replace)
 
@@ -133,14 +129,18 @@ class KeyedTable:
             ),
         )
 
-    def delete(self, rows: DataFrame) -> None:
-        """Remove the rows with these keys.
+    def delete(self, rows: DataFrame, replacements: DataFrame | None = None) -> None:
+        """Remove the rows with these keys; in the same write, upsert ``replacements`` for some.
 
         Spark replaces only partitions that get a row, so an emptied one gets a row of nulls, which
         readers skip.
         """
         keys = materialize(rows.select(*self.key))
-        left = self.read_beside(keys).join(keys, list(self.key), "left_anti")
+        stored = self.read_beside(keys)
+        left = stored.join(keys, list(self.key), "left_anti")
+        if replacements is not None:
+            replaced = stored.join(keys, list(self.key), "left_semi")
+            left = left.unionByName(self._completed(replacements, replaced))
         left, names = materialize(self._placed(left)), list(self.partitions)
         emptied = self._placed(keys).select(names).subtract(left.select(names).distinct())
         self._write(left.unionByName(emptied, allowMissingColumns=True))
@@ -173,6 +173,12 @@ class KeyedTable:
         """
         self._write(self._placed(rows))
 
+    def _completed(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """New rows with the stored values of the columns that they lack."""
+        key = list(self.key)
+        others = [name for name in stored.columns if name not in new.columns]
+        return new.join(stored.select(*key, *others), key, "left") if others else new
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The table's columns among those of the rows, followed by the partition columns."""
         columns = [name for name in self.schema.names if name in rows.columns]

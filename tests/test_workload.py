@@ -54,3 +54,15 @@ def test_homogenizing_compares_series_only_with_the_chosen_neighbours(district,
     statuses = homogenization.homogenize(*district, n_neighbours=3).groupBy("status").count()
     assert rows_of(statuses) == [("adjusted", 149), ("unchanged", 12 * 299 - 149)]
     assert max(pairs.count() for pairs, _ in compared) == 12 * 3
+
+
+def test_a_rollback_groups_only_its_own_days_and_rewrites_once(spark, store, calls_of):
+    good = [record(n, day(n)) for n in range(50)]
+    bad = [record(100, day(0), 30.0, run=2), record(101, day(60), run=2)]
+    records, run_ids = frame(spark, "raw_records", good + bad), spark.range(2, 3).toDF("run_id")
+    stages.run_upsert(store, records)
+    grouped, written = calls_of(type(records), "groupBy"), calls_of(KeyedTable, "_write")
+    days = rollback.withdraw_runs(store, run_ids, records, frame(spark, "readings", []))
+    assert rows_of(days, "action", "temp_mean_c") == [("removed", None), ("restored", 27.0)]
+    assert [rows.count() for rows, *_ in grouped if "is_withdrawn" in rows.columns] == [3]
+    assert [table.path for table, _ in written].count(store.readings.path) == 1
