@@ -148,11 +148,8 @@ def measure_coverage(readings: DataFrame, cities: DataFrame) -> DataFrame:
 
 def find_flatlines(readings: DataFrame, min_days: int = 5) -> DataFrame:
     """Stretches of consecutive days on which a city reported the very same three temperatures."""
-    return (
-        streaks(readings.dropna(subset=TEMPERATURES), TEMPERATURES)
-        .where(f"n_days >= {min_days}")
-        .select("city_id", "start_date", "end_date", "n_days", *TEMPERATURES)
-    )
+    stretches = streaks(readings.dropna(subset=TEMPERATURES), TEMPERATURES, min_days=min_days)
+    return stretches.select("city_id", "start_date", "end_date", "n_days", *TEMPERATURES)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,14 +53,26 @@ def follows_day_before(series: WindowSpec) -> Column:
     return F.datediff("reading_date", F.lag("reading_date").over(series)) == 1
 
 
-def streaks(days: DataFrame, alike: Sequence[str], *aggregates: Column) -> DataFrame:
+def streaks(
+    days: DataFrame, alike: Sequence[str], *aggregates: Column, min_days: int = 1
+) -> DataFrame:
     """One row per longest stretch of a city's consecutive dates that agree on ``alike``.
 
     Along a stretch, date and row number rise together, so their difference identifies it.
+    Stretches of fewer than ``min_days`` are left out. Lone days then go before the grouping, which
+    would otherwise hold a group for each of them in memory.
     """
     ordered = Window.partitionBy("city_id").orderBy(*alike, "reading_date")
+    day = F.unix_date("reading_date")
+    marks = {"streak": day - F.row_number().over(ordered), "may_count": F.lit(min_days <= 1)}
+    for step in (-1, 1) if min_days > 1 else ():
+        is_linked = F.lead(day, step).over(ordered) == day + step
+        for name in alike:
+            is_linked &= F.lead(name, step).over(ordered).eqNullSafe(F.col(name))
+        marks["may_count"] |= is_linked
     return (
-        days.withColumn("streak", F.unix_date("reading_date") - F.row_number().over(ordered))
+        days.withColumns(marks)
+        .where("may_count")
         .groupBy("city_id", *alike, "streak")
         .agg(
             F.min("reading_date").alias("start_date"),
@@ -68,6 +80,7 @@ def streaks(days: DataFrame, alike: Sequence[str], *aggregates: Column) -> DataF
             F.expr("int(count(*)) AS n_days"),
             *aggregates,
         )
+        .where(f"n_days >= {min_days}")
         .drop("streak")
     )
 

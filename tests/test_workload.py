@@ -66,3 +66,12 @@ def test_a_rollback_groups_only_its_own_days_and_rewrites_once(spark, store, cal
     assert rows_of(days, "action", "temp_mean_c") == [("removed", None), ("restored", 27.0)]
     assert [rows.count() for rows, *_ in grouped if "is_withdrawn" in rows.columns] == [3]
     assert [table.path for table, _ in written].count(store.readings.path) == 1
+
+
+def test_days_unlike_their_neighbours_are_not_grouped_for_flatlines(spark, calls_of):
+    means = [*range(40), *[50] * 5, *range(40)]
+    readings = frame(spark, "readings", [reading(1, day(n), mean) for n, mean in enumerate(means)])
+    grouped = calls_of(type(readings), "groupBy")
+    found = rows_of(completeness.find_flatlines(readings), "start_date", "n_days", *TEMPERATURES)
+    assert found == [(day(40), 5, 32.0, 23.0, 50.0)]
+    assert [rows.count() for rows, *_ in grouped] == [5]
