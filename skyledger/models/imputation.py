@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from skyledger.analytics.completeness import fill_series
 from skyledger.functions.numbers import tenths
 from skyledger.models.least_squares import fit_linear, weighted_sum
-from skyledger.operators.pairing import common_days, nearest_offers, pack_series
+from skyledger.operators.pairing import (
+    DAY_BIT,
+    MONTH_NUMBER,
+    common_days,
+    n_common_days,
+    nearest_offers,
+    pack_calendars,
+    pack_series,
+    with_calendars,
+)
 from skyledger.schemas import READING_KEY
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
@@ -50,16 +59,15 @@ def estimate_from_neighbours(
     holes = fill_series(readings, max_hole_days=0).where("source = 'missing'").select(READING_KEY)
     holes = materialize(holes)
 
-    def offers_of(pairs: DataFrame, days: DataFrame) -> DataFrame:
-        offsets = (
-            common_days(pairs, series)
-            .groupBy(pairs.columns)
-            .agg(F.expr("count(*) AS n_days"), F.expr("avg(own - other) / 10 AS offset_c"))
-            .where(f"n_days >= {min_common_days}")
-        )
-        return days.join(offsets, "city_id").join(means, ["neighbour_id", "reading_date"])
-
-    offers = nearest_offers(holes, cities, offers_of, n_neighbours, max_km)
+    donors = _donors(holes, readings, cities, n_neighbours, max_km, max(min_common_days, 1))
+    offsets = (
+        common_days(donors.select("city_id", "neighbour_id").distinct(), series)
+        .groupBy("city_id", "neighbour_id")
+        .agg(F.expr("avg(own - other) / 10 AS offset_c"))
+    )
+    offers = donors.join(offsets, ["city_id", "neighbour_id"]).join(
+        means, ["neighbour_id", "reading_date"]
+    )
     return (
         holes.join(offers, READING_KEY, "left")
         .groupBy(READING_KEY)
@@ -71,6 +79,30 @@ def estimate_from_neighbours(
     )
 
 
+def _donors(
+    holes: DataFrame,
+    readings: DataFrame,
+    cities: DataFrame,
+    n_neighbours: int,
+    max_km: float,
+    min_common_days: int,
+) -> DataFrame:
+    """For each hole, the nearest cities that have the day and enough days in common."""
+    calendars = pack_calendars(readings)
+    n_own = "aggregate(map_values(calendar), 0, (n, days) -> n + bit_count(days))"
+    n_common = f"aggregate(map_keys(calendar), 0, (n, month) -> n + {n_common_days('month')})"
+    has_day = f"(try_element_at(other_calendar, {MONTH_NUMBER}) & {DAY_BIT}) != 0"
+
+    def offers_of(pairs: DataFrame, days: DataFrame) -> DataFrame:
+        comparable = with_calendars(pairs, calendars).where(f"{n_common} >= {min_common_days}")
+        offers = comparable.join(days, "city_id").where(has_day)
+        return offers.select(*pairs.columns, "reading_date")
+
+    # A city with too few days of its own would search its whole range in vain.
+    fillable = holes.join(calendars.where(f"{n_own} >= {min_common_days}"), "city_id", "left_semi")
+    return materialize(nearest_offers(fillable, cities, offers_of, n_neighbours, max_km))
+
+
 def impute_mean_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated mean for each stored reading that has only its maximum and minimum."""
     return estimate_missing_means(Tables(spark, data_dir).readings)

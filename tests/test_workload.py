@@ -75,3 +75,10 @@ def test_days_unlike_their_neighbours_are_not_grouped_for_flatlines(spark, calls
     found = rows_of(completeness.find_flatlines(readings), "start_date", "n_days", *TEMPERATURES)
     assert found == [(day(40), 5, 32.0, 23.0, 50.0)]
     assert [rows.count() for rows, *_ in grouped] == [5]
+
+
+def test_filling_compares_series_only_with_the_chosen_neighbours(district, calls_of):
+    compared = calls_of(imputation, "common_days")
+    filled = imputation.estimate_from_neighbours(*district, n_neighbours=2)
+    assert rows_of(filled)[2:] == [(n, day(10 + n), 2, 20 + n % 5, "filled") for n in range(2, 12)]
+    assert max(pairs.count() for pairs, _ in compared) == 12 * 2
