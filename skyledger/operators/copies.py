@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import materialize
+
 
 def drop_copies(rows: DataFrame, seq: str = "ingest_seq") -> DataFrame:
     """One of the equal rows of each sequence number.
@@ -19,6 +21,32 @@ def drop_copies(rows: DataFrame, seq: str = "ingest_seq") -> DataFrame:
     return rows.dropDuplicates([seq, *[name for name, dtype in rows.dtypes if dtype == "string"]])
 
 
+def drop_feed_copies(rows: DataFrame, seq: str = "ingest_seq") -> DataFrame:
+    """The same as ``drop_copies`` for a whole stored feed, which is cheaper to read than to group.
+
+    A pass over the sequence numbers alone finds those that may come again. Only their rows are
+    grouped; all others are already distinct.
+    """
+    bit = f"shiftleft(1L, int({seq} & 63))"
+    words = rows.groupBy(F.expr(f"shiftright({seq}, 6) AS suspect_word")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"bit_or({bit}) AS seen"),
+        F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS even"),
+    )
+    # Unless one more row for each number with an even count explains a word, all of it is suspect.
+    suspects = materialize(
+        words.where("n_rows > nvl(bit_count(seen), 0)").selectExpr(
+            "suspect_word",
+            "if(n_rows = bit_count(seen) + bit_count(even), even, seen) AS suspect_bits",
+        )
+    )
+    is_suspect = F.expr(
+        f"shiftright({seq}, 6) <=> suspect_word AND NOT (suspect_bits & {bit}) <=> 0"
+    )
+    copied = drop_copies(rows.join(suspects, is_suspect, "left_semi"), seq)
+    return rows.join(suspects, is_suspect, "left_anti").unionByName(copied)
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.views import city_summary, publish_views
 from skyledger.functions.dates import FIXED_CLOCK
 from skyledger.operators.constraints import require_feed
-from skyledger.operators.copies import drop_copies
+from skyledger.operators.copies import drop_feed_copies
 from skyledger.operators.loading import RECORD_ORDER, judge_runs, loadable_records, winning_readings
 from skyledger.operators.responses import decode_responses, unnest_daily, unsound_reason
 from skyledger.operators.validation import validate
@@ -86,9 +86,8 @@ def run_extract(responses: DataFrame, output: str, text_dates: bool = True) -> E
 def run_clean(records: DataFrame, output: str) -> Cleaning:
     """Send each distinct record to ``side=valid`` or ``side=rejected`` in a folder."""
     require_feed(records, "raw_records")
-    checked = validate(drop_copies(records))
-    sided = checked.withColumn("side", F.expr("if(is_valid, 'valid', 'rejected')"))
-    written = append_new(sided, output, ["ingest_seq"], "side").drop("side")
+    sides = {"side=valid": "is_valid", "side=rejected": "NOT is_valid"}
+    written = append_new(validate(drop_feed_copies(records)), output, ["ingest_seq"], sides)
     counts = written.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
     logger.info("%d valid and %d rejected records", *counts)
     return Cleaning(written, *counts)

@@ -1,5 +1,6 @@
 """Read a folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,13 +30,20 @@ def read_declared(spark: SparkSession, path: str | list[str], schema: StructType
     return rows.selectExpr(*schema.names)
 
 
-def append_new(rows: DataFrame, path: str, key: list[str], *partitions: str) -> DataFrame:
-    """Add the rows whose key a Parquet folder lacks, and return all that it holds afterwards."""
+def append_new(
+    rows: DataFrame, path: str, key: list[str], partitions: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the rows whose key a Parquet folder lacks, and return all that it holds afterwards.
+
+    ``partitions`` gives a few subfolders ``name=value``, each with the SQL condition for its rows.
+    They are written in turn, which spares sorting all rows by folder.
+    """
     reader, new = rows.sparkSession.read.schema(rows.schema), rows
     if files.names_in(rows.sparkSession, path):
         new = rows.join(reader.parquet(path), key, "left_anti").select(rows.columns)
-    new.write.parquet(path, mode="append", partitionBy=list(partitions))
-    return reader.parquet(path)
+    for folder, condition in (partitions or {"": "true"}).items():
+        new.where(condition).write.parquet(f"{path}/{folder}", mode="append")
+    return reader.parquet(path).select(rows.columns)
 
 
 def read_city_list(spark: SparkSession, path: str) -> DataFrame:

@@ -82,3 +82,21 @@ def test_filling_compares_series_only_with_the_chosen_neighbours(district, calls
     filled = imputation.estimate_from_neighbours(*district, n_neighbours=2)
     assert rows_of(filled)[2:] == [(n, day(10 + n), 2, 20 + n % 5, "filled") for n in range(2, 12)]
     assert max(pairs.count() for pairs, _ in compared) == 12 * 2
+
+
+def test_cleaning_groups_only_the_records_that_come_again(spark, tmp_path, calls_of):
+    records = [record(n, day(n), rain=-1.0 if n < 10 else 0.0) for n in range(200)]
+    feed = frame(spark, "raw_records", records + records[::50])
+    grouped = calls_of(type(feed), "dropDuplicates")
+    for _ in range(2):
+        cleaning = stages.run_clean(feed, str(tmp_path / "clean"))
+        assert (cleaning.n_valid, cleaning.n_rejected) == (190, 10)
+    assert [rows.count() for rows, _ in grouped] == [8, 8]
+
+
+def test_feed_copies_are_dropped_however_many_there_are(spark):
+    numbers = [None, -(2**63), 2**63 - 1, *range(-200, 200)]
+    times = {None: 2, -(2**63): 2, -65: 3, -1: 2, 0: 4, 63: 2, 64: 2, 65: 3, 191: 1001}
+    rows = [(n, str(n)) for n in numbers for _ in range(times.get(n, 1))]
+    feed = spark.createDataFrame(rows, "ingest_seq bigint, text string")
+    assert rows_of(copies.drop_feed_copies(feed)) == rows_of(feed.distinct())
