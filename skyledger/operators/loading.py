@@ -63,7 +63,11 @@ def readings_to_load(records: DataFrame, cities: DataFrame, values: Sequence[str
         .selectExpr("run_id", "'failed' AS status")
     )
     loadable = loadable_records(records, materialize(refused.distinct()))
-    return winning_readings(loadable, cities, values=values)
+    # A day's deliveries lie far apart in the feed, so a scanning task would hold a group for nearly
+    # every record. Rebalancing brings them together in tasks of bounded size, and splits a hot day.
+    needed = dict.fromkeys([*DELIVERED_KEY, *RECORD_ORDER, *values])
+    by_day = loadable.select(*needed).hint("rebalance", *DELIVERED_KEY)
+    return winning_readings(by_day, cities, values=values)
 
 
 def well_formed_records(records: DataFrame) -> DataFrame:

@@ -100,3 +100,10 @@ def test_feed_copies_are_dropped_however_many_there_are(spark):
     rows = [(n, str(n)) for n in numbers for _ in range(times.get(n, 1))]
     feed = spark.createDataFrame(rows, "ingest_seq bigint, text string")
     assert rows_of(copies.drop_feed_copies(feed)) == rows_of(feed.distinct())
+
+
+def test_a_preview_gathers_each_day_before_it_picks_the_last_delivery(spark, awkward_dir, capsys):
+    revisions.upsert_change_feed(spark, awkward_dir).explain()
+    steps = capsys.readouterr().out.splitlines()
+    (picking,) = [n for n, step in enumerate(steps) if "partial_max_by" in step]
+    assert "REBALANCE_PARTITIONS_BY_COL" in steps[picking + 1]
