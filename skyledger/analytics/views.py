@@ -65,14 +65,15 @@ VIEWS = {
         ORDER BY city_name""",
 }
 
+# Spark drops a view's ORDER BY below max, but not below max_by, whose ties depend on the order.
 _CITY_SUMMARY = """
     WITH latest_average AS (
         SELECT city_name, max(reading_date) AS latest_date,
-               max_by(temp_7day_avg_c, reading_date) AS temp_7day_avg_c
+               max(struct(reading_date, temp_7day_avg_c)).temp_7day_avg_c AS temp_7day_avg_c
         FROM v_moving_avg_temp
         GROUP BY city_name
     ), latest_change AS (
-        SELECT city_name, max_by(temp_change_c, reading_date) AS temp_change_c
+        SELECT city_name, max(struct(reading_date, temp_change_c)).temp_change_c AS temp_change_c
         FROM v_day_over_day_change
         GROUP BY city_name
     )

@@ -107,3 +107,11 @@ def test_a_preview_gathers_each_day_before_it_picks_the_last_delivery(spark, awk
     steps = capsys.readouterr().out.splitlines()
     (picking,) = [n for n, step in enumerate(steps) if "partial_max_by" in step]
     assert "REBALANCE_PARTITIONS_BY_COL" in steps[picking + 1]
+
+
+def test_the_city_summary_does_not_put_all_readings_in_order(spark, awkward_dir, capsys):
+    session = spark.newSession()
+    views.open_views(session, awkward_dir)
+    views.city_summary(session).explain()
+    ranged = [step for step in capsys.readouterr().out.splitlines() if "rangepartitioning" in step]
+    assert ranged and not any("reading_date" in step for step in ranged)
