@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date
 from skyledger.functions.rules import is_complete, is_valid
-from skyledger.operators.copies import drop_copies
+from skyledger.operators.copies import drop_feed_copies
 from skyledger.schemas import READING_KEY
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Tables
@@ -58,7 +58,8 @@ def score_records(
     ``n_history`` how many readings of that city and month the normal rests on.
     """
     dated = (
-        records.where(is_valid() & F.isnotnull(real_date(F.col("reading_date"))))
+        drop_feed_copies(records)
+        .where(is_valid() & F.isnotnull(real_date(F.col("reading_date"))))
         .withColumn("reading_date", F.expr("try_cast(reading_date AS date)"))
         .withColumn("month", F.month("reading_date"))
     )
@@ -68,7 +69,7 @@ def score_records(
         for name, value in ASPECTS.items()
     ]
     oddest = " ".join(f"WHEN {name} THEN '{name}'" for name in ASPECTS)
-    return drop_copies(
+    return (
         dated.join(materialize(_for_every_season(normals, cities)), ["city_name", "month"])
         .selectExpr("ingest_seq", *READING_KEY, "n_history", *deviations)
         .selectExpr(
@@ -78,7 +79,8 @@ def score_records(
             f"greatest({', '.join(ASPECTS)}) AS score",
             f"CASE score {oddest} END AS oddest_aspect",
         )
-    ).withColumn("is_outlier", F.col("score") > limit)
+        .withColumn("is_outlier", F.col("score") > limit)
+    )
 
 
 def _for_every_season(normals: DataFrame, cities: DataFrame) -> DataFrame:

@@ -115,3 +115,13 @@ def test_the_city_summary_does_not_put_all_readings_in_order(spark, awkward_dir,
     views.city_summary(session).explain()
     ranged = [step for step in capsys.readouterr().out.splitlines() if "rangepartitioning" in step]
     assert ranged and not any("reading_date" in step for step in ranged)
+
+
+def test_scoring_groups_only_the_records_that_come_again(spark, district, calls_of):
+    readings, cities = district
+    records = [record(n, day(n), name="City 1") for n in range(200)]
+    feed = frame(spark, "raw_records", records + records[::50])
+    grouped = calls_of(type(feed), "dropDuplicates")
+    scores = outlier_scores.score_records(feed, cities, outlier_scores.learn_normals(readings))
+    assert rows_of(scores.where(F.isnotnull("score")), "ingest_seq") == [(n,) for n in range(200)]
+    assert [rows.count() for rows, _ in grouped] == [8]
