@@ -47,8 +47,8 @@ def preview_load(records: DataFrame, cities: DataFrame, readings: DataFrame) ->
 def list_versions(records: DataFrame, cities: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every version of each city's day: a stretch of deliveries with the same rounded measures.
 
-    A day may be delivered any number of times, so its deliveries are worked on in blocks of
-    ``block_size`` sequence numbers instead of in one task.
+    A day may be delivered any number of times, so more than ``block_size`` deliveries are worked
+    on in blocks of that many sequence numbers instead of in one task.
     """
     return versions_by_blocks(typed_deliveries(records, cities), READING_KEY, MEASURES, block_size)
 

@@ -41,6 +41,23 @@ def versions_by_blocks(
 ) -> DataFrame:
     """The same result for keys with any number of deliveries.
 
+    Only a key with more than ``block_size`` deliveries is cut into blocks. For the others, blocks
+    would hold ever fewer deliveries as the feed grows, and cost more to join up than they save.
+    """
+    key = list(key)
+    deliveries = materialize(deliveries.dropna(subset=key))
+    crowded = materialize(deliveries.groupBy(key).count().where(f"count > {block_size}"))
+    if crowded.isEmpty():
+        return versions(deliveries, key, values)
+    few, many = (deliveries.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+    return versions(few, key, values).unionByName(_across_blocks(many, key, values, block_size))
+
+
+def _across_blocks(
+    deliveries: DataFrame, key: Sequence[str], values: Sequence[str], block_size: int
+) -> DataFrame:
+    """The versions of keys whose deliveries are too many for one task.
+
     Each block of sequence numbers finds its own versions. Only a one-row summary per block is
     compared across blocks, to join up the versions that span them and to renumber the rest.
     """

@@ -125,3 +125,13 @@ def test_scoring_groups_only_the_records_that_come_again(spark, district, calls_
     scores = outlier_scores.score_records(feed, cities, outlier_scores.learn_normals(readings))
     assert rows_of(scores.where(F.isnotnull("score")), "ingest_seq") == [(n,) for n in range(200)]
     assert [rows.count() for rows, _ in grouped] == [8]
+
+
+def test_only_keys_with_many_deliveries_are_cut_into_blocks(spark, calls_of):
+    deliveries = spark.range(300).selectExpr(
+        "id AS seq", "if(id % 3 = 0, -1, id % 50) AS key", "id DIV 70 % 2 AS value"
+    )
+    joined_up = calls_of(versions, "_seams")
+    found = versions.versions_by_blocks(deliveries, ["key"], ["value"], block_size=10)
+    assert rows_of(found) == rows_of(versions.versions(deliveries, ["key"], ["value"]))
+    assert [rows_of(pieces.select("key").distinct()) for pieces, *_ in joined_up] == [[(-1,)]]
