@@ -135,3 +135,11 @@ def test_only_keys_with_many_deliveries_are_cut_into_blocks(spark, calls_of):
     found = versions.versions_by_blocks(deliveries, ["key"], ["value"], block_size=10)
     assert rows_of(found) == rows_of(versions.versions(deliveries, ["key"], ["value"]))
     assert [rows_of(pieces.select("key").distinct()) for pieces, *_ in joined_up] == [[(-1,)]]
+
+
+def test_a_staged_load_does_not_group_records_that_are_distinct(spark, tmp_path, calls_of):
+    responses = [builders.response(1, builders.body({day(n): 27.0 for n in range(70)}))] * 2
+    folder = builders.write_tables(tmp_path, cities=[city(1, "Alder")], api_payloads=responses)
+    grouped = calls_of(type(spark.range(0)), "dropDuplicates")
+    assert rows_of(stages.staged_load(spark, folder), "pos") == [(n,) for n in range(70)]
+    assert [rows.count() for rows, _ in grouped if "ingest_seq" in rows.columns] == [0]
