@@ -17,6 +17,7 @@ from skyledger.operators.pairing import (
     pack_calendars,
     pack_series,
     with_calendars,
+    with_tiles,
 )
 from skyledger.operators.series import by_date
 from skyledger.schemas import READING_KEY, TEMPERATURE_CHANGE, TEMPERATURES
@@ -41,6 +42,9 @@ _MONTH = f"{MONTH_NUMBER} AS month"
 _JUMP_DAYS = 21
 _MIN_JUMP_SHARE = 0.75
 
+# With its tile in every key, a city is judged in the task that lined up its series.
+_CITY = ["tile", "city_id"]
+
 
 def find_shifts(
     readings: DataFrame,
@@ -84,10 +88,8 @@ def _examine(
     """The shifts, and the cities of which some month had enough witnesses."""
     series = pack_series(readings)
     witnesses = _witnesses(readings, cities, n_neighbours, max_km)
-    pairs = witnesses.select("city_id", "neighbour_id").distinct()
-    # The witnesses compress so well that Spark would broadcast millions of them.
-    chosen = witnesses.hint("merge")
-    steps = _steps(_differences(pairs, series)).join(chosen, chosen.columns, "left_semi")
+    pairs = witnesses.groupBy("city_id", "neighbour_id").agg(F.expr("collect_list(month) months"))
+    steps = _steps(_differences(with_tiles(pairs, cities), series))
     judged = witnesses.groupBy("city_id", "month").count().where(f"count >= {_MIN_NEIGHBOURS}")
     agreed = materialize(_agreed_steps(steps, min_shift_c))
     return _dated(_differences(agreed, series)), judged.select("city_id").distinct()
@@ -131,11 +133,12 @@ def _differences(pairs: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def _steps(differences: DataFrame) -> DataFrame:
-    """Each pair's ``step`` across each month that has enough common days on both sides."""
-    months = differences.groupBy("city_id", "neighbour_id", "month").agg(
+    """Each pair's ``step`` across those of its ``months`` with enough common days on both sides."""
+    is_chosen = F.expr("array_contains(months, month) AS is_chosen")
+    months = differences.groupBy(*_CITY, "neighbour_id", "month", is_chosen).agg(
         F.expr("count(*) AS n"), F.avg("difference").alias("level")
     )
-    pair = Window.partitionBy("city_id", "neighbour_id").orderBy("month")
+    pair = Window.partitionBy(*_CITY, "neighbour_id").orderBy("month")
     levels = {}
     for name, frame in _SIDES.items():
         side = pair.rangeBetween(*frame)
@@ -143,27 +146,26 @@ def _steps(differences: DataFrame) -> DataFrame:
     return (
         months.withColumns(levels)
         .selectExpr("*", "after - before AS step", "(before + after) / 2 AS midway")
-        .where("step IS NOT NULL")
-        .drop("n", "level", *levels)
+        .where("is_chosen AND step IS NOT NULL")
+        .drop("is_chosen", "n", "level", *levels)
     )
 
 
 def _agreed_steps(steps: DataFrame, min_shift_c: float) -> DataFrame:
     """The months in which a city steps against its neighbours, with a row for each of those."""
     # More than half of the neighbours must see the step, so one that shifts cannot frame a city.
-    panel = Window.partitionBy("city_id", "month")
+    panel = Window.partitionBy(*_CITY, "month")
     sees_it = F.expr(f"step * signum(shift_c) >= {min_shift_c}")
-    timeline = Window.partitionBy("city_id").orderBy("month")
+    timeline = Window.partitionBy(*_CITY).orderBy("month")
     largest = F.max_by("month", F.expr("struct(abs(shift_c), month)"))
     return (
-        steps.repartition("city_id")
-        .withColumn("shift_c", F.median("step").over(panel))
+        steps.withColumn("shift_c", F.median("step").over(panel))
         .withColumn("n_neighbours", F.count("step").over(panel))
         .withColumn("votes", F.count_if(sees_it).over(panel))
         .where(f"votes >= {_MIN_NEIGHBOURS} AND 2 * votes > n_neighbours")
         .withColumn("peak", largest.over(timeline.rangeBetween(-_SIDE_MONTHS, _SIDE_MONTHS)))
         .where("month = peak")
-        .select("city_id", "neighbour_id", "peak", "shift_c", "n_neighbours", "midway")
+        .select(*_CITY, "neighbour_id", "peak", "shift_c", "n_neighbours", "midway")
     )
 
 
@@ -179,7 +181,7 @@ def _dated(differences: DataFrame) -> DataFrame:
     Steps that turn out to be gradual are dropped: they come from unequal seasons, not a move.
     """
     for_new_level = clamp(F.expr("(difference - midway) / shift_c"), -1.5, 1.5)
-    shift = ["city_id", "peak", "shift_c", "n_neighbours"]
+    shift = [*_CITY, "peak", "shift_c", "n_neighbours"]
     days = by_date(*shift)
     before, after = days.rowsBetween(-_JUMP_DAYS, -1), days.rowsBetween(0, _JUMP_DAYS - 1)
     return (

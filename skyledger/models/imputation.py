@@ -15,6 +15,7 @@ from skyledger.operators.pairing import (
     pack_calendars,
     pack_series,
     with_calendars,
+    with_tiles,
 )
 from skyledger.schemas import READING_KEY
 from skyledger.sources.scratch import materialize
@@ -60,9 +61,10 @@ def estimate_from_neighbours(
     holes = materialize(holes)
 
     donors = _donors(holes, readings, cities, n_neighbours, max_km, max(min_common_days, 1))
+    pairs = with_tiles(donors.select("city_id", "neighbour_id").distinct(), cities)
     offsets = (
-        common_days(donors.select("city_id", "neighbour_id").distinct(), series)
-        .groupBy("city_id", "neighbour_id")
+        common_days(pairs, series)
+        .groupBy("tile", "city_id", "neighbour_id")
         .agg(F.expr("avg(own - other) / 10 AS offset_c"))
     )
     offers = donors.join(offsets, ["city_id", "neighbour_id"]).join(

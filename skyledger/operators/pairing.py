@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import globe
 from skyledger.functions.numbers import tenths
 from skyledger.operators.nearest import WHOLE_METRES, nearest_neighbours, neighbours_within
 from skyledger.operators.ranking import with_position
@@ -17,6 +18,8 @@ DAY_BIT = "shiftleft(1, day(reading_date) - 1)"
 
 _CHUNK_DAYS = 512
 _TILE_CITIES = 32
+_WIDE_TILE_CITIES = 128
+_PAIRS_PER_TASK = 20_000
 _WIDENING = 4
 
 
@@ -85,15 +88,32 @@ def n_common_days(month: str) -> str:
     return f"nvl(bit_count({both}), 0)"
 
 
+def with_tiles(
+    pairs: DataFrame, cities: DataFrame, tile_cities: int = _WIDE_TILE_CITIES
+) -> DataFrame:
+    """Give each pair its city's ``tile``: so many close cities, which share most neighbours."""
+    placed = globe.located(cities).dropDuplicates(["city_id"])
+    return materialize(pairs.join(_seats(placed, tile_cities), "city_id"))
+
+
 def common_days(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """One row per pair ``city_id, neighbour_id`` and date on which both have a mean temperature.
 
-    The two means come as ``own`` and ``other``, in tenths. The packed ``series`` are unpacked
-    after the last join, so an aggregate on the result never shuffles a row per pair and day.
+    The two means come as ``own`` and ``other``, in tenths. The pairs come ``with_tiles``, and each
+    of the packed ``series`` moves once to a tile that needs it, however many pairs it is in. The
+    result is partitioned by ``tile``, so groups and windows whose key includes it need no shuffle.
     """
-    others = series.toDF("neighbour_id", "first_day", "other_days")
-    own = spread(pairs, "city_id").join(series, "city_id")
-    return _unpack(own.join(others, ["neighbour_id", "first_day"]), pairs.columns)
+    n_tasks = pairs.count() // _PAIRS_PER_TASK
+    needed = pairs.selectExpr("tile", "explode(array(city_id, neighbour_id)) AS city_id").distinct()
+    tiles = _gathered(spread(series.join(needed, "city_id"), "tile", min_tasks=n_tasks))
+    # As a generator, the lookups run once per chunk, and are not put off into the loop over days.
+    both = "struct(try_element_at(series, city_id), try_element_at(series, neighbour_id))"
+    paired = (
+        spread(pairs, "tile", min_tasks=n_tasks)
+        .join(tiles.hint("merge"), "tile")
+        .selectExpr(*pairs.columns, "first_day", f"inline(array({both})) AS (days, other_days)")
+    )
+    return _unpack(paired.where("other_days IS NOT NULL"), pairs.columns)
 
 
 def common_days_by_tiles(pairs: DataFrame, series: DataFrame, placed: DataFrame) -> DataFrame:
@@ -102,14 +122,8 @@ def common_days_by_tiles(pairs: DataFrame, series: DataFrame, placed: DataFrame)
     ``placed`` gives each city's ``site``, by which close ones are put in a tile. A series then
     moves once per pair of tiles instead of once per pair of cities, and all those cost alike.
     """
-    ordered = placed.selectExpr("city_id", "struct(site, city_id) AS place")
-    seats = with_position(ordered, "place", "nth")
-    seats = materialize(seats.selectExpr("city_id", f"nth DIV {_TILE_CITIES} AS tile"))
-    tiles = (
-        series.join(seats, "city_id")
-        .groupBy("tile", "first_day")
-        .agg(F.expr("map_from_entries(collect_list(struct(city_id, days))) AS series"))
-    )
+    seats = materialize(_seats(placed, _TILE_CITIES))
+    tiles = _gathered(series.join(seats, "city_id"))
     meetings = (
         pairs.join(seats, "city_id")
         .join(seats.toDF("neighbour_id", "other_tile"), "neighbour_id")
@@ -127,6 +141,19 @@ def common_days_by_tiles(pairs: DataFrame, series: DataFrame, placed: DataFrame)
     return _unpack(paired, pairs.columns)
 
 
+def _seats(placed: DataFrame, tile_cities: int) -> DataFrame:
+    ordered = placed.selectExpr("city_id", "struct(site, city_id) AS place")
+    numbered = with_position(ordered, "place", "nth")
+    return numbered.selectExpr("city_id", f"nth DIV {tile_cities} AS tile")
+
+
+def _gathered(series: DataFrame) -> DataFrame:
+    """Per ``tile`` and chunk of days, its cities' ``series`` in one map."""
+    return series.groupBy("tile", "first_day").agg(
+        F.expr("map_from_entries(collect_list(struct(city_id, days))) AS series")
+    )
+
+
 def _unpack(paired: DataFrame, kept: list[str]) -> DataFrame:
     return (
         paired.selectExpr(*kept, "first_day", "other_days", "posexplode(days) AS (slot, own)")

@@ -56,9 +56,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
     """Deal out rows of which each is about to become many.
 
     Adaptive execution goes by their size now, and would leave all that work to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_tasks, min_tasks), *key)
