@@ -132,7 +132,8 @@ def staged_load(spark: SparkSession, data_dir: str, now: datetime = FIXED_CLOCK)
     cleaned = run_clean(extracted, table_path(store.root, "clean_records")).records
     loaded = loadable_records(cleaned, run_upsert(store, cleaned, now).outcomes)
     origin = ["run_id", "payload_seq", "pos", "fetched_at"]
-    stored = store.readings.read().select(*READING_KEY, *MEASURES)
+    # Only the rows written from a response note one, so the rest of the history need not move.
+    stored = store.readings.read().where("payload_seq IS NOT NULL").select(*READING_KEY, *MEASURES)
     return stored.join(winning_readings(loaded, tables.cities, values=origin), READING_KEY)
 
 

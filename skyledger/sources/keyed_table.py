@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -14,6 +14,8 @@ from skyledger.sources.scratch import materialize
 _ADDED_COLUMNS = "_added_columns"
 _ID_BLOCK_BITS = 22
 _ID_BLOCKS = 64
+_IS_NEW = "_is_new"
+_ROWS_PER_TASK = 1_000_000
 
 
 def by_year(name: str, day: str) -> dict[str, str]:
@@ -112,12 +114,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, which are unique by key. Columns they lack keep their values."""
-        key = list(self.key)
 
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, key, "left_anti").unionByName(self._completed(new, stored))
+        def both(stored: DataFrame, new: DataFrame) -> DataFrame:
+            whole = self._completed(new, stored)
+            if self._is_blank():
+                return stored.unionByName(whole)
+            marked = (new if whole is new else materialize(whole)).withColumn(_IS_NEW, F.lit(True))
+            return stored.withColumn(_IS_NEW, F.lit(False)).unionByName(marked)
 
-        self.merge(rows, replace)
+        self.merge(rows, both)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of the rows whose key is not stored yet."""
@@ -170,6 +175,7 @@ class KeyedTable:
         """Make ``rows`` the whole content of each partition that they fall in.
 
         Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        Rows that an upsert has marked as new displace the others of their key.
         """
         self._write(self._placed(rows))
 
@@ -181,14 +187,34 @@ class KeyedTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The table's columns among those of the rows, followed by the partition columns."""
-        columns = [name for name in self.schema.names if name in rows.columns]
+        columns = [name for name in (*self.schema.names, _IS_NEW) if name in rows.columns]
         return rows.select(*columns, *[F.expr(e).alias(n) for n, e in self.partitions.items()])
 
+    def _without_displaced(self, placed: DataFrame) -> DataFrame:
+        """Deal rows out in the order of the files, and drop the old ones of keys that have a new.
+
+        A join would shuffle the stored rows once to match them, and the write again to place them.
+        Even ranges of that order serve both, and are merged by adaptive execution while small.
+        """
+        order = [*self.partitions, *self.key]
+        n_tasks = placed.count() // _ROWS_PER_TASK
+        is_large = n_tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = placed.repartitionByRange(*([n_tasks] if is_large else []), *order)
+        matches_nothing = " OR ".join(f"{name} IS NULL" for name in self.key)
+        return (
+            ranged.withColumn("_has_new", F.max(_IS_NEW).over(Window.partitionBy(order)))
+            .where(f"{_IS_NEW} OR NOT _has_new OR {matches_nothing}")
+            .drop(_IS_NEW, "_has_new")
+        )
+
     def _write(self, placed: DataFrame) -> None:
         self._mark()
+        if _IS_NEW in placed.columns:
+            dealt = self._without_displaced(placed)
+        else:
+            dealt = placed.hint("rebalance", *self.partitions)
         (
-            placed.hint("rebalance", *self.partitions)
-            .sortWithinPartitions(*self.partitions, *self.key)
+            dealt.sortWithinPartitions(*self.partitions, *self.key)
             .write.partitionBy(*self.partitions)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite")
